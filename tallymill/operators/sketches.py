@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# 2**14 registers: about 8 KB per sketch and a standard error of 0.8%.
+# 2**14 registers: 16 KB per sketch at most and a standard error of 0.8%.
 DISTINCT_PRECISION = 14
 # Counters per frequent-items sketch. A count is then off by less than 0.025% of all rows.
 TRACKED_VALUES = 12_000
@@ -37,13 +37,13 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
             F.expr("count(*) AS total"),
         )
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no input, which the combining function cannot take.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {TRACKED_VALUES}) AS sketch"),
         F.expr("sum(total) AS total"),
     )
     return (
-        merged.where("total > 0")
-        .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {reportable}))")
+        merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {reportable}))")
         .where(f"count >= {min_share} * total")
         .selectExpr(f"item AS {column}", "count AS rows_estimate")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.plans.freight import forecast, network, prices, quotes, repair, sentences, vendors
 from tallymill.sources.tables import read_table
-from tallymill.storage.scratch import scratch_folder, store
+from tallymill.storage.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +39,7 @@ def transfer_output_audit(spark: SparkSession, data_dir: str, output_dir: str |
     """Records and data files found in both written folders; ``audit`` has the counts per file."""
     output_dir = output_dir or scratch_folder(spark, "freight")
     sentences.write_outputs(sentences.extract_fields(_lines(spark, data_dir)), output_dir)
-    return sentences.audit_totals(store(sentences.audit_files(spark, output_dir), f"{output_dir}/audit"))
+    return sentences.audit_outputs(spark, output_dir)
 
 
 def transfer_quotes_validate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -23,6 +23,8 @@ LOOSE_SENTENCE = (
     r"(?: (?:is|was|will be) ((?:\$ ?)?\S+)(?: (?:at|with|by)(?: (.*))?)?)?)?)?"
 )
 SENTENCE_START = rf"(?i)(?={_OPENING})"
+# A number without a currency sign is taken for dollars, unless it has a decimal comma.
+BARE_AMOUNT = r"^\d+(,\d{3})*(\.\d\d)?\z"
 
 # A name is taken for a cut-off one if the one name that it begins is this much more common.
 COMMON_NAME_FACTOR = 10
@@ -85,9 +87,8 @@ def _read_loosely(damaged: DataFrame) -> DataFrame:
         name: F.nullif(F.regexp_extract("sentence", LOOSE_SENTENCE, group), F.lit(""))
         for group, name in enumerate(["week", "departure_zipcode", "arrival_zipcode", "amount", "vendor"], 1)
     }
-    return sentences.withColumns(fields).withColumns(
-        {"cost": F.expr(r"'$' || regexp_replace(amount, r'^\$ ?', '')"), "vendor": trimmed_or_null("vendor")}
-    )
+    cost = F.expr(f"if(amount RLIKE r'{BARE_AMOUNT}', '$' || amount, replace(amount, ' '))")
+    return sentences.withColumns(fields).withColumns({"cost": cost, "vendor": trimmed_or_null("vendor")})
 
 
 def _with_verdict(sentences: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.storage.files import data_files, first_line, read_files, records_per_file, write_files
+from tallymill.storage.scratch import store
 
 # The form of a quote sentence. It may start anywhere in a line, and the vendor runs to the end.
 SENTENCE = r"On (\S+) the cost per ton from (\d+) to (\d+) is (\S+) at (.*)"
@@ -71,18 +72,18 @@ def read_outputs(spark: SparkSession, output_dir: str) -> DataFrame:
     return csv.unionByName(json)
 
 
-def audit_files(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Each data file of both folders with its numbers of records and of empty records."""
+def audit_outputs(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Count the records, empty records and data files found in each of the two folders.
+
+    The counts of each single data file are stored as the table ``audit``.
+    """
     csv, json = (
         records_per_file(read_output(spark, output_dir, name)).selectExpr(f"'{name}' AS file_format", "*")
         for name in OUTPUT_FORMATS
     )
-    return csv.unionByName(json)
-
-
-def audit_totals(files: DataFrame) -> DataFrame:
-    """One row per format from :func:`audit_files`, also for a format without any record."""
-    formats = files.sparkSession.range(1).select(F.explode(F.lit(list(OUTPUT_FORMATS))).alias("file_format"))
+    files = store(csv.unionByName(json), f"{output_dir}/audit")
+    # A folder without any record has no file to list, and still gets its row.
+    formats = spark.range(1).select(F.explode(F.lit(list(OUTPUT_FORMATS))).alias("file_format"))
     return (
         files.unionByName(formats, allowMissingColumns=True)
         .groupBy("file_format")

@@ -30,8 +30,8 @@ def stats_from_totals(totals: DataFrame) -> DataFrame:
 class SpendLedger:
     """Customer totals, with the names of the files that are counted in them.
 
-    A refresh writes the names of its files first and the totals last, under the same version. Names
-    count only up to the newest version of the totals. So a refresh that was stopped in between
+    A merge writes the names of its files first and the totals last, under the same version. Names
+    count only up to the newest version of the totals. So a merge that was stopped in between
     leaves no trace, and one that finished is never repeated. A file must be delivered whole.
     """
 
@@ -48,7 +48,7 @@ class SpendLedger:
             raise ValueError("The ledger exists already.")
         self._totals.replace(customer_totals(orders), version=0)
 
-    def refresh(self, delivered_lines: DataFrame) -> int:
+    def merge(self, delivered_lines: DataFrame) -> int:
         """Add the files among ``(file_name, line)`` rows that are new; return how many there were."""
         version = self._totals.next_version()
         names = delivered_lines.select("file_name").distinct()

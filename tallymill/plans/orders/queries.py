@@ -42,7 +42,7 @@ def customer_spend_refresh(spark: SparkSession, data_dir: str, output_dir: str |
     ledger = SpendLedger(spark, output_dir or scratch_folder(spark, "spend-ledger"))
     if not ledger.exists():
         ledger.create(read_table(spark, data_dir, "customer_orders"))
-    added = ledger.refresh(read_table(spark, data_dir, "customer_orders_csv"))
+    added = ledger.merge(read_table(spark, data_dir, "customer_orders_csv"))
     log.info("Added %d order files", added)
     return ledger.read()
 

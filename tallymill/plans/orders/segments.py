@@ -42,5 +42,6 @@ def segment_customers(orders: DataFrame, segments: int = 5, seed: int = 7) -> Da
     points = VectorAssembler(inputCols=list(AXES), outputCol="features").transform(
         customers.withColumns({name: standardised(name) for name in AXES})
     )
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
+    # The block solver fails if there are fewer different points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row", predictionCol="segment").fit(points)
     return model.transform(points).select(*customers.columns, "segment")

@@ -47,7 +47,7 @@ def estimated_monthly_users(channels: DataFrame, timestamps: DataFrame) -> DataF
 
 
 def daily_channel_sketches(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
-    """``(channel, day, users)``, where ``users`` is a sketch of at most 8 KB. Made to be stored."""
+    """``(channel, day, users)``, where ``users`` is a sketch of at most 16 KB. Made to be stored."""
     days = known_user_days(channels, timestamps, "channel")
     return days.groupBy("channel", "day").agg(distinct_sketch("userid").alias("users"))
 

@@ -23,16 +23,20 @@ SCHEMAS = {
 }
 
 
+def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Parquet files under the declared schema of the table ``name``, so that none is inferred."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
+def stream_parquet(spark: SparkSession, path: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The Parquet files that arrive in a folder, under the schema of the table ``name``."""
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table, under its declared schema so that no job has to run to infer it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", name)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES
-) -> DataFrame:
-    """One table as a stream of its files, at most ``batch_bytes`` of them per micro-batch."""
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     # A file stream watches folders and patterns only. This pattern also finds a one-file table.
-    pattern = f"{data_dir}/{name}.{{parquet}}"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(pattern)
+    return stream_parquet(spark, f"{data_dir}/{name}.{{parquet}}", name)

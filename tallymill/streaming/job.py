@@ -1,10 +1,13 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+_POLL_SECONDS = 5
+
 
 class StreamJob(ABC):
     """A stream whose micro-batches are applied to versioned tables under ``folder``.
@@ -39,10 +42,21 @@ class StreamJob(ABC):
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process all input that has arrived, and return the result."""
-        self.start(*streams).awaitTermination()
+        await_all([self.start(*streams)])
         return self.result()
 
 
 def start_stream(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return triggered.option("checkpointLocation", checkpoint).start()
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+    finally:
+        for query in queries:
+            query.stop()

@@ -9,6 +9,7 @@ from tallymill.plans.freight.sentences import read_output
 from tallymill.sources.tables import read_table, stream_table
 from tallymill.storage.scratch import scratch_folder
 from tallymill.streaming.freight_files import append_records
+from tallymill.streaming.job import await_all
 from tallymill.streaming.sessions import HourlySessions, MonthlyUsers, UserVisits
 from tallymill.streaming.totals import CustomerSpend, LanguageRankings, RateCard, StationMinimums
 
@@ -28,8 +29,7 @@ def stream_customer_spend_stats(spark: SparkSession, data_dir: str, output_dir:
 def stream_parse_transfer_costs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Freight sentences appended to the CSV and JSON Lines folders, read back from the latter."""
     output_dir = output_dir or scratch_folder(spark, "freight")
-    for query in append_records(stream_table(spark, data_dir, "transfer_cost_text"), output_dir):
-        query.awaitTermination()
+    await_all(append_records(stream_table(spark, data_dir, "transfer_cost_text"), output_dir))
     return read_output(spark, output_dir, "json")
 
 

@@ -18,7 +18,10 @@ def token_set(column: str, delimiter: str = ";", ignore: Sequence[str] = ("NA",)
 
     Empty tokens and those in ``ignore`` are left out. A null cell gives an empty array.
     """
-    tokens = F.split(F.expr(f"trim(coalesce({column}, ''))"), f" *{re.escape(delimiter)} *")
+    cell, pattern = F.expr(f"trim(coalesce({column}, ''))"), re.escape(delimiter)
+    # Splitting at a plain character is several times quicker, and right for most cells.
+    is_padded = cell.contains(f" {delimiter}") | cell.contains(f"{delimiter} ")
+    tokens = F.when(is_padded, F.split(cell, f" *{pattern} *")).otherwise(F.split(cell, pattern))
     return F.sort_array(F.array_except(tokens, F.lit(["", *ignore])))
 
 

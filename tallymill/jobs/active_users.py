@@ -28,7 +28,7 @@ def main(argv: list[str] | None = None) -> None:
         tables = inputs.from_database(spark, read_connection(args.connection), args.schema)
     else:
         tables = inputs.from_folder(spark, args.tables)
-    deliver(REPORTS[args.report](*tables), args.output, args.format)
+    deliver(REPORTS[args.report](*tables), args.report.replace("-", "_"), args)
 
 
 if __name__ == "__main__":

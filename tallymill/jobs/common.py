@@ -1,7 +1,7 @@
 """Arguments, the session and result delivery, as all jobs share them."""
 
 import logging
-from argparse import ArgumentParser, RawDescriptionHelpFormatter
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,25 +17,29 @@ def job_parser(description: str) -> ArgumentParser:
 
 
 def add_result_arguments(parser: ArgumentParser) -> None:
-    parser.add_argument("--output", help="folder to replace with the result; without it, a preview is printed")
-    parser.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet", help="format of --output")
+    parser.add_argument("--output", help="folder that gets the result as a subfolder; without it, a preview is printed")
+    parser.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet", help="format of the result")
 
 
 def start_session(name: str) -> SparkSession:
     """The master, memory and shared folder are left to the launcher. The web UI stays off."""
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tallymill").setLevel(logging.INFO)
-    return SparkSession.builder.appName(f"tallymill {name}").config("spark.ui.enabled", "false").getOrCreate()
+    return (
+        SparkSession.builder.appName(f"tallymill {name}")
+        .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
+    )
 
 
-def deliver(result: DataFrame, output: str | None, file_format: str) -> None:
-    """Write the whole result, or print its first rows if there is nowhere to write it."""
-    if output is None:
+def deliver(result: DataFrame, name: str, args: Namespace) -> None:
+    """Replace the subfolder ``name`` of ``--output`` with the result, or print its first rows."""
+    if args.output is None:
         result.show(PREVIEW_ROWS, truncate=False)
-    elif file_format == "parquet":
-        write_files(result, output, file_format)
     else:
-        write_files(result, output, file_format, header="true", **EXACT_CSV)
+        options = {} if args.format == "parquet" else {"header": "true", **EXACT_CSV}
+        write_files(result, f"{args.output}/{name}", args.format, **options)
 
 
 def read_connection(path: str) -> Database:

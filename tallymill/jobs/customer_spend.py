@@ -13,7 +13,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     orders = parse_orders(read_lines(start_session("customer spend"), args.input))
-    deliver(spend_stats(orders), args.output, args.format)
+    deliver(spend_stats(orders), "customer_spend", args)
 
 
 if __name__ == "__main__":

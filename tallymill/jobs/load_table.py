@@ -15,7 +15,7 @@ def main(argv: list[str] | None = None) -> None:
 
     database = read_connection(args.connection)
     rows = read_database_table(start_session("load table"), database, args.table, args.split_on, args.bounds)
-    deliver(rows, args.output, args.format)
+    deliver(rows, "rows", args)
 
 
 if __name__ == "__main__":

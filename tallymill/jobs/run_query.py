@@ -20,7 +20,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.store and "output_dir" not in inspect.signature(query).parameters:
         parser.error(f"{args.query} keeps nothing, so it takes no --store")
     options = {"output_dir": args.store} if args.store else {}
-    deliver(query(start_session(args.query), args.tables, **options), args.output, args.format)
+    deliver(query(start_session(args.query), args.tables, **options), args.query, args)
 
 
 if __name__ == "__main__":

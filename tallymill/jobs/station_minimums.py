@@ -18,7 +18,7 @@ def main(argv: list[str] | None = None) -> None:
         minimums = deliveries.lowest_per_station_sql(deliveries.parse_readings(lines), args.where)
     else:
         minimums = deliveries.lowest_per_station(deliveries.parse_measure(lines))
-    deliver(deliveries.with_report_line(minimums) if args.report else minimums, args.output, args.format)
+    deliver(deliveries.with_report_line(minimums) if args.report else minimums, "station_minimums", args)
 
 
 if __name__ == "__main__":

@@ -2,29 +2,40 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import join_lookup
 from tallymill.operators.pairs import count_shared_groups
-from tallymill.storage.scratch import materialize
+from tallymill.storage.scratch import materialize, materialize_and_count
 
 LONGEST_ARRAY = 1000
+FIRST_SLICE_SETS = 20_000
+_SLICE_GROWTH = 6
+_MASKS = [f"mask{word}" for word in range(4)]
 
 
 def find_lookalikes(
-    holdings: DataFrame, min_similarity: float, min_size: int, longest_array: int = LONGEST_ARRAY
+    holdings: DataFrame,
+    min_similarity: float,
+    min_size: int,
+    miss_share: float = 0.0,
+    longest_array: int = LONGEST_ARRAY,
+    first_slice_sets: int = FIRST_SLICE_SETS,
 ) -> DataFrame:
     """``(owner, size, partner, similarity)`` for each owner of at least ``min_size`` items.
 
     ``holdings`` is a stored table of distinct, non-null ``(owner, item)`` rows. Similarity is the
-    Jaccard index. The partner is null only if no other such owner reaches ``min_similarity``.
+    Jaccard index. Of the owners who have a partner at ``min_similarity``, at most ``miss_share``
+    get null instead.
 
     With a set's items ordered from rare to common, two similar sets must share two items near their
     fronts (prefix filtering; Bayardo et al. 2007, Wang et al. 2012). Those two items form a
     signature. First every set meets only the smallest set of each of its signatures, which takes
-    linear time and settles crowds of near copies. Only the sets still alone then meet the others
-    under their signatures. Sets too large for an array are compared item by item instead.
+    linear time and settles crowds of near copies. The sets still alone then meet ever larger slices
+    of the others under their signatures, and drop out at their first partner. The search ends
+    with the last slice, or as soon as so few are alone that ``miss_share`` holds whatever they
+    would find. Sets too large for an array are compared item by item instead.
     """
     threshold = Fraction(str(min_similarity))
     if not 0 < threshold <= 1 or 2 * min_size * threshold / (1 + threshold) <= 1:
@@ -33,21 +44,31 @@ def find_lookalikes(
     sizes = materialize(
         holdings.groupBy("owner").agg(F.expr("count(*) AS size")).where(f"size >= {min_size}"), "sizes"
     )
-    sets = materialize(_rarest_first(holdings, sizes.where(f"size <= {longest_array}")), "sets")
+    sets, set_count = materialize_and_count(
+        _rarest_first(holdings, sizes.where(f"size <= {longest_array}")), "sets"
+    )
     signatures = materialize(_signatures(sets, threshold, min_size), "signatures")
-    others = signatures.toDF("signature", "partner_size", "partner", "partner_rest")
-
+    others = signatures.selectExpr(
+        "signature", "late", *[f"{name} AS other_{name}" for name in ("size", "owner", "rest", *_MASKS)]
+    )
     smallest = (
         others.groupBy("signature")
-        .agg(F.expr("min(struct(partner_size, partner, partner_rest)) AS set"), F.expr("count(*) AS n"))
-        .where("n > 1")
+        .agg(F.min(F.struct(others.columns[2:])).alias("set"), F.count("*").alias("sets"))
+        .where("sets > 1")
         .select("signature", "set.*")
     )
-    met = _similar_pairs(join_lookup(signatures, smallest, "signature"), sets, threshold)
-    settled = materialize(_best_partner(_both_ways(met)), "partners")
-
-    alone = signatures.join(settled, "owner", "left_anti")
-    found = settled.unionByName(_similar_pairs(alone.join(others, "signature"), sets, threshold))
+    found = _similar_pairs(join_lookup(signatures, smallest, "signature"), sets, threshold)
+
+    for in_slice in _growing_slices(set_count, first_slice_sets):
+        found, settled = materialize_and_count(_best_partner(_both_ways(found)), "partners")
+        if set_count - settled <= miss_share * set_count:
+            break
+        # The smaller set of a similar pair has a signature that is not late, so late ones never meet.
+        alone = signatures.join(found, "owner", "left_anti").withColumn(
+            "late", F.expr("explode(if(late, array(false), array(false, true)))")
+        )
+        meetings = alone.join(others.where(in_slice), ["signature", "late"])
+        found = found.unionByName(_similar_pairs(meetings, sets, threshold))
 
     large = sizes.where(f"size > {float(threshold) * longest_array} - 1")
     top_sizes = [row.size for row in large.orderBy(F.desc("size")).take(2)]
@@ -56,6 +77,15 @@ def find_lookalikes(
     return sizes.join(_best_partner(found), "owner", "left")
 
 
+def _growing_slices(set_count: int, first_slice_sets: int) -> list[str]:
+    """Conditions that divide all other sets into slices, each several times the one before."""
+    ends = [1]
+    while ends[-1] * _SLICE_GROWTH * first_slice_sets <= set_count:
+        ends.append(ends[-1] * _SLICE_GROWTH)
+    place = f"pmod(xxhash64(other_owner), {ends[-1]})"
+    return [f"{place} BETWEEN {start} AND {end - 1}" for start, end in zip([0, *ends], ends)]
+
+
 def _rarest_first(holdings: DataFrame, sizes: DataFrame) -> DataFrame:
     owners_of_item = holdings.groupBy("item").agg(F.expr("count(*) AS owners"))
     return (
@@ -66,20 +96,29 @@ def _rarest_first(holdings: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def _signatures(sets: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
-    """Each two items of a set's front; ``rest`` counts the items after the later one."""
+    """Each two items of a set's front, with what it takes to rule out most false matches.
+
+    ``rest`` counts the items after the later one; a signature is ``late`` if they are too few for
+    any partner that is not smaller. The masks hash all items into 256 bits.
+    """
     top, bottom = threshold.numerator, threshold.denominator
-    least_shared = (
-        f"greatest(({top} * size + {bottom - 1}) div {bottom}, {_needed('size', min_size, threshold)})"
-    )
+    least_shared = f"greatest(({top} * size + {bottom - 1}) div {bottom}, {_needed('size', min_size, threshold)})"
+    masks = [
+        f"aggregate(bits, 0L, (mask, bit) -> if(bit div 64 = {word}, mask | shiftleft(1L, bit % 64), mask)) AS {name}"
+        for word, name in enumerate(_MASKS)
+    ]
     return (
-        sets.selectExpr("owner", "items", "size(items) AS size")
+        sets.selectExpr("*", f"transform(items, item -> pmod(hash(item), {64 * len(_MASKS)})) AS bits")
+        .selectExpr("owner", "items", "size(items) AS size", *masks)
         .selectExpr("*", f"explode(sequence(2, int(size - {least_shared} + 2))) AS later")
         .selectExpr("*", "explode(sequence(1, later - 1)) AS earlier")
         .selectExpr(
             "xxhash64(element_at(items, earlier), element_at(items, later)) AS signature",
+            f"2 + size - later < {_needed('size', 'size', threshold)} AS late",
             "size",
             "owner",
             "size - later AS rest",
+            *_MASKS,
         )
     )
 
@@ -91,37 +130,42 @@ def _needed(size: str | int, other_size: str | int, threshold: Fraction) -> str:
 
 
 def _similar_pairs(meetings: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    needed = _needed("size", "partner_size", threshold)
+    """Drop the meetings that cannot share enough, then compare the remaining sets item by item."""
+    needed = _needed("size", "other_size", threshold)
+    # Each bit in which the masks differ is an item that only one of the sets has.
+    unshared = " + ".join(f"bit_count({name} ^ other_{name})" for name in _MASKS)
     candidates = (
-        meetings.where(f"owner != partner AND 2 + least(rest, partner_rest) >= {needed}")
-        .select("owner", "partner")
+        meetings.where(f"2 + least(rest, other_rest) >= {needed} AND size + other_size - ({unshared}) >= 2 * {needed}")
+        .where("owner != other_owner")
+        .selectExpr("owner", "other_owner AS partner")
         .distinct()
     )
     overlaps = (
         candidates.join(sets, "owner")
-        .join(sets.toDF("partner", "partner_items"), "partner")
+        .join(sets.toDF("partner", "other_items"), "partner")
         .selectExpr(
             "owner",
             "partner",
             "size(items) AS size",
-            "size(partner_items) AS partner_size",
-            "size(array_intersect(items, partner_items)) AS shared",
+            "size(other_items) AS other_size",
+            "size(array_intersect(items, other_items)) AS shared",
         )
     )
-    return overlaps.where(f"shared >= {needed}").select("owner", "partner", _jaccard())
+    return _with_similarity(overlaps, threshold)
 
 
 def _similar_large_sets(holdings: DataFrame, large: DataFrame, threshold: Fraction) -> DataFrame:
     rows = materialize(holdings.join(large, "owner", "left_semi"), "large-sets")
     overlaps = count_shared_groups(rows, "item", "owner").selectExpr(
-        "first AS owner", "second AS partner", "first_groups AS size", "second_groups AS partner_size", "shared"
+        "first AS owner", "second AS partner", "first_groups AS size", "second_groups AS other_size", "shared"
     )
-    needed = _needed("size", "partner_size", threshold)
-    return overlaps.where(f"shared >= {needed}").select("owner", "partner", _jaccard())
+    return _with_similarity(overlaps, threshold)
 
 
-def _jaccard() -> Column:
-    return F.expr("shared / (size + partner_size - shared) AS similarity")
+def _with_similarity(overlaps: DataFrame, threshold: Fraction) -> DataFrame:
+    return overlaps.where(f"shared >= {_needed('size', 'other_size', threshold)}").selectExpr(
+        "owner", "partner", "shared / (size + other_size - shared) AS similarity"
+    )
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ def recommend(owned: DataFrame, popularity: DataFrame, model: DataFrame | None,
         owned.where("item IS NOT NULL").withColumn("owns", F.lit(True)), allowMissingColumns=True
     )
     if model is not None:
-        suggested = join_lookup(owned, model, "item").selectExpr(
+        # With a user's items in one task, their votes are added up before they are shuffled.
+        suggested = join_lookup(owned.hint("rebalance", "user"), model, "item").selectExpr(
             "user", "suggestion AS item", f"bigint(rate * {_RATE_UNITS}) AS score"
         )
         evidence = evidence.unionByName(suggested, allowMissingColumns=True)

@@ -38,6 +38,13 @@ LANE_STATS = f"""
            avg(cost_per_ton::double) AS avg_cost, median(cost_per_ton::double) AS median_cost
     FROM quotes GROUP BY ALL"""
 
+OUTLYING_QUOTES = f"""
+    WITH {QUOTES}
+    SELECT week, quote_date, departure_zipcode, arrival_zipcode, cost_per_ton, vendor,
+           median(cost_per_ton::double) OVER lane AS median_cost, cost_per_ton::double / median_cost AS cost_ratio
+    FROM quotes WINDOW lane AS (PARTITION BY departure_zipcode, arrival_zipcode)
+    QUALIFY count(*) OVER lane >= 5 AND cost_ratio NOT BETWEEN 1 / 5 AND 5"""
+
 CHEAPEST_VENDORS = f"""
     WITH {QUOTES}
     SELECT departure_zipcode, arrival_zipcode, week_start, first(vendor ORDER BY offer, vendor) AS vendor,

@@ -16,18 +16,28 @@ LANE_WEEK = [*LANE, "week_start"]
 def lane_stats(quotes: DataFrame) -> DataFrame:
     """Each lane's numbers of quotes and vendors, and the spread of its costs, outliers included."""
     vendors = quotes.groupBy(LANE).agg(F.count_distinct("vendor").alias("vendors"))
+    return join_nullable_keys(describe_groups(quotes, LANE, "cost_per_ton"), vendors, LANE).selectExpr(
+        *LANE,
+        "count AS quotes",
+        "vendors",
+        "minimum AS min_cost",
+        "maximum AS max_cost",
+        "mean AS avg_cost",
+        "median AS median_cost",
+    )
+
+
+def outlying_quotes(quotes: DataFrame, factor: float = 5, min_quotes: int = 5) -> DataFrame:
+    """The quotes more than ``factor`` times above or below the median of a lane with enough quotes.
+
+    Most are slips, such as cents written as dollars, and would distort a mean or win a contest.
+    """
+    stored = materialize(quotes, "quotes")
+    medians = describe_groups(stored, LANE, "cost_per_ton").where(f"count >= {min_quotes}")
     return (
-        describe_groups(quotes, LANE, "cost_per_ton")
-        .join(vendors, LANE)
-        .selectExpr(
-            *LANE,
-            "count AS quotes",
-            "vendors",
-            "minimum AS min_cost",
-            "maximum AS max_cost",
-            "mean AS avg_cost",
-            "median AS median_cost",
-        )
+        join_nullable_keys(stored, medians.selectExpr(*LANE, "median AS median_cost"), LANE)
+        .withColumn("cost_ratio", F.expr("double(cost_per_ton) / median_cost"))
+        .where(f"cost_ratio > {factor} OR cost_ratio < 1 / {factor}")
     )
 
 

@@ -58,6 +58,11 @@ def lane_cost_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.lane_stats(_quotes(spark, data_dir))
 
 
+def freight_quote_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quotes that lie over five times above or below their lane's median cost."""
+    return prices.outlying_quotes(_quotes(spark, data_dir))
+
+
 def cheapest_vendor_per_lane(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cheapest vendor of each lane and week, with the best rival offer."""
     return prices.cheapest_vendors(_quotes(spark, data_dir))

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.structs import fields_once
 from tallymill.storage.files import data_files, first_line, read_files, records_per_file, write_files
 from tallymill.storage.scratch import store
 
@@ -26,10 +27,10 @@ def match_sentences(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The five fields of each line's first sentence; all are null for a line without one.
 
     Only the vendor can hold a space, so one match and a split give all fields, at half the cost
-    of a match per field. The generator keeps later filters from each repeating the match.
+    of a match per field.
     """
     words = F.split(F.regexp_extract("text", f"(?s){SENTENCE}", 0), " ", len(_WORDS))
-    return lines.select(*keep, F.explode(F.array(words)).alias("words")).selectExpr(
+    return lines.select(*keep, fields_once(F.struct(words.alias("words")))).selectExpr(
         *keep, *[f"get(words, {i}) AS {field}" for field, i in _WORD_OF_FIELD.items()]
     )
 

@@ -33,10 +33,15 @@ def best_sellers(orders: DataFrame, min_share: float = 0.005) -> DataFrame:
     return frequent_values(orders, "item_id", 0.9 * min_share)
 
 
-def lookalike_customers(orders: DataFrame, min_similarity: float = 0.3, min_items: int = 5) -> DataFrame:
-    """For each customer with ``min_items`` or more, one other with a similar basket, if any."""
+def lookalike_customers(
+    orders: DataFrame, min_similarity: float = 0.3, min_items: int = 5, miss_share: float = 0.1
+) -> DataFrame:
+    """For each customer with ``min_items`` or more, one other with a similar basket.
+
+    At most ``miss_share`` of the customers who have such a partner are left without one.
+    """
     holdings = materialize(purchases(orders).toDF("owner", "item"), "purchases")
-    lookalikes = find_lookalikes(holdings, min_similarity, min_items)
+    lookalikes = find_lookalikes(holdings, min_similarity, min_items, miss_share)
     return lookalikes.toDF("cust_id", "basket_size", "similar_cust_id", "similarity")
 
 

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import join_nullable_keys
 from tallymill.plans.orders.deliveries import parse_orders
-from tallymill.storage.scratch import materialize_and_count
+from tallymill.storage.scratch import materialize, materialize_and_count
 from tallymill.storage.versioned import VersionedTable
 
 TOTALS_SCHEMA = "cust_id string, order_rows bigint, amounts bigint, total_spent double, max_spent float"
@@ -58,15 +57,15 @@ class SpendLedger:
         if count == 0:
             return 0
 
-        added = customer_totals(parse_orders(delivered_lines.join(new_files, "file_name", "left_semi")))
-        stored = self._totals.read()
-        earlier = stored.toDF("cust_id", *[f"old_{name}" for name in stored.columns[1:]])
-        changes = join_nullable_keys(added, earlier, ["cust_id"], "left").selectExpr(
-            "cust_id",
-            "order_rows + coalesce(old_order_rows, 0) AS order_rows",
-            "amounts + coalesce(old_amounts, 0) AS amounts",
-            "coalesce(total_spent + old_total_spent, total_spent, old_total_spent) AS total_spent",
-            "greatest(max_spent, old_max_spent) AS max_spent",
+        new_orders = parse_orders(delivered_lines.join(new_files, "file_name", "left_semi"))
+        added = materialize(customer_totals(new_orders), "added-totals")
+        changes = (
+            added.unionByName(self._totals.read_matching(added.select("cust_id")))
+            .groupBy("cust_id")
+            .agg(
+                *[F.expr(f"sum({name}) AS {name}") for name in ("order_rows", "amounts", "total_spent")],
+                F.expr("max(max_spent) AS max_spent"),
+            )
         )
         self._files.write(new_files, version)
         self._totals.write(changes, version)

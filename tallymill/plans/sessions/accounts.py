@@ -11,7 +11,30 @@ _PANEL_BUCKETS = 1_000_000
 
 
 def linked_accounts(channels: DataFrame) -> DataFrame:
-    """Each user's group of accounts linked by shared sessions, named by its smallest id.
+    """Each user's group of accounts linked by shared sessions, named by its smallest id."""
+    members = _linked_to_smaller_id(channels)
+    groups = members.groupBy("group_id").agg(F.expr("count(*) + 1 AS group_size"))
+    users = (
+        channels.select("userid")
+        .dropna()
+        .distinct()
+        .join(members, "userid", "left")
+        .withColumn("group_id", F.coalesce("group_id", "userid"))
+    )
+    return join_lookup(users, groups, "group_id", "left").selectExpr(
+        "userid", "group_id", "coalesce(group_size, 1) AS group_size"
+    )
+
+
+def as_households(channels: DataFrame) -> DataFrame:
+    """``channels`` with each user replaced by their group, so that any report counts it once."""
+    return channels.join(_linked_to_smaller_id(channels), "userid", "left").selectExpr(
+        "coalesce(group_id, userid) AS userid", "sessionid", "channel"
+    )
+
+
+def _linked_to_smaller_id(channels: DataFrame) -> DataFrame:
+    """``(userid, group_id)`` for the users who are not the smallest of their group.
 
     The users of a session are linked to its smallest one, which connects them all with one link
     each. Most users share nothing, and never enter the search for components.
@@ -23,17 +46,7 @@ def linked_accounts(channels: DataFrame) -> DataFrame:
         .where("target < highest")
     )
     links = join_lookup(known, shared, "sessionid").selectExpr("userid AS source", "target")
-    members = connected_components(links).toDF("userid", "group_id")
-    groups = members.groupBy("group_id").agg(F.expr("count(*) + 1 AS group_size"))
-    users = (
-        known.select("userid")
-        .distinct()
-        .join(members, "userid", "left")
-        .withColumn("group_id", F.coalesce("group_id", "userid"))
-    )
-    return join_lookup(users, groups, "group_id", "left").selectExpr(
-        "userid", "group_id", "coalesce(group_size, 1) AS group_size"
-    )
+    return connected_components(links).toDF("userid", "group_id")
 
 
 def in_panel(share: float = PANEL_SHARE, name: str = "panel") -> Column:

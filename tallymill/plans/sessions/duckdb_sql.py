@@ -146,3 +146,8 @@ LINKED_ACCOUNTS = """
         UNION SELECT other, origin FROM reached JOIN links USING (userid) WHERE origin < other)
     SELECT *, count(*) OVER (PARTITION BY group_id) AS group_size
     FROM (SELECT userid, min(origin) AS group_id FROM reached GROUP BY userid)"""
+
+MONTHLY_HOUSEHOLDS = f"""
+    WITH {JOINED}
+    SELECT strftime(ts, '%Y-%m') AS month, count(DISTINCT group_id) AS households
+    FROM joined LEFT JOIN ({LINKED_ACCOUNTS}) USING (userid) GROUP BY ALL"""

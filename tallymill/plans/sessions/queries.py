@@ -130,6 +130,13 @@ def linked_user_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.linked_accounts(inputs.load(spark, data_dir).channels)
 
 
+def monthly_active_households(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active households per month, where accounts linked by shared sessions count as one."""
+    tables = inputs.load(spark, data_dir)
+    months = activity.monthly_users(accounts.as_households(tables.channels), tables.timestamps)
+    return months.withColumnRenamed("mau", "households")
+
+
 def user_panel_sample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A repeatable 10% panel of users; all rows of its members are written to ``panel_sessions``."""
     output_dir = output_dir or scratch_folder(spark, "panel")

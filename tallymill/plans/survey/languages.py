@@ -7,25 +7,31 @@ cell without their outer spaces, leaving out empty ones and ``NA``.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.structs import fields_once
 from tallymill.functions.text import token_set
 from tallymill.operators.itemsets import frequent_itemsets
-from tallymill.operators.joins import join_lookup, join_nullable_keys
+from tallymill.operators.joins import join_nullable_keys
 from tallymill.operators.ordering import top_per_group
 from tallymill.operators.pairs import count_list_pairs
 from tallymill.plans.survey.mentions import ANSWER_COLUMNS
+from tallymill.storage.scratch import materialize
 
 
-def language_sets(responses: DataFrame, *keep: str) -> DataFrame:
+def used_sets(responses: DataFrame, *keep: str) -> DataFrame:
+    """Each response's ``used`` languages as a sorted array."""
+    return responses.select(*keep, fields_once(F.struct(token_set(ANSWER_COLUMNS["have"]).alias("used"))))
+
+
+def used_and_wanted_sets(responses: DataFrame) -> DataFrame:
     """Each response's ``used`` and ``wanted`` languages as sorted arrays."""
-    return responses.select(
-        *keep, token_set(ANSWER_COLUMNS["have"]).alias("used"), token_set(ANSWER_COLUMNS["want"]).alias("wanted")
-    )
+    used, wanted = (token_set(ANSWER_COLUMNS[question]) for question in ("have", "want"))
+    return responses.select(fields_once(F.struct(used.alias("used"), wanted.alias("wanted"))))
 
 
 def used_vs_wanted(responses: DataFrame) -> DataFrame:
     """Per language, the responses that use it, want it and do both, and the share who keep it."""
     return (
-        language_sets(responses)
+        used_and_wanted_sets(responses)
         .selectExpr("*", "posexplode(array_union(used, wanted)) AS (position, language)")
         .selectExpr("language", "position < size(used) AS uses", "array_contains(wanted, language) AS wants")
         .groupBy("language")
@@ -40,13 +46,16 @@ def used_vs_wanted(responses: DataFrame) -> DataFrame:
 
 def used_together(responses: DataFrame) -> DataFrame:
     """Pairs of languages that responses list together. A lift of 1 is mere chance."""
-    sets = language_sets(responses)
-    users = _users_per_language(sets)
-    pairs = count_list_pairs(sets, "used", "used").where("first < second")
+    # No language is empty. With the empty name on every list, one pass also counts each language's
+    # users, as its pair with that name, and all answering responses, as that name's with itself.
+    lists = used_sets(responses).where("size(used) > 0").selectExpr("array_prepend(used, '') AS used")
+    counts = materialize(count_list_pairs(lists, "used", "used").where("first < second OR first = ''"), "pairs")
+    users = counts.where("first = ''").drop("first")
+    pairs = counts.where("first != ''")
     for side in ("first", "second"):
-        pairs = join_lookup(pairs, users.toDF(side, f"{side}_users"), side)
-    anyone = sets.selectExpr("count_if(size(used) > 0)").scalar()
-    lift = F.expr("double(count)") * anyone / F.expr("double(first_users) * second_users")
+        pairs = pairs.join(users.toDF(side, f"{side}_users"), side)
+    answering = users.where("second = ''").select("count").scalar()
+    lift = F.expr("double(count)") * answering / F.expr("double(first_users) * second_users")
     return pairs.withColumn("lift", lift).selectExpr(
         "first AS language_a", "second AS language_b", "count AS responses", "lift"
     )
@@ -57,21 +66,25 @@ def switch_flows(responses: DataFrame) -> DataFrame:
 
     A response that names no wish says nothing about leaving, and is left out.
     """
-    moves = language_sets(responses).selectExpr(
-        "if(size(wanted) > 0, array_except(used, wanted), array()) AS dropped",
-        "array_except(wanted, used) AS adopted",
+    moves = (
+        used_and_wanted_sets(responses)
+        .where("size(wanted) > 0")
+        .selectExpr("array_except(used, wanted) AS dropped", "array_append(array_except(wanted, used), '') AS adopted")
     )
-    leavers = moves.selectExpr("explode(dropped) AS first").groupBy("first").agg(F.expr("count(*) AS leavers"))
-    flows = count_list_pairs(moves, "dropped", "adopted")
-    return join_lookup(flows, leavers, "first").selectExpr(
-        "first AS from_language", "second AS to_language", "count AS responses", "count / leavers AS leaver_share"
+    # No language is empty. Every leaver "adopts" the empty name, so that one pass counts them too.
+    counts = materialize(count_list_pairs(moves, "dropped", "adopted"), "language-flows")
+    leavers = counts.where("second = ''").selectExpr("first", "count AS leavers")
+    return (
+        counts.where("second != ''")
+        .join(leavers, "first")
+        .selectExpr("first AS from_language", "second AS to_language", "count AS responses", "count / leavers AS leaver_share")
     )
 
 
 def top_by_country(responses: DataFrame, k: int = 5) -> DataFrame:
     """Each country's ``k`` most used languages, with their share of its answering responses."""
     counts = (
-        language_sets(responses, "country")
+        used_sets(responses, "country")
         .selectExpr("country", "posexplode(used) AS (position, language)")
         .groupBy("country", "language")
         .agg(F.expr("count(*) AS responses"), F.expr("count_if(position = 0) AS listed_first"))
@@ -86,10 +99,6 @@ def top_by_country(responses: DataFrame, k: int = 5) -> DataFrame:
 
 def frequent_stacks(responses: DataFrame, min_share: float = 0.02) -> DataFrame:
     """Every combination of languages that ``min_share`` of the answering responses use."""
-    return frequent_itemsets(language_sets(responses), "used", min_share).selectExpr(
+    return frequent_itemsets(used_sets(responses), "used", min_share).selectExpr(
         "array_join(itemset, ';') AS language_set", "size(itemset) AS set_size", "count AS responses"
     )
-
-
-def _users_per_language(sets: DataFrame) -> DataFrame:
-    return sets.selectExpr("explode(used) AS language").groupBy("language").count()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.joins import join_lookup
 from tallymill.operators.pairs import count_list_pairs
 from tallymill.operators.recommending import rank_by_popularity, recommend, strongest_neighbours
-from tallymill.plans.survey.languages import language_sets
+from tallymill.plans.survey.languages import used_and_wanted_sets, used_sets
 from tallymill.storage.scratch import materialize
 
 HELD_OUT = "(right(responseid, 1) IN ('0', '5')) IS TRUE"
@@ -26,7 +26,7 @@ def predict_wishes(learning: DataFrame, asked: DataFrame, k: int = 3, neighbours
     want and do not use yet, by the share of them who do. The wishes in ``asked`` are not read.
     """
     examples = materialize(
-        language_sets(learning).selectExpr("used", "array_except(wanted, used) AS new"), "examples"
+        used_and_wanted_sets(learning).selectExpr("used", "array_except(wanted, used) AS new"), "examples"
     )
     languages = (
         examples.selectExpr("size(used) AS uses", "posexplode(concat(used, new)) AS (position, item)")
@@ -38,7 +38,7 @@ def predict_wishes(learning: DataFrame, asked: DataFrame, k: int = 3, neighbours
         "item", "suggestion", f"adopters / (users + {PRIOR_USERS}) AS rate"
     )
     used = (
-        language_sets(asked, "responseid")
+        used_sets(asked, "responseid")
         .selectExpr("responseid AS user", "explode_outer(used) AS item")
         .distinct()
     )

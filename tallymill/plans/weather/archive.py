@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.plans.weather.deliveries import READING_SCHEMA, parse_readings
+from tallymill.storage.scratch import materialize
 from tallymill.storage.versioned import VersionedTable
 
 KEY = ["stationid", "obs_date", "measure_type"]
@@ -40,14 +41,17 @@ class WeatherArchive:
             .agg(F.expr("max(struct(file_name, line_no, temperature)) AS line"))
             .select(*KEY, "line.temperature", "line.file_name", "line.line_no")
         )
-        known = self._table.read().where("file_name IS NOT NULL")
-        positions = known.selectExpr(*KEY, "struct(file_name, line_no) AS known_position")
-        changes = (
-            latest.join(positions, KEY, "left")
+        if not self._table.read().where("file_name IS NOT NULL").isEmpty():
+            latest = self._without_outdated(materialize(latest, "delivered-readings"))
+        self._table.write(latest, self._table.next_version())
+
+    def _without_outdated(self, delivered: DataFrame) -> DataFrame:
+        known = self._table.read_matching(delivered.select(KEY)).where("file_name IS NOT NULL")
+        return (
+            delivered.join(known.selectExpr(*KEY, "struct(file_name, line_no) AS known_position"), KEY, "left")
             .where("known_position IS NULL OR known_position < struct(file_name, line_no)")
             .drop("known_position")
         )
-        self._table.write(changes, self._table.next_version())
 
     def read(self) -> DataFrame:
         """The current readings, with their ``origin``: ``archive`` or ``delivery``."""

@@ -114,6 +114,32 @@ def temperature_spikes(
     )
 
 
+def data_quality(readings: DataFrame) -> DataFrame:
+    """Each station's TMIN and TMAX rows by the first reason that keeps them out of these reports.
+
+    A ``miscoded`` row has one of the two types in other case or with spaces.
+    """
+    verdict = f"""CASE WHEN stationid IS NULL THEN 'unassigned'
+                       WHEN measure_type NOT IN ('TMIN', 'TMAX') THEN 'miscoded'
+                       WHEN obs_day IS NULL THEN 'undated'
+                       WHEN temperature IS NULL OR isnan(temperature) THEN 'missing'
+                       WHEN abs(temperature) > {PLAUSIBLE_DEGREES} THEN 'implausible'
+                       ELSE 'usable' END"""
+    verdicts = ("unassigned", "miscoded", "undated", "missing", "implausible", "usable")
+    return (
+        readings.where("upper(trim(measure_type)) IN ('TMIN', 'TMAX')")
+        .withColumn("obs_day", date_from_digits("obs_date"))
+        .groupBy("stationid", F.expr(f"{verdict} AS verdict"))
+        .count()
+        .groupBy("stationid")
+        .agg(
+            F.expr("sum(count) AS readings"),
+            *[F.expr(f"sum(if(verdict = '{name}', count, 0)) AS {name}") for name in verdicts],
+        )
+        .withColumn("usable_share", F.expr("usable / readings"))
+    )
+
+
 def _plausible(readings: DataFrame) -> DataFrame:
     return readings.where(
         f"stationid IS NOT NULL AND temperature BETWEEN -{PLAUSIBLE_DEGREES} AND {PLAUSIBLE_DEGREES}"

@@ -48,6 +48,18 @@ MERGED_ARCHIVE = f"""
     QUALIFY row_number() OVER (PARTITION BY stationid, obs_date, measure_type
                                ORDER BY origin DESC, file_name DESC, line_no DESC, temperature) = 1"""
 
+DATA_QUALITY = """
+    SELECT stationid, count(*) AS readings, count(*) FILTER (NOT assigned) AS unassigned,
+           count(*) FILTER (assigned AND NOT coded) AS miscoded, count(*) FILTER (coded AND NOT dated) AS undated,
+           count(*) FILTER (dated AND NOT measured) AS missing, count(*) FILTER (measured AND NOT sound) AS implausible,
+           count(*) FILTER (sound) AS usable, usable / readings AS usable_share
+    FROM (SELECT stationid, stationid IS NOT NULL AS assigned, assigned AND measure_type IN ('TMIN', 'TMAX') AS coded,
+                 coded AND (obs_date BETWEEN 10000101 AND 99991231) IS TRUE
+                       AND try_strptime(obs_date::varchar, '%Y%m%d') IS NOT NULL AS dated,
+                 dated AND isnan(temperature) IS FALSE AS measured, measured AND abs(temperature) <= 150 AS sound
+          FROM weather_readings WHERE upper(trim(measure_type, ' ')) IN ('TMIN', 'TMAX'))
+    GROUP BY stationid"""
+
 MONTHLY_SUMMARY = f"""
     WITH {_DAYS}
     SELECT stationid, strftime(obs_day, '%Y-%m') AS month, count(low) AS low_days, count(high) AS high_days,

@@ -29,6 +29,11 @@ def station_min_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.lowest_per_station(station_readings(spark, data_dir))
 
 
+def station_min_temperature_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's lowest delivered TMIN reading, asked in SQL."""
+    return deliveries.lowest_per_station_sql(weather_csv_load(spark, data_dir), view="weather_deliveries")
+
+
 def station_min_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's lowest archived TMIN, asked in SQL and rendered as a report line."""
     readings = read_table(spark, data_dir, "weather_readings")
@@ -44,6 +49,11 @@ def weather_archive_upsert(spark: SparkSession, data_dir: str, output_dir: str |
     return archive.read()
 
 
+def station_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each station's temperature readings the climate reports can use, and why not."""
+    return climate.data_quality(read_table(spark, data_dir, "weather_readings"))
+
+
 def station_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's monthly extremes, coldest day and mean daily low."""
     return climate.monthly_summary(read_table(spark, data_dir, "weather_readings"))

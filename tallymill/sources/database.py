@@ -5,10 +5,12 @@ from dataclasses import dataclass, field
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, TimestampNTZType
 
 Bound = int | float | date | datetime
 
+_DERBY = "jdbc:derby:"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -35,8 +37,8 @@ def read_database_table(
     remainder, which stray ids cannot unbalance, and any other column between its extremes. Nulls
     and values beyond the bounds are always read, so the division never changes the result.
 
-    Timestamps without a zone stay ``timestamp_ntz``. Names in capitals, which is how some databases
-    report unquoted ones, are put in lower case.
+    Timestamps without a zone become ``timestamp_ntz``. Names in capitals, which is how some
+    databases report unquoted ones, are put in lower case.
     """
     properties = {
         "driver": database.driver,
@@ -44,20 +46,35 @@ def read_database_table(
         "preferTimestampNTZ": "true",
         **database.properties,
     }
-    whole = spark.read.jdbc(database.url, table, properties=properties)
-    split_type = whole.select(split_on).schema[0].dataType
-
-    if bounds is None and isinstance(split_type, IntegralType):
+    described = spark.read.jdbc(database.url, table, properties=properties)
+    schema = described.schema
+    if bounds is None and isinstance(described.select(split_on).schema[0].dataType, IntegralType):
         conditions = _by_remainder(split_on, database.connections)
     else:
         extremes = f"(SELECT MIN({split_on}) AS low, MAX({split_on}) AS high FROM {table}) extremes"
         low, high = bounds or spark.read.jdbc(database.url, extremes, properties=properties).first()
         conditions = [] if low is None else _by_range(split_on, low, high, database.connections)
-    rows = whole
-    if len(conditions) > 1:
-        conditions[0] += f" OR {split_on} IS NULL"
-        rows = spark.read.jdbc(database.url, table, predicates=conditions, properties=properties)
-    return rows.toDF(*[name.lower() if name.isupper() else name for name in rows.columns])
+    predicates = [f"{conditions[0]} OR {split_on} IS NULL", *conditions[1:]] if conditions else None
+
+    # A JDBC timestamp is an instant in the JVM's zone, and arrives shifted unless that zone is UTC.
+    # Text carries the wall-clock value as it is.
+    texts = {field.name: field.name for field in schema if isinstance(field.dataType, TimestampNTZType)}
+    if texts and database.url.startswith(_DERBY):
+        texts = {name: f"{name} as text" for name in texts}
+        spelt_out = ", ".join(f'{_derby_timestamp_text(name)} AS "{text}"' for name, text in texts.items())
+        table = f"(SELECT source.*, {spelt_out} FROM {table} source) with_texts"
+    elif texts:
+        properties["customSchema"] = ", ".join(f"`{name}` string" for name in texts)
+
+    rows = spark.read.jdbc(database.url, table, predicates=predicates, properties=properties)
+    columns = [rows[f"`{texts.get(field.name, field.name)}`"].cast(field.dataType) for field in schema]
+    return rows.select(columns).toDF(*[name.lower() if name.isupper() else name for name in schema.names])
+
+
+def _derby_timestamp_text(column: str) -> str:
+    """Derby's own text for a timestamp skips the hour that the JVM's zone skips. Its parts do not."""
+    value = f'source."{column}"'
+    return f"CHAR(DATE({value})) || ' ' || CHAR(TIME({value})) || SUBSTR(VARCHAR({value}), 20)"
 
 
 def _by_remainder(column: str, parts: int) -> list[str]:

@@ -11,6 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.structs import fields_once
+
 # A quote inside a quoted field is doubled, a backslash is plain text, and lines may be very wide.
 CSV_OPTIONS = {"escape": '"', "maxColumns": "1000000"}
 
@@ -35,9 +37,7 @@ def parse_records(
     ignored. ``options`` are Spark's CSV options, such as ``mode``, ``sep`` or ``nullValue``.
     """
     record = F.from_csv("line", schema, {**CSV_OPTIONS, **(options or {})})
-    # Behind a generator the line is parsed once. In a projection, every later filter on a field
-    # would be pushed down with its own copy of the parser.
-    return lines.where("trim(line) != ''").select(*keep, F.inline(F.array(record)))
+    return lines.where("trim(line) != ''").select(*keep, fields_once(record))
 
 
 def pick_fields(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:

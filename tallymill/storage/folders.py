@@ -1,11 +1,11 @@
 """Folder lookups through Hadoop, so that they work on every file system Spark can write to."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _file_system(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def completed_subfolders(spark: SparkSession, path: str) -> list[str]:
@@ -16,18 +16,24 @@ def completed_subfolders(spark: SparkSession, path: str) -> list[str]:
 
 
 class OwnFolders:
-    """Remembers the folders that this run has written, and can remove those and no others."""
+    """Writes Parquet folders and remembers them. It can remove those, and no others."""
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, temporary: bool = False):
         self._spark = spark
-        self._paths: list[str] = []
+        self._temporary = temporary
+        self._paths: set[str] = set()
 
-    def add(self, path: str) -> None:
-        self._paths.append(path)
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Write ``rows`` to ``path``. A temporary folder is removed when the application ends."""
+        rows.write.parquet(path, mode="overwrite")
+        self._paths.add(path)
+        if self._temporary:
+            file_system, hadoop_path = _file_system(self._spark, path)
+            file_system.deleteOnExit(hadoop_path)
 
     def remove_all_but(self, needed: set[str]) -> None:
-        for path in self._paths:
-            if path not in needed:
-                file_system, hadoop_path = _file_system(self._spark, path)
-                file_system.delete(hadoop_path, True)
-        self._paths = [path for path in self._paths if path in needed]
+        for path in self._paths - needed:
+            file_system, hadoop_path = _file_system(self._spark, path)
+            file_system.delete(hadoop_path, True)
+            file_system.cancelDeleteOnExit(hadoop_path)
+        self._paths &= needed

@@ -34,15 +34,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet, replacing what ``path`` held, and return the written table."""
     rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _read_back(rows, path)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once, for a plan that reads them several times.
 
-    Spark knows the true size of a written table, so it broadcasts one only while it is small.
+    Spark knows the true size of a written table, so it broadcasts one only while it is small. The
+    table is removed when the application ends.
     """
-    return store(rows, scratch_folder(rows.sparkSession, label))
+    return WorkingTable(rows.sparkSession, label).save(rows)
 
 
 def materialize_and_count(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
@@ -59,17 +60,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 class WorkingTable:
-    """The state of a loop. Saving it cuts the lineage and frees the state saved before."""
+    """Rows that a job needs only for a while. Saving cuts the lineage and frees the earlier rows."""
 
     def __init__(self, spark: SparkSession, label: str):
-        self._folder = scratch_folder(spark, label)
-        self._written = OwnFolders(spark)
-        self._saves = 0
+        self._spark = spark
+        self._label = label
+        self._written = OwnFolders(spark, temporary=True)
 
     def save(self, rows: DataFrame) -> DataFrame:
-        self._saves += 1
-        path = f"{self._folder}/{self._saves}"
-        table = store(rows, path)
-        self._written.add(path)
+        path = scratch_folder(self._spark, self._label)
+        self._written.write(rows, path)
         self._written.remove_all_but({path})
-        return table
+        return _read_back(rows, path)
+
+
+def _read_back(rows: DataFrame, path: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

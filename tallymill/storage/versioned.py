@@ -63,6 +63,14 @@ class VersionedTable:
         """The current rows, or those that stood before the version ``before`` was written."""
         return self._rows_of(self._live_commits(before))
 
+    def read_matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows that agree with some row of ``wanted`` in all of its columns.
+
+        If ``wanted`` is a stored table and small, Spark broadcasts it, and this table is scanned
+        without being shuffled.
+        """
+        return join_nullable_keys(self.read(before), wanted, wanted.columns, "left_semi")
+
     def write(self, changes: DataFrame, version: int) -> DataFrame:
         """Commit ``changes`` as ``version``, and return them as stored."""
         earlier = self._live_commits(before=version)
@@ -79,8 +87,7 @@ class VersionedTable:
     def _commit(self, rows: DataFrame, commit: _Commit, keep: list[_Commit]) -> DataFrame:
         # The state that this version builds on stays, for readers under way and for a replay.
         self._written.remove_all_but(set(map(self._path_of, keep)))
-        rows.write.parquet(self._path_of(commit), mode="overwrite")
-        self._written.add(self._path_of(commit))
+        self._written.write(rows, self._path_of(commit))
         return self._scan([commit])
 
     def _live_commits(self, before: int | None = None) -> list[_Commit]:

@@ -12,31 +12,38 @@ from pyspark.sql import functions as F
 from tallymill.functions.dates import hour_start, month_label, month_number
 from tallymill.operators.joins import join_nullable_keys, skew_join
 from tallymill.operators.sequences import merge_spans
+from tallymill.storage.scratch import WorkingTable, materialize
 from tallymill.storage.versioned import VersionedTable
 from tallymill.streaming.job import StreamJob
 
 
-def _record_new(facts: VersionedTable, rows: DataFrame, batch_id: int, time: str | None = None) -> DataFrame:
-    """Append the distinct ``rows`` that no earlier batch had, and return them.
+class _Facts(VersionedTable):
+    """A table in which every different row is recorded once, by the first batch that has it."""
 
-    Given a ``time`` column, only the stored rows within the batch's time span are looked at, which
-    lets Parquet skip the files of older batches.
-    """
-    rows = rows.distinct()
-    if facts.has_versions(before=batch_id):
-        known = facts.read(before=batch_id)
-        if time:
-            known = known.where(F.col(time) >= rows.agg(F.min(time)).scalar())
-        rows = join_nullable_keys(rows, known, rows.columns, "left_anti")
-    return facts.write(rows, batch_id)
+    def __init__(self, spark: SparkSession, path: str, schema: str, time: str | None = None):
+        super().__init__(spark, path, schema)
+        self._time = time
+        self._arrived = WorkingTable(spark, "arrived")
+
+    def record(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Append the rows that no earlier batch had, and return them."""
+        rows = rows.distinct()
+        if self.has_versions(before=batch_id):
+            rows = self._arrived.save(rows)
+            known = self.read_matching(rows, before=batch_id)
+            if self._time:
+                # A constant bound lets Parquet skip the files of older batches.
+                earliest = rows.selectExpr(f"string(min({self._time}))").first()[0]
+                known = known.where(F.col(self._time) >= F.lit(earliest).cast("timestamp_ntz"))
+            rows = join_nullable_keys(rows, known, rows.columns, "left_anti")
+        return self.write(rows, batch_id)
 
 
 def _add_counts(totals: VersionedTable, added: DataFrame, keys: list[str], batch_id: int) -> None:
     """Upsert ``totals`` with the counts in ``added`` on top."""
     if totals.has_versions(before=batch_id):
-        earlier = join_nullable_keys(totals.read(before=batch_id), added.select(keys), keys, "left_semi")
         sums = [F.sum(name).alias(name) for name in added.columns if name not in keys]
-        added = added.unionByName(earlier).groupBy(keys).agg(*sums)
+        added = added.unionByName(totals.read_matching(added.select(keys), batch_id)).groupBy(keys).agg(*sums)
     totals.write(added, batch_id)
 
 
@@ -45,8 +52,8 @@ class MonthlyUsers(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._halves = VersionedTable(spark, f"{folder}/halves", "sessionid bigint, userid bigint, month int")
-        self._active = VersionedTable(spark, f"{folder}/active", "month int, userid bigint")
+        self._halves = _Facts(spark, f"{folder}/halves", "sessionid bigint, userid bigint, month int")
+        self._active = _Facts(spark, f"{folder}/active", "month int, userid bigint")
         self._counts = VersionedTable(spark, f"{folder}/result", "month string, mau bigint", ["month"])
 
     def prepare(self, channels: DataFrame, timestamps: DataFrame) -> DataFrame:
@@ -56,11 +63,11 @@ class MonthlyUsers(StreamJob):
         return halves.where("sessionid IS NOT NULL")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        new = _record_new(self._halves, batch, batch_id)
+        new = self._halves.record(batch, batch_id)
         pairs = self._pairs(new, self._halves.read(before=batch_id + 1))
         if self._halves.has_versions(before=batch_id):
             pairs = pairs.union(self._pairs(self._halves.read(before=batch_id), new))
-        newly_active = _record_new(self._active, pairs, batch_id)
+        newly_active = self._active.record(pairs, batch_id)
         added = newly_active.groupBy("month").agg(F.count("userid").alias("mau"))
         _add_counts(self._counts, added.withColumn("month", month_label("month")), ["month"], batch_id)
 
@@ -82,10 +89,10 @@ class HourlySessions(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, channels: DataFrame):
         super().__init__(spark, folder)
-        self._channels = channels
+        self._channels = materialize(channels.select("sessionid", "userid", "channel").distinct(), "channels")
         self._keys = ["hour_start", "channel"]
         cell = "hour_start timestamp_ntz, channel string"
-        self._present = VersionedTable(spark, f"{folder}/present", f"{cell}, is_user boolean, id bigint")
+        self._present = _Facts(spark, f"{folder}/present", f"{cell}, is_user boolean, id bigint", time="hour_start")
         self._counts = VersionedTable(spark, f"{folder}/result", f"{cell}, sessions bigint, users bigint", self._keys)
 
     def prepare(self, timestamps: DataFrame) -> DataFrame:
@@ -94,12 +101,12 @@ class HourlySessions(StreamJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         present = (
             batch.distinct()
-            .join(self._channels.select("sessionid", "userid", "channel").distinct(), "sessionid")
+            .join(self._channels, "sessionid")
             .selectExpr(*self._keys, "stack(2, false, sessionid, true, userid) AS (is_user, id)")
             .where("id IS NOT NULL")
         )
         added = (
-            _record_new(self._present, present, batch_id, time="hour_start")
+            self._present.record(present, batch_id)
             .groupBy(self._keys)
             .agg(F.expr("count_if(NOT is_user) AS sessions"), F.expr("count_if(is_user) AS users"))
         )
@@ -114,9 +121,9 @@ class UserVisits(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, channels: DataFrame, gap_minutes: int = 30):
         super().__init__(spark, folder)
-        self._users = channels.where("userid IS NOT NULL").select("sessionid", "userid").distinct()
+        self._users = materialize(channels.select("sessionid", "userid").dropna().distinct(), "users")
         self._gap_minutes = gap_minutes
-        self._moments = VersionedTable(spark, f"{folder}/moments", "userid bigint, ts timestamp_ntz")
+        self._moments = _Facts(spark, f"{folder}/moments", "userid bigint, ts timestamp_ntz", time="ts")
         visit = "userid bigint, visit_start timestamp_ntz, visit_end timestamp_ntz, moments bigint"
         self._visits = VersionedTable(spark, f"{folder}/result", visit, ["userid"])
 
@@ -125,11 +132,10 @@ class UserVisits(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         moments = skew_join(self._users, batch, "sessionid").select("userid", "ts")
-        new = _record_new(self._moments, moments, batch_id, time="ts")
+        new = self._moments.record(moments, batch_id)
         spans = new.selectExpr("userid", "ts AS start", "ts AS end", "1L AS weight")
         if self._visits.has_versions(before=batch_id):
-            earlier = self._visits.read(before=batch_id).join(new.select("userid").distinct(), "userid", "left_semi")
-            spans = spans.union(earlier)
+            spans = spans.union(self._visits.read_matching(new.select("userid").distinct(), batch_id))
         visits = merge_spans(spans, ["userid"], self._gap_minutes)
         self._visits.write(visits.toDF("userid", "visit_start", "visit_end", "moments"), batch_id)
 

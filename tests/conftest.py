@@ -8,6 +8,8 @@ from tallymill.sources.tables import SCHEMAS
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
+ZONE = "America/New_York"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,11 +20,11 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.stream.error.file={folder}/derby.log")
+        .config("spark.driver.extraJavaOptions", f"-Duser.timezone={ZONE} -Dderby.stream.error.file={folder}/derby.log")
         .config("spark.checkpoint.dir", str(folder / "shared"))
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.sql.shuffle.partitions", "4")
-        .config("spark.sql.session.timeZone", "America/New_York")
+        .config("spark.sql.session.timeZone", ZONE)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )

@@ -17,14 +17,21 @@ COLUMNS = {
 def session_database(spark: SparkSession, **tables: list[tuple]) -> Database:
     """A new in-memory database with the given session tables in the schema ``raw_data``."""
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
-    spark._jvm.java.lang.Class.forName(DERBY_DRIVER)
-    connection = spark._jvm.java.sql.DriverManager.getConnection(f"{url};create=true")
-    statement = connection.createStatement()
-    for name, rows in tables.items():
-        statement.execute(f"CREATE TABLE raw_data.{name} ({COLUMNS[name]})")
-        for row in rows:
-            statement.execute(f"INSERT INTO raw_data.{name} VALUES ({', '.join(map(_literal, row))})")
-    connection.close()
+    java = spark._jvm.java
+    java.lang.Class.forName(DERBY_DRIVER)
+    connection = java.sql.DriverManager.getConnection(f"{url};create=true")
+    # Derby cannot store a time that the JVM's zone skips, so the JVM is on UTC while it is filled.
+    zone = java.util.TimeZone.getDefault()
+    java.util.TimeZone.setDefault(java.util.TimeZone.getTimeZone("UTC"))
+    try:
+        statement = connection.createStatement()
+        for name, rows in tables.items():
+            statement.execute(f"CREATE TABLE raw_data.{name} ({COLUMNS[name]})")
+            for row in rows:
+                statement.execute(f"INSERT INTO raw_data.{name} VALUES ({', '.join(map(_literal, row))})")
+    finally:
+        java.util.TimeZone.setDefault(zone)
+        connection.close()
     return Database(url, DERBY_DRIVER, connections=4)
 
 

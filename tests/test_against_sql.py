@@ -30,8 +30,10 @@ IN_ANY_ORDER = {
     weather.weather_csv_pick_fields: weather_sql.PICKED_FIELDS,
     weather.station_readings: weather_sql.DELIVERED_LOWS,
     weather.station_min_temperature: weather_sql.LOWEST_DELIVERED,
+    weather.station_min_temperature_sql: weather_sql.LOWEST_DELIVERED,
     weather.station_min_report: weather_sql.LOWEST_ARCHIVED_REPORT,
     weather.weather_archive_upsert: weather_sql.MERGED_ARCHIVE,
+    weather.station_data_quality: weather_sql.DATA_QUALITY,
     weather.station_monthly_summary: weather_sql.MONTHLY_SUMMARY,
     weather.station_daily_range: weather_sql.DAILY_RANGE,
     weather.coldest_stations_per_month: weather_sql.COLDEST_STATIONS,
@@ -50,6 +52,7 @@ IN_ANY_ORDER = {
     freight.transfer_output_read_back: freight_sql.OUTPUTS_READ_BACK,
     freight.transfer_quotes_validate: freight_sql.LINE_VERDICTS,
     freight.lane_cost_stats: freight_sql.LANE_STATS,
+    freight.freight_quote_outliers: freight_sql.OUTLYING_QUOTES,
     freight.cheapest_vendor_per_lane: freight_sql.CHEAPEST_VENDORS,
     freight.lane_weekly_cost_change: freight_sql.WEEKLY_CHANGE,
     freight.vendor_price_index: freight_sql.PRICE_INDEX,
@@ -78,6 +81,7 @@ IN_ANY_ORDER = {
     sessions.channel_audience_overlap: sessions_sql.AUDIENCE_OVERLAP,
     sessions.session_duration_stats: sessions_sql.DURATION_STATS,
     sessions.linked_user_accounts: sessions_sql.LINKED_ACCOUNTS,
+    sessions.monthly_active_households: sessions_sql.MONTHLY_HOUSEHOLDS,
     streams.stream_station_min_temperature: streams_sql.STATION_MINIMUMS,
     streams.stream_customer_spend_stats: streams_sql.CUSTOMER_SPEND,
     streams.stream_parse_transfer_costs: freight_sql.EXTRACTED_FIELDS,

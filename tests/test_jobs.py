@@ -55,16 +55,16 @@ def written_lines(folder: str) -> list[str]:
 def test_station_minimums(spark, deliver, output):
     arguments = ["--input", deliver("a.csv", WEATHER), "--output", output]
     station_minimums.main([*arguments, "--report"])
-    assert_same_rows(spark.read.parquet(output), [("A", -7.125, "A\t-7.12F"), ("C", None, None)])
+    assert_same_rows(spark.read.parquet(f"{output}/station_minimums"), [("A", -7.125, "A\t-7.12F"), ("C", None, None)])
     station_minimums.main([*arguments, "--where", "measure_type = 'TMAX'", "--format", "csv"])
-    assert written_lines(output) == ["stationid,min_temp", "B,3.0"]
+    assert written_lines(f"{output}/station_minimums") == ["stationid,min_temp", "B,3.0"]
 
 
 def test_customer_spend_as_a_process_of_its_own(deliver, output):
     arguments = ["--input", deliver("a.csv", "07,x,1.5\n07,y,2.5\n07,z,\n"), "--output", output, "--format", "json"]
     command = [sys.executable, "-m", customer_spend.__name__, *arguments]
     subprocess.run(command, check=True, timeout=300, cwd=Path(__file__).parents[1])
-    assert written_lines(output) == ['{"cust_id":"07","total_spent":4.0,"max_spent":2.5,"avg_spent":2.0}']
+    assert written_lines(f"{output}/customer_spend") == ['{"cust_id":"07","total_spent":4.0,"max_spent":2.5,"avg_spent":2.0}']
 
 
 def test_transfer_costs(deliver, output, capsys):
@@ -83,7 +83,7 @@ def test_top_languages(deliver, output, capsys):
 
 def test_active_users_from_parquet(spark, odd_dir, output):
     active_users.main(["--tables", odd_dir, "--report", "channel-users", "--output", output])
-    assert_matches_sql(spark.read.parquet(output), USERS_PER_CHANNEL, odd_dir)
+    assert_matches_sql(spark.read.parquet(f"{output}/channel_users"), USERS_PER_CHANNEL, odd_dir)
 
 
 def test_database_jobs_take_their_connection_from_a_file(spark, tmp_path, output):
@@ -93,10 +93,10 @@ def test_database_jobs_take_their_connection_from_a_file(spark, tmp_path, output
     connection.write_text(f"# test database\nurl = {database.url}\ndriver = {database.driver}\nconnections = 2\n")
 
     active_users.main(["--connection", str(connection), "--output", output])
-    assert rows_of(spark.read.parquet(output)) == [("2024-02", 1)]
+    assert rows_of(spark.read.parquet(f"{output}/monthly_users")) == [("2024-02", 1)]
     table = ["--table", "raw_data.session_timestamp", "--split-on", "sessionid", "--bounds", "0", "3"]
     load_table.main(["--connection", str(connection), *table, "--output", output])
-    assert_same_rows(spark.read.parquet(output), timestamps)
+    assert_same_rows(spark.read.parquet(f"{output}/rows"), timestamps)
 
 
 def test_a_later_weather_file_corrects_an_earlier_one(spark, deliver, output):

@@ -61,8 +61,8 @@ def test_itemsets_with_exactly_the_least_share_count(spark):
     assert_same_rows(found, [(list(subset), n) for subset, n in counts.items() if n >= 7])
 
 
-@pytest.mark.parametrize("longest_array", [1000, 12])
-def test_everybody_with_a_lookalike_gets_one(spark, longest_array):
+@pytest.mark.parametrize("options", [{}, {"longest_array": 12}, {"first_slice_sets": 4}], ids=str)
+def test_everybody_with_a_lookalike_gets_one(spark, options):
     sets = random_sets(2, [*range(3, 20)] * 9 + [30, 45, 60, 70], items=90)
     sets |= {f"near copy {i}": {"w", "x", "y", "z", f"own {i}"} for i in range(20)}
     sets |= {"exactly at the limit": set("abcdef"), "its partner": set("abcghij")}
@@ -71,7 +71,7 @@ def test_everybody_with_a_lookalike_gets_one(spark, longest_array):
     def jaccard(a, b):
         return len(sets[a] & sets[b]) / len(sets[a] | sets[b])
 
-    found = rows_of(find_lookalikes(memberships(spark, sets), 0.3, 5, longest_array))
+    found = rows_of(find_lookalikes(memberships(spark, sets), 0.3, 5, **options))
     assert sorted(row[:2] for row in found) == sorted((name, len(items)) for name, items in eligible.items())
     for name, _, partner, similarity in found:
         partners = {other for other in eligible if other != name and jaccard(name, other) >= 0.3}
@@ -79,6 +79,12 @@ def test_everybody_with_a_lookalike_gets_one(spark, longest_array):
     assert any(partner is None for _, _, partner, _ in found)
 
 
+def test_a_crowd_of_near_copies_is_settled_without_pairing_it(spark):
+    items = "explode(array('w', 'x', 'y', 'z', string(id))) AS item"
+    found = find_lookalikes(spark.range(50_000).selectExpr("string(id) AS owner", items), 0.3, 5, miss_share=0.1)
+    assert rows_of(found.selectExpr("count(*)", "count_if(partner != owner)", "min(similarity)")) == [(50_000, 50_000, 4 / 6)]
+
+
 def test_recommendations_skip_owned_items_and_fill_up_by_popularity(spark):
     popularity = rank_by_popularity(frame(spark, [("a", 9), ("c", 5), ("b", 5), ("d", 1)], "item string, votes int"))
     owned = [("new", None), ("fan", "a"), ("regular", "a"), ("regular", "b"), ("regular", "c")]

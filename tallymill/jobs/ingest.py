@@ -6,12 +6,14 @@
   check-quotes    replace the typed freight quotes and the quarantine in --table
 """
 
+from pyspark.sql import DataFrame
+
 from tallymill.jobs.common import job_parser, start_session
 from tallymill.plans.freight.quotes import store_checked_quotes
 from tallymill.plans.orders.deliveries import store_checked_orders
 from tallymill.plans.orders.ledger import SpendLedger
 from tallymill.plans.weather.archive import WeatherArchive
-from tallymill.sources.lines import read_lines, read_numbered_lines
+from tallymill.sources.lines import read_file_lines, read_lines, read_numbered_lines
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -24,16 +26,22 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = start_session(args.task)
     if args.task == "check-quotes":
-        store_checked_quotes(read_lines(spark, args.input, "text"), args.table).groupBy("status").count().show()
-        return
-    lines = read_numbered_lines(spark, args.input)
-    if args.task == "check-orders":
-        store_checked_orders(lines, args.table).groupBy("status").count().show()
-        return
-
-    table = (WeatherArchive if args.task == "merge-weather" else SpendLedger)(spark, args.table)
-    if args.history and not table.exists():
-        table.create(spark.read.parquet(args.history))
+        _print_verdicts(store_checked_quotes(read_lines(spark, args.input, "text"), args.table))
+    elif args.task == "check-orders":
+        _print_verdicts(store_checked_orders(read_numbered_lines(spark, args.input), args.table))
+    elif args.task == "merge-weather":
+        _merge(WeatherArchive(spark, args.table), read_numbered_lines(spark, args.input), args.history)
+    else:
+        _merge(SpendLedger(spark, args.table), read_file_lines(spark, args.input), args.history)
+
+
+def _print_verdicts(verdicts: DataFrame) -> None:
+    verdicts.groupBy("status").count().show()
+
+
+def _merge(table: WeatherArchive | SpendLedger, lines: DataFrame, history: str | None) -> None:
+    if history and not table.exists():
+        table.create(lines.sparkSession.read.parquet(history))
     table.merge(lines)
 
 

@@ -12,8 +12,7 @@
 
 from argparse import Namespace
 
-from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.jobs.common import job_parser, start_session
 from tallymill.plans.orders.deliveries import parse_orders
@@ -24,13 +23,18 @@ from tallymill.streaming.job import await_all
 from tallymill.streaming.sessions import HourlySessions, MonthlyUsers, UserVisits
 from tallymill.streaming.totals import CustomerSpend, LanguageRankings, RateCard, StationMinimums
 
-FILE_STREAMS = ("station-minimums", "customer-spend", "freight-files", "rate-card", "language-rankings")
-SESSION_STREAMS = ("monthly-users", "hourly-sessions", "user-visits")
+TOTALS = {
+    "station-minimums": StationMinimums,
+    "customer-spend": CustomerSpend,
+    "rate-card": RateCard,
+    "language-rankings": LanguageRankings,
+}
+SESSION_STREAMS = {"monthly-users": MonthlyUsers, "hourly-sessions": HourlySessions, "user-visits": UserVisits}
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = job_parser(__doc__)
-    parser.add_argument("stream", choices=FILE_STREAMS + SESSION_STREAMS)
+    parser.add_argument("stream", choices=["freight-files", *TOTALS, *SESSION_STREAMS])
     parser.add_argument("--input", required=True, help="folder in which the files arrive")
     parser.add_argument("--folder", required=True, help="folder for the job's checkpoint and tables")
     parser.add_argument("--channels", help="Parquet table of each session's user and channel")
@@ -39,32 +43,29 @@ def main(argv: list[str] | None = None) -> None:
     if args.stream in SESSION_STREAMS and not args.channels:
         parser.error(f"{args.stream} needs --channels")
 
-    await_all(_start(start_session(args.stream), args))
+    spark = start_session(args.stream)
+    inputs = _inputs(spark, args)
+    if args.stream == "freight-files":
+        await_all(append_records(*inputs, args.folder, args.every))
+    else:
+        job = (TOTALS | SESSION_STREAMS)[args.stream](spark, args.folder)
+        await_all([job.start(*inputs, interval=args.every)])
 
 
-def _start(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
+def _inputs(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     match args.stream:
-        case "freight-files":
-            return append_records(stream_lines(spark, args.input, "text"), args.folder, args.every)
         case "station-minimums":
-            job, streams = StationMinimums(spark, args.folder), [stream_lines(spark, args.input)]
+            return [stream_lines(spark, args.input)]
         case "customer-spend":
-            job, streams = CustomerSpend(spark, args.folder), [parse_orders(stream_lines(spark, args.input))]
-        case "rate-card":
-            job, streams = RateCard(spark, args.folder), [stream_lines(spark, args.input, "text")]
+            return [parse_orders(stream_lines(spark, args.input))]
+        case "freight-files" | "rate-card":
+            return [stream_lines(spark, args.input, "text")]
         case "language-rankings":
-            job, streams = LanguageRankings(spark, args.folder), [stream_parquet(spark, args.input, "survey_responses")]
-        case "monthly-users":
-            job = MonthlyUsers(spark, args.folder)
-            streams = [
-                stream_parquet(spark, args.channels, "user_session_channel"),
-                stream_parquet(spark, args.input, "session_timestamp"),
-            ]
+            return [stream_parquet(spark, args.input, "survey_responses")]
         case _:
-            job_type = HourlySessions if args.stream == "hourly-sessions" else UserVisits
-            job = job_type(spark, args.folder, read_parquet(spark, args.channels, "user_session_channel"))
-            streams = [stream_parquet(spark, args.input, "session_timestamp")]
-    return [job.start(*streams, interval=args.every)]
+            read_channels = stream_parquet if args.stream == "monthly-users" else read_parquet
+            channels = read_channels(spark, args.channels, "user_session_channel")
+            return [channels, stream_parquet(spark, args.input, "session_timestamp")]
 
 
 if __name__ == "__main__":

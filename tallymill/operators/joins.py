@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 MAX_HOT_KEYS = 256
 _MORE_THAN_ANY_STAGE_HAS = 10_000_000
+# Does for an aggregate in SQL text what join_lookup does for a DataFrame.
+LOOKUP_HINT = f"/*+ COALESCE({_MORE_THAN_ANY_STAGE_HAS}) */"
 
 
 def join_lookup(

@@ -10,6 +10,8 @@ from tallymill.operators.joins import join_nullable_keys
 BANDS_PER_DOUBLING = 1024
 # The base-2 logarithm of the smallest positive double is above minus this number.
 _LOWEST_EXPONENT = 1100
+# True for a run of _rows sorted rows, ending at position _through, with one of the middle two in it.
+_HOLDS_A_MIDDLE_ROW = "_through >= (count + 1) div 2 AND _through - _rows <= count div 2"
 
 
 def describe_groups(
@@ -17,6 +19,7 @@ def describe_groups(
 ) -> DataFrame:
     """Each group's ``count``, ``minimum``, ``maximum``, ``mean`` and exact ``median``.
 
+    ``lower_median`` is the lower of the middle two values, and so always one of the group's own.
     ``value`` must be finite or null; nulls are skipped. ``tallies`` maps further column names to
     SQL conditions on the value, and counts the rows that meet them.
 
@@ -69,8 +72,5 @@ def describe_groups(
         *[F.expr(f"max({name}) AS {name}") for name in ("count", "minimum", "maximum", *tallies)],
         F.expr("max(_sum / count) AS mean"),
         F.expr(f"double(min({value}) + max({value})) / 2 AS median"),
+        F.expr(f"min({value}) AS lower_median"),
     )
-
-
-# True for a run of _rows sorted rows, ending at position _through, with one of the middle two in it.
-_HOLDS_A_MIDDLE_ROW = "_through >= (count + 1) div 2 AND _through - _rows <= count div 2"

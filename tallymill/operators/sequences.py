@@ -19,12 +19,10 @@ def label_runs(days: DataFrame, keys: Sequence[str], day: str, run: str = "run")
 
 
 def find_gaps(days: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
-    """The stretches without a row between two days of a group."""
+    """The stretches without a row between two days of a group. ``days`` is as for :func:`label_runs`."""
     previous = F.lag(day).over(Window.partitionBy(*keys).orderBy(day))
     return (
-        days.select(*keys, day)
-        .distinct()
-        .withColumn("_previous", previous)
+        days.withColumn("_previous", previous)
         .selectExpr(
             *keys,
             "date_add(_previous, 1) AS gap_start",

@@ -40,10 +40,11 @@ LANE_STATS = f"""
 
 OUTLYING_QUOTES = f"""
     WITH {QUOTES}
-    SELECT week, quote_date, departure_zipcode, arrival_zipcode, cost_per_ton, vendor,
-           median(cost_per_ton::double) OVER lane AS median_cost, cost_per_ton::double / median_cost AS cost_ratio
-    FROM quotes WINDOW lane AS (PARTITION BY departure_zipcode, arrival_zipcode)
-    QUALIFY count(*) OVER lane >= 5 AND cost_ratio NOT BETWEEN 1 / 5 AND 5"""
+    SELECT week, quote_date, departure_zipcode, arrival_zipcode, cost_per_ton, vendor, count(*) AS copies,
+           median_cost, cost_per_ton::double / median_cost AS cost_ratio
+    FROM (SELECT *, median(cost_per_ton::double) OVER lane AS median_cost FROM quotes
+          WINDOW lane AS (PARTITION BY departure_zipcode, arrival_zipcode) QUALIFY count(*) OVER lane >= 5)
+    WHERE cost_ratio NOT BETWEEN 1 / 5 AND 5 GROUP BY ALL"""
 
 CHEAPEST_VENDORS = f"""
     WITH {QUOTES}

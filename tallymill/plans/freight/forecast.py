@@ -13,7 +13,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import join_lookup
+from tallymill.operators.joins import join_lookup, join_nullable_keys
+from tallymill.operators.quantiles import describe_groups
 from tallymill.plans.freight.quotes import LANE
 from tallymill.storage.scratch import materialize, materialize_and_count
 
@@ -30,23 +31,22 @@ MIN_CURVE_DAYS = 20
 def forecast_later_quotes(quotes: DataFrame, cutoff: date = FIRST_FORECAST_DAY) -> DataFrame:
     """Predict every date, lane and vendor quoted from ``cutoff`` on, from the quotes before it."""
     dated = materialize(
-        quotes.where("quote_date IS NOT NULL").selectExpr(
-            "quote_date", *LANE, "coalesce(vendor, '') AS vendor", "ln(cost_per_ton) AS log_cost"
-        ),
+        quotes.where("quote_date IS NOT NULL")
+        .groupBy("quote_date", *LANE, F.expr("coalesce(vendor, '') AS vendor"))
+        .agg(F.expr("ln(min(cost_per_ton)) AS log_cost")),
         "quotes",
     )
     is_earlier = F.col("quote_date") < cutoff
-    model = PriceModel(dated.where(is_earlier), cutoff)
-    return model.predict(dated.where(~is_earlier).drop("log_cost").distinct())
+    return PriceModel(dated.where(is_earlier), cutoff).predict(dated.where(~is_earlier).drop("log_cost"))
 
 
 class PriceModel:
-    """Learned from ``(quote_date, departure_zipcode, arrival_zipcode, vendor, log_cost)`` rows."""
+    """Learned from one ``log_cost`` per ``quote_date``, lane and ``vendor``."""
 
     def __init__(self, quotes: DataFrame, cutoff: date):
-        medians = quotes.groupBy(LANE).agg(F.expr("percentile_approx(log_cost, 0.5, 100) AS median"))
+        medians = describe_groups(quotes, LANE, "log_cost").selectExpr(*LANE, "lower_median AS median")
         examples = materialize(
-            join_lookup(quotes, medians, LANE).where(f"abs(log_cost - median) < {math.log(SLIP_FACTOR)}"),
+            join_nullable_keys(quotes, medians, LANE).where(f"abs(log_cost - median) < {math.log(SLIP_FACTOR)}"),
             "examples",
         )
         self._markups = materialize(

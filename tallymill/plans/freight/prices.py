@@ -31,11 +31,13 @@ def outlying_quotes(quotes: DataFrame, factor: float = 5, min_quotes: int = 5) -
     """The quotes more than ``factor`` times above or below the median of a lane with enough quotes.
 
     Most are slips, such as cents written as dollars, and would distort a mean or win a contest.
+    Repeats of a quote are given as its number of ``copies``.
     """
     stored = materialize(quotes, "quotes")
     medians = describe_groups(stored, LANE, "cost_per_ton").where(f"count >= {min_quotes}")
+    different = stored.groupBy(stored.columns).agg(F.expr("count(*) AS copies"))
     return (
-        join_nullable_keys(stored, medians.selectExpr(*LANE, "median AS median_cost"), LANE)
+        join_nullable_keys(different, medians.selectExpr(*LANE, "median AS median_cost"), LANE)
         .withColumn("cost_ratio", F.expr("double(cost_per_ton) / median_cost"))
         .where(f"cost_ratio > {factor} OR cost_ratio < 1 / {factor}")
     )

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from tallymill.functions.dates import date_from_iso_text
 from tallymill.functions.numbers import dollar_amount, is_positive_dollars
 from tallymill.functions.text import trimmed_or_null
-from tallymill.operators.joins import join_lookup
 from tallymill.plans.freight.quotes import QUOTE_COLUMNS, check_quotes
 from tallymill.plans.freight.sentences import SENTENCE
-from tallymill.storage.scratch import materialize
+from tallymill.storage.scratch import materialize, materialize_and_count
 
 _OPENING = r"\b(?:on|for) (\S+?),? (?:the )?(?:cost|price|rate)"
 _ZIP_CODE = r"(\d+)(?:-\d{4})?"
@@ -50,12 +49,11 @@ def repair_lines(lines: DataFrame) -> DataFrame:
         "damaged-lines",
     )
     damaged = counts.where("trim(text) != ''").select("text", "count")
-    stubs = _cut_off_names(counts.where("vendor IS NOT NULL"))
-
-    # The pattern accepts a line that breaks off inside the vendor's name; only the name shows it.
-    with_stub = checked.where(sound).join(stubs, "vendor", "left_semi").groupBy("text").count()
-    sentences = _read_loosely(damaged.unionByName(with_stub))
-    return _with_verdict(join_lookup(sentences, stubs, "vendor", "left"))
+    stubs, stub_count = materialize_and_count(_cut_off_names(counts.where("vendor IS NOT NULL")), "cut-off-names")
+    if stub_count:
+        # The pattern accepts a line that breaks off inside the vendor's name; only the name shows it.
+        damaged = damaged.union(checked.where(sound).join(stubs, "vendor", "left_semi").groupBy("text").count())
+    return _with_verdict(_read_loosely(damaged).join(stubs, "vendor", "left"))
 
 
 def _cut_off_names(names: DataFrame) -> DataFrame:

@@ -24,10 +24,12 @@ def session_spans(timestamps: DataFrame) -> DataFrame:
 
 def log_rows_per_channel(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
     """How many rows of the session log each channel has, busiest first. The log is never built."""
+    listings = channels.groupBy("sessionid", "channel").agg(F.expr("count(*) AS listings"))
+    sightings = timestamps.groupBy("sessionid").agg(F.expr("count(*) AS sightings"))
     return (
-        join_lookup(channels, timestamps.groupBy("sessionid").count(), "sessionid")
+        listings.join(sightings, "sessionid")
         .groupBy("channel")
-        .agg(F.expr("sum(count) AS count"))
+        .agg(F.expr("sum(listings * sightings) AS count"))
         .orderBy(F.desc("count"), "channel")
     )
 

@@ -1,7 +1,8 @@
 """The session results in plain DuckDB SQL. The tests compare each query with its statement."""
 
 JOINED = """
-    joined AS (SELECT userid, sessionid, channel, ts FROM user_session_channel JOIN session_timestamp USING (sessionid)),
+    joined AS (
+        SELECT userid, sessionid, channel, ts FROM user_session_channel JOIN session_timestamp USING (sessionid)),
     known AS (FROM joined WHERE userid IS NOT NULL AND ts IS NOT NULL)"""
 
 _USER_MONTHS = f"{JOINED}, active AS (SELECT DISTINCT userid, date_trunc('month', ts)::date AS month FROM known)"

@@ -2,24 +2,22 @@
 
 from pyspark.sql import DataFrame
 
+from tallymill.operators.joins import LOOKUP_HINT
 from tallymill.plans.sessions.inputs import CHANNEL_TABLE, TIMESTAMP_TABLE
 
-# A session that never ends shrinks to one row per month before it is joined.
-_SESSION_MONTHS = f"""
-    WITH session_months AS (
-        SELECT DISTINCT sessionid, trunc(date(ts), 'month') AS month_start FROM {TIMESTAMP_TABLE}
-    )"""
-
-MONTHLY_USERS_NEWEST_FIRST = f"""{_SESSION_MONTHS}
-    SELECT left(m.month_start, 7) AS month, count(DISTINCT c.userid) AS mau
-    FROM session_months m JOIN {CHANNEL_TABLE} c ON c.sessionid = m.sessionid
-    GROUP BY m.month_start
-    ORDER BY m.month_start DESC NULLS LAST
+# In both statements, a session that never ends shrinks to a few rows before it is joined.
+MONTHLY_USERS_NEWEST_FIRST = f"""
+    WITH seen AS (SELECT DISTINCT sessionid, trunc(date(ts), 'month') AS month_start FROM {TIMESTAMP_TABLE})
+    SELECT left(seen.month_start, 7) AS month, count(DISTINCT c.userid) AS mau
+    FROM {CHANNEL_TABLE} c JOIN seen ON c.sessionid = seen.sessionid
+    GROUP BY seen.month_start
+    ORDER BY seen.month_start DESC NULLS LAST
 """
 
-USERS_PER_CHANNEL = f"""{_SESSION_MONTHS}
+USERS_PER_CHANNEL = f"""
+    WITH seen AS (SELECT {LOOKUP_HINT} DISTINCT sessionid FROM {TIMESTAMP_TABLE})
     SELECT c.channel AS channel, count(DISTINCT c.userid) AS unique_users
-    FROM {CHANNEL_TABLE} c LEFT SEMI JOIN session_months m ON c.sessionid = m.sessionid
+    FROM {CHANNEL_TABLE} c JOIN seen ON c.sessionid = seen.sessionid
     GROUP BY c.channel
     ORDER BY c.channel NULLS FIRST
 """

@@ -74,10 +74,9 @@ def switch_flows(responses: DataFrame) -> DataFrame:
     # No language is empty. Every leaver "adopts" the empty name, so that one pass counts them too.
     counts = materialize(count_list_pairs(moves, "dropped", "adopted"), "language-flows")
     leavers = counts.where("second = ''").selectExpr("first", "count AS leavers")
-    return (
-        counts.where("second != ''")
-        .join(leavers, "first")
-        .selectExpr("first AS from_language", "second AS to_language", "count AS responses", "count / leavers AS leaver_share")
+    flows = counts.where("second != ''").join(leavers, "first")
+    return flows.selectExpr(
+        "first AS from_language", "second AS to_language", "count AS responses", "count / leavers AS leaver_share"
     )
 
 

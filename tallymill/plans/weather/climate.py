@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.dates import date_from_digits, day_number, month_label, month_number
 from tallymill.functions.numbers import median_of_sorted
+from tallymill.functions.structs import fields_once
 from tallymill.operators.ordering import top_per_group
 from tallymill.operators.sequences import find_gaps, label_runs
 
@@ -62,12 +63,9 @@ def monthly_summary(readings: DataFrame) -> DataFrame:
 def coldest_stations(readings: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` stations with the lowest low of each month; ties go to the first station code."""
     lows = (
-        _plausible(readings)
-        .where("measure_type = 'TMIN'")
-        .withColumn("obs_day", date_from_digits("obs_date"))
+        _on_real_days(_plausible(readings).where("measure_type = 'TMIN'"))
         .groupBy(month_number("obs_day").alias("month"), "stationid")
         .agg(F.expr("min(temperature) AS min_temp"))
-        .where("month IS NOT NULL")
     )
     coldest = top_per_group(lows, ["month"], ["min_temp", "stationid"], k)
     return coldest.select(month_label("month").alias("month"), "place", "stationid", "min_temp")
@@ -75,7 +73,8 @@ def coldest_stations(readings: DataFrame, k: int = 10) -> DataFrame:
 
 def reporting_gaps(readings: DataFrame) -> DataFrame:
     """Stretches between two reports of a station. Any row is a report, even one without a value."""
-    return find_gaps(_by_real_day(readings), ["stationid"], "obs_day")
+    reported = readings.select("stationid", "obs_date").dropna().distinct()
+    return find_gaps(_on_real_days(reported), ["stationid"], "obs_day")
 
 
 def frost_spells(readings: DataFrame, min_days: int = 3) -> DataFrame:
@@ -147,9 +146,11 @@ def _plausible(readings: DataFrame) -> DataFrame:
 
 
 def _by_real_day(readings: DataFrame, *aggregates: str) -> DataFrame:
-    dated = readings.withColumn("obs_day", date_from_digits("obs_date")).where(
-        "stationid IS NOT NULL AND obs_day IS NOT NULL"
-    )
-    if not aggregates:
-        return dated.select("stationid", "obs_day")
-    return dated.groupBy("stationid", "obs_day").agg(*map(F.expr, aggregates))
+    # Grouping comes first, so that a date is checked once per station and not once per reading.
+    return _on_real_days(readings.groupBy("stationid", "obs_date").agg(*map(F.expr, aggregates)))
+
+
+def _on_real_days(rows: DataFrame) -> DataFrame:
+    """Put ``obs_day`` in the place of ``obs_date``, and drop the rows whose date is not real."""
+    obs_day = fields_once(F.struct(date_from_digits("obs_date").alias("obs_day")))
+    return rows.select([obs_day if name == "obs_date" else name for name in rows.columns]).where("obs_day IS NOT NULL")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.sources.tables import BATCH_BYTES
+from tallymill.storage.scratch import materialize
 
 
 def read_lines(spark: SparkSession, path: str, column: str = "line") -> DataFrame:
@@ -18,18 +19,22 @@ def stream_lines(
     return spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(path).toDF(column)
 
 
+def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines as ``(file_name, line)``. The names of the files under ``path`` must differ."""
+    return spark.read.text(path).selectExpr("_metadata.file_name", "value AS line")
+
+
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines as ``(file_name, line_no, line)``, numbered from 1 in each file.
+    """Like :func:`read_file_lines`, with ``line_no`` counting from 1 in each file.
 
     A large file is read in blocks by many tasks. A first pass counts the lines of each block, which
-    tells every block the number it starts at, so no task has to hold a whole file. Files are told
-    apart by name, which must therefore be unique under ``path``.
+    tells every block the number it starts at, so no task has to hold a whole file.
     """
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
+    lines = spark.read.text(path).selectExpr(
+        "_metadata.file_name",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS position",
+        "value AS line",
     )
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
     shifts = (
@@ -37,6 +42,6 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
         .select("file_name", "block", (lines_so_far - F.col("last_position")).alias("shift"))
     )
-    return lines.join(shifts, ["file_name", "block"]).selectExpr(
+    return lines.join(materialize(shifts, "blocks"), ["file_name", "block"]).selectExpr(
         "file_name", "position + shift AS line_no", "line"
     )

@@ -2,15 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def _file_system(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    return hadoop_path.getFileSystem(settings), hadoop_path
 
 
-def completed_subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders directly under ``path`` that a Spark write has finished, sorted."""
-    file_system, markers = _file_system(spark, f"{path}/*/_SUCCESS")
+def completed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted names of the folders matching ``pattern`` that a Spark write has finished."""
+    file_system, markers = _file_system(spark, f"{pattern}/_SUCCESS")
     found = file_system.globStatus(markers) or []
     return sorted(marker.getPath().getParent().getName() for marker in found)
 
@@ -25,7 +28,7 @@ class OwnFolders:
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write ``rows`` to ``path``. A temporary folder is removed when the application ends."""
-        rows.write.parquet(path, mode="overwrite")
+        rows.write.option(_MARK_SUCCESS, "true").parquet(path, mode="overwrite")
         self._paths.add(path)
         if self._temporary:
             file_system, hadoop_path = _file_system(self._spark, path)

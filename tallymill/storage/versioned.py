@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import join_nullable_keys
-from tallymill.storage.folders import OwnFolders, completed_subfolders
+from tallymill.storage.folders import OwnFolders, completed_folders
 
 
 class _Commit(NamedTuple):
@@ -93,7 +93,8 @@ class VersionedTable:
     def _live_commits(self, before: int | None = None) -> list[_Commit]:
         """The newest full table and the changes after it."""
         live: list[_Commit] = []
-        for commit in map(_Commit.from_folder, completed_subfolders(self._spark, self._path)):
+        names = completed_folders(self._spark, f"{self._path}/[0-9]*-{{full,changes}}")
+        for commit in map(_Commit.from_folder, names):
             if before is None or commit.version < before:
                 live = [commit] if commit.is_full else [*live, commit]
         return live

@@ -25,7 +25,8 @@ LANGUAGE_RANKINGS = f"""
 
 MONTHLY_USERS = f"""
     WITH {JOINED}
-    SELECT strftime(ts, '%Y-%m') AS month, count(DISTINCT userid) AS mau FROM joined WHERE ts IS NOT NULL GROUP BY ALL"""
+    SELECT strftime(ts, '%Y-%m') AS month, count(DISTINCT userid) AS mau
+    FROM joined WHERE ts IS NOT NULL GROUP BY ALL"""
 
 HOURLY_SESSIONS = f"""
     WITH {JOINED}

@@ -30,19 +30,18 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The current result."""
 
-    def prepare(self, *streams: DataFrame) -> DataFrame:
+    @abstractmethod
+    def prepare(self, *inputs: DataFrame) -> DataFrame:
         """The streaming part of the job."""
-        (stream,) = streams
-        return stream
 
-    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(self, *inputs: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Look for new input every ``interval``; without one, stop after what is there now."""
-        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.apply_batch)
+        writer = self.prepare(*inputs).writeStream.outputMode(self.output_mode).foreachBatch(self.apply_batch)
         return start_stream(writer, f"{self.folder}/checkpoint", interval)
 
-    def catch_up(self, *streams: DataFrame) -> DataFrame:
+    def catch_up(self, *inputs: DataFrame) -> DataFrame:
         """Process all input that has arrived, and return the result."""
-        await_all([self.start(*streams)])
+        await_all([self.start(*inputs)])
         return self.result()
 
 

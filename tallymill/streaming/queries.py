@@ -55,13 +55,15 @@ def stream_monthly_active_users(spark: SparkSession, data_dir: str, output_dir:
 
 def stream_channel_hourly_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sessions and users per channel and hour, kept current as timestamps arrive."""
-    channels = read_table(spark, data_dir, "user_session_channel")
-    job = HourlySessions(spark, output_dir or scratch_folder(spark, "hourly-sessions"), channels)
-    return job.catch_up(stream_table(spark, data_dir, "session_timestamp"))
+    job = HourlySessions(spark, output_dir or scratch_folder(spark, "hourly-sessions"))
+    return job.catch_up(
+        read_table(spark, data_dir, "user_session_channel"), stream_table(spark, data_dir, "session_timestamp")
+    )
 
 
 def stream_user_visits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each user's activity grouped into visits that half an hour of silence separates."""
-    channels = read_table(spark, data_dir, "user_session_channel")
-    job = UserVisits(spark, output_dir or scratch_folder(spark, "visits"), channels)
-    return job.catch_up(stream_table(spark, data_dir, "session_timestamp"))
+    job = UserVisits(spark, output_dir or scratch_folder(spark, "visits"))
+    return job.catch_up(
+        read_table(spark, data_dir, "user_session_channel"), stream_table(spark, data_dir, "session_timestamp")
+    )

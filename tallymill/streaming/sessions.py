@@ -85,17 +85,18 @@ class MonthlyUsers(StreamJob):
 
 
 class HourlySessions(StreamJob):
-    """Sessions and users per channel and hour, from a stream of timestamps."""
+    """Sessions and users per channel and hour, from known channels and a stream of timestamps."""
 
-    def __init__(self, spark: SparkSession, folder: str, channels: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._channels = materialize(channels.select("sessionid", "userid", "channel").distinct(), "channels")
+        self._channels: DataFrame | None = None
         self._keys = ["hour_start", "channel"]
         cell = "hour_start timestamp_ntz, channel string"
         self._present = _Facts(spark, f"{folder}/present", f"{cell}, is_user boolean, id bigint", time="hour_start")
         self._counts = VersionedTable(spark, f"{folder}/result", f"{cell}, sessions bigint, users bigint", self._keys)
 
-    def prepare(self, timestamps: DataFrame) -> DataFrame:
+    def prepare(self, channels: DataFrame, timestamps: DataFrame) -> DataFrame:
+        self._channels = materialize(channels.select("sessionid", "userid", "channel").distinct(), "channels")
         return timestamps.where("ts IS NOT NULL").select("sessionid", hour_start("ts").alias("hour_start"))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -117,17 +118,21 @@ class HourlySessions(StreamJob):
 
 
 class UserVisits(StreamJob):
-    """Each user's activity grouped into visits. A late row may extend a visit or unite two."""
+    """Each user's visits, from known channels and a stream of timestamps.
 
-    def __init__(self, spark: SparkSession, folder: str, channels: DataFrame, gap_minutes: int = 30):
+    A late row may extend a visit or unite two, so a batch rewrites all visits of the users in it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 30):
         super().__init__(spark, folder)
-        self._users = materialize(channels.select("sessionid", "userid").dropna().distinct(), "users")
+        self._users: DataFrame | None = None
         self._gap_minutes = gap_minutes
         self._moments = _Facts(spark, f"{folder}/moments", "userid bigint, ts timestamp_ntz", time="ts")
         visit = "userid bigint, visit_start timestamp_ntz, visit_end timestamp_ntz, moments bigint"
         self._visits = VersionedTable(spark, f"{folder}/result", visit, ["userid"])
 
-    def prepare(self, timestamps: DataFrame) -> DataFrame:
+    def prepare(self, channels: DataFrame, timestamps: DataFrame) -> DataFrame:
+        self._users = materialize(channels.select("sessionid", "userid").dropna().distinct(), "users")
         return timestamps.where("ts IS NOT NULL").select("sessionid", "ts")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -7,9 +7,13 @@ import random
 from datetime import date, datetime, timedelta
 
 NAN, INFINITY = float("nan"), float("inf")
-# The last two sort one way by code point and the other way in UTF-16.
-AWKWARD_TEXTS = [None, "", " ", "NA", "a", "A", "a ", "é", "～", "\U0001f600"]
+EXTREME_IDS = [None, -(2**63), 2**63 - 1]
+# These two sort one way by code point and the other way in UTF-16.
+WIDE_CHARACTERS = ["～", "\U0001f600"]
+AWKWARD_TEXTS = [None, "", " ", "NA", "a", "A", "a ", "é", *WIDE_CHARACTERS]
 SURVEY_HEADER = "ResponseId,Country,DevType,YearsCode,LanguageHaveWorkedWith,LanguageWantToWorkWith,Remarks"
+# New York's clocks skip an hour in the first of these nights and repeat one in the second.
+NIGHTS = [datetime(2023, 3, 12), datetime(2023, 11, 5), datetime(2023, 12, 31, 22), datetime(2024, 5, 31, 22)]
 
 
 def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
@@ -38,20 +42,24 @@ def _files(prefix: str, lines: list[str], header: str | None = None) -> list[tup
 
 def _reading(rng: random.Random) -> tuple:
     day = date(2023, 12, 10) + timedelta(days=rng.randrange(45))
+    odd_dates = [None, 0, -20240101, 2024011, 20230229, 20240229, 20241301, 2**31 - 1]
+    odd_values = [None, NAN, INFINITY, -9999.0, 150.0, -150.0, 150.1, 32.0, 32.1]
     return (
         _rarely(rng, f"S{min(rng.randrange(16), 12)}", AWKWARD_TEXTS),
-        _rarely(rng, int(f"{day:%Y%m%d}"), [None, 0, -20240101, 2024011, 20230229, 20240229, 20241301, 2**31 - 1], 0.05),
+        _rarely(rng, int(f"{day:%Y%m%d}"), odd_dates, 0.05),
         _rarely(rng, rng.choice(["TMIN", "TMIN", "TMAX"]), [None, "", "tmin", " TMIN", "PRCP"]),
-        _rarely(rng, rng.randrange(-80, 320) / 8, [None, NAN, INFINITY, -9999.0, 150.0, -150.0, 150.1, 32.0, 32.1], 0.1),
+        _rarely(rng, rng.randrange(-80, 320) / 8, odd_values, 0.1),
     )
 
 
 def _weather_line(rng: random.Random) -> str:
+    odd_dates = ["", "2023-12-10", "20230229", '"20231210"', "-7", "9" * 11, "1.0"]
+    odd_values = ["", "NaN", "NA", "M", '"3,5"', '"7.5"', "-9999", "--", ".5", "7."]
     fields = [
         _rarely(rng, f"S{rng.randrange(14)}", ["", '""', "NA", " S1", '"S,1"', "#S1", "S\\1", '"S\\"', "TMIN"]),
-        _rarely(rng, f"202312{rng.randrange(10, 20)}", ["", "2023-12-10", "20230229", '"20231210"', "-7", "9" * 11, "1.0"]),
+        _rarely(rng, f"202312{rng.randrange(10, 20)}", odd_dates),
         _rarely(rng, rng.choice(["TMIN", "TMAX"]), ["", "tmin", "TMIN ", '"TMIN"']),
-        _rarely(rng, f"{rng.randrange(-90, 400) / 10}", ["", "NaN", "NA", "M", '"3,5"', '"7.5"', "-9999", "--", ".5", "7."]),
+        _rarely(rng, f"{rng.randrange(-90, 400) / 10}", odd_values),
         *rng.choice([[], ["", "", "K", "0700"], ["T", "", "NA", ""], ["", "", " ", "0", '"x, y"']]),
     ]
     line = ",".join(fields[: _rarely(rng, len(fields), [1, 2, 3], 0.05)])
@@ -59,18 +67,20 @@ def _weather_line(rng: random.Random) -> str:
 
 
 def _order(rng: random.Random) -> tuple:
+    odd_amounts = [None, NAN, INFINITY, -INFINITY, 0.0, 1e6, 1000001.0, -0.125]
     return (
         _rarely(rng, str(rng.choice([1, rng.randrange(150), rng.randrange(150)])), [*AWKWARD_TEXTS, "01", "1 "], 0.05),
         _rarely(rng, str(int(rng.paretovariate(0.6))), AWKWARD_TEXTS, 0.05),
-        _rarely(rng, rng.randrange(-200, 4000) / 200, [None, NAN, INFINITY, -INFINITY, 0.0, 1e6, 1000001.0, -0.125], 0.04),
+        _rarely(rng, rng.randrange(-200, 4000) / 200, odd_amounts, 0.04),
     )
 
 
 def _order_line(rng: random.Random) -> str:
+    odd_amounts = ["", '""', "NaN", "void", "$19.90", '"1,204.50"', '"8.62"', "7.5 each"]
     fields = [
         _rarely(rng, str(rng.randrange(170)), ["", "01", "1 ", '"1,2"', "NA"]),
         _rarely(rng, str(rng.randrange(30)), ["", '"7"', " "]),
-        _rarely(rng, f"{rng.randrange(-99, 999) / 100}", ["", '""', "NaN", "void", "$19.90", '"1,204.50"', '"8.62"', "7.5 each"]),
+        _rarely(rng, f"{rng.randrange(-99, 999) / 100}", odd_amounts),
         *_rarely(rng, [], [[""], ["gift"], ['"till 4, evening"', ""]]),
     ]
     return _rarely(rng, ",".join(fields), ["", "  ", "7", "7,8", ",,", ",,,", "customer,item,amount"], 0.08)
@@ -79,26 +89,26 @@ def _order_line(rng: random.Random) -> str:
 def _freight_line(rng: random.Random) -> str:
     day = date(2024, 2, 20) + timedelta(days=rng.randrange(70))
     week = _rarely(rng, day, ["week7", "2023-02-29", "2024-3-4", "2024-03-04T10", "20240304", "0000-01-01"], 0.08)
-    departure, arrival = (_rarely(rng, f"0{min(rng.randrange(9), 6)}", ["6", "０６", "06-1", "99"], 0.03) for _ in "ab")
-    cost = _rarely(
-        rng,
-        f"${rng.randrange(10, 30)}.{rng.choice(['00', '50'])}",
-        ["TBD", "$0", "$0.00", "$0,0", "$1,204.50", "$1,,2", "$7", "$7.5", "12.50", "$-3.00", "$" + "9" * 12, "$" + "9" * 13],
-    )
-    vendor = _rarely(
-        rng,
-        rng.choice(["Oxcart Lines", "Oxcart Lines", "Mule & Sons", "Barge, Ltd.", "Wheels at Dusk"]),
-        ["", "  ", " Oxcart Lines ", "OXCART LINES", "Oxcart Line", "Oxcart Limes", "\tTab\t", 'The "Slow" Ox', '"', "a\\",
-         '\\"a,', "#1", "누리 운송", "a b", "～", "\U0001f600"],
-    )
+    odd_zip_codes = ["6", "０６", "06-1", "99"]
+    departure, arrival = (_rarely(rng, f"0{min(rng.randrange(9), 6)}", odd_zip_codes, 0.03) for _ in range(2))
+    odd_costs = ["TBD", "$0", "$0.00", "$0,0", "$1,204.50", "$1,,2", "$7", "$7.5", "12.50", "$-3.00"]
+    odd_costs += ["$" + "9" * 12, "$" + "9" * 13]
+    cost = _rarely(rng, f"${rng.randrange(10, 30)}.{rng.choice(['00', '50'])}", odd_costs)
+    vendors = ["Oxcart Lines", "Oxcart Lines", "Mule & Sons", "Barge, Ltd.", "Wheels at Dusk"]
+    odd_vendors = ["", "  ", " Oxcart Lines ", "OXCART LINES", "Oxcart Line", "Oxcart Limes", "\tTab\t"]
+    odd_vendors += ['The "Slow" Ox', '"', "a\\", '\\"a,', "#1", "누리 운송", "a b", *WIDE_CHARACTERS]
+    vendor = _rarely(rng, rng.choice(vendors), odd_vendors)
     line = f"On {week} the cost per ton from {departure} to {arrival} is {cost} at {vendor}"
     damaged = ["", "no rates today", line[:30], line.lower(), f"FWD: On hold. {line}", f"{line} {line}"]
     return _rarely(rng, line, damaged, 0.08)
 
 
 def _languages(rng: random.Random) -> str | None:
-    names = rng.sample(["Abrix", "Krell#", "Krell++", "Tarn (.NXT)", "Émbrix", "Yolm", "Zed", "Quarl"], rng.randint(1, 4))
-    tokens = [_rarely(rng, name, ["", "NA", " NA ", f" {name}", f"{name} ", f"\t{name}", "Yolm", "～", "\U0001f600"]) for name in names]
+    names = ["Abrix", "Krell#", "Krell++", "Tarn (.NXT)", "Émbrix", "Yolm", "Zed", "Quarl"]
+    tokens = [
+        _rarely(rng, name, ["", "NA", " NA ", f" {name}", f"{name} ", f"\t{name}", "Yolm", *WIDE_CHARACTERS])
+        for name in rng.sample(names, rng.randint(1, 4))
+    ]
     write_ins = ";".join(f"w{rng.randrange(70)}" for _ in range(3))
     return _rarely(rng, ";".join(tokens), [None, "", " ", "NA", ";", " a; b;a; ", write_ins, write_ins], 0.25)
 
@@ -116,16 +126,14 @@ def _survey_line(rng: random.Random) -> str:
 
 
 def _session(rng: random.Random, hot_share: float) -> int | None:
-    return _rarely(rng, _rarely(rng, rng.randrange(400), [7], hot_share), [None, -(2**63), 2**63 - 1], 0.05)
+    return _rarely(rng, _rarely(rng, rng.randrange(400), [7], hot_share), EXTREME_IDS, 0.05)
 
 
 def _channel_row(rng: random.Random) -> tuple:
-    user = _rarely(rng, rng.choice([1, rng.randrange(200), rng.randrange(200)]), [None, None, -(2**63), 2**63 - 1], 0.08)
+    user = _rarely(rng, rng.choice([1, rng.randrange(200), rng.randrange(200)]), [None, *EXTREME_IDS], 0.08)
     return user, _session(rng, 0.02), _rarely(rng, rng.choice(["organic", "email", "push"]), AWKWARD_TEXTS, 0.25)
 
 
 def _timestamp_row(rng: random.Random) -> tuple:
-    # New York's clocks skip an hour in the first of these nights and repeat one in the second.
-    night = rng.choice([datetime(2023, 3, 12), datetime(2023, 11, 5), datetime(2023, 12, 31, 22), datetime(2024, 5, 31, 22)])
-    ts = night + timedelta(minutes=30 * rng.randrange(10), microseconds=rng.choice([0, 0, 1, -1]))
+    ts = rng.choice(NIGHTS) + timedelta(minutes=30 * rng.randrange(10), microseconds=rng.choice([0, 0, 1, -1]))
     return _session(rng, 0.33), _rarely(rng, ts, [None, ts + timedelta(days=rng.randrange(45))], 0.2)

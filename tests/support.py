@@ -27,7 +27,8 @@ ARROW_TYPES = {
 def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
     rows = list(rows)
     columns = [column.split() for column in schema.split(", ")]
-    return pa.table({name: pa.array([row[i] for row in rows], ARROW_TYPES[kind]) for i, (name, kind) in enumerate(columns)})
+    arrays = [pa.array([row[i] for row in rows], ARROW_TYPES[kind]) for i, (_, kind) in enumerate(columns)]
+    return pa.table(arrays, names=[name for name, _ in columns])
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
@@ -76,7 +77,7 @@ def assert_same_rows(result: DataFrame | list[tuple], expected: list[tuple], ord
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str, ordered: bool = False) -> None:
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(rows_of(actual), rows_of(expected), ordered)
 
 

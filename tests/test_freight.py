@@ -22,7 +22,8 @@ def lines(spark, *texts):
 
 
 def test_fields_stay_as_written_and_unmatched_lines_stay_empty(spark):
-    extracted = sentences.extract_fields(lines(spark, QUOTE, f"FWD: {QUOTE} at dusk ", "", QUOTE.replace("04217", "０４")))
+    texts = [QUOTE, f"FWD: {QUOTE} at dusk ", "", QUOTE.replace("04217", "０４")]
+    extracted = sentences.extract_fields(lines(spark, *texts))
     assert rows_of(extracted) == [FIELDS, (*FIELDS[:4], "Oxcart Lines at dusk "), ("",) * 5, ("",) * 5]
 
 
@@ -45,7 +46,8 @@ def test_a_rerun_replaces_both_outputs(spark, tmp_path):
 def test_any_mix_of_quotes_commas_and_backslashes_survives_the_csv(spark, tmp_path):
     rng = random.Random(1)
     vendors = ["".join(rng.choices('"\\,a é#', k=rng.randint(1, 5))) for _ in range(1500)]
-    sentences.write_outputs(sentences.extract_fields(lines(spark, *[QUOTE[:-12] + name for name in vendors])), str(tmp_path))
+    texts = [QUOTE.replace("Oxcart Lines", name) for name in vendors]
+    sentences.write_outputs(sentences.extract_fields(lines(spark, *texts)), str(tmp_path))
     read_back = sentences.read_output(spark, str(tmp_path), "csv").select("vendor")
     assert_same_rows(read_back, [(name.strip() or None,) for name in vendors])
 
@@ -126,16 +128,18 @@ def test_damaged_lines_give_back_the_quote_that_they_were_made_from(spark):
     }
     found = rows_of(repair.repair_lines(lines(spark, *[QUOTE] * 10, *damaged, "", "  ")))
     quote = ("2024-03-04", date(2024, 3, 4), "04217", "45475")
-    expected = [(text, 1, 1, "recovered", how, *quote, Decimal("51.06"), "Oxcart Lines") for text, how in damaged.items()]
+    offer = (Decimal("51.06"), "Oxcart Lines")
+    expected = [(text, 1, 1, "recovered", how, *quote, *offer) for text, how in damaged.items()]
     expected.append((f"FWD: {QUOTE} {other}", 1, 2, "recovered", "split", *quote, Decimal("7.00"), "Oxcart Lines"))
     assert_same_rows(found, expected)
 
 
 def test_repair_makes_nothing_up(spark):
-    texts = [QUOTE[:39], QUOTE.replace("$51.06", "€51,06"), QUOTE.replace("$51.06", "51,06"), "no rates today", "no rates today"]
-    found = repair.repair_lines(lines(spark, *texts)).select("text", "copies", "status", "departure_zipcode", "cost_per_ton")
+    texts = [QUOTE[:39], QUOTE.replace("$51.06", "€51,06"), QUOTE.replace("$51.06", "51,06"), *["no rates today"] * 2]
     assert_same_rows(
-        found,
+        repair.repair_lines(lines(spark, *texts)).select(
+            "text", "copies", "status", "departure_zipcode", "cost_per_ton"
+        ),
         [
             (texts[0], 1, "partial", None, None),
             (texts[1], 1, "partial", "04217", None),

@@ -22,7 +22,6 @@ from tallymill.plans.orders.ledger import SpendLedger
 from tallymill.plans.sessions.duckdb_sql import USERS_PER_CHANNEL
 from tallymill.plans.weather.archive import WeatherArchive
 from tallymill.streaming import duckdb_sql as streams_sql
-from tallymill.streaming.sessions import MonthlyUsers
 from tallymill.streaming.totals import CustomerSpend
 from tests.derby import session_database
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
@@ -64,7 +63,8 @@ def test_customer_spend_as_a_process_of_its_own(deliver, output):
     arguments = ["--input", deliver("a.csv", "07,x,1.5\n07,y,2.5\n07,z,\n"), "--output", output, "--format", "json"]
     command = [sys.executable, "-m", customer_spend.__name__, *arguments]
     subprocess.run(command, check=True, timeout=300, cwd=Path(__file__).parents[1])
-    assert written_lines(f"{output}/customer_spend") == ['{"cust_id":"07","total_spent":4.0,"max_spent":2.5,"avg_spent":2.0}']
+    expected = '{"cust_id":"07","total_spent":4.0,"max_spent":2.5,"avg_spent":2.0}'
+    assert written_lines(f"{output}/customer_spend") == [expected]
 
 
 def test_transfer_costs(deliver, output, capsys):
@@ -132,10 +132,15 @@ def test_watching_other_text_files(deliver, output, stream, text):
     assert list(Path(output).glob("checkpoint*/commits/0"))
 
 
-def test_watching_both_session_tables(spark, odd_dir, output):
-    tables = ["--input", f"{odd_dir}/session_timestamp.parquet", "--channels", f"{odd_dir}/user_session_channel.parquet"]
-    watch.main(["monthly-users", *tables, "--folder", output])
-    assert_matches_sql(MonthlyUsers(spark, output).result(), streams_sql.MONTHLY_USERS, odd_dir)
+@pytest.mark.parametrize(
+    ("stream", "statement"),
+    [("monthly-users", streams_sql.MONTHLY_USERS), ("user-visits", streams_sql.USER_VISITS)],
+    ids=["both tables arrive", "channels are known"],
+)
+def test_watching_the_session_tables(spark, odd_dir, output, stream, statement):
+    channels, timestamps = (f"{odd_dir}/{name}.parquet" for name in ("user_session_channel", "session_timestamp"))
+    watch.main([stream, "--input", timestamps, "--channels", channels, "--folder", output])
+    assert_matches_sql(watch.SESSION_STREAMS[stream](spark, output).result(), statement, odd_dir)
 
 
 def test_any_query_runs_by_name(spark, odd_dir, output, capsys):

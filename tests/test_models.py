@@ -107,24 +107,39 @@ def test_return_prediction_ignores_the_predicted_month(spark, typical_dir):
     assert max(last_seen for _, last_seen, _ in rows_of(first)) < datetime(2024, 6, 1)
 
 
-def test_item_recommendations(spark, data_dir, typical_dir, tmp_path):
+def baskets_of(data_dir):
     baskets = defaultdict(set)
     for customer, item, _ in table_rows(data_dir, "customer_orders"):
         if customer is not None and item is not None:
             baskets[customer].add(item)
+    return baskets
+
+
+def most_popular_unowned(owned, known, votes, k):
+    popular = sorted(known, key=lambda item: (-votes[item], item))
+    return {key: [item for item in popular if item not in own][:k] for key, own in owned.items()}
+
+
+def assert_new_and_different(offers, owned, known, k):
+    assert offers.keys() <= owned.keys()
+    for key, own in owned.items():
+        assert len(offers[key]) == len(set(offers[key]) & (known - own)) == min(k, len(known - own))
+
+
+def count_hits(offers, taken):
+    return sum((key, item) in taken for key, items in offers.items() for item in items)
+
+
+def test_item_recommendations(spark, data_dir, typical_dir, tmp_path):
+    baskets = baskets_of(data_dir)
     buyers = Counter(item for basket in baskets.values() for item in basket)
     offers = by_first_column(rows_of(orders.item_recommendations(spark, data_dir, str(tmp_path))))
-    assert offers.keys() <= baskets.keys()
-    for customer, basket in baskets.items():
-        unbought = buyers.keys() - basket
-        assert len(offers[customer]) == len(set(offers[customer]) & unbought) == min(10, len(unbought))
+    assert_new_and_different(offers, baskets, set(buyers), 10)
 
     if data_dir == typical_dir:
         later = {tuple(line.split(",")[:2]) for _, _, line in table_rows(data_dir, "customer_orders_csv")}
-        popular = sorted(buyers, key=lambda item: (-buyers[item], item))
-        baseline = {customer: [item for item in popular if item not in basket][:10] for customer, basket in baskets.items()}
-        hits = [sum((customer, item) in later for customer in lists for item in lists[customer]) for lists in (offers, baseline)]
-        assert rows_of(spark.read.parquet(f"{tmp_path}/hits")) == [tuple(hits)]
+        hits = count_hits(offers, later), count_hits(most_popular_unowned(baskets, buyers, buyers, 10), later)
+        assert rows_of(spark.read.parquet(f"{tmp_path}/hits")) == [hits]
         assert hits[0] >= 1.3 * hits[1]
 
 
@@ -133,29 +148,26 @@ def languages(cell):
 
 
 def test_wish_prediction(spark, data_dir, typical_dir):
-    used, wanted, newcomers, known = defaultdict(set), defaultdict(set), Counter(), set()
+    used, wanted, newcomers, known = defaultdict(set), set(), Counter(), set()
     for response_id, _, _, _, have, want, _ in table_rows(data_dir, "survey_responses"):
         if (response_id or "").endswith(("0", "5")):
             used[response_id] |= languages(have)
-            wanted[response_id] |= languages(want)
+            wanted |= {(response_id, language) for language in languages(want)}
         else:
             known |= languages(have) | languages(want)
             newcomers.update(languages(want) - languages(have))
     predicted = by_first_column(rows_of(survey.wanted_language_prediction(spark, data_dir)))
-    assert predicted.keys() <= used.keys()
-    for response_id, own in used.items():
-        assert len(predicted[response_id]) == len(set(predicted[response_id]) & (known - own)) == min(3, len(known - own))
+    assert_new_and_different(predicted, used, known, 3)
 
     if data_dir == typical_dir:
-        popular = sorted(known, key=lambda language: (-newcomers[language], language))
-        baseline = {key: [language for language in popular if language not in own][:3] for key, own in used.items()}
-        model_hits, baseline_hits = (sum(len(wanted[key] & set(lists[key])) for key in used) for lists in (predicted, baseline))
-        assert model_hits >= 1.3 * baseline_hits
+        baseline = most_popular_unowned(used, known, newcomers, 3)
+        assert count_hits(predicted, wanted) >= 1.3 * count_hits(baseline, wanted)
 
 
 def test_wish_prediction_ignores_the_held_out_wishes(spark, odd_dir):
     responses = read_table(spark, odd_dir, "survey_responses")
-    changed = responses.withColumn("languagewanttoworkwith", F.expr(f"if({wishes.HELD_OUT}, 'Leak', languagewanttoworkwith)"))
+    wish = "languagewanttoworkwith"
+    changed = responses.withColumn(wish, F.expr(f"if({wishes.HELD_OUT}, 'Leak', {wish})"))
     assert_same_rows(wishes.predict_held_out_wishes(responses), rows_of(wishes.predict_held_out_wishes(changed)))
 
 
@@ -185,16 +197,13 @@ def test_fewer_kinds_of_customer_than_segments(spark, amounts):
 
 
 def test_similar_customers(spark, data_dir):
-    baskets = defaultdict(set)
-    for customer, item, _ in table_rows(data_dir, "customer_orders"):
-        if customer is not None and item is not None:
-            baskets[customer].add(item)
-    baskets = {customer: basket for customer, basket in baskets.items() if len(basket) >= 5}
+    baskets = {customer: basket for customer, basket in baskets_of(data_dir).items() if len(basket) >= 5}
     found = rows_of(orders.similar_customers(spark, data_dir))
     assert_same_rows([row[:2] for row in found], [(customer, len(basket)) for customer, basket in baskets.items()])
     for customer, _, partner, similarity in found:
         own = baskets[customer]
-        scores = {other: len(own & basket) / len(own | basket) for other, basket in baskets.items() if other != customer}
+        scores = {other: len(own & basket) / len(own | basket) for other, basket in baskets.items()}
+        del scores[customer]
         if max(scores.values(), default=0) >= 0.3:
             assert scores[partner] == similarity >= 0.3
         else:

@@ -11,7 +11,7 @@ from tallymill.plans.sessions import queries as sessions
 from tallymill.plans.survey import mentions
 from tallymill.plans.weather import queries as weather
 from tallymill.sources.tables import read_table
-from tests.support import executed_plan
+from tests.support import executed_plan, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -31,6 +31,7 @@ def columns_read(plan):
         (orders.customer_spend_stats_sql, {("cust_id", "amount_spent")}),
         (sessions.monthly_active_users, {("userid", "sessionid"), ("sessionid", "ts")}),
         (sessions.sessions_per_channel, {("sessionid", "channel"), ("sessionid",)}),
+        (sessions.unique_users_per_channel, {("userid", "sessionid", "channel"), ("sessionid",)}),
     ],
 )
 def test_only_the_needed_columns_are_read(spark, odd_dir, query, columns):
@@ -51,18 +52,21 @@ def test_filters_reach_the_scan(spark, odd_dir, query, condition):
 
 
 @pytest.mark.parametrize(
-    ("query", "parser"), [(weather.station_min_temperature, "from_csv("), (freight.lane_weekly_cost_change, "regexp_extract(")]
+    ("query", "parser"),
+    [(weather.station_min_temperature, "from_csv("), (freight.lane_weekly_cost_change, "regexp_extract(")],
 )
 def test_a_line_is_parsed_once(spark, odd_dir, query, parser):
     assert executed_plan(query(spark, odd_dir)).count(parser) == 1
 
 
 def test_a_ranking_needs_no_full_sort(spark, odd_dir):
-    assert "TakeOrderedAndProject" in executed_plan(mentions.top_languages(read_table(spark, odd_dir, "survey_responses"), "have"))
+    ranking = mentions.top_languages(read_table(spark, odd_dir, "survey_responses"), "have")
+    assert "TakeOrderedAndProject" in executed_plan(ranking)
 
 
-def test_a_median_reads_its_input_once(spark, odd_dir, as_if_large):
-    plan = executed_plan(sessions.session_duration_stats(spark, odd_dir))
+@pytest.mark.parametrize("query", [sessions.session_duration_stats, freight.lane_cost_stats])
+def test_a_median_adds_no_scan_to_the_two_that_its_report_needs(spark, odd_dir, as_if_large, query):
+    plan = executed_plan(query(spark, odd_dir))
     assert "ReusedExchange" in plan and plan.count("FileScan") == 2
 
 
@@ -71,7 +75,6 @@ def test_a_median_reads_its_input_once(spark, odd_dir, as_if_large):
     [
         activity.monthly_users,
         activity.daily_users,
-        channels.log_rows_per_channel,
         channels.monthly_totals,
         channels.attribution,
         channels.transitions,
@@ -87,3 +90,9 @@ def test_a_session_that_is_hot_in_both_tables_is_split_and_never_multiplied(spar
     timestamps = ids.selectExpr("sessionid", "TIMESTAMP_NTZ'2024-01-01' + make_dt_interval(0, 0, 0, id) AS ts")
     plan = executed_plan(report(users, timestamps))
     assert "skew=true" in plan and "Python" not in plan
+
+
+def test_log_rows_are_counted_without_building_the_log(spark):
+    copies = spark.range(1_000_000).selectExpr("7 AS sessionid", "'push' AS channel")
+    counted = channels.log_rows_per_channel(copies, copies.drop("channel"))
+    assert rows_of(counted) == [("push", 10**12)]

@@ -17,7 +17,9 @@ def test_the_export_read_in_name_order_is_the_numbered_log(spark, odd_dir, as_if
     written = [row for file in files for row in csv.reader(file.read_text(encoding="utf-8").splitlines())]
 
     def as_text(value):
-        return value.isoformat(timespec="microseconds") if isinstance(value, datetime) else "" if value is None else str(value)
+        if isinstance(value, datetime):
+            return value.isoformat(timespec="microseconds")
+        return "" if value is None else str(value)
 
     assert len(files) > 1
     assert written == [list(map(as_text, row)) for row in sorted(rows_of(run_sql(NUMBERED_LOG, odd_dir)))]
@@ -49,10 +51,13 @@ def test_each_kind_of_automation_is_caught_and_people_are_not(spark, tmp_path):
         "days_in_a_session": [[NEW_YEAR + day * i for i in range(12)]],
         "sessions_in_a_day": [[NEW_YEAR]] * 40,
     }
-    sessions = [(user, 100 * user + i, times) for user, lists in enumerate(behaviour.values()) for i, times in enumerate(lists)]
+    sessions = [
+        (user, 100 * user + i, times) for user, own in enumerate(behaviour.values()) for i, times in enumerate(own)
+    ]
+    incomplete = [(None, 0, None), (9, None, None)]
     tables = write_tables(
         tmp_path,
-        user_session_channel=[(user, session, "email") for user, session, _ in sessions] + [(None, 0, None), (9, None, None)],
+        user_session_channel=[(user, session, "email") for user, session, _ in sessions] + incomplete,
         session_timestamp=[(session, ts) for _, session, times in sessions for ts in [*times, None]],
     )
     scores = queries.automated_user_detection(spark, tables)
@@ -65,7 +70,8 @@ def test_each_kind_of_automation_is_caught_and_people_are_not(spark, tmp_path):
 
 
 def test_scores_are_one_per_entity_and_flag_few_people(spark, data_dir, typical_dir):
-    scores = rows_of(queries.automated_user_detection(spark, data_dir).select("entity", "entity_id", "score", "is_automated"))
+    result = queries.automated_user_detection(spark, data_dir)
+    scores = rows_of(result.select("entity", "entity_id", "score", "is_automated"))
     assert len({row[:2] for row in scores}) == len(scores)
     assert all(0 < score < 1 and flagged == (score >= 0.5) for _, _, score, flagged in scores)
     if data_dir == typical_dir:

@@ -82,7 +82,8 @@ def test_everybody_with_a_lookalike_gets_one(spark, options):
 def test_a_crowd_of_near_copies_is_settled_without_pairing_it(spark):
     items = "explode(array('w', 'x', 'y', 'z', string(id))) AS item"
     found = find_lookalikes(spark.range(50_000).selectExpr("string(id) AS owner", items), 0.3, 5, miss_share=0.1)
-    assert rows_of(found.selectExpr("count(*)", "count_if(partner != owner)", "min(similarity)")) == [(50_000, 50_000, 4 / 6)]
+    summary = found.selectExpr("count(*)", "count_if(partner != owner)", "min(similarity)")
+    assert rows_of(summary) == [(50_000, 50_000, 4 / 6)]
 
 
 def test_recommendations_skip_owned_items_and_fill_up_by_popularity(spark):

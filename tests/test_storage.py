@@ -43,7 +43,8 @@ def test_a_table_removes_nothing_that_another_run_wrote(spark, tmp_path):
 def test_a_failed_write_is_invisible_and_can_be_repeated(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), SCHEMA)
     table.write(frame(spark, [("a", 0)], SCHEMA), 0)
-    failing = spark.range(0, 8, numPartitions=8).selectExpr("'b' AS key", "int(if(id = 7, raise_error('disk full'), id)) AS value")
+    value = "int(if(id = 7, raise_error('disk full'), id)) AS value"
+    failing = spark.range(0, 8, numPartitions=8).selectExpr("'b' AS key", value)
     with pytest.raises(Exception, match="disk full"):
         table.write(failing, 1)
     assert rows_of(table.read()) == [("a", 0)] and table.next_version() == 1
@@ -89,7 +90,8 @@ def test_checked_orders_and_their_quarantine_are_replaced_by_a_rerun(spark, odd_
     lines = [("a.csv", 1, '07,"x,y",1.5'), ("a.csv", 2, "7,x,1.5,"), ("a.csv", 3, "7,x,void"), ("a.csv", 4, " ")]
     orders.orders_csv_validate(spark, write_tables(tmp_path / "in", customer_orders_csv=lines), str(output))
     assert rows_of(spark.read.parquet(f"{output}/orders")) == [("a.csv", 1, "07", "x,y", 1.5)]
-    assert_same_rows(spark.read.parquet(f"{output}/quarantine"), [(*lines[1], "field_count"), (*lines[2], "bad_amount")])
+    rejected = [(*lines[1], "field_count"), (*lines[2], "bad_amount")]
+    assert_same_rows(spark.read.parquet(f"{output}/quarantine"), rejected)
 
 
 def test_a_loop_keeps_only_its_latest_state_in_the_shared_folder(spark):

@@ -1,15 +1,18 @@
 """Parallel reads of whole tables from a relational database over JDBC."""
 
-from collections.abc import Mapping
+from bisect import bisect_right
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
-from datetime import date, datetime
+from datetime import date, datetime, time, timedelta
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegralType, TimestampNTZType
+from pyspark.sql.types import DataType, DateType, IntegralType, TimestampNTZType, TimestampType
 
 Bound = int | float | date | datetime
 
 _DERBY = "jdbc:derby:"
+_SECONDS_PER_DAY = 86_400
 
 
 @dataclass(frozen=True)
@@ -34,61 +37,99 @@ def read_database_table(
 
     The read is divided among ``database.connections`` tasks by the column ``split_on``. With
     ``bounds`` the tasks take equal ranges between them. Without, an integer column is divided by
-    remainder, which stray ids cannot unbalance, and any other column between its extremes. Nulls
-    and values beyond the bounds are always read, so the division never changes the result.
+    remainder and a date or time column by its rows per day, so that stray ids and placeholder dates
+    cannot unbalance them; any other column is divided between its extremes. Nulls and values beyond
+    the bounds are always read, so the division never changes the result.
 
     Timestamps without a zone become ``timestamp_ntz``. Names in capitals, which is how some
     databases report unquoted ones, are put in lower case.
     """
-    properties = {
-        "driver": database.driver,
-        "fetchsize": str(database.fetch_size),
-        "preferTimestampNTZ": "true",
-        **database.properties,
-    }
-    described = spark.read.jdbc(database.url, table, properties=properties)
-    schema = described.schema
-    if bounds is None and isinstance(described.select(split_on).schema[0].dataType, IntegralType):
+    described = _read(spark, database, table)
+    schema, split_type = described.schema, described.select(split_on).schema[0].dataType
+    if bounds is not None:
+        conditions = _by_range(split_on, _equal_steps(*bounds, database.connections))
+    elif isinstance(split_type, IntegralType):
         conditions = _by_remainder(split_on, database.connections)
     else:
-        extremes = f"(SELECT MIN({split_on}) AS low, MAX({split_on}) AS high FROM {table}) extremes"
-        low, high = bounds or spark.read.jdbc(database.url, extremes, properties=properties).first()
-        conditions = [] if low is None else _by_range(split_on, low, high, database.connections)
+        conditions = _by_range(split_on, _measured_cuts(spark, database, table, split_on, split_type))
     predicates = [f"{conditions[0]} OR {split_on} IS NULL", *conditions[1:]] if conditions else None
 
     # A JDBC timestamp is an instant in the JVM's zone, and arrives shifted unless that zone is UTC.
     # Text carries the wall-clock value as it is.
-    texts = {field.name: field.name for field in schema if isinstance(field.dataType, TimestampNTZType)}
+    texts = {column.name: column.name for column in schema if isinstance(column.dataType, TimestampNTZType)}
+    options = {}
     if texts and database.url.startswith(_DERBY):
         texts = {name: f"{name} as text" for name in texts}
         spelt_out = ", ".join(f'{_derby_timestamp_text(name)} AS "{text}"' for name, text in texts.items())
         table = f"(SELECT source.*, {spelt_out} FROM {table} source) with_texts"
     elif texts:
-        properties["customSchema"] = ", ".join(f"`{name}` string" for name in texts)
+        options["customSchema"] = ", ".join(f"`{name}` string" for name in texts)
 
-    rows = spark.read.jdbc(database.url, table, predicates=predicates, properties=properties)
-    columns = [rows[f"`{texts.get(field.name, field.name)}`"].cast(field.dataType) for field in schema]
+    rows = _read(spark, database, table, predicates, **options)
+    columns = [rows[f"`{texts.get(column.name, column.name)}`"].cast(column.dataType) for column in schema]
     return rows.select(columns).toDF(*[name.lower() if name.isupper() else name for name in schema.names])
 
 
+def _read(
+    spark: SparkSession, database: Database, table: str, predicates: list[str] | None = None, **options: str
+) -> DataFrame:
+    properties = {
+        "driver": database.driver,
+        "fetchsize": str(database.fetch_size),
+        "preferTimestampNTZ": "true",
+        **database.properties,
+        **options,
+    }
+    return spark.read.jdbc(database.url, table, predicates=predicates, properties=properties)
+
+
 def _derby_timestamp_text(column: str) -> str:
     """Derby's own text for a timestamp skips the hour that the JVM's zone skips. Its parts do not."""
     value = f'source."{column}"'
     return f"CHAR(DATE({value})) || ' ' || CHAR(TIME({value})) || SUBSTR(VARCHAR({value}), 20)"
 
 
+def _measured_cuts(spark: SparkSession, database: Database, table: str, column: str, kind: DataType) -> list[Bound]:
+    """Ask the database how ``column`` is spread. The answer has at most one row per calendar day."""
+    if not isinstance(kind, (DateType, TimestampType, TimestampNTZType)):
+        extremes = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}) extremes"
+        low, high = _read(spark, database, extremes).first()
+        return [] if low is None else _equal_steps(low, high, database.connections)
+    day = f"CAST({column} AS DATE)"
+    days = f"(SELECT {day} AS on_day, COUNT(*) AS day_rows FROM {table} WHERE {column} IS NOT NULL GROUP BY {day}) days"
+    counts = _read(spark, database, days).selectExpr("date(on_day)", "bigint(day_rows)").collect()
+    cuts = _equal_shares(counts, database.connections)
+    return [cut.date() for cut in cuts] if isinstance(kind, DateType) else cuts
+
+
+def _equal_steps(low: Bound, high: Bound, parts: int) -> list[Bound]:
+    return [low + (high - low) * part // parts for part in range(1, parts)]
+
+
+def _equal_shares(rows_per_day: Iterable[tuple[date, int]], parts: int) -> list[datetime]:
+    """Times that leave each part as many rows, if a day's rows are spread evenly over its hours."""
+    days = sorted(rows_per_day)
+    before = list(accumulate((rows for _, rows in days), initial=0))
+
+    def time_of_row(position: int) -> datetime:
+        index = bisect_right(before, position) - 1
+        day, rows = days[index]
+        return datetime.combine(day, time()) + timedelta(seconds=_SECONDS_PER_DAY * (position - before[index]) // rows)
+
+    return [time_of_row(position) for position in _equal_steps(0, before[-1], parts)] if days else []
+
+
 def _by_remainder(column: str, parts: int) -> list[str]:
     # Braces are JDBC escapes, which each database rewrites into its own dialect.
     return [f"ABS({{fn MOD({column}, {parts})}}) = {remainder}" for remainder in range(parts)]
 
 
-def _by_range(column: str, low: Bound, high: Bound, parts: int) -> list[str]:
-    low, high = sorted((low, high))
-    cuts = [_literal(cut) for cut in sorted({low + (high - low) * i // parts for i in range(1, parts)})]
-    if not cuts:
+def _by_range(column: str, cuts: Iterable[Bound]) -> list[str]:
+    limits = [_literal(cut) for cut in sorted(set(cuts))]
+    if not limits:
         return []
-    inner = [f"{column} >= {start} AND {column} < {end}" for start, end in zip(cuts, cuts[1:])]
-    return [f"{column} < {cuts[0]}", *inner, f"{column} >= {cuts[-1]}"]
+    inner = [f"{column} >= {start} AND {column} < {end}" for start, end in zip(limits, limits[1:])]
+    return [f"{column} < {limits[0]}", *inner, f"{column} >= {limits[-1]}"]
 
 
 def _literal(value: Bound) -> str:

@@ -1,7 +1,7 @@
 """A database for the tests that lives inside the Spark JVM, with no server and no port."""
 
 import uuid
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -11,11 +11,12 @@ DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 COLUMNS = {
     "user_session_channel": "userid BIGINT, sessionid BIGINT, channel VARCHAR(100)",
     "session_timestamp": "sessionid BIGINT, ts TIMESTAMP",
+    "payments": "paid_on DATE, amount DOUBLE",
 }
 
 
 def session_database(spark: SparkSession, **tables: list[tuple]) -> Database:
-    """A new in-memory database with the given session tables in the schema ``raw_data``."""
+    """A new in-memory database with the given tables in the schema ``raw_data``."""
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     java = spark._jvm.java
     java.lang.Class.forName(DERBY_DRIVER)
@@ -38,4 +39,4 @@ def session_database(spark: SparkSession, **tables: list[tuple]) -> Database:
 def _literal(value: object) -> str:
     if value is None:
         return "NULL"
-    return f"'{value}'" if isinstance(value, (str, datetime)) else str(value)
+    return f"'{value}'" if isinstance(value, (str, date)) else str(value)

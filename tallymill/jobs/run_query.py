@@ -1,27 +1,46 @@
-"""Run any query over a folder of Parquet input tables."""
+"""Run any query over a folder of Parquet input tables. QUERY --help shows a query's own options."""
 
 import inspect
+from argparse import ArgumentParser
+from collections.abc import Callable
+from datetime import date
 
 from tallymill.jobs.common import add_result_arguments, deliver, job_parser, start_session
 from tallymill.plans.catalog import all_queries
 
+OPTION_TYPES = {int: int, float: float, str: str, str | None: str, date: date.fromisoformat}
+
 
 def main(argv: list[str] | None = None) -> None:
     queries = all_queries()
     parser = job_parser(__doc__)
-    parser.epilog = "queries:\n" + "\n".join(f"  {name:32}{query.__doc__}" for name, query in queries.items())
-    parser.add_argument("query", choices=list(queries), metavar="QUERY", help="one of the names below")
-    parser.add_argument("--tables", required=True, help="folder with one <name>.parquet per input table")
-    parser.add_argument("--store", help="folder for the tables and files that the query itself keeps")
-    add_result_arguments(parser)
+    commands = parser.add_subparsers(title="queries", dest="query", metavar="QUERY", required=True)
+    for name, query in queries.items():
+        # argparse takes the percent signs in a help text for placeholders.
+        command = commands.add_parser(name, help=query.__doc__.replace("%", "%%"), description=query.__doc__)
+        command.add_argument("--tables", required=True, help="folder with one <name>.parquet per input table")
+        add_result_arguments(command)
+        _add_own_options(command, query)
     args = parser.parse_args(argv)
 
     query = queries[args.query]
-    if args.store and "output_dir" not in inspect.signature(query).parameters:
-        parser.error(f"{args.query} keeps nothing, so it takes no --store")
-    options = {"output_dir": args.store} if args.store else {}
+    options = {name: value for name, value in vars(args).items() if name in inspect.signature(query).parameters}
     deliver(query(start_session(args.query), args.tables, **options), args.query, args)
 
 
+def _add_own_options(command: ArgumentParser, query: Callable) -> None:
+    """``--store`` for a query that keeps something, and one option per keyword-only parameter."""
+    for name, parameter in inspect.signature(query).parameters.items():
+        if name == "output_dir":
+            command.add_argument("--store", dest=name, help="folder for the tables and files that the query keeps")
+        elif parameter.kind is parameter.KEYWORD_ONLY:
+            command.add_argument(
+                f"--{name.replace('_', '-')}",
+                type=OPTION_TYPES[parameter.annotation],
+                default=parameter.default,
+                help="default: %(default)s",
+            )
+
+
 if __name__ == "__main__":
     main()

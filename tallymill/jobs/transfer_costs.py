@@ -17,6 +17,7 @@ def main(argv: list[str] | None = None) -> None:
     print(sentences.describe_outputs(spark, args.output))
     if args.audit:
         sentences.audit_outputs(spark, args.output).show()
+        print(f"The counts of each data file are in {args.output}/audit")
 
 
 if __name__ == "__main__":

@@ -11,6 +11,7 @@ from tallymill.plans.freight.quotes import LANE
 from tallymill.storage.scratch import materialize
 
 LANE_WEEK = [*LANE, "week_start"]
+OUTLIER_FACTOR = 5
 
 
 def lane_stats(quotes: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def lane_stats(quotes: DataFrame) -> DataFrame:
     )
 
 
-def outlying_quotes(quotes: DataFrame, factor: float = 5, min_quotes: int = 5) -> DataFrame:
+def outlying_quotes(quotes: DataFrame, factor: float = OUTLIER_FACTOR, min_quotes: int = 5) -> DataFrame:
     """The quotes more than ``factor`` times above or below the median of a lane with enough quotes.
 
     Most are slips, such as cents written as dollars, and would distort a mean or win a contest.

@@ -1,10 +1,11 @@
 """The freight analyses over a folder of input tables."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.plans.freight import forecast, network, prices, quotes, repair, sentences, vendors
+from tallymill.plans.freight import cleaning, forecast, network, prices, quotes, repair, sentences, vendors
 from tallymill.sources.tables import read_table
 from tallymill.storage.scratch import scratch_folder
 
@@ -53,14 +54,19 @@ def transfer_line_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.repair_lines(_lines(spark, data_dir))
 
 
+def freight_clean_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each different quote once, recovered ones included, under its vendor's common spelling."""
+    return cleaning.clean_quotes(_lines(spark, data_dir))
+
+
 def lane_cost_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of the quoted cost per ton on every lane."""
     return prices.lane_stats(_quotes(spark, data_dir))
 
 
-def freight_quote_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def freight_quote_outliers(spark: SparkSession, data_dir: str, *, factor: float = prices.OUTLIER_FACTOR) -> DataFrame:
     """The quotes that lie over five times above or below their lane's median cost."""
-    return prices.outlying_quotes(_quotes(spark, data_dir))
+    return prices.outlying_quotes(_quotes(spark, data_dir), factor)
 
 
 def cheapest_vendor_per_lane(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,9 +89,9 @@ def vendor_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return vendors.common_names(_lines(spark, data_dir))
 
 
-def cheapest_freight_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cheapest chain of lanes from the busiest depot to every zip code that it can reach."""
-    return network.cheapest_routes(_quotes(spark, data_dir))
+def cheapest_freight_routes(spark: SparkSession, data_dir: str, *, source_zipcode: str | None = None) -> DataFrame:
+    """The cheapest chain of lanes from a depot, by default the busiest, to each zip code in reach."""
+    return network.cheapest_routes(_quotes(spark, data_dir), source_zipcode)
 
 
 def freight_hub_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +99,8 @@ def freight_hub_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.hub_rank(_lines(spark, data_dir))
 
 
-def freight_cost_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted costs for the quotes from April 2024 on, learned from the earlier ones."""
-    return forecast.forecast_later_quotes(_quotes(spark, data_dir))
+def freight_cost_forecast(
+    spark: SparkSession, data_dir: str, *, cutoff: date = forecast.FIRST_FORECAST_DAY
+) -> DataFrame:
+    """Predicted costs for the quotes from a cutoff date on, learned from the earlier ones."""
+    return forecast.forecast_later_quotes(_quotes(spark, data_dir), cutoff)

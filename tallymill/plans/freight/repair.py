@@ -39,6 +39,12 @@ def repair_lines(lines: DataFrame) -> DataFrame:
     lines with that text. Nothing is made up: a cost that is missing or in another currency stays
     null, and so does a zip code that the line breaks off in.
     """
+    _, repaired = sort_out_lines(lines)
+    return repaired
+
+
+def sort_out_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The typed quotes of the sound lines, and the result of :func:`repair_lines` for the others."""
     checked = check_quotes(lines)
     doubled = F.regexp_like("vendor", F.lit(f"(?i){_OPENING}"))
     sound = F.expr("status = 'ok'") & ~F.coalesce(doubled, F.lit(False))
@@ -48,12 +54,13 @@ def repair_lines(lines: DataFrame) -> DataFrame:
         ).count(),
         "damaged-lines",
     )
-    damaged = counts.where("trim(text) != ''").select("text", "count")
+    intact, damaged = checked.where(sound), counts.where("trim(text) != ''").select("text", "count")
     stubs, stub_count = materialize_and_count(_cut_off_names(counts.where("vendor IS NOT NULL")), "cut-off-names")
     if stub_count:
         # The pattern accepts a line that breaks off inside the vendor's name; only the name shows it.
-        damaged = damaged.union(checked.where(sound).join(stubs, "vendor", "left_semi").groupBy("text").count())
-    return _with_verdict(_read_loosely(damaged).join(stubs, "vendor", "left"))
+        damaged = damaged.union(intact.join(stubs, "vendor", "left_semi").groupBy("text").count())
+        intact = intact.join(stubs, "vendor", "left_anti")
+    return intact.select(QUOTE_COLUMNS), _with_verdict(_read_loosely(damaged).join(stubs, "vendor", "left"))
 
 
 def _cut_off_names(names: DataFrame) -> DataFrame:

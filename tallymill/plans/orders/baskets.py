@@ -10,6 +10,9 @@ from tallymill.operators.sketches import frequent_values
 from tallymill.storage.scratch import materialize
 
 MIN_SHARED_BUYERS = 3
+BEST_SELLER_SHARE = 0.005
+MIN_SIMILARITY = 0.3
+OFFERS = 10
 
 
 def purchases(orders: DataFrame) -> DataFrame:
@@ -28,13 +31,13 @@ def bought_together(orders: DataFrame, min_buyers: int = MIN_SHARED_BUYERS) -> D
     )
 
 
-def best_sellers(orders: DataFrame, min_share: float = 0.005) -> DataFrame:
+def best_sellers(orders: DataFrame, min_share: float = BEST_SELLER_SHARE) -> DataFrame:
     """Every item with ``min_share`` of the orders, and none with under four fifths of that."""
     return frequent_values(orders, "item_id", 0.9 * min_share)
 
 
 def lookalike_customers(
-    orders: DataFrame, min_similarity: float = 0.3, min_items: int = 5, miss_share: float = 0.1
+    orders: DataFrame, min_similarity: float = MIN_SIMILARITY, min_items: int = 5, miss_share: float = 0.1
 ) -> DataFrame:
     """For each customer with ``min_items`` or more, one other with a similar basket.
 
@@ -57,11 +60,11 @@ class ItemRecommender:
         )
         self._model = materialize(strongest_neighbours(rates, neighbours), "item-neighbours")
 
-    def offers(self, k: int = 10) -> DataFrame:
+    def offers(self, k: int = OFFERS) -> DataFrame:
         """``(cust_id, place, item_id)``: ``k`` items that are new to each customer, best first."""
         return recommend(self._owned, self._popularity, self._model, k).toDF("cust_id", "place", "item_id")
 
-    def best_seller_offers(self, k: int = 10) -> DataFrame:
+    def best_seller_offers(self, k: int = OFFERS) -> DataFrame:
         """The baseline to beat: each customer's unbought items with the most buyers."""
         return recommend(self._owned, self._popularity, None, k).toDF("cust_id", "place", "item_id")
 

@@ -62,31 +62,39 @@ def approx_spend_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend.item_percentiles(read_table(spark, data_dir, "customer_orders"))
 
 
-def approx_frequent_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_items(
+    spark: SparkSession, data_dir: str, *, min_share: float = baskets.BEST_SELLER_SHARE
+) -> DataFrame:
     """The items with half a percent of all orders, found in bounded memory."""
-    return baskets.best_sellers(read_table(spark, data_dir, "customer_orders"))
+    return baskets.best_sellers(read_table(spark, data_dir, "customer_orders"), min_share)
 
 
-def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+def items_bought_together(
+    spark: SparkSession, data_dir: str, *, min_buyers: int = baskets.MIN_SHARED_BUYERS
+) -> DataFrame:
     """Pairs of items with three or more buyers in common, and their lift."""
-    return baskets.bought_together(read_table(spark, data_dir, "customer_orders"))
+    return baskets.bought_together(read_table(spark, data_dir, "customer_orders"), min_buyers)
 
 
-def similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_customers(
+    spark: SparkSession, data_dir: str, *, min_similarity: float = baskets.MIN_SIMILARITY
+) -> DataFrame:
     """A look-alike for each customer, by the items they bought."""
-    return baskets.lookalike_customers(read_table(spark, data_dir, "customer_orders"))
+    return baskets.lookalike_customers(read_table(spark, data_dir, "customer_orders"), min_similarity)
 
 
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segments(spark: SparkSession, data_dir: str, *, count: int = segments.SEGMENTS) -> DataFrame:
     """Five customer segments by order frequency and mean amount."""
-    return segments.segment_customers(read_table(spark, data_dir, "customer_orders"))
+    return segments.segment_customers(read_table(spark, data_dir, "customer_orders"), count)
 
 
-def item_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def item_recommendations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, top: int = baskets.OFFERS
+) -> DataFrame:
     """Ten new items for each customer, stored with their hits among the later orders."""
     output_dir = output_dir or scratch_folder(spark, "recommendations")
     recommender = baskets.ItemRecommender(read_table(spark, data_dir, "customer_orders"))
-    offers = store(recommender.offers(), f"{output_dir}/offers")
-    hits = baskets.count_hits(offers, recommender.best_seller_offers(), _delivered_orders(spark, data_dir))
+    offers = store(recommender.offers(top), f"{output_dir}/offers")
+    hits = baskets.count_hits(offers, recommender.best_seller_offers(top), _delivered_orders(spark, data_dir))
     log.info("Hits: model %d, best-seller baseline %d", *store(hits, f"{output_dir}/hits").first())
     return offers

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tallymill.functions.numbers import is_finite
 from tallymill.storage.scratch import materialize
 
+SEGMENTS = 5
 AXES = {"frequency": "ln(order_rows)", "ticket": "ln(avg_spent)"}
 # A spread below this is rounding noise in a column that is constant.
 _NO_SPREAD = 1e-12
 
 
-def segment_customers(orders: DataFrame, segments: int = 5, seed: int = 7) -> DataFrame:
+def segment_customers(orders: DataFrame, segments: int = SEGMENTS, seed: int = 7) -> DataFrame:
     """Cluster the paying customers with k-means on standardised logarithms of both measures.
 
     Logarithms keep a shared account with a huge number of orders from claiming the whole scale.

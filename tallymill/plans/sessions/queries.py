@@ -1,5 +1,7 @@
 """The session analyses over a folder of input tables, or over a database where one is accepted."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.plans.sessions import accounts, activity, automation, channels, cohorts, inputs, log, returning, views
@@ -137,10 +139,12 @@ def monthly_active_households(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.withColumnRenamed("mau", "households")
 
 
-def user_panel_sample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def user_panel_sample(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, share: float = accounts.PANEL_SHARE
+) -> DataFrame:
     """A repeatable 10% panel of users; all rows of its members are written to ``panel_sessions``."""
     output_dir = output_dir or scratch_folder(spark, "panel")
-    sessions, drawn = inputs.load(spark, data_dir).channels, accounts.in_panel()
+    sessions, drawn = inputs.load(spark, data_dir).channels, accounts.in_panel(share)
     store(sessions.where(drawn), f"{output_dir}/panel_sessions")
     return accounts.panel_roster(sessions, drawn)
 
@@ -157,6 +161,6 @@ def human_monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.monthly_users(human, tables.timestamps)
 
 
-def user_return_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each known user's chance of being active in June 2024, from the activity before."""
-    return returning.predict_returns(*inputs.load(spark, data_dir))
+def user_return_prediction(spark: SparkSession, data_dir: str, *, month: date = returning.FORECAST_MONTH) -> DataFrame:
+    """Each known user's chance of being active in a month, from the activity before it."""
+    return returning.predict_returns(*inputs.load(spark, data_dir), month)

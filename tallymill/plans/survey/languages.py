@@ -16,6 +16,9 @@ from tallymill.operators.pairs import count_list_pairs
 from tallymill.plans.survey.mentions import ANSWER_COLUMNS
 from tallymill.storage.scratch import materialize
 
+PLACES_PER_COUNTRY = 5
+STACK_SHARE = 0.02
+
 
 def used_sets(responses: DataFrame, *keep: str) -> DataFrame:
     """Each response's ``used`` languages as a sorted array."""
@@ -80,7 +83,7 @@ def switch_flows(responses: DataFrame) -> DataFrame:
     )
 
 
-def top_by_country(responses: DataFrame, k: int = 5) -> DataFrame:
+def top_by_country(responses: DataFrame, k: int = PLACES_PER_COUNTRY) -> DataFrame:
     """Each country's ``k`` most used languages, with their share of its answering responses."""
     counts = (
         used_sets(responses, "country")
@@ -96,7 +99,7 @@ def top_by_country(responses: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def frequent_stacks(responses: DataFrame, min_share: float = 0.02) -> DataFrame:
+def frequent_stacks(responses: DataFrame, min_share: float = STACK_SHARE) -> DataFrame:
     """Every combination of languages that ``min_share`` of the answering responses use."""
     return frequent_itemsets(used_sets(responses), "used", min_share).selectExpr(
         "array_join(itemset, ';') AS language_set", "size(itemset) AS set_size", "count AS responses"

@@ -57,14 +57,18 @@ def language_switch_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return languages.switch_flows(read_table(spark, data_dir, "survey_responses"))
 
 
-def top_languages_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_languages_by_country(
+    spark: SparkSession, data_dir: str, *, top: int = languages.PLACES_PER_COUNTRY
+) -> DataFrame:
     """The five most used languages of each country."""
-    return languages.top_by_country(read_table(spark, data_dir, "survey_responses"))
+    return languages.top_by_country(read_table(spark, data_dir, "survey_responses"), top)
 
 
-def frequent_language_stacks(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_language_stacks(
+    spark: SparkSession, data_dir: str, *, min_share: float = languages.STACK_SHARE
+) -> DataFrame:
     """Every combination of languages that 2% of the respondents use."""
-    return languages.frequent_stacks(read_table(spark, data_dir, "survey_responses"))
+    return languages.frequent_stacks(read_table(spark, data_dir, "survey_responses"), min_share)
 
 
 def wanted_language_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,9 @@ from tallymill.operators.sequences import find_gaps, label_runs
 # Readings further from zero than this, in degrees Fahrenheit, are markers or sensor faults.
 PLAUSIBLE_DEGREES = 150
 FREEZING_POINT = 32
+COLDEST_PLACES = 10
+SHORTEST_SPELL_DAYS = 3
+SPIKE_DEGREES = 25
 
 
 def daily_lows(readings: DataFrame) -> DataFrame:
@@ -60,7 +63,7 @@ def monthly_summary(readings: DataFrame) -> DataFrame:
     )
 
 
-def coldest_stations(readings: DataFrame, k: int = 10) -> DataFrame:
+def coldest_stations(readings: DataFrame, k: int = COLDEST_PLACES) -> DataFrame:
     """The ``k`` stations with the lowest low of each month; ties go to the first station code."""
     lows = (
         _on_real_days(_plausible(readings).where("measure_type = 'TMIN'"))
@@ -77,7 +80,7 @@ def reporting_gaps(readings: DataFrame) -> DataFrame:
     return find_gaps(_on_real_days(reported), ["stationid"], "obs_day")
 
 
-def frost_spells(readings: DataFrame, min_days: int = 3) -> DataFrame:
+def frost_spells(readings: DataFrame, min_days: int = SHORTEST_SPELL_DAYS) -> DataFrame:
     """Runs of at least ``min_days`` consecutive days with a low at or below freezing."""
     frost_days = daily_lows(readings.where(f"temperature <= {FREEZING_POINT}"))
     return (
@@ -95,7 +98,7 @@ def frost_spells(readings: DataFrame, min_days: int = 3) -> DataFrame:
 
 
 def temperature_spikes(
-    readings: DataFrame, reach_days: int = 3, min_neighbours: int = 3, degrees: float = 25
+    readings: DataFrame, reach_days: int = 3, min_neighbours: int = 3, degrees: float = SPIKE_DEGREES
 ) -> DataFrame:
     """Flag lows more than ``degrees`` from the median of the station's lows on nearby days."""
     days = Window.partitionBy("stationid").orderBy("day")

@@ -11,6 +11,7 @@ from tallymill.sources.tables import SCHEMAS
 
 READING_SCHEMA = SCHEMAS["weather_readings"]
 DAILY_LOW = "TMIN"
+IS_DAILY_LOW = f"measure_type = '{DAILY_LOW}'"
 
 SOURCE_FIELDS = (
     Field(0, "stationid"),
@@ -38,9 +39,7 @@ def lowest_per_station(readings: DataFrame) -> DataFrame:
 
 
 def lowest_per_station_sql(
-    readings: DataFrame,
-    condition: str = f"measure_type = '{DAILY_LOW}'",
-    view: str = "weather_readings",
+    readings: DataFrame, condition: str = IS_DAILY_LOW, view: str = "weather_readings"
 ) -> DataFrame:
     """Publish the readings as a SQL view and take the minimum of those that meet ``condition``.
 

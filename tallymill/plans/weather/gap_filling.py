@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.dates import day_number
 from tallymill.functions.numbers import median_of_sorted
+from tallymill.operators.sequences import find_gaps
 from tallymill.plans.weather.climate import daily_extremes
 from tallymill.storage.scratch import materialize
 
 HELD_OUT_DAYS = (7, 17, 27)
 NEARBY_DAYS = 4
+# In a longer gap, the middle days have no known low nearby.
+LONGEST_GAP_DAYS = 2 * NEARBY_DAYS
 # A reading this far from its neighbours is taken for a sensor fault and given no further weight.
 FAULT_DEGREES = 20
 MIN_EXAMPLES = 30
@@ -19,6 +22,27 @@ MIN_EXAMPLES = 30
 FEATURES = ["day_before", "day_after", "from_high"]
 
 
+def fill_gaps(readings: DataFrame, longest_gap: int = LONGEST_GAP_DAYS) -> DataFrame:
+    """``(stationid, obs_day, min_temp, is_estimate)``: the daily lows, with short gaps closed.
+
+    A gap lies between two known lows of a station. One of over ``longest_gap`` days stays open.
+    """
+    days = materialize(daily_extremes(readings), "station-days")
+    missing = (
+        find_gaps(days.where("min_temp IS NOT NULL"), ["stationid"], "obs_day")
+        .where(f"missing_days <= {longest_gap}")
+        .selectExpr("stationid", "gap_start", "explode(sequence(0, missing_days - 1)) AS offset")
+        .selectExpr("stationid", "date_add(gap_start, offset) AS obs_day", "true AS in_gap")
+    )
+    return (
+        estimate_lows(days.join(missing, ["stationid", "obs_day"], "full"))
+        .where("min_temp IS NOT NULL OR in_gap")
+        .selectExpr(
+            "stationid", "obs_day", "coalesce(min_temp, estimated_low) AS min_temp", "min_temp IS NULL AS is_estimate"
+        )
+    )
+
+
 def estimate_held_out_lows(readings: DataFrame, held_out_days: tuple[int, ...] = HELD_OUT_DAYS) -> DataFrame:
     """Hide the lows of some days of the month, estimate them, and set the truth beside them."""
     hidden = F.dayofmonth("obs_day").isin(*held_out_days)
@@ -39,7 +63,7 @@ def estimate_lows(days: DataFrame) -> DataFrame:
     low is known, corrects it by the lows of the adjacent days and by the same day's high. The
     estimate is null only for a station without any other low.
     """
-    examples = materialize(_with_features(days), "station-days")
+    examples = materialize(_with_features(days), "examples")
     training = examples.withColumn("error", F.expr("min_temp - first_guess")).where(
         f"abs(error) < {FAULT_DEGREES}"
     )

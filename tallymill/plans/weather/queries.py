@@ -34,10 +34,10 @@ def station_min_temperature_sql(spark: SparkSession, data_dir: str) -> DataFrame
     return deliveries.lowest_per_station_sql(weather_csv_load(spark, data_dir), view="weather_deliveries")
 
 
-def station_min_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_min_report(spark: SparkSession, data_dir: str, *, where: str = deliveries.IS_DAILY_LOW) -> DataFrame:
     """Each station's lowest archived TMIN, asked in SQL and rendered as a report line."""
     readings = read_table(spark, data_dir, "weather_readings")
-    return deliveries.with_report_line(deliveries.lowest_per_station_sql(readings))
+    return deliveries.with_report_line(deliveries.lowest_per_station_sql(readings, where))
 
 
 def weather_archive_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -64,9 +64,9 @@ def station_daily_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.daily_range(read_table(spark, data_dir, "weather_readings"))
 
 
-def coldest_stations_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def coldest_stations_per_month(spark: SparkSession, data_dir: str, *, top: int = climate.COLDEST_PLACES) -> DataFrame:
     """The ten coldest stations of every month."""
-    return climate.coldest_stations(read_table(spark, data_dir, "weather_readings"))
+    return climate.coldest_stations(read_table(spark, data_dir, "weather_readings"), top)
 
 
 def station_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,14 +74,25 @@ def station_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.reporting_gaps(read_table(spark, data_dir, "weather_readings"))
 
 
-def station_frost_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_frost_spells(
+    spark: SparkSession, data_dir: str, *, min_days: int = climate.SHORTEST_SPELL_DAYS
+) -> DataFrame:
     """Each station's runs of three or more frost days."""
-    return climate.frost_spells(read_table(spark, data_dir, "weather_readings"))
+    return climate.frost_spells(read_table(spark, data_dir, "weather_readings"), min_days)
 
 
-def station_temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_temperature_spikes(
+    spark: SparkSession, data_dir: str, *, degrees: float = climate.SPIKE_DEGREES
+) -> DataFrame:
     """Daily lows, flagged where they stand far from the station's neighbouring days."""
-    return climate.temperature_spikes(read_table(spark, data_dir, "weather_readings"))
+    return climate.temperature_spikes(read_table(spark, data_dir, "weather_readings"), degrees=degrees)
+
+
+def station_filled_lows(
+    spark: SparkSession, data_dir: str, *, longest_gap: int = gap_filling.LONGEST_GAP_DAYS
+) -> DataFrame:
+    """Each station's daily lows, with gaps of up to eight days closed by learned estimates."""
+    return gap_filling.fill_gaps(read_table(spark, data_dir, "weather_readings"), longest_gap)
 
 
 def tmin_gap_filling(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", f"-Duser.timezone={ZONE} -Dderby.stream.error.file={folder}/derby.log")
         .config("spark.checkpoint.dir", str(folder / "shared"))
+        .config("spark.stage.maxConsecutiveAttempts", "100")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", ZONE)

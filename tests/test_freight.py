@@ -10,7 +10,8 @@ from decimal import Decimal
 from pathlib import Path
 
 from tallymill.operators.spelling import most_common_spelling
-from tallymill.plans.freight import queries, repair, sentences
+from tallymill.plans.freight import cleaning, queries, quotes, repair, sentences
+from tallymill.sources.tables import read_table
 from tests.support import assert_same_rows, frame, input_frame, rows_of, table_rows, write_tables
 
 QUOTE = "On 2024-03-04 the cost per ton from 04217 to 45475 is $51.06 at Oxcart Lines"
@@ -149,6 +150,39 @@ def test_repair_makes_nothing_up(spark):
     )
 
 
+def test_clean_quotes_unite_the_sound_damaged_and_misspelt_copies_of_a_quote(spark):
+    # Made-up lines, most of them damaged on purpose.
+    misspelt = [QUOTE.replace("Lines", "Limes"), QUOTE.replace("Oxcart Lines", "OXCART LINES ")]
+    damaged = [QUOTE[:-4], QUOTE.replace("On", "on"), QUOTE.replace("On", "on"), f"{QUOTE} {QUOTE.replace('$5', '$')}"]
+    nameless, unusable = QUOTE.removesuffix("Oxcart Lines"), [QUOTE.replace("$51.06", "TBD"), QUOTE[:39], ""]
+    found = cleaning.clean_quotes(lines(spark, *[QUOTE] * 10, *misspelt, *damaged, nameless, *unusable))
+    quote = ("2024-03-04", date(2024, 3, 4), "04217", "45475")
+    assert_same_rows(
+        found,
+        [
+            (*quote, Decimal("51.06"), "Oxcart Lines", 16, 4),
+            (*quote, Decimal("1.06"), "Oxcart Lines", 1, 1),
+            (*quote, Decimal("51.06"), None, 1, 0),
+        ],
+    )
+
+
+def test_clean_quotes_lose_no_quote_and_repeat_none(spark, data_dir):
+    found = rows_of(queries.freight_clean_quotes(spark, data_dir))
+    assert len({row[:6] for row in found}) == len(found)
+
+    repairs = rows_of(queries.transfer_line_repair(spark, data_dir))
+    damaged = {text for text, *_ in repairs}
+    checked = rows_of(quotes.check_quotes(read_table(spark, data_dir, "transfer_cost_text")))
+    expected = Counter(tuple(quote[:5]) for text, status, *quote in checked if status == "ok" and text not in damaged)
+    for _, copies, _, status, _, *quote in repairs:
+        expected[tuple(quote[:5])] += copies if status == "recovered" else 0
+    copies_found = Counter()
+    for row in found:
+        copies_found[row[:5]] += row[6]
+    assert copies_found == expected
+
+
 def test_every_rejected_line_gets_a_repair_verdict(spark, data_dir, tmp_path):
     queries.transfer_quotes_validate(spark, data_dir, str(tmp_path))
     rejected = Counter(text for text, *_ in rows_of(spark.read.parquet(f"{tmp_path}/quarantine")) if text.strip(" "))

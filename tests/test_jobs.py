@@ -150,3 +150,16 @@ def test_any_query_runs_by_name(spark, odd_dir, output, capsys):
     with pytest.raises(SystemExit):
         run_query.main(["--help"])
     assert "station_frost_spells" in capsys.readouterr().out
+
+
+def test_a_query_takes_its_own_options_and_no_others(spark, odd_dir, output, capsys):
+    arguments = ["--tables", odd_dir, "--output", output]
+    run_query.main(["coldest_stations_per_month", *arguments, "--top", "2"])
+    assert set(rows_of(spark.read.parquet(f"{output}/coldest_stations_per_month").select("place"))) == {(1,), (2,)}
+    run_query.main(["user_return_prediction", *arguments, "--month", "2023-04-01"])
+    seen = rows_of(spark.read.parquet(f"{output}/user_return_prediction").select("last_seen"))
+    assert datetime(2023, 3, 1) < max(seen)[0] < datetime(2023, 4, 1)
+    for option in ("--top", "--store"):
+        with pytest.raises(SystemExit):
+            run_query.main(["station_daily_range", *arguments, option, "2"])
+        assert f"unrecognized arguments: {option}" in capsys.readouterr().err

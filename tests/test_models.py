@@ -3,7 +3,8 @@
 import math
 import statistics
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -60,6 +61,33 @@ def test_gap_filling_ignores_the_held_out_lows(spark, odd_dir):
     assert_same_rows(first, rows_of(second))
 
 
+def test_filled_lows_keep_every_known_low_and_close_the_short_gaps(spark, data_dir):
+    lows = {(station, day): low for station, day, low, *_ in rows_of(run_sql(TEMPERATURE_SPIKES, data_dir))}
+    missing = [
+        (station, day + timedelta(days=offset))
+        for (station, day), (next_station, next_day) in pairwise(sorted(lows))
+        if station == next_station and (next_day - day).days - 1 <= 8
+        for offset in range(1, (next_day - day).days)
+    ]
+    found = rows_of(weather.station_filled_lows(spark, data_dir))
+    assert_same_rows([row[:3] for row in found if not row[3]], [(*key, low) for key, low in lows.items()])
+    assert_same_rows([row[:2] for row in found if row[3]], missing)
+    assert all(math.isfinite(row[2]) for row in found)
+
+
+def test_filled_lows_beat_the_last_known_low_on_days_that_were_taken_out(spark, typical_dir):
+    lows = {(station, day): low for station, day, low, *_ in rows_of(run_sql(TEMPERATURE_SPIKES, typical_dir))}
+    readings = read_table(spark, typical_dir, "weather_readings")
+    filled = gap_filling.fill_gaps(readings.where("NOT (measure_type = 'TMIN' AND obs_date % 10 = 5)"))
+    errors = [
+        (abs(estimate - lows[station, day]), abs(lows[station, day - timedelta(days=1)] - lows[station, day]))
+        for station, day, estimate, _ in rows_of(filled.where("is_estimate"))
+        if {(station, day), (station, day - timedelta(days=1))} <= lows.keys()
+    ]
+    model, last_known = map(statistics.fmean, zip(*errors))
+    assert len(errors) > 300 and model < 0.8 * last_known
+
+
 def test_cost_forecast(spark, data_dir, typical_dir):
     statement = f"""WITH {QUOTES} SELECT quote_date, departure_zipcode, arrival_zipcode, coalesce(vendor, ''),
                     cost_per_ton::double FROM quotes WHERE quote_date IS NOT NULL"""

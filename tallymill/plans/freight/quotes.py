@@ -7,6 +7,7 @@ from tallymill.functions.dates import date_from_iso_text
 from tallymill.functions.numbers import dollar_amount, is_positive_dollars
 from tallymill.functions.text import trimmed_or_null
 from tallymill.plans.freight.sentences import match_sentences
+from tallymill.storage.files import side_by_side
 from tallymill.storage.scratch import store
 
 LANE = ["departure_zipcode", "arrival_zipcode"]
@@ -36,8 +37,11 @@ def check_quotes(lines: DataFrame) -> DataFrame:
 
 def store_checked_quotes(lines: DataFrame, output_dir: str) -> DataFrame:
     """Replace the tables ``quotes`` and ``quarantine``, and return the verdicts as stored."""
-    accepted = store(priced_quotes(lines), f"{output_dir}/quotes")
-    rejected = store(check_quotes(lines).where("status != 'ok'"), f"{output_dir}/quarantine")
+    accepted, rejected = side_by_side(
+        lines.sparkSession,
+        lambda: store(priced_quotes(lines), f"{output_dir}/quotes"),
+        lambda: store(check_quotes(lines).where("status != 'ok'"), f"{output_dir}/quarantine"),
+    )
     return accepted.selectExpr("'ok' AS status", "*").unionByName(rejected.drop("text"))
 
 

@@ -5,12 +5,13 @@ both zip codes, the cost and the vendor, each exactly as written.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.structs import fields_once
-from tallymill.storage.files import data_files, first_line, read_files, records_per_file, write_files
+from tallymill.storage.files import data_files, first_line, read_files, records_per_file, side_by_side, write_files
 from tallymill.storage.scratch import store
 
 # The form of a quote sentence. It may start anywhere in a line, and the vendor runs to the end.
@@ -49,8 +50,8 @@ def write_outputs(records: DataFrame, output_dir: str) -> None:
 
     JSON keeps every value as it is. The CSV has no header and drops the values' outer blanks.
     """
-    for file_format in OUTPUT_FORMATS:
-        write_files(records, output_folder(output_dir, file_format), file_format)
+    writes = [partial(write_files, records, output_folder(output_dir, name), name) for name in OUTPUT_FORMATS]
+    side_by_side(records.sparkSession, *writes)
 
 
 def describe_outputs(spark: SparkSession, output_dir: str) -> str:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallymill.sources.delimited import parse_exact_width, parse_records
 from tallymill.sources.tables import SCHEMAS
+from tallymill.storage.files import side_by_side
 from tallymill.storage.scratch import store
 
 ORDER_SCHEMA = SCHEMAS["customer_orders"]
@@ -43,7 +44,10 @@ def check_orders(numbered_lines: DataFrame) -> DataFrame:
 def store_checked_orders(numbered_lines: DataFrame, output_dir: str) -> DataFrame:
     """Replace the tables ``orders`` and ``quarantine``, and return the verdicts as stored."""
     checked = check_orders(numbered_lines)
-    accepted = store(checked.where("status = 'ok'").drop("line", "status"), f"{output_dir}/orders")
-    rejected = store(checked.where("status != 'ok'").drop(*ORDER_COLUMNS), f"{output_dir}/quarantine")
+    accepted, rejected = side_by_side(
+        checked.sparkSession,
+        lambda: store(checked.where("status = 'ok'").drop("line", "status"), f"{output_dir}/orders"),
+        lambda: store(checked.where("status != 'ok'").drop(*ORDER_COLUMNS), f"{output_dir}/quarantine"),
+    )
     verdicts = accepted.selectExpr(*POSITION, "'ok' AS status", *ORDER_COLUMNS)
     return verdicts.unionByName(rejected.drop("line"), allowMissingColumns=True)

@@ -55,3 +55,11 @@ BOUGHT_TOGETHER = """
            count(*)::double * (SELECT count(DISTINCT cust_id) FROM bought) / (a.buyers * b.buyers) AS lift
     FROM bought a JOIN bought b ON a.cust_id = b.cust_id AND a.item_id < b.item_id
     GROUP BY a.item_id, b.item_id, a.buyers, b.buyers HAVING count(*) >= 3"""
+
+ID_VARIANTS = """
+    SELECT cust_id, first(cust_id) OVER spellings AS main_cust_id, order_rows, total_spent
+    FROM (SELECT cust_id, count(*) AS order_rows,
+                 sum(amount_spent::double) FILTER (isfinite(amount_spent)) AS total_spent
+          FROM customer_orders WHERE trim(cust_id, ' ') != '' GROUP BY ALL)
+    WINDOW spellings AS (PARTITION BY ltrim(trim(cust_id, ' '), '0') ORDER BY order_rows DESC, cust_id)
+    QUALIFY cust_id != main_cust_id"""

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.plans.orders import baskets, deliveries, segments, spend
+from tallymill.plans.orders import baskets, deliveries, identities, segments, spend
 from tallymill.plans.orders.ledger import SpendLedger
 from tallymill.sources.tables import read_table
 from tallymill.storage.scratch import scratch_folder, store
@@ -52,6 +52,11 @@ def customer_spend_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend.spend_ranking(read_table(spark, data_dir, "customer_orders"))
 
 
+def customer_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids that split a customer's spend by leading zeros or outer spaces, with the id they belong to."""
+    return identities.id_variants(read_table(spark, data_dir, "customer_orders"))
+
+
 def item_spend_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's orders, buyers, refunds and revenue."""
     return spend.item_stats(read_table(spark, data_dir, "customer_orders"))

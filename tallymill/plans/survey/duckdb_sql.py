@@ -20,8 +20,8 @@ def _top_50(cell: str, name: str) -> str:
 
 _SETS = f"""
     sets AS MATERIALIZED (
-        SELECT row_number() OVER () AS id, country, {_languages("languagehaveworkedwith")} AS used,
-               {_languages("languagewanttoworkwith")} AS wanted
+        SELECT row_number() OVER () AS id, country, devtype, yearscode,
+               {_languages("languagehaveworkedwith")} AS used, {_languages("languagewanttoworkwith")} AS wanted
         FROM survey_responses),
     uses AS (SELECT id, country, unnest(used) AS language FROM sets),
     wants AS (SELECT id, unnest(wanted) AS language FROM sets)"""
@@ -69,6 +69,23 @@ TOP_BY_COUNTRY = f"""
     FROM (SELECT *, count(DISTINCT id) OVER (PARTITION BY country) AS answering FROM uses)
     GROUP BY country, language, answering QUALIFY place <= 5"""
 
+USE_BY_ROLE = f"""
+    WITH {_SETS},
+    people AS (
+        SELECT id, nullif(devtype, 'NA') AS role,
+               CASE WHEN yearscode = 'Under 1 year' THEN 0
+                    WHEN regexp_full_match(yearscode, '[0-9][0-9]?') THEN yearscode::integer END AS years,
+               CASE WHEN years >= 10 THEN 'senior' WHEN years >= 3 THEN 'intermediate'
+                    WHEN years >= 0 THEN 'junior' END AS experience
+        FROM sets),
+    counted AS (
+        SELECT *, count(DISTINCT id) OVER (PARTITION BY role, experience) AS answering,
+               count(*) OVER (PARTITION BY language) / count(DISTINCT id) OVER () AS overall_share
+        FROM uses JOIN people USING (id))
+    SELECT role, experience, language, count(*) AS responses, count(*) / answering AS user_share,
+           count(*) / answering / overall_share AS lift
+    FROM counted GROUP BY role, experience, language, answering, overall_share"""
+
 FREQUENT_STACKS = f"""
     WITH RECURSIVE {_SETS},
     total AS (SELECT count(DISTINCT id) AS n FROM uses),

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.plans.survey import languages, mentions, wishes
+from tallymill.plans.survey import audiences, languages, mentions, wishes
 from tallymill.sources.delimited import parse_with_header
 from tallymill.sources.tables import read_table
 from tallymill.storage.files import data_files
@@ -64,6 +64,11 @@ def top_languages_by_country(
     return languages.top_by_country(read_table(spark, data_dir, "survey_responses"), top)
 
 
+def language_use_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's share by role and years of coding, against its share among everybody."""
+    return audiences.use_by_role(read_table(spark, data_dir, "survey_responses"))
+
+
 def frequent_language_stacks(
     spark: SparkSession, data_dir: str, *, min_share: float = languages.STACK_SHARE
 ) -> DataFrame:

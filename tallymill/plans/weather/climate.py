@@ -22,15 +22,21 @@ SHORTEST_SPELL_DAYS = 3
 SPIKE_DEGREES = 25
 
 
+def by_station_day(readings: DataFrame, *aggregates: str) -> DataFrame:
+    """SQL ``aggregates`` per ``stationid`` and ``obs_day``, without the dates that are not real."""
+    # Grouping comes first, so that a date is checked once per station and not once per reading.
+    return _on_real_days(readings.groupBy("stationid", "obs_date").agg(*map(F.expr, aggregates)))
+
+
 def daily_lows(readings: DataFrame) -> DataFrame:
     """``(stationid, obs_day, min_temp)``: the lowest plausible TMIN of each station and day."""
     lows = _plausible(readings).where("measure_type = 'TMIN'")
-    return _by_real_day(lows, "min(temperature) AS min_temp")
+    return by_station_day(lows, "min(temperature) AS min_temp")
 
 
 def daily_extremes(readings: DataFrame) -> DataFrame:
     """Like :func:`daily_lows`, with the highest TMAX as ``max_temp``. One of both may be null."""
-    return _by_real_day(
+    return by_station_day(
         _plausible(readings).where("measure_type IN ('TMIN', 'TMAX')"),
         "min(if(measure_type = 'TMIN', temperature, NULL)) AS min_temp",
         "max(if(measure_type = 'TMAX', temperature, NULL)) AS max_temp",
@@ -148,11 +154,6 @@ def _plausible(readings: DataFrame) -> DataFrame:
     )
 
 
-def _by_real_day(readings: DataFrame, *aggregates: str) -> DataFrame:
-    # Grouping comes first, so that a date is checked once per station and not once per reading.
-    return _on_real_days(readings.groupBy("stationid", "obs_date").agg(*map(F.expr, aggregates)))
-
-
 def _on_real_days(rows: DataFrame) -> DataFrame:
     """Put ``obs_day`` in the place of ``obs_date``, and drop the rows whose date is not real."""
     obs_day = fields_once(F.struct(date_from_digits("obs_date").alias("obs_day")))

@@ -103,3 +103,17 @@ TEMPERATURE_SPIKES = f"""
                CASE WHEN count(b.low) >= 3 THEN median(b.low::double) END AS neighbour_median
         FROM lows a LEFT JOIN lows b ON a.stationid = b.stationid AND abs(a.obs_day - b.obs_day) BETWEEN 1 AND 3
         GROUP BY a.stationid, a.obs_day, a.low)"""
+
+MONTHLY_PRECIPITATION = f"""
+    WITH {_DAYS},
+    amounts AS (
+        SELECT stationid, obs_day, max(temperature) FILTER (measure_type = 'PRCP') AS amount,
+               max(temperature) FILTER (measure_type = 'SNOW') AS snow
+        FROM dated WHERE measure_type IN ('PRCP', 'SNOW') AND isfinite(temperature) AND temperature >= 0
+        GROUP BY ALL)
+    SELECT stationid, strftime(obs_day, '%Y-%m') AS month, count(amount) AS measured_days,
+           count(*) FILTER (amount > 0) AS wet_days, sum(amount::double) AS total_amount,
+           max(amount) AS largest_amount,
+           first(obs_day ORDER BY amount DESC, obs_day) FILTER (amount > 0) AS wettest_day,
+           count(*) FILTER (snow > 0) AS snow_days
+    FROM amounts GROUP BY ALL"""

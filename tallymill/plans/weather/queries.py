@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.plans.weather import climate, deliveries, gap_filling
+from tallymill.plans.weather import climate, deliveries, gap_filling, precipitation
 from tallymill.plans.weather.archive import WeatherArchive
 from tallymill.sources.delimited import pick_fields
 from tallymill.sources.tables import read_table
@@ -59,6 +59,11 @@ def station_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.monthly_summary(read_table(spark, data_dir, "weather_readings"))
 
 
+def station_monthly_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's monthly precipitation, wet days, wettest day and snow days."""
+    return precipitation.monthly_precipitation(read_table(spark, data_dir, "weather_readings"))
+
+
 def station_daily_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The span from low to high for each station and day."""
     return climate.daily_range(read_table(spark, data_dir, "weather_readings"))

@@ -18,7 +18,11 @@ from tallymill.streaming.job import StreamJob
 
 
 class _Facts(VersionedTable):
-    """A table in which every different row is recorded once, by the first batch that has it."""
+    """A table in which every different row is recorded once, by the first batch that has it.
+
+    ``time`` names a column that is never null and mostly rises as rows arrive. A batch is then
+    compared only with the rows from its own earliest time on.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, time: str | None = None):
         super().__init__(spark, path, schema)
@@ -34,7 +38,7 @@ class _Facts(VersionedTable):
             if self._time:
                 # A constant bound lets Parquet skip the files of older batches.
                 earliest = rows.selectExpr(f"string(min({self._time}))").first()[0]
-                known = known.where(F.col(self._time) >= F.lit(earliest).cast("timestamp_ntz"))
+                known = known.where(F.col(self._time) >= F.lit(earliest).cast(rows.schema[self._time].dataType))
             rows = join_nullable_keys(rows, known, rows.columns, "left_anti")
         return self.write(rows, batch_id)
 
@@ -53,7 +57,7 @@ class MonthlyUsers(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._halves = _Facts(spark, f"{folder}/halves", "sessionid bigint, userid bigint, month int")
-        self._active = _Facts(spark, f"{folder}/active", "month int, userid bigint")
+        self._active = _Facts(spark, f"{folder}/active", "month int, userid bigint", time="month")
         self._counts = VersionedTable(spark, f"{folder}/result", "month string, mau bigint", ["month"])
 
     def prepare(self, channels: DataFrame, timestamps: DataFrame) -> DataFrame:

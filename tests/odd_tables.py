@@ -43,11 +43,11 @@ def _files(prefix: str, lines: list[str], header: str | None = None) -> list[tup
 def _reading(rng: random.Random) -> tuple:
     day = date(2023, 12, 10) + timedelta(days=rng.randrange(45))
     odd_dates = [None, 0, -20240101, 2024011, 20230229, 20240229, 20241301, 2**31 - 1]
-    odd_values = [None, NAN, INFINITY, -9999.0, 150.0, -150.0, 150.1, 32.0, 32.1]
+    odd_values = [None, NAN, INFINITY, -9999.0, 150.0, -150.0, 150.1, 32.0, 32.1, 0.0]
     return (
         _rarely(rng, f"S{min(rng.randrange(16), 12)}", AWKWARD_TEXTS),
         _rarely(rng, int(f"{day:%Y%m%d}"), odd_dates, 0.05),
-        _rarely(rng, rng.choice(["TMIN", "TMIN", "TMAX"]), [None, "", "tmin", " TMIN", "PRCP"]),
+        _rarely(rng, rng.choice(["TMIN", "TMIN", "TMAX"]), [None, "", "tmin", " TMIN", "PRCP", "PRCP", "SNOW"], 0.2),
         _rarely(rng, rng.randrange(-80, 320) / 8, odd_values, 0.1),
     )
 
@@ -116,7 +116,10 @@ def _languages(rng: random.Random) -> str | None:
 def _response(rng: random.Random) -> tuple:
     response_id = _rarely(rng, str(rng.randrange(200)), AWKWARD_TEXTS, 0.05)
     country = _rarely(rng, rng.choice(["Northia", "Southia, Republic of"]), AWKWARD_TEXTS)
-    return response_id, country, "Researcher", "3", _languages(rng), _languages(rng), None
+    role = _rarely(rng, rng.choice(["Researcher", "Developer, web"]), AWKWARD_TEXTS)
+    odd_years = [None, "", "NA", "Under 1 year", "-1", "1e1", "９", "9" * 11]
+    years = _rarely(rng, rng.choice(["2", "3", "9", "10"]), odd_years)
+    return response_id, country, role, years, _languages(rng), _languages(rng), None
 
 
 def _survey_line(rng: random.Random) -> str:

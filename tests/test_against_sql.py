@@ -35,6 +35,7 @@ IN_ANY_ORDER = {
     weather.weather_archive_upsert: weather_sql.MERGED_ARCHIVE,
     weather.station_data_quality: weather_sql.DATA_QUALITY,
     weather.station_monthly_summary: weather_sql.MONTHLY_SUMMARY,
+    weather.station_monthly_precipitation: weather_sql.MONTHLY_PRECIPITATION,
     weather.station_daily_range: weather_sql.DAILY_RANGE,
     weather.coldest_stations_per_month: weather_sql.COLDEST_STATIONS,
     weather.station_reporting_gaps: weather_sql.REPORTING_GAPS,
@@ -46,6 +47,7 @@ IN_ANY_ORDER = {
     orders.orders_csv_validate: orders_sql.LINE_VERDICTS,
     orders.customer_spend_refresh: orders_sql.REFRESHED_SPEND_STATS,
     orders.customer_spend_ranking: orders_sql.SPEND_RANKING,
+    orders.customer_id_variants: orders_sql.ID_VARIANTS,
     orders.item_spend_stats: orders_sql.ITEM_STATS,
     orders.items_bought_together: orders_sql.BOUGHT_TOGETHER,
     freight.parse_transfer_costs: freight_sql.EXTRACTED_FIELDS,
@@ -62,6 +64,7 @@ IN_ANY_ORDER = {
     survey.language_pairs: survey_sql.USED_TOGETHER,
     survey.language_switch_flows: survey_sql.SWITCH_FLOWS,
     survey.top_languages_by_country: survey_sql.TOP_BY_COUNTRY,
+    survey.language_use_by_role: survey_sql.USE_BY_ROLE,
     survey.frequent_language_stacks: survey_sql.FREQUENT_STACKS,
     sessions.session_join_inner: sessions_sql.INNER_JOIN,
     sessions.session_join_left: sessions_sql.LEFT_JOIN,

@@ -1,5 +1,6 @@
 """The command-line jobs, on real files. All input is made up for the tests."""
 
+import re
 import subprocess
 import sys
 from datetime import datetime
@@ -18,6 +19,7 @@ from tallymill.jobs import (
     transfer_costs,
     watch,
 )
+from tallymill.plans.catalog import all_queries
 from tallymill.plans.orders.ledger import SpendLedger
 from tallymill.plans.sessions.duckdb_sql import USERS_PER_CHANNEL
 from tallymill.plans.weather.archive import WeatherArchive
@@ -152,6 +154,12 @@ def test_any_query_runs_by_name(spark, odd_dir, output, capsys):
     assert "station_frost_spells" in capsys.readouterr().out
 
 
+def test_the_documentation_lists_exactly_the_queries():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    listed = [name for cell in re.findall(r"^\| (`.*?) \|", text, re.MULTILINE) for name in re.findall(r"\w+", cell)]
+    assert sorted(listed) == sorted(all_queries())
+
+
 def test_a_query_takes_its_own_options_and_no_others(spark, odd_dir, output, capsys):
     arguments = ["--tables", odd_dir, "--output", output]
     run_query.main(["coldest_stations_per_month", *arguments, "--top", "2"])

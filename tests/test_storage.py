@@ -12,7 +12,8 @@ from tallymill.plans.orders.ledger import SpendLedger
 from tallymill.plans.weather import duckdb_sql as weather_sql
 from tallymill.plans.weather.archive import WeatherArchive
 from tallymill.sources.tables import read_table
-from tallymill.storage.scratch import WorkingTable, shared_folder
+from tallymill.storage.files import side_by_side
+from tallymill.storage.scratch import WorkingTable, shared_folder, store
 from tallymill.storage.versioned import VersionedTable
 from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, write_tables
 
@@ -94,6 +95,13 @@ def test_checked_orders_and_their_quarantine_are_replaced_by_a_rerun(spark, odd_
     assert_same_rows(spark.read.parquet(f"{output}/quarantine"), rejected)
 
 
+def test_a_failing_write_is_reported_after_the_others_have_finished(spark, tmp_path):
+    failing = spark.range(1).selectExpr("int(raise_error('disk full')) AS value")
+    with pytest.raises(Exception, match="disk full"):
+        side_by_side(spark, lambda: store(failing, f"{tmp_path}/a"), lambda: store(spark.range(3), f"{tmp_path}/b"))
+    assert spark.read.parquet(f"{tmp_path}/b").count() == 3
+
+
 def test_a_loop_keeps_only_its_latest_state_in_the_shared_folder(spark):
     state = WorkingTable(spark, "loop")
     rows = spark.range(3)

@@ -78,8 +78,10 @@ def _session_days(timestamps: DataFrame) -> DataFrame:
         .groupBy("sessionid", F.expr("date(ts) AS day"), F.expr("hour(ts) AS hour"))
         .agg(F.count_distinct("ts").alias("events"))
     )
+    # A session has at most one row per hour by now, so one shuffle serves both of the next steps.
     return (
-        hours.groupBy("sessionid", "day")
+        hours.repartition("sessionid")
+        .groupBy("sessionid", "day")
         .agg(
             F.expr("sum(events) AS events"),
             F.expr("bit_or(shiftleft(1, hour)) AS hours"),

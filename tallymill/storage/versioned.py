@@ -73,7 +73,7 @@ class VersionedTable:
 
     def write(self, changes: DataFrame, version: int) -> DataFrame:
         """Commit ``changes`` as ``version``, and return them as stored."""
-        earlier = self._live_commits(before=version)
+        earlier = self._base_of(version)
         if len(earlier) > self._max_changes:
             merged = _Commit(earlier[-1].version, is_full=True)
             self._commit(self._rows_of(earlier), merged, keep=earlier)
@@ -82,7 +82,13 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, version: int) -> DataFrame:
         """Commit ``rows`` as the whole table, and return them as stored."""
-        return self._commit(rows, _Commit(version, is_full=True), keep=self._live_commits(version))
+        return self._commit(rows, _Commit(version, is_full=True), keep=self._base_of(version))
+
+    def _base_of(self, version: int) -> list[_Commit]:
+        """The commits that ``version`` builds on. Only the newest version may be written again."""
+        if self.next_version() > version + 1:
+            raise ValueError(f"{self._path} has versions after {version}. Has a stream lost its checkpoint?")
+        return self._live_commits(before=version)
 
     def _commit(self, rows: DataFrame, commit: _Commit, keep: list[_Commit]) -> DataFrame:
         # The state that this version builds on stays, for readers under way and for a replay.

@@ -54,6 +54,16 @@ def test_a_failed_write_is_invisible_and_can_be_repeated(spark, tmp_path):
     assert_same_rows(table.read(), [("a", 0), ("b", 1)])
 
 
+def test_an_older_version_cannot_be_written_under_newer_ones(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA)
+    for version in (0, 1):
+        table.write(frame(spark, [("a", version)], SCHEMA), version)
+    for write in (table.write, table.replace):
+        with pytest.raises(ValueError, match="has versions after 0"):
+            write(frame(spark, [("b", 0)], SCHEMA), 0)
+    assert_same_rows(table.read(), [("a", 0), ("a", 1)])
+
+
 def test_weather_files_merge_in_any_order_and_any_number_of_times(spark, odd_dir, tmp_path):
     WeatherArchive(spark, str(tmp_path)).create(read_table(spark, odd_dir, "weather_readings"))
     lines = read_table(spark, odd_dir, "weather_csv")

@@ -99,7 +99,10 @@ def _pairs_by_tile(rows: DataFrame, large: DataFrame, tile: int) -> DataFrame:
             "pmod(xxhash64(member), blocks) AS block",
             "explode(sequence(0L, blocks - 1)) AS other",
         )
-        .groupBy("grp", F.expr("least(block, other) AS low"), F.expr("greatest(block, other) AS high"))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        # Left to itself, the grouping would keep the join's partitions, and a group's tiles together.
+        .repartition("grp", "low", "high")
+        .groupBy("grp", "low", "high")
         .agg(
             F.expr("collect_list(if(block <= other, member, NULL)) AS lows"),
             F.expr("collect_list(if(block > other, member, NULL)) AS highs"),

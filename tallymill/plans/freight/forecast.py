@@ -70,12 +70,9 @@ class PriceModel:
         departure, arrival = LANE
         way_back = self._levels.toDF(arrival, departure, "return_level")
         leaving = self._levels.groupBy(departure).agg(F.expr("avg(level) AS departure_level"))
-        known = (
-            join_lookup(wanted, leaving, departure, "left")
-            .join(self._markups, "vendor", "left")
-            .join(self._levels, LANE, "left")
-            .join(way_back, LANE, "left")
-        )
+        both_ways = self._levels.join(way_back, LANE, "full")
+        known = join_lookup(wanted, leaving, departure, "left").join(self._markups, "vendor", "left")
+        known = join_lookup(known, both_ways, LANE, "left")
         overall = self._levels.agg(F.avg("level")).scalar()
         level = F.coalesce("level", "return_level", "departure_level", overall)
         cost = F.exp(level + F.expr("coalesce(markup, 0)") + self._curve)

@@ -25,7 +25,8 @@ def cheapest_routes(quotes: DataFrame, source_zipcode: str | None = None) -> Dat
         busiest = departures.orderBy(F.desc("quotes"), "source").first()
         source_zipcode = busiest.source if busiest else None
     source = F.lit(source_zipcode).cast("string")
-    origin = quotes.sparkSession.range(1, numPartitions=1).select(source.alias("node")).dropna()
+    # A plain constant would be folded into the first join's condition and leave it without a key.
+    origin = quotes.sparkSession.range(1, numPartitions=1).select(F.explode(F.array(source)).alias("node")).dropna()
     return (
         cheapest_paths(lanes, origin)
         .select("node", source, "cost", "legs")

@@ -65,7 +65,7 @@ def score_behaviour(channels: DataFrame, timestamps: DataFrame, limits: HumanLim
 def without_automated(channels: DataFrame, scores: DataFrame) -> DataFrame:
     """The rows of ``channels`` whose user and session are both unsuspicious."""
     flagged = materialize(scores.where("is_automated").select("entity", "entity_id"), "automated")
-    for entity in ("user", "session"):
+    for entity in ("session", "user"):
         ids = flagged.where(f"entity = '{entity}'").selectExpr(f"entity_id AS {entity}id")
         channels = channels.join(ids, f"{entity}id", "left_anti")
     return channels

@@ -13,7 +13,7 @@ ZONE = "America/New_York"
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a zone with daylight saving time, which no result may depend on."""
+    """A local session that rejects cross joins, in a zone with daylight saving time."""
     folder = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[4]")
@@ -25,6 +25,7 @@ def spark(tmp_path_factory):
         .config("spark.stage.maxConsecutiveAttempts", "100")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.sql.session.timeZone", ZONE)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()

@@ -1,6 +1,7 @@
 """The operators on sets of items, against brute force."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations, product
 
@@ -10,7 +11,7 @@ from tallymill.operators.itemsets import frequent_itemsets
 from tallymill.operators.lookalikes import find_lookalikes
 from tallymill.operators.pairs import count_list_pairs, count_shared_groups
 from tallymill.operators.recommending import rank_by_popularity, recommend
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, executed_plan, frame, rows_of
 
 
 def random_sets(seed, sizes, items):
@@ -40,6 +41,12 @@ def test_a_giant_group_is_never_expanded(spark):
     assert rows_of(pairs.selectExpr("count(*)", "min(shared)", "max(second - first)")) == [(100_000, 3, 1)]
 
 
+def test_the_tiles_of_a_large_group_are_spread_when_nothing_is_broadcast(spark, as_if_large):
+    one_group = spark.range(40).selectExpr("id div 40 AS owner", "id AS item")
+    plan = executed_plan(count_shared_groups(one_group, "owner", "item", tile=8))
+    assert re.search(r"Exchange hashpartitioning\(grp#\w+, low#\w+, high#\w+,", plan)
+
+
 def test_list_pairs_across_tiles(spark):
     lists = [(list("abcdefg"), list("efghi")), (list("ab"), []), ([], list("a")), (list("ab"), list("a"))] * 2
     counted = count_list_pairs(frame(spark, lists, "a array<string>, b array<string>"), "a", "b", tile=3)

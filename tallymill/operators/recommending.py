@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import join_lookup
 from tallymill.operators.ordering import number_rows, top_per_group
+from tallymill.storage.scratch import materialize
 
 # Rates are added up as whole numbers, so that ties do not depend on the order of the additions.
 _RATE_UNITS = 1_000_000_000
@@ -22,39 +22,38 @@ def strongest_neighbours(rates: DataFrame, neighbours: int) -> DataFrame:
 
 
 def recommend(owned: DataFrame, popularity: DataFrame, model: DataFrame | None, k: int) -> DataFrame:
-    """``(user, place, item)``: for each user the ``k`` best items that they do not own.
+    """``(user, place, item)``: for each user the ``k`` best items of ``popularity`` that they do not own.
 
     ``owned`` has distinct ``(user, item)`` rows; a null item stands for a user who owns nothing.
     An item scores the sum of its rates from the user's own items. Popularity breaks ties, fills
     the places that the model leaves open, and alone decides if there is no model.
+
+    Until the last step, candidates go by their rank, which is far cheaper to group than an id.
     """
-    evidence = _popular_candidates(owned, popularity, k).unionByName(
-        owned.where("item IS NOT NULL").withColumn("owns", F.lit(True)), allowMissingColumns=True
-    )
+    own_ranks = owned.join(popularity, "item").selectExpr("user", "rank", "0L AS score", "true AS owns")
+    evidence = own_ranks.unionByName(_most_popular_ranks(owned, k).selectExpr("*", "0L AS score", "false AS owns"))
     if model is not None:
-        # With a user's items in one task, their votes are added up before they are shuffled.
-        suggested = join_lookup(owned.hint("rebalance", "user"), model, "item").selectExpr(
-            "user", "suggestion AS item", f"bigint(rate * {_RATE_UNITS}) AS score"
+        votes = model.join(popularity.toDF("suggestion", "rank"), "suggestion").selectExpr(
+            "item", "rank", f"bigint(rate * {_RATE_UNITS}) AS score", "false AS owns"
         )
-        evidence = evidence.unionByName(suggested, allowMissingColumns=True)
+        # Stored, small votes are broadcast, and a user's are added up in the task that has their items.
+        suggested = owned.hint("rebalance", "user").join(materialize(votes, "votes"), "item")
+        evidence = evidence.unionByName(suggested.drop("item"))
     candidates = (
-        evidence.groupBy("user", "item")
-        .agg(F.expr("sum(score) AS score"), F.expr("min(rank) AS rank"), F.expr("max(owns) AS owns"))
-        .where("owns IS NULL")
+        evidence.groupBy("user", "rank")
+        .agg(F.expr("sum(score) AS score"), F.expr("max(owns) AS owns"))
+        .where("NOT owns")
     )
-    best_first = [F.desc("score"), F.asc_nulls_last("rank"), "item"]
-    return top_per_group(candidates, ["user"], best_first, k).select("user", "place", "item")
+    best = top_per_group(candidates, ["user"], [F.desc("score"), "rank"], k)
+    return best.join(popularity, "rank").select("user", "place", "item")
 
 
-def _popular_candidates(owned: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
-    """Enough of the most popular items to leave ``k``, even if the user's own are all among them."""
+def _most_popular_ranks(owned: DataFrame, k: int) -> DataFrame:
+    """Enough of the first ranks to leave ``k``, even if the user's own items are all among them."""
     stretches = (
         owned.groupBy("user")
         .agg(F.expr(f"count(item) + {k} AS depth"))
         .selectExpr("user", "depth", f"explode(sequence(1L, depth, {_RANKS_PER_ROW}L)) AS start")
         .repartition("user", "start")
     )
-    ranks = stretches.selectExpr(
-        "user", f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, depth))) AS rank"
-    )
-    return ranks.join(popularity, "rank").selectExpr("user", "item", "rank", "0L AS score")
+    return stretches.selectExpr("user", f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, depth))) AS rank")

@@ -58,7 +58,7 @@ class ItemRecommender:
             """stack(2, first, second, shared / first_groups, second, first, shared / second_groups)
                AS (item, suggestion, rate)"""
         )
-        self._model = materialize(strongest_neighbours(rates, neighbours), "item-neighbours")
+        self._model = strongest_neighbours(rates, neighbours)
 
     def offers(self, k: int = OFFERS) -> DataFrame:
         """``(cust_id, place, item_id)``: ``k`` items that are new to each customer, best first."""

@@ -18,6 +18,11 @@ def completed_folders(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in found)
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    file_system, hadoop_path = _file_system(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 class OwnFolders:
     """Writes Parquet folders and remembers them. It can remove those, and no others."""
 

@@ -1,5 +1,6 @@
 """Parquet tables that take upserts without being rewritten, and survive a stopped writer."""
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -7,34 +8,35 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import join_nullable_keys
-from tallymill.storage.folders import OwnFolders, completed_folders
+from tallymill.storage.folders import OwnFolders, completed_folders, folder_bytes
 
 
 class _Commit(NamedTuple):
-    version: int
-    is_full: bool
+    """A Parquet folder with the outcome of the versions from ``first`` to ``last``."""
+
+    first: int
+    last: int
 
     @property
     def folder(self) -> str:
-        return f"{self.version:012d}-{'full' if self.is_full else 'changes'}"
+        return f"versions-{self.first:012d}-{self.last:012d}"
 
     @classmethod
     def from_folder(cls, name: str) -> "_Commit":
-        version, kind = name.split("-")
-        return cls(int(version), kind == "full")
+        return cls(*map(int, name.split("-")[1:]))
 
 
 class VersionedTable:
-    """A folder of numbered Parquet folders: a full table, then the changes made since.
+    """A folder of numbered Parquet folders, each with the changes of one version or of several.
 
     A version exists once Spark has put the ``_SUCCESS`` marker into its folder. Readers therefore
     never see half a write, and writing a version again is harmless, which is what lets a stream
-    replay a batch. A write costs as much as its changes; after ``max_changes`` of them they are
-    first merged into a new full table. One writer at a time is assumed. It removes superseded
-    folders that it wrote itself, and leaves those of earlier runs alone.
+    replay a batch. A write costs as much as its changes. Beyond ``max_folders`` the newest folders
+    are merged, and a large old one is left alone until the changes since have outgrown it.
 
     With ``keys``, the rows written for a key replace all its earlier rows. Without, rows are
-    appended.
+    appended. One writer at a time is assumed. It removes superseded folders that it wrote itself,
+    and leaves those of earlier runs alone.
     """
 
     def __init__(
@@ -43,13 +45,13 @@ class VersionedTable:
         path: str,
         schema: str,
         keys: Sequence[str] = (),
-        max_changes: int = 16,
+        max_folders: int = 16,
     ):
         self._spark = spark
         self._path = path
         self._schema = schema
         self._keys = list(keys)
-        self._max_changes = max_changes
+        self._max_folders = max_folders
         self._written = OwnFolders(spark)
 
     def has_versions(self, before: int | None = None) -> bool:
@@ -57,32 +59,36 @@ class VersionedTable:
 
     def next_version(self) -> int:
         commits = self._live_commits()
-        return commits[-1].version + 1 if commits else 0
+        return commits[-1].last + 1 if commits else 0
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that stood before the version ``before`` was written."""
         return self._rows_of(self._live_commits(before))
 
     def read_matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that agree with some row of ``wanted`` in all of its columns.
+        """The rows of the keys in ``wanted``; without keys, those that agree in all its columns.
 
         If ``wanted`` is a stored table and small, Spark broadcasts it, and this table is scanned
         without being shuffled.
         """
-        return join_nullable_keys(self.read(before), wanted, wanted.columns, "left_semi")
+        commits = self._live_commits(before)
+        if len(commits) <= 1 or not self._keys:
+            return join_nullable_keys(self._scan(commits), wanted, wanted.columns, "left_semi")
+        return self._newest(join_nullable_keys(self._scan_with_folder(commits), wanted, self._keys, "left_semi"))
 
     def write(self, changes: DataFrame, version: int) -> DataFrame:
         """Commit ``changes`` as ``version``, and return them as stored."""
         earlier = self._base_of(version)
-        if len(earlier) > self._max_changes:
-            merged = _Commit(earlier[-1].version, is_full=True)
-            self._commit(self._rows_of(earlier), merged, keep=earlier)
+        if len(earlier) > self._max_folders:
+            recent = self._worth_merging(earlier)
+            merged = _Commit(recent[0].first, recent[-1].last)
+            self._commit(self._rows_of(recent), merged, keep=earlier)
             earlier.append(merged)
-        return self._commit(changes, _Commit(version, is_full=not earlier), keep=earlier)
+        return self._commit(changes, _Commit(version, version), keep=earlier)
 
     def replace(self, rows: DataFrame, version: int) -> DataFrame:
         """Commit ``rows`` as the whole table, and return them as stored."""
-        return self._commit(rows, _Commit(version, is_full=True), keep=self._base_of(version))
+        return self._commit(rows, _Commit(0, version), keep=self._base_of(version))
 
     def _base_of(self, version: int) -> list[_Commit]:
         """The commits that ``version`` builds on. Only the newest version may be written again."""
@@ -90,6 +96,12 @@ class VersionedTable:
             raise ValueError(f"{self._path} has versions after {version}. Has a stream lost its checkpoint?")
         return self._live_commits(before=version)
 
+    def _worth_merging(self, commits: list[_Commit]) -> list[_Commit]:
+        """The last two, and all from the oldest that is no larger than the later ones together."""
+        sizes = [folder_bytes(self._spark, self._path_of(commit)) for commit in commits]
+        outgrown = (index for index, size in enumerate(sizes[:-2]) if size <= sum(sizes[index + 1 :]))
+        return commits[next(outgrown, -2) :]
+
     def _commit(self, rows: DataFrame, commit: _Commit, keep: list[_Commit]) -> DataFrame:
         # The state that this version builds on stays, for readers under way and for a replay.
         self._written.remove_all_but(set(map(self._path_of, keep)))
@@ -97,29 +109,33 @@ class VersionedTable:
         return self._scan([commit])
 
     def _live_commits(self, before: int | None = None) -> list[_Commit]:
-        """The newest full table and the changes after it."""
+        """The commits that no wider one covers, oldest first."""
+        commits = map(_Commit.from_folder, completed_folders(self._spark, f"{self._path}/versions-*"))
         live: list[_Commit] = []
-        names = completed_folders(self._spark, f"{self._path}/[0-9]*-{{full,changes}}")
-        for commit in map(_Commit.from_folder, names):
-            if before is None or commit.version < before:
-                live = [commit] if commit.is_full else [*live, commit]
+        limit = math.inf if before is None else before
+        for commit in sorted(commits, key=lambda commit: (-commit.last, commit.first)):
+            if commit.last < limit:
+                live.insert(0, commit)
+                limit = commit.first
         return live
 
     def _rows_of(self, commits: list[_Commit]) -> DataFrame:
         if len(commits) <= 1 or not self._keys:
             return self._scan(commits)
-        full, changes = self._scan(commits[:1]), self._scan(commits[1:])
-        unchanged = join_nullable_keys(full, changes.select(self._keys), self._keys, "left_anti")
+        oldest, changes = self._scan(commits[:1]), self._scan(commits[1:])
+        unchanged = join_nullable_keys(oldest, changes.select(self._keys), self._keys, "left_anti")
         if len(commits) > 2:
-            recency = F.rank().over(Window.partitionBy(self._keys).orderBy(F.desc("_folder")))
-            changes = (
-                changes.withColumn("_folder", F.expr("split_part(_metadata.file_path, '/', -2)"))
-                .withColumn("_recency", recency)
-                .where("_recency = 1")
-                .select(full.columns)
-            )
+            changes = self._newest(self._scan_with_folder(commits[1:]))
         return unchanged.unionByName(changes)
 
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        """Each key's rows from the last ``_folder`` that has any."""
+        recency = F.rank().over(Window.partitionBy(self._keys).orderBy(F.desc("_folder")))
+        return rows.withColumn("_recency", recency).where("_recency = 1").drop("_folder", "_recency")
+
+    def _scan_with_folder(self, commits: list[_Commit]) -> DataFrame:
+        return self._scan(commits).withColumn("_folder", F.expr("split_part(_metadata.file_path, '/', -2)"))
+
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*map(self._path_of, commits))
 

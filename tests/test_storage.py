@@ -21,7 +21,7 @@ SCHEMA = "key string, value int"
 
 
 def test_upserts_replace_all_rows_of_a_key_across_merges(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], max_changes=2)
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], max_folders=2)
     assert rows_of(table.read()) == []
     expected = {}
     for version, keys in enumerate([["a", "b", None], [None], ["a", "c"], [], ["c", None], ["a"], ["d"]]):
@@ -31,7 +31,29 @@ def test_upserts_replace_all_rows_of_a_key_across_merges(spark, tmp_path):
         expected |= changes
         assert_same_rows(table.read(), [row for rows in expected.values() for row in rows])
         assert_same_rows(table.read(before=version), earlier)
-    assert len(list(tmp_path.iterdir())) == 3
+        wanted = frame(spark, [("a",), (None,), ("unknown",)], "key string")
+        assert_same_rows(table.read_matching(wanted), [*expected["a"], *expected[None]])
+    # Three folders that were just merged, the merged one, and the last version.
+    assert len(list(tmp_path.iterdir())) <= 5
+
+
+@pytest.mark.parametrize("keys", [["key"], []], ids=["upserted", "appended"])
+def test_a_large_table_is_rewritten_only_when_its_changes_have_outgrown_it(spark, tmp_path, keys):
+    def rows(start, end):
+        return spark.range(start, end, numPartitions=1).selectExpr("md5(string(id)) AS key", "int(id) AS value")
+
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, keys, max_folders=3)
+    table.write(rows(0, 5000), 0)
+    (start,) = tmp_path.iterdir()
+    for version in range(1, 10):
+        table.write(rows(4999 + version, 5000 + version), version)
+    assert start.exists() and len({Path(file).parent for file in table.read().inputFiles()}) <= 4
+    assert_same_rows(table.read(), rows_of(rows(0, 5009)))
+
+    for version in range(10, 15):
+        table.write(rows(5009 + 3000 * (version - 10), 5009 + 3000 * (version - 9)), version)
+    assert not start.exists()
+    assert_same_rows(table.read(), rows_of(rows(0, 20_009)))
 
 
 def test_a_table_removes_nothing_that_another_run_wrote(spark, tmp_path):

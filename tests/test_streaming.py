@@ -1,15 +1,19 @@
 """Streams give the batch answer however their input arrives, and after being stopped midway."""
 
 import random
+from functools import partialmethod
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallymill.plans.freight import duckdb_sql as freight_sql
 from tallymill.plans.freight.sentences import read_output
+from tallymill.sources.tables import read_table, stream_parquet
 from tallymill.storage.versioned import VersionedTable
 from tallymill.streaming import duckdb_sql as sql
 from tallymill.streaming import queries
+from tallymill.streaming.sessions import UserVisits
 from tests.odd_tables import odd_tables
 from tests.support import assert_matches_sql, write_tables
 
@@ -69,6 +73,17 @@ def test_stops_and_replays_change_nothing(spark, stream, tmp_path, monkeypatch):
     assert_matches_sql(stream(spark, tables, str(state)), STREAMS[stream], tables)
 
 
+def test_a_stream_that_keeps_running_merges_its_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(VersionedTable, "__init__", partialmethod(VersionedTable.__init__, max_folders=2))
+    *_, tables = deliveries(tmp_path / "in", channels_first=True, parts=6)
+    timestamps = stream_parquet(spark, f"{tables}/session_timestamp.parquet", "session_timestamp", batch_bytes=1)
+    job = UserVisits(spark, str(tmp_path / "state"))
+    visits = job.catch_up(read_table(spark, tables, "user_session_channel"), timestamps)
+    assert_matches_sql(visits, sql.USER_VISITS, tables)
+    assert (tmp_path / "state" / "checkpoint" / "commits" / "5").exists()
+    assert len({Path(file).parent for file in visits.inputFiles()}) <= 3
+
+
 def test_each_line_stands_once_in_both_folders_after_a_replay(spark, tmp_path):
     state = tmp_path / "state"
     for tables in deliveries(tmp_path / "in"):

@@ -1,9 +1,9 @@
 """Give each customer's total, largest and mean spend from headerless order CSV files."""
 
 from tallymill.jobs.common import add_result_arguments, deliver, job_parser, start_session
-from tallymill.plans.orders.deliveries import parse_orders
+from tallymill.plans.orders.deliveries import ORDER_SCHEMA
 from tallymill.plans.orders.spend import spend_stats
-from tallymill.sources.lines import read_lines
+from tallymill.sources.delimited import read_csv
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -12,7 +12,7 @@ def main(argv: list[str] | None = None) -> None:
     add_result_arguments(parser)
     args = parser.parse_args(argv)
 
-    orders = parse_orders(read_lines(start_session("customer spend"), args.input))
+    orders = read_csv(start_session("customer spend"), args.input, ORDER_SCHEMA)
     deliver(spend_stats(orders), "customer_spend", args)
 
 

@@ -2,22 +2,21 @@
 
 from tallymill.jobs.common import add_result_arguments, deliver, job_parser, start_session
 from tallymill.plans.weather import deliveries
-from tallymill.sources.lines import read_lines
+from tallymill.sources.delimited import read_csv
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = job_parser(__doc__)
     parser.add_argument("--input", required=True, help="CSV file, folder or pattern")
-    parser.add_argument("--where", help="SQL condition that picks the readings, in place of the TMIN ones")
+    parser.add_argument(
+        "--where", default=deliveries.IS_DAILY_LOW, help="SQL condition that picks the readings; default: %(default)s"
+    )
     parser.add_argument("--report", action="store_true", help="add a printable report line")
     add_result_arguments(parser)
     args = parser.parse_args(argv)
 
-    lines = read_lines(start_session("station minimums"), args.input)
-    if args.where:
-        minimums = deliveries.lowest_per_station_sql(deliveries.parse_readings(lines), args.where)
-    else:
-        minimums = deliveries.lowest_per_station(deliveries.parse_measure(lines))
+    readings = read_csv(start_session("station minimums"), args.input, deliveries.READING_SCHEMA)
+    minimums = deliveries.lowest_per_station(readings.where(args.where))
     deliver(deliveries.with_report_line(minimums) if args.report else minimums, "station_minimums", args)
 
 

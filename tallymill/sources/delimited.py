@@ -1,7 +1,7 @@
-"""CSV parsing for tables and streams of raw lines.
+"""CSV from files, and from tables and streams of raw lines.
 
-Every function takes rows with a ``line`` column, so one parser serves files, streams and stored
-deliveries alike. Lines that are empty or hold only spaces are skipped. Nothing is trimmed.
+The ``read`` functions take a path. The others take rows with a ``line`` column, so they serve
+streams and stored deliveries alike. Blank lines are skipped, and nothing is trimmed.
 """
 
 import csv
@@ -74,6 +74,15 @@ def parse_with_header(
     return parse_records(numbered_lines.where("line_no > 1"), _text_schema(names), options=options)
 
 
+def read_csv(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
+    """Read headerless CSV files by position, treating damage as :func:`parse_records` does.
+
+    With ``mode="DROPMALFORMED"`` a damaged row is dropped, and with ``mode="FAILFAST"`` it is an
+    error. Spark looks for damage only in the columns that a query uses.
+    """
+    return spark.read.options(**{**CSV_OPTIONS, **options}).csv(path, schema)
+
+
 def read_csv_with_header(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """Read CSV files whose first line names the columns; a file with other names is an error."""
     settings = {**CSV_OPTIONS, "header": "true", "enforceSchema": "false", **options}

@@ -20,13 +20,15 @@ from tallymill.jobs import (
     watch,
 )
 from tallymill.plans.catalog import all_queries
+from tallymill.plans.orders.duckdb_sql import DELIVERED_SPEND_STATS
 from tallymill.plans.orders.ledger import SpendLedger
 from tallymill.plans.sessions.duckdb_sql import USERS_PER_CHANNEL
 from tallymill.plans.weather.archive import WeatherArchive
+from tallymill.plans.weather.duckdb_sql import LOWEST_DELIVERED
 from tallymill.streaming import duckdb_sql as streams_sql
 from tallymill.streaming.totals import CustomerSpend
 from tests.derby import session_database
-from tests.support import assert_matches_sql, assert_same_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, table_rows
 
 WEATHER = "A,20200101,TMIN,-7.125,,,E,\nA,20200102,TMIN,bad\nB,20200101\nB,20200103,TMAX,3\nC,20200101,TMIN,\n"
 QUOTE = "On week7 the cost per ton from 04217 to 45475 is $51.06 at Oxcart Lines\n"
@@ -61,6 +63,20 @@ def test_station_minimums(spark, deliver, output):
     assert written_lines(f"{output}/station_minimums") == ["stationid,min_temp", "B,3.0"]
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "result", "statement"),
+    [
+        (station_minimums, "weather_csv", "station_minimums", LOWEST_DELIVERED),
+        (customer_spend, "customer_orders_csv", "customer_spend", DELIVERED_SPEND_STATS),
+    ],
+    ids=["weather", "orders"],
+)
+def test_raw_files_give_what_their_stored_lines_give(spark, odd_dir, deliver, output, job, table, result, statement):
+    text = "".join(f"{line}\n" for _, _, line in table_rows(odd_dir, table))
+    job.main(["--input", deliver("a.csv", text), "--output", output])
+    assert_matches_sql(spark.read.parquet(f"{output}/{result}"), statement, odd_dir)
+
+
 def test_customer_spend_as_a_process_of_its_own(deliver, output):
     arguments = ["--input", deliver("a.csv", "07,x,1.5\n07,y,2.5\n07,z,\n"), "--output", output, "--format", "json"]
     command = [sys.executable, "-m", customer_spend.__name__, *arguments]

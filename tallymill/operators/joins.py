@@ -113,6 +113,11 @@ def _spread(
 
 
 def _parts_for(key: str, parts: dict) -> Column:
+    """A row's number of parts. Most rows have one, which a single hash lookup tells."""
     column = F.col(key)
-    choices = [F.when(column.eqNullSafe(value), n) for value, n in parts.items()]
-    return F.coalesce(*choices, F.lit(1))
+    count = F.when(column.isNull(), parts.get(None, 1))
+    hot_keys = [value for value in parts if value is not None]
+    if hot_keys:
+        counts = F.map_from_arrays(F.lit(hot_keys), F.lit([parts[value] for value in hot_keys]))
+        count = count.when(column.isin(hot_keys), F.try_element_at(counts, column))
+    return count.otherwise(1)

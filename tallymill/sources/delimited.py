@@ -64,14 +64,19 @@ def parse_with_header(
 ) -> DataFrame:
     """Parse files whose line 1 names the columns. All columns are text, named in lower case.
 
-    The files must agree on their header. ``default_names`` serve if there is no file at all.
+    The names come from the first header found, or from ``default_names`` if there is no file. The
+    other headers are checked as the rows are read, and one that differs is an error.
     """
-    headers = numbered_lines.where("line_no = 1").select(F.lower("line")).distinct().take(2)
-    if len(headers) > 1:
-        raise ValueError(f"The files have different headers: {[header[0] for header in headers]}")
-    separator = (options or {}).get("sep", ",")
-    names = next(csv.reader(headers[0], delimiter=separator)) if headers else default_names
-    return parse_records(numbered_lines.where("line_no > 1"), _text_schema(names), options=options)
+    first = numbered_lines.where("line_no = 1").select(F.lower("line")).first()
+    if first is None:
+        return parse_records(numbered_lines, _text_schema(default_names), options=options)
+    names = next(csv.reader(first, delimiter=(options or {}).get("sep", ",")))
+    is_record = (
+        F.when(F.expr("line_no != 1"), True)
+        .when(F.lower("line") == first[0], False)
+        .otherwise(F.expr("raise_error('The files have different headers; see ' || file_name)"))
+    )
+    return parse_records(numbered_lines.where(is_record), _text_schema(names), options=options)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:

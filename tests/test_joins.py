@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import join_lookup, join_nullable_keys, skew_join
+from tallymill.operators.joins import MAX_HOT_KEYS, join_lookup, join_nullable_keys, skew_join
 from tests.support import assert_same_rows, executed_plan, frame, rows_of
 
 
@@ -55,6 +55,13 @@ def test_skew_join_spreads_a_hot_key_its_copies_and_nulls(spark, as_if_large, ho
     assert max(per_task) < 0.6 * sum(per_task)
 
 
+def test_skew_join_with_more_hot_keys_than_it_spreads(spark, as_if_large):
+    keys = f"id % {MAX_HOT_KEYS + 50} * if(id % 2 = 0, 1, -10000000000) AS key"
+    left, right = spark.range(200).selectExpr(keys, "id AS a"), spark.range(3000).selectExpr(keys, "id AS b")
+    joined = skew_join(left, right, "key", "full", rows_per_task=4, sample_fraction=1.0)
+    assert_same_rows(joined, nested_loop_join(rows_of(left), rows_of(right), "full"))
+
+
 def test_skew_join_rejects_other_join_types(spark):
     with pytest.raises(ValueError, match="join type"):
         skew_join(spark.range(1), spark.range(1), "id", "cross")

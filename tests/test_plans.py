@@ -93,6 +93,6 @@ def test_a_session_that_is_hot_in_both_tables_is_split_and_never_multiplied(spar
 
 
 def test_log_rows_are_counted_without_building_the_log(spark):
-    copies = spark.range(1_000_000).selectExpr("7 AS sessionid", "'push' AS channel")
+    copies = spark.range(1_000_000).selectExpr("id div 1000000 AS sessionid", "'push' AS channel")
     counted = channels.log_rows_per_channel(copies, copies.drop("channel"))
     assert rows_of(counted) == [("push", 10**12)]

@@ -10,6 +10,7 @@ from tallymill.sources.database import Database
 from tallymill.storage.files import EXACT_CSV, write_files
 
 PREVIEW_ROWS = 20
+PREVIEW_COLUMN_WIDTH = 60
 
 
 def job_parser(description: str) -> ArgumentParser:
@@ -36,7 +37,7 @@ def start_session(name: str) -> SparkSession:
 def deliver(result: DataFrame, name: str, args: Namespace) -> None:
     """Replace the subfolder ``name`` of ``--output`` with the result, or print its first rows."""
     if args.output is None:
-        result.show(PREVIEW_ROWS, truncate=False)
+        result.show(PREVIEW_ROWS, truncate=PREVIEW_COLUMN_WIDTH)
     else:
         options = {} if args.format == "parquet" else {"header": "true", **EXACT_CSV}
         write_files(result, f"{args.output}/{name}", args.format, **options)

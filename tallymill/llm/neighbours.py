@@ -19,8 +19,8 @@ from tallymill.operators.ordering import top_per_group
 PROJECTIONS = 128
 # Half a window, in radii.
 WINDOW = 1.15
-GROWTH = 1.4
-FIRST_RADIUS = 0.35
+GROWTH = 1.3
+FIRST_RADIUS = 0.5
 # A sorted array is read in this many pages.
 PAGES = 256
 _PAIRS_PER_STEP = 2**19
@@ -33,7 +33,7 @@ def nearest_neighbours(
     k: int = 20,
     key: str = "vec_id",
     vector: str = "embedding",
-    miss_chance: float = 0.02,
+    miss_chance: float = 0.05,
     shard_rows: int = 8_192,
     block_rows: int = 8_192,
 ) -> DataFrame:

@@ -106,7 +106,7 @@ class Outline:
             tag = tag and tag.lower()
             if not tag or tag in WITHOUT_CONTENT:
                 continue
-            if tag in BLOCKS or tag in ("br", "hr"):
+            if tag in ("br", "hr", "p") or tag in BLOCKS and not closing:
                 self._end_block()
             if closing:
                 self._close(tag)

@@ -1,12 +1,13 @@
 """Equi-joins that spread the rows of a hot key over many tasks."""
 
-import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_HOT_KEYS = 256
+from tallymill.functions.structs import fields_once
+from tallymill.storage.scratch import materialize_and_count
+
 _MORE_THAN_ANY_STAGE_HAS = 10_000_000
 # Does for an aggregate in SQL text what join_lookup does for a DataFrame.
 LOOKUP_HINT = f"/*+ COALESCE({_MORE_THAN_ANY_STAGE_HAS}) */"
@@ -37,32 +38,38 @@ def join_nullable_keys(
 def skew_join(
     left: DataFrame,
     right: DataFrame,
-    key: str,
+    on: str | Sequence[str] | Mapping[str, str],
     how: str = "inner",
     rows_per_task: int = 20_000,
     sample_fraction: float = 0.01,
 ) -> DataFrame:
-    """An inner, left, right or full join with the result of ``left.join(right, key, how)``.
+    """An inner, left, right or full equi-join that leaves no key to a single task.
+
+    ``on`` names the key columns, or maps their names on the left to those on the right. A key with
+    one name on both sides stands once in the result, as in ``left.join(right, names, how)``.
 
     Adaptive execution cannot split the padded side of an outer join, nor either side of a full
-    join. Here a sample finds the keys with more than ``rows_per_task`` rows. Each such key's rows
-    are dealt into parts, and its rows on the other side are copied to every part. The sample only
-    steers the layout and has no effect on the result.
+    join. Here a sample finds the keys with more than ``rows_per_task`` rows, however many there are.
+    Each such key's rows are dealt into parts, and its rows on the other side are copied to every
+    part. The sample only steers the layout and has no effect on the result.
     """
     if how not in ("inner", "left", "right", "full"):
         raise ValueError(f"Unknown join type: {how}")
+    keys = dict(on) if isinstance(on, Mapping) else {name: name for name in ([on] if isinstance(on, str) else on)}
+    left_keys, right_keys = list(keys), list(keys.values())
     if how in ("inner", "right"):
-        left = left.where(F.isnotnull(key))
+        left = left.where(~_any_null(left_keys))
     if how in ("inner", "left"):
-        right = right.where(F.isnotnull(key))
+        right = right.where(~_any_null(right_keys))
 
-    left_parts, right_parts = _parts_of_hot_keys(left, right, key, rows_per_task, sample_fraction)
-    if not left_parts and not right_parts:
-        return left.join(right, key, how)
+    hot, hot_count = _hot_keys(left.select(left_keys), right.select(right_keys), rows_per_task, sample_fraction)
+    if not hot_count:
+        return _join_on_names(left, right, keys, how)
 
-    joined = _spread(left, key, "_left", left_parts, "_right", right_parts).join(
-        _spread(right, key, "_right", right_parts, "_left", left_parts),
-        [key, "_left_part", "_right_part"],
+    joined = _join_on_names(
+        _spread(left, left_keys, hot, "_left", "_right"),
+        _spread(right, right_keys, hot, "_right", "_left"),
+        {**keys, "_left_part": "_left_part", "_right_part": "_right_part"},
         how,
     )
     # A row is copied only if its key was seen on the other side. So it has a partner, and a copy
@@ -73,51 +80,48 @@ def skew_join(
     ).drop("_left_part", "_right_part", "_left_copies", "_right_copies")
 
 
-def _parts_of_hot_keys(
-    left: DataFrame, right: DataFrame, key: str, rows_per_task: int, sample_fraction: float
-) -> tuple[dict, dict]:
-    """For each side, the number of parts that each of its hottest keys needs."""
+def _join_on_names(left: DataFrame, right: DataFrame, keys: Mapping[str, str], how: str) -> DataFrame:
+    apart = {f"_key_{number}": pair for number, pair in enumerate(keys.items()) if pair[0] != pair[1]}
+    left, right = (
+        rows.withColumns({alias: F.col(pair[side]) for alias, pair in apart.items()})
+        for side, rows in enumerate((left, right))
+    )
+    return left.join(right, [*(name for name, other in keys.items() if name == other), *apart], how).drop(*apart)
+
+
+def _any_null(columns: Sequence[str]) -> Column:
+    return F.expr(" OR ".join(f"`{column}` IS NULL" for column in columns))
+
+
+def _hot_keys(left: DataFrame, right: DataFrame, rows_per_task: int, sample_fraction: float) -> tuple[DataFrame, int]:
+    """A stored table of the hot keys, with the parts that each needs on either side, and their number."""
+    names = [f"_hot_{number}" for number in range(len(left.columns))]
     left_sample, right_sample = (
-        side.select(key).sample(sample_fraction, seed=1).withColumn("side", F.lit(number))
-        for number, side in enumerate((left, right))
+        keys.toDF(*names).sample(sample_fraction, seed=1).withColumn("is_left", F.lit(keys is left))
+        for keys in (left, right)
     )
-    sampled_per_task = rows_per_task * sample_fraction
-    hottest = (
-        left_sample.union(right_sample)
-        .groupBy("side", key)
-        .count()
-        .where(f"count > {sampled_per_task}")
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
+    per_task = rows_per_task * sample_fraction
+    parts = left_sample.union(right_sample).groupBy(names).agg(
+        F.expr(f"greatest(1, ceil(count_if(is_left) / {per_task}D)) AS _left_parts"),
+        F.expr(f"greatest(1, ceil(count_if(NOT is_left) / {per_task}D)) AS _right_parts"),
     )
-    # Parts land in partitions at random, so it takes several per partition to fill them evenly.
-    most_parts = 4 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts: tuple[dict, dict] = ({}, {})
-    for side, value, sampled in hottest:
-        parts[side][value] = min(math.ceil(sampled / sampled_per_task), most_parts)
-    return parts
+    return materialize_and_count(parts.where("_left_parts > 1 OR _right_parts > 1"), "hot-keys")
 
 
-def _spread(
-    rows: DataFrame, key: str, own: str, own_parts: dict, other: str, other_parts: dict
-) -> DataFrame:
+def _spread(rows: DataFrame, keys: Sequence[str], hot: DataFrame, own: str, other: str) -> DataFrame:
     """Give each row one part of its own side, and copy it to all parts of the other side."""
     # The salt must be the same when a lost task runs again, which rules out random numbers. The
     # partition id separates rows that are exact copies.
-    salt = F.xxhash64(*rows.columns, F.spark_partition_id())
-    parts = _parts_for(key, own_parts)
-    copies = _parts_for(key, {value: n for value, n in other_parts.items() if value is not None})
-    return rows.withColumns(
-        {f"{own}_part": F.when(parts > 1, F.pmod(salt, parts)).otherwise(0), f"{own}_copies": copies}
-    ).withColumn(f"{other}_part", F.expr(f"explode(sequence(0L, {own}_copies - 1))"))
-
-
-def _parts_for(key: str, parts: dict) -> Column:
-    """A row's number of parts. Most rows have one, which a single hash lookup tells."""
-    column = F.col(key)
-    count = F.when(column.isNull(), parts.get(None, 1))
-    hot_keys = [value for value in parts if value is not None]
-    if hot_keys:
-        counts = F.map_from_arrays(F.lit(hot_keys), F.lit([parts[value] for value in hot_keys]))
-        count = count.when(column.isin(hot_keys), F.try_element_at(counts, column))
-    return count.otherwise(1)
+    salted = rows.withColumn("_salt", F.xxhash64(*rows.columns, F.spark_partition_id()))
+    # A key that is a constant must not be folded away, or the next join would be left without one.
+    probes = [f"_probe_{number}" for number in range(len(keys))]
+    probed = salted.select("*", fields_once(F.struct(*(F.col(key).alias(probe) for key, probe in zip(keys, probes)))))
+    # Where the hot keys are too many to broadcast, adaptive execution splits this join's left side.
+    marked = probed.join(hot, [probed[probe].eqNullSafe(hot[name]) for probe, name in zip(probes, hot.columns)], "left")
+    # A null key has no partner, so its rows are dealt out and never copied.
+    copies = F.when(_any_null(keys), 1).otherwise(F.coalesce(f"{other}_parts", F.lit(1)))
+    return (
+        marked.withColumns({f"{own}_part": F.expr(f"pmod(_salt, coalesce({own}_parts, 1))"), f"{own}_copies": copies})
+        .drop("_salt", *probes, *hot.columns)
+        .withColumn(f"{other}_part", F.expr(f"explode(sequence(0L, {own}_copies - 1))"))
+    )

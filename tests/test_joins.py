@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import MAX_HOT_KEYS, join_lookup, join_nullable_keys, skew_join
+from tallymill.operators.joins import join_lookup, join_nullable_keys, skew_join
 from tests.support import assert_same_rows, executed_plan, frame, rows_of
 
 
@@ -55,11 +55,28 @@ def test_skew_join_spreads_a_hot_key_its_copies_and_nulls(spark, as_if_large, ho
     assert max(per_task) < 0.6 * sum(per_task)
 
 
-def test_skew_join_with_more_hot_keys_than_it_spreads(spark, as_if_large):
-    keys = f"id % {MAX_HOT_KEYS + 50} * if(id % 2 = 0, 1, -10000000000) AS key"
-    left, right = spark.range(200).selectExpr(keys, "id AS a"), spark.range(3000).selectExpr(keys, "id AS b")
+def test_each_of_a_thousand_hot_keys_is_spread(spark, as_if_large):
+    key = "id % 1000 * if(id % 2 = 0, 1, -10000000000) AS key"
+    left, right = spark.range(900).selectExpr(key, "id AS a"), spark.range(60_000).selectExpr(key, "id AS b")
     joined = skew_join(left, right, "key", "full", rows_per_task=4, sample_fraction=1.0)
-    assert_same_rows(joined, nested_loop_join(rows_of(left), rows_of(right), "full"))
+    assert_same_rows(joined, rows_of(left.join(right, "key", "full")))
+    per_task = joined.groupBy("key", F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 55
+
+
+@pytest.mark.parametrize("rows_per_task", [3, 1000])
+def test_skew_join_on_several_keys_with_different_names(spark, as_if_large, rows_per_task):
+    left = spark.range(90).selectExpr("nullif(id % 3, 2) AS day", "nullif(id % 5, 4) AS origin", "id AS a")
+    right = spark.range(70).selectExpr("id % 2 AS day", "nullif(id % 7, 3) AS destination", "id AS b")
+    joined = skew_join(left, right, {"day": "day", "origin": "destination"}, "full", rows_per_task, 1.0)
+    plain = spark.sql(
+        """SELECT coalesce(l.day, r.day), origin, a, destination, b
+           FROM {left} l FULL JOIN {right} r ON l.day = r.day AND origin = destination""",
+        left=left,
+        right=right,
+    )
+    assert joined.columns == ["day", "origin", "a", "destination", "b"]
+    assert_same_rows(joined, rows_of(plain))
 
 
 def test_skew_join_rejects_other_join_types(spark):

@@ -1,16 +1,16 @@
 """For each set, one other set that is similar to it, found without comparing all pairs."""
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import join_lookup
-from tallymill.operators.pairs import count_shared_groups
-from tallymill.storage.scratch import materialize, materialize_and_count
+from tallymill.storage.scratch import WorkingTable, materialize, materialize_and_count
 
-LONGEST_ARRAY = 1000
-FIRST_SLICE_SETS = 20_000
+MISS_CHANCE = 0.002
+FIRST_SLICE_SETS = 500
 _SLICE_GROWTH = 6
 _MASKS = [f"mask{word}" for word in range(4)]
 
@@ -19,62 +19,54 @@ def find_lookalikes(
     holdings: DataFrame,
     min_similarity: float,
     min_size: int,
-    miss_share: float = 0.0,
-    longest_array: int = LONGEST_ARRAY,
+    miss_chance: float = MISS_CHANCE,
     first_slice_sets: int = FIRST_SLICE_SETS,
 ) -> DataFrame:
     """``(owner, size, partner, similarity)`` for each owner of at least ``min_size`` items.
 
     ``holdings`` is a stored table of distinct, non-null ``(owner, item)`` rows. Similarity is the
-    Jaccard index. Of the owners who have a partner at ``min_similarity``, at most ``miss_share``
-    get null instead.
-
-    With a set's items ordered from rare to common, two similar sets must share two items near their
-    fronts (prefix filtering; Bayardo et al. 2007, Wang et al. 2012). Those two items form a
-    signature. First every set meets only the smallest set of each of its signatures, which takes
-    linear time and settles crowds of near copies. The sets still alone then meet ever larger slices
-    of the others under their signatures, and drop out at their first partner. The search ends
-    with the last slice, or as soon as so few are alone that ``miss_share`` holds whatever they
-    would find. Sets too large for an array are compared item by item instead.
+    Jaccard index, and the one reported is exact. A partner right at ``min_similarity`` is overlooked
+    with at most ``miss_chance``, and a closer one far more rarely.
+
+    Every set gets the same number of MinHash signatures, whatever its size, and sets meet only
+    under a common signature. First each meets the smallest set of each of its signatures, which
+    takes linear time and settles crowds of near copies. The sets still alone then meet ever larger
+    slices of the others, until they have a partner or have met them all.
     """
     threshold = Fraction(str(min_similarity))
-    if not 0 < threshold <= 1 or 2 * min_size * threshold / (1 + threshold) <= 1:
-        raise ValueError("Similar sets must share two items: raise min_similarity or min_size.")
+    if not 0 < threshold <= 1 or not 0 < miss_chance < 1:
+        raise ValueError("min_similarity must be above 0 and at most 1, and miss_chance between 0 and 1.")
 
-    sizes = materialize(
-        holdings.groupBy("owner").agg(F.expr("count(*) AS size")).where(f"size >= {min_size}"), "sizes"
-    )
-    sets, set_count = materialize_and_count(
-        _rarest_first(holdings, sizes.where(f"size <= {longest_array}")), "sets"
-    )
-    signatures = materialize(_signatures(sets, threshold, min_size), "signatures")
-    others = signatures.selectExpr(
-        "signature", "late", *[f"{name} AS other_{name}" for name in ("size", "owner", "rest", *_MASKS)]
-    )
+    sets, set_count = materialize_and_count(_sketches(holdings, threshold, miss_chance).where(f"size >= {min_size}"), "sets")
+    signatures = sets.selectExpr("explode(signatures) AS signature", "size", "owner", *_MASKS)
+    others = signatures.toDF("signature", *(f"other_{name}" for name in signatures.columns[1:]))
     smallest = (
         others.groupBy("signature")
-        .agg(F.min(F.struct(others.columns[2:])).alias("set"), F.count("*").alias("sets"))
+        .agg(F.min(F.struct(others.columns[1:])).alias("set"), F.count("*").alias("sets"))
         .where("sets > 1")
         .select("signature", "set.*")
     )
-    found = _similar_pairs(join_lookup(signatures, smallest, "signature"), sets, threshold)
-
+    partners = WorkingTable(holdings.sparkSession, "partners")
+    found = partners.save(_best_partner(_similar_pairs(join_lookup(signatures, smallest, "signature"), holdings, threshold)))
     for in_slice in _growing_slices(set_count, first_slice_sets):
-        found, settled = materialize_and_count(_best_partner(_both_ways(found)), "partners")
-        if set_count - settled <= miss_share * set_count:
-            break
-        # The smaller set of a similar pair has a signature that is not late, so late ones never meet.
-        alone = signatures.join(found, "owner", "left_anti").withColumn(
-            "late", F.expr("explode(if(late, array(false), array(false, true)))")
-        )
-        meetings = alone.join(others.where(in_slice), ["signature", "late"])
-        found = found.unionByName(_similar_pairs(meetings, sets, threshold))
-
-    large = sizes.where(f"size > {float(threshold) * longest_array} - 1")
-    top_sizes = [row.size for row in large.orderBy(F.desc("size")).take(2)]
-    if len(top_sizes) == 2 and top_sizes[0] > longest_array:
-        found = found.unionByName(_both_ways(_similar_large_sets(holdings, large, threshold)))
-    return sizes.join(_best_partner(found), "owner", "left")
+        meetings = signatures.join(found, "owner", "left_anti").join(others.where(in_slice), "signature")
+        found = partners.save(_best_partner(found.unionByName(_similar_pairs(meetings, holdings, threshold))))
+    return sets.select("owner", "size").join(found, "owner", "left")
+
+
+def _sketches(holdings: DataFrame, threshold: Fraction, miss_chance: float) -> DataFrame:
+    """Per set: its size, its items hashed into 256 bits, and one signature per band of MinHash values."""
+    per_band = max(1, round(math.log(0.1) / math.log(min(threshold, 0.8))))
+    agree = float(threshold) ** per_band
+    bands = math.ceil(math.log(miss_chance) / math.log(1 - agree)) if agree < 1 else 1
+    lowest = [[f"min(xxhash64(code, {band * per_band + row}))" for row in range(per_band)] for band in range(bands)]
+    signatures = ", ".join(f"xxhash64({band}, {', '.join(values)})" for band, values in enumerate(lowest))
+    masks = [f"bit_or(if(bit div 64 = {word}, shiftleft(1L, bit % 64), 0L)) AS {name}" for word, name in enumerate(_MASKS)]
+    return (
+        holdings.selectExpr("owner", "xxhash64(item) AS code", f"pmod(hash(item), {64 * len(_MASKS)}) AS bit")
+        .groupBy("owner")
+        .agg(*map(F.expr, ["count(*) AS size", *masks, f"array({signatures}) AS signatures"]))
+    )
 
 
 def _growing_slices(set_count: int, first_slice_sets: int) -> list[str]:
@@ -86,90 +78,31 @@ def _growing_slices(set_count: int, first_slice_sets: int) -> list[str]:
     return [f"{place} BETWEEN {start} AND {end - 1}" for start, end in zip([0, *ends], ends)]
 
 
-def _rarest_first(holdings: DataFrame, sizes: DataFrame) -> DataFrame:
-    owners_of_item = holdings.groupBy("item").agg(F.expr("count(*) AS owners"))
-    return (
-        join_lookup(holdings.join(sizes, "owner", "left_semi"), owners_of_item, "item")
-        .groupBy("owner")
-        .agg(F.expr("sort_array(collect_list(struct(owners, item))).item AS items"))
-    )
-
-
-def _signatures(sets: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
-    """Each two items of a set's front, with what it takes to rule out most false matches.
-
-    ``rest`` counts the items after the later one; a signature is ``late`` if they are too few for
-    any partner that is not smaller. The masks hash all items into 256 bits.
-    """
-    top, bottom = threshold.numerator, threshold.denominator
-    least_shared = f"greatest(({top} * size + {bottom - 1}) div {bottom}, {_needed('size', min_size, threshold)})"
-    masks = [
-        f"aggregate(bits, 0L, (mask, bit) -> if(bit div 64 = {word}, mask | shiftleft(1L, bit % 64), mask)) AS {name}"
-        for word, name in enumerate(_MASKS)
-    ]
-    return (
-        sets.selectExpr("*", f"transform(items, item -> pmod(hash(item), {64 * len(_MASKS)})) AS bits")
-        .selectExpr("owner", "items", "size(items) AS size", *masks)
-        .selectExpr("*", f"explode(sequence(2, int(size - {least_shared} + 2))) AS later")
-        .selectExpr("*", "explode(sequence(1, later - 1)) AS earlier")
-        .selectExpr(
-            "xxhash64(element_at(items, earlier), element_at(items, later)) AS signature",
-            f"2 + size - later < {_needed('size', 'size', threshold)} AS late",
-            "size",
-            "owner",
-            "size - later AS rest",
-            *_MASKS,
-        )
-    )
-
-
-def _needed(size: str | int, other_size: str | int, threshold: Fraction) -> str:
-    """SQL for the fewest shared items with which two sets of these sizes are similar."""
+def _similar_pairs(meetings: DataFrame, holdings: DataFrame, threshold: Fraction) -> DataFrame:
+    """``(owner, partner, similarity)`` both ways, for the meetings that hold up when items are compared."""
     top, total = threshold.numerator, threshold.numerator + threshold.denominator
-    return f"(({top} * bigint({size} + {other_size}) + {total - 1}) div {total})"
-
-
-def _similar_pairs(meetings: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Drop the meetings that cannot share enough, then compare the remaining sets item by item."""
-    needed = _needed("size", "other_size", threshold)
+    needed = f"(({top} * (size + other_size) + {total - 1}) div {total})"
     # Each bit in which the masks differ is an item that only one of the sets has.
     unshared = " + ".join(f"bit_count({name} ^ other_{name})" for name in _MASKS)
     candidates = (
-        meetings.where(f"2 + least(rest, other_rest) >= {needed} AND size + other_size - ({unshared}) >= 2 * {needed}")
+        meetings.where(f"least(size, other_size) >= {needed} AND size + other_size - ({unshared}) >= 2 * {needed}")
         .where("owner != other_owner")
-        .selectExpr("owner", "other_owner AS partner")
+        .selectExpr("owner", "other_owner AS partner", "size", "other_size")
         .distinct()
     )
-    overlaps = (
-        candidates.join(sets, "owner")
-        .join(sets.toDF("partner", "other_items"), "partner")
+    # Items are compared as rows, so no set has to fit into one task.
+    return (
+        materialize(candidates, "candidates")
+        .join(holdings, "owner")
+        .join(holdings.toDF("partner", "item"), ["partner", "item"], "left_semi")
+        .groupBy(candidates.columns)
+        .agg(F.expr("count(*) AS shared"))
+        .where(f"shared >= {needed}")
         .selectExpr(
-            "owner",
-            "partner",
-            "size(items) AS size",
-            "size(other_items) AS other_size",
-            "size(array_intersect(items, other_items)) AS shared",
+            "stack(2, owner, partner, partner, owner) AS (owner, partner)",
+            "shared / (size + other_size - shared) AS similarity",
         )
     )
-    return _with_similarity(overlaps, threshold)
-
-
-def _similar_large_sets(holdings: DataFrame, large: DataFrame, threshold: Fraction) -> DataFrame:
-    rows = materialize(holdings.join(large, "owner", "left_semi"), "large-sets")
-    overlaps = count_shared_groups(rows, "item", "owner").selectExpr(
-        "first AS owner", "second AS partner", "first_groups AS size", "second_groups AS other_size", "shared"
-    )
-    return _with_similarity(overlaps, threshold)
-
-
-def _with_similarity(overlaps: DataFrame, threshold: Fraction) -> DataFrame:
-    return overlaps.where(f"shared >= {_needed('size', 'other_size', threshold)}").selectExpr(
-        "owner", "partner", "shared / (size + other_size - shared) AS similarity"
-    )
-
-
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr("stack(2, owner, partner, partner, owner) AS (owner, partner)", "similarity")
 
 
 def _best_partner(pairs: DataFrame) -> DataFrame:

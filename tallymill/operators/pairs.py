@@ -8,7 +8,7 @@ each task before they are shuffled.
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import join_lookup
+from tallymill.operators.joins import join_lookup, skew_join
 from tallymill.storage.scratch import materialize
 
 TILE = 256
@@ -48,9 +48,10 @@ def count_shared_groups(
     ``first`` < ``second``, the number of groups that are ``shared``, the members' own numbers of
     groups in ``first_groups`` and ``second_groups``, and the number of ``all_groups``.
 
-    The ``at_least - 1`` largest groups are never expanded, since they cannot make a pair qualify
-    by themselves. Each member notes in a bit mask which of them it is in, and the masks complete
-    the counts of the pairs that the other groups produce.
+    Where one group is not enough, the 63 largest groups are never expanded. Each member notes in a
+    bit mask which of them it is in, and the masks complete the counts of the pairs that the other
+    groups produce. For the pairs that those giants make by themselves, members with equal masks
+    form a class, and only the classes that share enough giants are paired.
     """
     rows = memberships.selectExpr(f"{group} AS grp", f"{member} AS member")
     seen = Observation()
@@ -58,7 +59,7 @@ def count_shared_groups(
     large = materialize(sizes.where(f"count > {tile}"), "large-groups")
     giants = []
     if at_least > 1:
-        largest = large.orderBy(F.desc("count")).take(min(at_least - 1, _BITS_PER_MASK))
+        largest = large.orderBy(F.desc("count")).take(_BITS_PER_MASK)
         giants = [row.grp for row in largest]
 
     members = (
@@ -66,11 +67,16 @@ def count_shared_groups(
         .agg(F.expr("count(*) AS groups"), F.bit_or(_bit_of_group(giants)).alias("mask"))
         .where(f"groups >= {at_least}")
     )
+    if len(giants) >= at_least:
+        members = materialize(members, "members")
     expanded = rows.where(~F.col("grp").isin(giants)) if giants else rows
     if at_least > 1:
         expanded = join_lookup(expanded, members, "member", "left_semi")
 
     pairs = _pairs_by_tile(expanded, large, tile).where(f"count >= {at_least - len(giants)}")
+    if len(giants) >= at_least:
+        pairs = pairs.union(_pairs_of_classes(members, at_least, tile))
+        pairs = pairs.groupBy("first", "second").agg(F.expr("sum(count) AS count"))
     for side in ("first", "second"):
         pairs = join_lookup(pairs, members.toDF(side, f"{side}_groups", f"{side}_mask"), side)
     return pairs.selectExpr(
@@ -83,6 +89,22 @@ def count_shared_groups(
     ).where(f"shared >= {at_least}")
 
 
+def _pairs_of_classes(members: DataFrame, at_least: int, tile: int) -> DataFrame:
+    """``(first, second, 0)`` for the members whose masks share ``at_least`` bits."""
+    members = members.where(F.bit_count("mask") >= at_least).select("member", "mask")
+    classes = materialize(members.select("mask").distinct(), "classes")
+    bits = classes.selectExpr(f"explode(sequence(0, {_BITS_PER_MASK - 1})) AS grp", "mask AS member")
+    bits = bits.where("bit_get(member, grp) = 1")
+    close = _pairs_by_tile(bits, bits.groupBy("grp").count(), tile).where(f"count >= {at_least}")
+    close = close.selectExpr("first AS mask", "second AS other").union(classes.selectExpr("mask", "mask AS other"))
+    asking = materialize(close.join(members, "mask").toDF("own", "mask", "one"), "class-members")
+    return (
+        skew_join(asking, members, "mask", rows_per_task=tile, sample_fraction=1.0)
+        .where("own != mask OR one < member")
+        .selectExpr("least(one, member) AS first", "greatest(one, member) AS second", "0L AS count")
+    )
+
+
 def _bit_of_group(groups: list) -> Column:
     bits = [F.when(F.col("grp") == group, 1 << bit) for bit, group in enumerate(groups)]
     return F.coalesce(*bits, F.lit(0)).cast("bigint")

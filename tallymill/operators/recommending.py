@@ -1,4 +1,4 @@
-"""Recommendations from "those who have this also take that" rates."""
+"""Recommendations from "those who have this also take that" rates, or from users' tastes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,17 +16,13 @@ def rank_by_popularity(votes: DataFrame) -> DataFrame:
     return number_rows(votes, [F.desc("votes"), "item"], "rank").select("item", "rank")
 
 
-def strongest_neighbours(rates: DataFrame, neighbours: int) -> DataFrame:
-    """The model: each item's ``neighbours`` best rows of ``(item, suggestion, rate)``."""
-    return top_per_group(rates, ["item"], [F.desc("rate"), "suggestion"], neighbours).drop("place")
-
-
 def recommend(owned: DataFrame, popularity: DataFrame, model: DataFrame | None, k: int) -> DataFrame:
     """``(user, place, item)``: for each user the ``k`` best items of ``popularity`` that they do not own.
 
     ``owned`` has distinct ``(user, item)`` rows; a null item stands for a user who owns nothing.
-    An item scores the sum of its rates from the user's own items. Popularity breaks ties, fills
-    the places that the model leaves open, and alone decides if there is no model.
+    ``model`` has ``(item, suggestion, rate)`` rows, and an item scores the sum of its rates from the
+    user's own items. Popularity breaks ties, fills the places that the model leaves open, and alone
+    decides if there is no model.
 
     Until the last step, candidates go by their rank, which is far cheaper to group than an id.
     """
@@ -48,6 +44,22 @@ def recommend(owned: DataFrame, popularity: DataFrame, model: DataFrame | None,
     return best.join(popularity, "rank").select("user", "place", "item")
 
 
+def recommend_by_taste(owned: DataFrame, popularity: DataFrame, tastes: DataFrame, k: int) -> DataFrame:
+    """As :func:`recommend`, with the items ranked by their owners among the users of one ``(user, taste)``.
+
+    Every taste ranks all items. A user's ``k`` best lie within as many first places of that ranking
+    as they own items, plus ``k``, so only those places are looked at.
+    """
+    owners = owned.join(tastes, "user").groupBy("taste", "item").agg(F.expr("count(*) AS owners"))
+    in_use = [row.taste for row in tastes.select("taste").distinct().orderBy("taste").collect()]
+    every_item = popularity.withColumn("taste", F.explode(F.lit(in_use).cast("array<int>")))
+    numbered = number_rows(every_item.join(owners, ["taste", "item"], "left"), ["taste", F.desc("owners"), "rank"], "row")
+    rankings = numbered.select("taste", "item", ((F.col("row") - 1) % max(1, popularity.count()) + 1).alias("rank"))
+    candidates = _most_popular_ranks(owned, k).join(tastes, "user").join(rankings, ["taste", "rank"])
+    new = candidates.join(owned, ["user", "item"], "left_anti")
+    return top_per_group(new, ["user"], ["rank"], k).select("user", "place", "item")
+
+
 def _most_popular_ranks(owned: DataFrame, k: int) -> DataFrame:
     """Enough of the first ranks to leave ``k``, even if the user's own items are all among them."""
     stretches = (

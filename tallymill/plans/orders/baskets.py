@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.lookalikes import find_lookalikes
 from tallymill.operators.pairs import count_shared_groups
-from tallymill.operators.recommending import rank_by_popularity, recommend, strongest_neighbours
+from tallymill.operators.recommending import rank_by_popularity, recommend, recommend_by_taste
 from tallymill.operators.sketches import frequent_values
+from tallymill.operators.tastes import TASTES, learn_tastes
 from tallymill.storage.scratch import materialize
 
 MIN_SHARED_BUYERS = 3
@@ -36,33 +37,24 @@ def best_sellers(orders: DataFrame, min_share: float = BEST_SELLER_SHARE) -> Dat
     return frequent_values(orders, "item_id", 0.9 * min_share)
 
 
-def lookalike_customers(
-    orders: DataFrame, min_similarity: float = MIN_SIMILARITY, min_items: int = 5, miss_share: float = 0.1
-) -> DataFrame:
-    """For each customer with ``min_items`` or more, one other with a similar basket.
-
-    At most ``miss_share`` of the customers who have such a partner are left without one.
-    """
+def lookalike_customers(orders: DataFrame, min_similarity: float = MIN_SIMILARITY, min_items: int = 5) -> DataFrame:
+    """For each customer with ``min_items`` or more, one other with a similar basket, or null."""
     holdings = materialize(purchases(orders).toDF("owner", "item"), "purchases")
-    lookalikes = find_lookalikes(holdings, min_similarity, min_items, miss_share)
+    lookalikes = find_lookalikes(holdings, min_similarity, min_items)
     return lookalikes.toDF("cust_id", "basket_size", "similar_cust_id", "similarity")
 
 
 class ItemRecommender:
-    """Offers customers the items that the buyers of their own items most often buy as well."""
+    """Sorts customers by taste, and offers each the items that most customers of that taste bought."""
 
-    def __init__(self, orders: DataFrame, neighbours: int = 20):
+    def __init__(self, orders: DataFrame, tastes: int = TASTES):
         self._owned = materialize(purchases(orders).toDF("user", "item"), "purchases")
         self._popularity = rank_by_popularity(self._owned.groupBy("item").agg(F.expr("count(*) AS votes")))
-        rates = count_shared_groups(self._owned, "user", "item", MIN_SHARED_BUYERS).selectExpr(
-            """stack(2, first, second, shared / first_groups, second, first, shared / second_groups)
-               AS (item, suggestion, rate)"""
-        )
-        self._model = strongest_neighbours(rates, neighbours)
+        self._tastes = learn_tastes(self._owned, tastes)
 
     def offers(self, k: int = OFFERS) -> DataFrame:
         """``(cust_id, place, item_id)``: ``k`` items that are new to each customer, best first."""
-        return recommend(self._owned, self._popularity, self._model, k).toDF("cust_id", "place", "item_id")
+        return recommend_by_taste(self._owned, self._popularity, self._tastes, k).toDF("cust_id", "place", "item_id")
 
     def best_seller_offers(self, k: int = OFFERS) -> DataFrame:
         """The baseline to beat: each customer's unbought items with the most buyers."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.joins import join_lookup
 from tallymill.operators.pairs import count_list_pairs
-from tallymill.operators.recommending import rank_by_popularity, recommend, strongest_neighbours
+from tallymill.operators.recommending import rank_by_popularity, recommend
 from tallymill.plans.survey.languages import used_and_wanted_sets, used_sets
 from tallymill.storage.scratch import materialize
 
@@ -19,7 +19,7 @@ def predict_held_out_wishes(responses: DataFrame, k: int = 3) -> DataFrame:
     return predict_wishes(responses.where(f"NOT {HELD_OUT}"), responses.where(HELD_OUT), k)
 
 
-def predict_wishes(learning: DataFrame, asked: DataFrame, k: int = 3, neighbours: int = 20) -> DataFrame:
+def predict_wishes(learning: DataFrame, asked: DataFrame, k: int = 3) -> DataFrame:
     """``(responseid, place, language)``: ``k`` unused languages for each id in ``asked``.
 
     Each language that the respondent uses votes for the languages that its users in ``learning``
@@ -42,7 +42,5 @@ def predict_wishes(learning: DataFrame, asked: DataFrame, k: int = 3, neighbours
         .selectExpr("responseid AS user", "explode_outer(used) AS item")
         .distinct()
     )
-    predictions = recommend(
-        materialize(used, "used"), rank_by_popularity(languages), strongest_neighbours(rates, neighbours), k
-    )
+    predictions = recommend(materialize(used, "used"), rank_by_popularity(languages), rates, k)
     return predictions.toDF("responseid", "place", "language")

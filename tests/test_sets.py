@@ -41,6 +41,13 @@ def test_a_giant_group_is_never_expanded(spark):
     assert rows_of(pairs.selectExpr("count(*)", "min(shared)", "max(second - first)")) == [(100_000, 3, 1)]
 
 
+def test_many_giant_groups_cost_only_the_pairs_that_they_share(spark):
+    own = spark.range(1_000_000).selectExpr("id div 100000 AS owner", "id div 200000 * 100000 + id % 100000 AS item")
+    common = spark.range(60).selectExpr("id % 3 * 2 AS owner", "-1 - id div 3 AS item")
+    pairs = count_shared_groups(own.union(common), "owner", "item", at_least=3)
+    assert rows_of(pairs.selectExpr("count(*)", "min(shared)", "max(second)")) == [(190, 3, -1)]
+
+
 def test_the_tiles_of_a_large_group_are_spread_when_nothing_is_broadcast(spark, as_if_large):
     one_group = spark.range(40).selectExpr("id div 40 AS owner", "id AS item")
     plan = executed_plan(count_shared_groups(one_group, "owner", "item", tile=8))
@@ -68,7 +75,7 @@ def test_itemsets_with_exactly_the_least_share_count(spark):
     assert_same_rows(found, [(list(subset), n) for subset, n in counts.items() if n >= 7])
 
 
-@pytest.mark.parametrize("options", [{}, {"longest_array": 12}, {"first_slice_sets": 4}], ids=str)
+@pytest.mark.parametrize("options", [{}, {"first_slice_sets": 4}], ids=str)
 def test_everybody_with_a_lookalike_gets_one(spark, options):
     sets = random_sets(2, [*range(3, 20)] * 9 + [30, 45, 60, 70], items=90)
     sets |= {f"near copy {i}": {"w", "x", "y", "z", f"own {i}"} for i in range(20)}
@@ -86,9 +93,23 @@ def test_everybody_with_a_lookalike_gets_one(spark, options):
     assert any(partner is None for _, _, partner, _ in found)
 
 
+def test_lookalike_recall_where_half_have_no_partner_and_some_sets_are_huge(spark):
+    rng, sets = random.Random(4), {}
+    for number, size in enumerate([1300, 2600, 5200, *[13] * 200]):
+        # Two sets that share 6 of every 13 items lie exactly at a similarity of 0.3.
+        shared = {f"shared {number} {item}" for item in range(6 * size // 13)}
+        for name, common in (("a", shared), ("b", shared), ("c", {f"popular {rng.randrange(3)}"}), ("d", set())):
+            sets[f"{name}{number}"] = common | {f"{name}{number} {item}" for item in range(size - len(common))}
+    found = {row[0]: row[2:] for row in rows_of(find_lookalikes(memberships(spark, sets), 0.3, 5, first_slice_sets=20))}
+    expected = {name: ({"a": "b", "b": "a"}[name[0]] + name[1:], 0.3) for name in sets if name[0] in "ab"}
+    hits = {name: partner for name, partner in found.items() if partner != (None, None)}
+    assert found.keys() == sets.keys() and hits.items() <= expected.items()
+    assert len(hits) >= 0.97 * len(expected) and {"a0", "a1", "a2"} <= hits.keys()
+
+
 def test_a_crowd_of_near_copies_is_settled_without_pairing_it(spark):
     items = "explode(array('w', 'x', 'y', 'z', string(id))) AS item"
-    found = find_lookalikes(spark.range(50_000).selectExpr("string(id) AS owner", items), 0.3, 5, miss_share=0.1)
+    found = find_lookalikes(spark.range(50_000).selectExpr("string(id) AS owner", items), 0.3, 5)
     summary = found.selectExpr("count(*)", "count_if(partner != owner)", "min(similarity)")
     assert rows_of(summary) == [(50_000, 50_000, 4 / 6)]
 

@@ -8,15 +8,14 @@ is two tables that may be as large as the network.
 import math
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import join_lookup, join_nullable_keys
 from tallymill.operators.quantiles import describe_groups
+from tallymill.operators.regression import fit_with_prior
 from tallymill.plans.freight.quotes import LANE
-from tallymill.storage.scratch import materialize, materialize_and_count
+from tallymill.storage.scratch import materialize
 
 FIRST_FORECAST_DAY = date(2024, 4, 1)
 # A quote this many times above or below its lane's median is a slip and is not learned from.
@@ -25,23 +24,24 @@ SLIP_FACTOR = 4
 PRIOR_QUOTES = 3
 # The trend is followed for this many years around the cutoff, and held level beyond.
 TREND_YEARS = 3
-MIN_CURVE_DAYS = 20
+# Quotes at the usual price that speak against each term of the trend and the season.
+PRIOR_CURVE_QUOTES = 5
 
 
 def forecast_later_quotes(quotes: DataFrame, cutoff: date = FIRST_FORECAST_DAY) -> DataFrame:
     """Predict every date, lane and vendor quoted from ``cutoff`` on, from the quotes before it."""
     dated = materialize(
         quotes.where("quote_date IS NOT NULL")
-        .groupBy("quote_date", *LANE, F.expr("coalesce(vendor, '') AS vendor"))
-        .agg(F.expr("ln(min(cost_per_ton)) AS log_cost")),
+        .selectExpr("quote_date", *LANE, "coalesce(vendor, '') AS vendor", "ln(cost_per_ton) AS log_cost")
+        .distinct(),
         "quotes",
     )
     is_earlier = F.col("quote_date") < cutoff
-    return PriceModel(dated.where(is_earlier), cutoff).predict(dated.where(~is_earlier).drop("log_cost"))
+    return PriceModel(dated.where(is_earlier), cutoff).predict(dated.where(~is_earlier).drop("log_cost").distinct())
 
 
 class PriceModel:
-    """Learned from one ``log_cost`` per ``quote_date``, lane and ``vendor``."""
+    """Learned from the different rows of ``quote_date``, lane, ``vendor`` and ``log_cost`` that are no slips."""
 
     def __init__(self, quotes: DataFrame, cutoff: date):
         medians = describe_groups(quotes, LANE, "log_cost").selectExpr(*LANE, "lower_median AS median")
@@ -87,12 +87,5 @@ def _fit_time_curve(net: DataFrame, cutoff: date) -> Column:
         "sine": F.expr(f"sin(2 * pi() * {years})"),
         "cosine": F.expr(f"cos(2 * pi() * {years})"),
     }
-    days, day_count = materialize_and_count(
-        net.groupBy("quote_date").agg(F.expr("avg(net - median) AS label"), F.expr("count(*) AS quotes")),
-        "daily-prices",
-    )
-    if day_count < MIN_CURVE_DAYS:
-        return F.lit(0.0)
-    vectors = VectorAssembler(inputCols=list(terms), outputCol="features").transform(days.withColumns(terms))
-    fitted = LinearRegression(weightCol="quotes", regParam=0.001, solver="normal").fit(vectors)
-    return sum(term * float(weight) for term, weight in zip(terms.values(), fitted.coefficients))
+    days = net.groupBy("quote_date").agg(F.expr("avg(net - median) AS distance"), F.expr("count(*) AS quotes"))
+    return fit_with_prior(days, terms, F.col("distance"), PRIOR_CURVE_QUOTES, weight=F.col("quotes"))

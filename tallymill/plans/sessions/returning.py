@@ -2,17 +2,16 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.regression import fit_with_prior
 from tallymill.plans.sessions.activity import known_user_days
 from tallymill.storage.scratch import materialize
 
 FORECAST_MONTH = date(2024, 6, 1)
-# With fewer users than this on either side, everybody gets the overall return rate.
-MIN_EXAMPLES = 20
+# Undecided users that speak against each feature, which keeps a model of few users cautious.
+PRIOR_USERS = 8
 
 FEATURES = {
     "absence": "ln(days_away)",
@@ -37,15 +36,11 @@ def predict_returns(channels: DataFrame, timestamps: DataFrame, month: date = FO
         .groupBy("userid", "day")
         .agg(F.expr("max(last_ts) AS last_ts"))
     )
-    seen = Observation()
     is_example = f"as_of = DATE'{month_before}'"
-    profiles = materialize(
-        _profiles(days, [month_before, month]).observe(
-            seen, F.expr(f"count_if({is_example}) AS examples"), F.expr("coalesce(sum(returned), 0) AS returned")
-        ),
-        "profiles",
-    )
-    chance = _learn_chance(profiles.where(is_example), **seen.get)
+    profiles = materialize(_profiles(days, [month_before, month]), "profiles")
+    features = {name: F.expr(formula) for name, formula in FEATURES.items()}
+    log_odds = fit_with_prior(profiles.where(is_example), features, F.col("returned"), PRIOR_USERS, "binomial")
+    chance = 1 / (1 + F.exp(-log_odds))
     return profiles.where(f"NOT {is_example}").select("userid", "last_seen", chance.alias("return_probability"))
 
 
@@ -65,13 +60,3 @@ def _profiles(days: DataFrame, dates: list[date]) -> DataFrame:
         )
         .where("active_days > 0")
     )
-
-
-def _learn_chance(training: DataFrame, examples: int, returned: int) -> Column:
-    if min(returned, examples - returned) < MIN_EXAMPLES:
-        return F.lit((returned + 1) / (examples + 2))
-    features = {name: F.expr(formula) for name, formula in FEATURES.items()}
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(training.withColumns(features))
-    model = GeneralizedLinearRegression(family="binomial", labelCol="returned", regParam=0.001, tol=1e-3).fit(vectors)
-    log_odds = sum(term * float(weight) for term, weight in zip(features.values(), model.coefficients))
-    return 1 / (1 + F.exp(-(log_odds + model.intercept)))

@@ -1,12 +1,11 @@
 """Estimates of a station's missing daily low."""
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import day_number
 from tallymill.functions.numbers import median_of_sorted
+from tallymill.operators.regression import fit_with_prior
 from tallymill.operators.sequences import find_gaps
 from tallymill.plans.weather.climate import daily_extremes
 from tallymill.storage.scratch import materialize
@@ -17,7 +16,8 @@ NEARBY_DAYS = 4
 LONGEST_GAP_DAYS = 2 * NEARBY_DAYS
 # A reading this far from its neighbours is taken for a sensor fault and given no further weight.
 FAULT_DEGREES = 20
-MIN_EXAMPLES = 30
+# In squared degrees: about what three days of examples weigh against the first guess.
+PRIOR = 50
 
 FEATURES = ["day_before", "day_after", "from_high"]
 
@@ -67,12 +67,7 @@ def estimate_lows(days: DataFrame) -> DataFrame:
     training = examples.withColumn("error", F.expr("min_temp - first_guess")).where(
         f"abs(error) < {FAULT_DEGREES}"
     )
-    correction = F.lit(0.0)
-    if len(training.select("error").take(MIN_EXAMPLES)) == MIN_EXAMPLES:
-        vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(training)
-        model = LinearRegression(labelCol="error", regParam=0.001, solver="normal").fit(vectors)
-        terms = (F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients))
-        correction = sum(terms, F.lit(model.intercept))
+    correction = fit_with_prior(training, {name: F.col(name) for name in FEATURES}, F.col("error"), PRIOR)
     return examples.select(*days.columns, (F.col("first_guess") + correction).alias("estimated_low"))
 
 

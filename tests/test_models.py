@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.operators.regression import fit_with_prior
 from tallymill.plans.freight import forecast, quotes
 from tallymill.plans.freight import queries as freight
 from tallymill.plans.freight.duckdb_sql import QUOTES
@@ -36,6 +37,23 @@ def by_first_column(rows):
     return lists
 
 
+@pytest.mark.parametrize("count", [0, 1, 3, 2_000])
+def test_one_regression_serves_every_size_and_trusts_more_examples_more(spark, count):
+    examples, asked = spark.range(count).selectExpr("id % 2 * 2 - 1 AS x"), spark.range(1).selectExpr("-1 AS x")
+    terms = {"x": F.col("x")}
+    value = fit_with_prior(examples, terms, 5 * F.col("x"), prior=2)
+    log_odds = fit_with_prior(examples, terms, F.col("x") > 0, prior=2, family="binomial")
+    expected = {0: 0, 1: -2.5, 3: -10 / 3, 2_000: -5}[count]
+    ((found, odds),) = rows_of(asked.select(value, log_odds))
+    assert found == pytest.approx(expected, abs=0.01) and -10 < odds <= 0 and (odds < 0) == (count > 0)
+
+
+def test_a_low_slip_does_not_displace_the_good_quote_of_its_day(spark):
+    rows = [(day, cost) for day in ("01-01", "01-02", "01-03") for cost in ("100", "100.01", "1")] + [("04-01", "5")]
+    lines = input_frame(spark, "transfer_cost_text", [(f"On 2024-{day} the cost per ton from 1 to 2 is ${cost} at A",) for day, cost in rows])
+    assert forecast.forecast_later_quotes(quotes.priced_quotes(lines)).first().predicted_cost == pytest.approx(100, abs=1)
+
+
 def test_gap_filling(spark, data_dir, typical_dir):
     lows = {(station, day): low for station, day, low, *_ in rows_of(run_sql(TEMPERATURE_SPIKES, data_dir))}
     known = defaultdict(list)

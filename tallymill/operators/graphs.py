@@ -67,34 +67,33 @@ def cheapest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     ``edges`` holds ``(source, target, cost)``, with decimal costs that are not negative. Among
     equally cheap paths the one with the fewest legs counts.
 
-    After ``step`` relaxations, exactly the paths with that many legs are new. Only those are
-    extended, and the search ends when there are none. The others are carried along by a free move
-    from each node to itself.
+    Each step extends only the frontier, the paths that the step before improved. It is a stored
+    table, so Spark broadcasts it while it is small, and the edges are then not shuffled. A step
+    stores only its improvements, and these are merged every few steps.
     """
-    nodes = edges.selectExpr("target AS node").union(origins.select("node")).distinct()
-    stays = nodes.selectExpr("node", "node AS target", "0 AS leg_cost", "0 AS leg")
-    legs = edges.selectExpr("source AS node", "target", "cost AS leg_cost", "1 AS leg")
-    moves = materialize(legs.unionByName(stays), "moves")
-
-    state = WorkingTable(edges.sparkSession, "paths")
-    paths = origins.selectExpr("node", "CAST(0 AS decimal(28, 2)) AS cost", "0 AS legs", "0 AS step")
-    while True:
-        for _ in range(STEPS_PER_SAVE):
-            paths = _relax(paths, moves)
-        paths = state.save(paths)
-        if paths.where("legs = step").isEmpty():
-            return paths.drop("step")
-
-
-def _relax(paths: DataFrame, moves: DataFrame) -> DataFrame:
-    path = "struct(CAST(cost + leg_cost AS decimal(28, 2)) AS cost, legs + leg AS legs)"
-    return (
-        join_lookup(moves, paths, "node")
-        .where("legs = step OR leg = 0")
-        .groupBy(F.expr("target AS node"))
-        .agg(F.expr(f"min({path}) AS path"), F.expr("max(step) + 1 AS step"))
-        .select("node", "path.*", "step")
-    )
+    moves = materialize(edges.selectExpr("source AS node", "target", "cost AS leg_cost"), "moves")
+    start = origins.selectExpr("node", "CAST(0 AS decimal(28, 2)) AS cost", "0 AS legs").distinct()
+    frontier, improved = materialize_and_count(start, "frontier")
+    state, found, step = WorkingTable(edges.sparkSession, "paths"), frontier, 0
+    while improved:
+        step += 1
+        extended = _best_paths(
+            moves.join(frontier, "node").selectExpr(
+                "target AS node", "CAST(cost + leg_cost AS decimal(28, 2)) AS cost", "legs + 1 AS legs"
+            )
+        )
+        # A path that is known has fewer legs, so a new one must be cheaper.
+        known = found.selectExpr("node AS known_node", "cost AS known_cost")
+        better = extended.join(known, F.expr("node = known_node AND known_cost <= cost"), "left_anti")
+        frontier, improved = materialize_and_count(better, "frontier")
+        found = found.union(frontier)
+        if step % STEPS_PER_SAVE == 0:
+            found = state.save(_best_paths(found))
+    return _best_paths(found)
+
+
+def _best_paths(paths: DataFrame) -> DataFrame:
+    return paths.groupBy("node").agg(F.expr("min(struct(cost, legs)) AS path")).select("node", "path.*")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

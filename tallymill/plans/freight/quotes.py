@@ -8,7 +8,7 @@ from tallymill.functions.numbers import dollar_amount, is_positive_dollars
 from tallymill.functions.text import trimmed_or_null
 from tallymill.plans.freight.sentences import match_sentences
 from tallymill.storage.files import side_by_side
-from tallymill.storage.scratch import store
+from tallymill.storage.scratch import materialize, store
 
 LANE = ["departure_zipcode", "arrival_zipcode"]
 QUOTE_COLUMNS = ["week", "quote_date", *LANE, "cost_per_ton", "vendor"]
@@ -37,10 +37,11 @@ def check_quotes(lines: DataFrame) -> DataFrame:
 
 def store_checked_quotes(lines: DataFrame, output_dir: str) -> DataFrame:
     """Replace the tables ``quotes`` and ``quarantine``, and return the verdicts as stored."""
+    checked = materialize(check_quotes(lines).withColumn("text", F.expr("if(status = 'ok', NULL, text)")), "checked-lines")
     accepted, rejected = side_by_side(
         lines.sparkSession,
-        lambda: store(priced_quotes(lines), f"{output_dir}/quotes"),
-        lambda: store(check_quotes(lines).where("status != 'ok'"), f"{output_dir}/quarantine"),
+        lambda: store(checked.where("status = 'ok'").select(QUOTE_COLUMNS), f"{output_dir}/quotes"),
+        lambda: store(checked.where("status != 'ok'"), f"{output_dir}/quarantine"),
     )
     return accepted.selectExpr("'ok' AS status", "*").unionByName(rejected.drop("text"))
 

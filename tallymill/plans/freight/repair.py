@@ -13,13 +13,16 @@ from tallymill.plans.freight.quotes import QUOTE_COLUMNS, check_quotes
 from tallymill.plans.freight.sentences import SENTENCE
 from tallymill.storage.scratch import materialize, materialize_and_count
 
-_OPENING = r"\b(?:on|for) (\S+?),? (?:the )?(?:cost|price|rate)"
+# Where a line break was lost, the usual wording follows the previous line's last word directly.
+_OPENING = r"(?:\b(?:on|for)|(?-i:On)(?= \S+ the cost per ton)) (\S+?),? (?:the )?(?:cost|price|rate)"
+# An amount that ends the line may have lost digits, unless it ends in cents.
+_AMOUNT = r"((?:\$ ?)?+(?:\S+(?= )|\S*\.\d\d\z))"
 _ZIP_CODE = r"(\d+)(?:-\d{4})?"
 # A sentence in any case and in some other wordings. It may break off after any of its parts.
 LOOSE_SENTENCE = (
     rf"(?is){_OPENING}(?: (?:per|a) ton(?:ne)?)?"
     rf"(?: from {_ZIP_CODE}(?= )(?: to {_ZIP_CODE}(?= )"
-    r"(?: (?:is|was|will be) ((?:\$ ?)?\S+)(?: (?:at|with|by)(?: (.*))?)?)?)?)?"
+    rf"(?: (?:is|was|will be) {_AMOUNT}(?: (?:at|with|by)(?: (.*))?)?)?)?)?"
 )
 SENTENCE_START = rf"(?i)(?={_OPENING})"
 # A number without a currency sign is taken for dollars, unless it has a decimal comma.
@@ -37,7 +40,7 @@ def repair_lines(lines: DataFrame) -> DataFrame:
     ``currency_sign`` or ``vendor_completed``. ``status`` is ``recovered`` for a whole quote,
     ``partial`` if only some fields could be read, and ``unrelated`` if none. ``copies`` counts the
     lines with that text. Nothing is made up: a cost that is missing or in another currency stays
-    null, and so does a zip code that the line breaks off in.
+    null, and so does a zip code or a cost that the line may break off in.
     """
     _, repaired = sort_out_lines(lines)
     return repaired
@@ -46,8 +49,7 @@ def repair_lines(lines: DataFrame) -> DataFrame:
 def sort_out_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The typed quotes of the sound lines, and the result of :func:`repair_lines` for the others."""
     checked = check_quotes(lines)
-    doubled = F.regexp_like("vendor", F.lit(f"(?i){_OPENING}"))
-    sound = F.expr("status = 'ok'") & ~F.coalesce(doubled, F.lit(False))
+    sound = F.expr("status = 'ok'") & (F.regexp_count("text", F.lit(f"(?i){_OPENING}")) <= 1)
     counts = materialize(
         checked.groupBy(
             F.when(~sound, F.col("text")).alias("text"), F.when(sound, F.col("vendor")).alias("vendor")

@@ -11,8 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.structs import fields_once
-from tallymill.storage.files import data_files, first_line, read_files, records_per_file, side_by_side, write_files
-from tallymill.storage.scratch import store
+from tallymill.storage.files import (
+    EXACT_CSV,
+    data_files,
+    first_line,
+    read_files,
+    records_per_file,
+    side_by_side,
+    write_files,
+)
+from tallymill.storage.scratch import materialize, store
 
 # The form of a quote sentence. It may start anywhere in a line, and the vendor runs to the end.
 SENTENCE = r"On (\S+) the cost per ton from (\d+) to (\d+) is (\S+) at (.*)"
@@ -45,13 +53,23 @@ def output_folder(output_dir: str, file_format: str) -> str:
     return f"{output_dir}/extracted.{file_format}"
 
 
-def write_outputs(records: DataFrame, output_dir: str) -> None:
-    """Replace ``extracted.csv`` and ``extracted.json``.
+def csv_values(records: DataFrame) -> DataFrame:
+    """The values without their outer spaces and tabs. The writer's own trimming takes control characters too."""
+    return records.select(*(F.btrim(field, F.lit(" \t")).alias(field) for field in FIELDS))
 
-    JSON keeps every value as it is. The CSV has no header and drops the values' outer blanks.
+
+def write_outputs(records: DataFrame, output_dir: str) -> DataFrame:
+    """Replace ``extracted.csv`` and ``extracted.json``, and return the records, which are computed once.
+
+    JSON keeps every value as it is. The CSV has no header and drops the values' outer spaces and tabs.
     """
-    writes = [partial(write_files, records, output_folder(output_dir, name), name) for name in OUTPUT_FORMATS]
-    side_by_side(records.sparkSession, *writes)
+    stored = materialize(records, "freight-records")
+    side_by_side(
+        stored.sparkSession,
+        partial(write_files, csv_values(stored), output_folder(output_dir, "csv"), "csv", **EXACT_CSV),
+        partial(write_files, stored, output_folder(output_dir, "json"), "json"),
+    )
+    return stored
 
 
 def describe_outputs(spark: SparkSession, output_dir: str) -> str:

@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.sources.delimited import parse_exact_width, parse_records
 from tallymill.sources.tables import SCHEMAS
 from tallymill.storage.files import side_by_side
-from tallymill.storage.scratch import store
+from tallymill.storage.scratch import materialize, store
 
 ORDER_SCHEMA = SCHEMAS["customer_orders"]
 ORDER_COLUMNS = ["cust_id", "item_id", "amount_spent"]
@@ -43,7 +44,8 @@ def check_orders(numbered_lines: DataFrame) -> DataFrame:
 
 def store_checked_orders(numbered_lines: DataFrame, output_dir: str) -> DataFrame:
     """Replace the tables ``orders`` and ``quarantine``, and return the verdicts as stored."""
-    checked = check_orders(numbered_lines)
+    judged = check_orders(numbered_lines).withColumn("line", F.expr("if(status = 'ok', NULL, line)"))
+    checked = materialize(judged, "checked-lines")
     accepted, rejected = side_by_side(
         checked.sparkSession,
         lambda: store(checked.where("status = 'ok'").drop("line", "status"), f"{output_dir}/orders"),

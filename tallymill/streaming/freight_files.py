@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymill.plans.freight.sentences import OUTPUT_FORMATS, extract_fields, output_folder
+from tallymill.plans.freight.sentences import csv_values, extract_fields, output_folder
+from tallymill.storage.files import EXACT_CSV
 from tallymill.streaming.job import start_stream
 
 
@@ -14,11 +15,12 @@ def append_records(lines: DataFrame, folder: str, interval: str | None = None) -
     Spark follow that list, and so see every line once even after a batch was cut short.
     """
     records = extract_fields(lines)
+    writers = {"csv": csv_values(records).writeStream.options(**EXACT_CSV), "json": records.writeStream}
     return [
         start_stream(
-            records.writeStream.format(file_format).option("path", output_folder(folder, file_format)),
+            writer.format(file_format).option("path", output_folder(folder, file_format)),
             f"{folder}/checkpoint-{file_format}",
             interval,
         )
-        for file_format in OUTPUT_FORMATS
+        for file_format, writer in writers.items()
     ]

@@ -46,11 +46,11 @@ def test_a_rerun_replaces_both_outputs(spark, tmp_path):
 
 def test_any_mix_of_quotes_commas_and_backslashes_survives_the_csv(spark, tmp_path):
     rng = random.Random(1)
-    vendors = ["".join(rng.choices('"\\,a é#', k=rng.randint(1, 5))) for _ in range(1500)]
+    vendors = ["".join(rng.choices('"\\,a é#\t\x01\x0b', k=rng.randint(1, 5))) for _ in range(1500)]
     texts = [QUOTE.replace("Oxcart Lines", name) for name in vendors]
     sentences.write_outputs(sentences.extract_fields(lines(spark, *texts)), str(tmp_path))
     read_back = sentences.read_output(spark, str(tmp_path), "csv").select("vendor")
-    assert_same_rows(read_back, [(name.strip() or None,) for name in vendors])
+    assert_same_rows(read_back, [(name.strip(" \t") or None,) for name in vendors])
 
 
 def test_the_audit_counts_what_is_in_the_files(spark, data_dir, tmp_path):
@@ -150,6 +150,23 @@ def test_repair_makes_nothing_up(spark):
     )
 
 
+def test_a_line_cut_anywhere_gives_the_true_cost_or_none(spark):
+    whole = [QUOTE, QUOTE.replace("$51.06", "$1,251.06"), QUOTE.replace("$51.06", "$ 1251"), QUOTE.replace("$51.06", "1251.06")]
+    costs = [Decimal(cost) for cost in ("51.06", "1251.06", "1251", "1251.06")]
+    for line, cost in zip(whole, costs):
+        cuts = lines(spark, *(line[:end] for end in range(len(line))), *(f"{line[:end]}On w the cost per ton " for end in range(len(line))))
+        assert set(rows_of(repair.repair_lines(cuts).select("cost_per_ton"))) == {(cost,), (None,)}
+    assert set(rows_of(cleaning.clean_quotes(cuts).select("cost_per_ton"))) == {(cost,)}
+
+
+def test_lines_that_lost_their_line_break_give_both_quotes(spark):
+    other = QUOTE.replace("$51.06", "$7.00")
+    glued = lines(spark, QUOTE + other, QUOTE.removesuffix(" at Oxcart Lines") + other)
+    expected = [(Decimal("51.06"), "Oxcart Lines", 1), (Decimal("51.06"), None, 1), (Decimal("7.00"), "Oxcart Lines", 2)]
+    assert_same_rows(cleaning.clean_quotes(glued).select("cost_per_ton", "vendor", "copies"), expected)
+    assert rows_of(repair.repair_lines(glued).select("status").distinct()) == [("recovered",)]
+
+
 def test_clean_quotes_unite_the_sound_damaged_and_misspelt_copies_of_a_quote(spark):
     # Made-up lines, most of them damaged on purpose.
     misspelt = [QUOTE.replace("Lines", "Limes"), QUOTE.replace("Oxcart Lines", "OXCART LINES ")]

@@ -1,10 +1,12 @@
 """Scores for sessions and accounts that behave like a machine, or like many people at once."""
 
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.operators.joins import join_lookup
 from tallymill.storage.scratch import materialize
 
 
@@ -16,6 +18,8 @@ class HumanLimits:
     events_in_an_hour: int = 600
     days_in_a_session: int = 10
     sessions_in_a_day: int = 30
+    sessions_at_once: int = 6
+    users_in_a_session: int = 10
 
 
 def score_behaviour(channels: DataFrame, timestamps: DataFrame, limits: HumanLimits = HumanLimits()) -> DataFrame:
@@ -24,33 +28,46 @@ def score_behaviour(channels: DataFrame, timestamps: DataFrame, limits: HumanLim
     Each row has the entity's highest value of every signal in :class:`HumanLimits`. The signal
     nearest to its limit, or furthest beyond, is the ``reason`` and gives the ``score``: from 0 to
     1, and 0.5 right at the limit, from where on ``is_automated`` is true. A user answers for all
-    their sessions. Re-sent timestamps count once.
+    their sessions together, but not for the others who use them: a shared session is flagged
+    itself. Within an hour, a session is open from its first timestamp to its last. Re-sent
+    timestamps count once.
     """
-    days = materialize(_session_days(timestamps), "session-days")
-    sessions = days.selectExpr("'session' AS entity", "sessionid AS entity_id", "*", "1L AS sessions_in_a_day")
-    users = (
-        channels.where("userid IS NOT NULL")
-        .select("userid", "sessionid")
-        .distinct()
-        .join(days, "sessionid")
-        .groupBy(F.expr("'user' AS entity"), F.expr("userid AS entity_id"), "day")
-        .agg(
-            F.expr("sum(events) AS events"),
-            F.expr("bit_or(hours) AS hours"),
-            F.expr("max(events_in_an_hour) AS events_in_an_hour"),
-            F.expr("max(days_in_a_session) AS days_in_a_session"),
-            F.expr("count(*) AS sessions_in_a_day"),
+    hours = materialize(_session_hours(timestamps), "session-hours")
+    owners = materialize(channels.select("userid", "sessionid").dropna().distinct(), "session-owners")
+    user_hours = materialize(owners.join(hours, "sessionid"), "user-hours")
+    lengths = hours.groupBy("sessionid").agg(F.count_distinct("day").alias("days_in_a_session"))
+
+    def signal(rows: DataFrame, entity: str, *columns: str) -> DataFrame:
+        return rows.selectExpr(f"'{entity}' AS entity", f"{entity}id AS entity_id", *columns)
+
+    def daily(rows: DataFrame, entity: str) -> DataFrame:
+        key = f"{entity}id"
+        days = (
+            rows.groupBy(key, "day", "hour")
+            .agg(F.expr("sum(events) AS events"))
+            .groupBy(key, "day")
+            .agg(F.expr("sum(events) AS events"), F.expr("max(events) AS busiest"), F.expr("count(*) AS hours"))
         )
-    )
+        return signal(days, entity, "events", "day", "hours AS hours_in_a_day", "busiest AS events_in_an_hour")
+
+    sessions_per_day = user_hours.groupBy("userid", "day").agg(F.count_distinct("sessionid").alias("sessions_in_a_day"))
+    measures = [
+        daily(hours, "session"),
+        daily(user_hours, "user"),
+        signal(lengths, "session", "days_in_a_session"),
+        signal(join_lookup(owners, lengths, "sessionid"), "user", "days_in_a_session"),
+        signal(owners.groupBy("sessionid").count(), "session", "count AS users_in_a_session"),
+        signal(sessions_per_day, "user", "sessions_in_a_day"),
+        signal(_open_sessions(user_hours), "user", "sessions_at_once"),
+    ]
     signals = asdict(limits)
     profiles = (
-        users.unionByName(sessions.drop("sessionid"))
-        .withColumn("hours_in_a_day", F.bit_count("hours"))
+        reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), measures)
         .groupBy("entity", "entity_id")
         .agg(
-            F.expr("sum(events) AS events"),
-            F.expr("count(*) AS active_days"),
-            *[F.expr(f"bigint(max({name})) AS {name}") for name in signals],
+            F.expr("coalesce(sum(events), 0) AS events"),
+            F.expr("count(day) AS active_days"),
+            *[F.expr(f"bigint(coalesce(max({name}), 0)) AS {name}") for name in signals],
         )
     )
     loads = ", ".join(f"struct({name} / {limit} AS load, '{name}' AS reason)" for name, limit in signals.items())
@@ -71,21 +88,21 @@ def without_automated(channels: DataFrame, scores: DataFrame) -> DataFrame:
     return channels
 
 
-def _session_days(timestamps: DataFrame) -> DataFrame:
-    """One row per session and day; ``hours`` has a bit for each hour of the day with activity."""
-    hours = (
+def _session_hours(timestamps: DataFrame) -> DataFrame:
+    return (
         timestamps.where("sessionid IS NOT NULL AND ts IS NOT NULL")
         .groupBy("sessionid", F.expr("date(ts) AS day"), F.expr("hour(ts) AS hour"))
-        .agg(F.count_distinct("ts").alias("events"))
+        .agg(F.count_distinct("ts").alias("events"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     )
-    # A session has at most one row per hour by now, so one shuffle serves both of the next steps.
-    return (
-        hours.repartition("sessionid")
-        .groupBy("sessionid", "day")
-        .agg(
-            F.expr("sum(events) AS events"),
-            F.expr("bit_or(shiftleft(1, hour)) AS hours"),
-            F.expr("max(events) AS events_in_an_hour"),
-        )
-        .withColumn("days_in_a_session", F.count("*").over(Window.partitionBy("sessionid")))
+
+
+def _open_sessions(user_hours: DataFrame) -> DataFrame:
+    """A user's sessions that are open in each second in which one opens or ends: 3,600 rows an hour at most."""
+    first, last = (f"minute({ts}) * 60 + second({ts})" for ts in ("first_ts", "last_ts"))
+    changes = (
+        user_hours.selectExpr("userid", "day", "hour", f"stack(2, {first}, 1, {last} + 1, -1) AS (second, change)")
+        .groupBy("userid", "day", "hour", "second")
+        .agg(F.expr("sum(change) AS change"))
     )
+    so_far = Window.partitionBy("userid", "day", "hour").orderBy("second")
+    return changes.select("userid", F.sum("change").over(so_far).alias("sessions_at_once"))

@@ -49,7 +49,8 @@ def test_each_kind_of_automation_is_caught_and_people_are_not(spark, tmp_path):
         "hours_in_a_day": [[NEW_YEAR + hour * i] for i in range(20)],
         "events_in_an_hour": [[NEW_YEAR + timedelta(seconds=i) for i in range(700)]],
         "days_in_a_session": [[NEW_YEAR + day * i for i in range(12)]],
-        "sessions_in_a_day": [[NEW_YEAR]] * 40,
+        "sessions_in_a_day": [[NEW_YEAR + timedelta(minutes=i)] for i in range(40)],
+        "sessions_at_once": [[NEW_YEAR + timedelta(minutes=i), NEW_YEAR + timedelta(minutes=30)] for i in range(8)],
     }
     sessions = [
         (user, 100 * user + i, times) for user, own in enumerate(behaviour.values()) for i, times in enumerate(own)
@@ -69,6 +70,22 @@ def test_each_kind_of_automation_is_caught_and_people_are_not(spark, tmp_path):
     assert rows_of(queries.human_monthly_active_users(spark, tables)) == [(None, 2), ("2024-01", 2)]
 
 
+def test_events_add_up_over_a_users_sessions_and_a_shared_session_is_flagged_itself(spark, tmp_path):
+    busy = [(1, session, [NEW_YEAR + timedelta(seconds=100 * session + i / 5) for i in range(500)]) for session in range(25)]
+    person = (2, 200, [NEW_YEAR])
+    tables = write_tables(
+        tmp_path,
+        user_session_channel=[(user, session, "ads") for user, session, _ in [*busy, person]] + [(user, 100, "ads") for user in range(2, 5002)],
+        session_timestamp=[(session, ts) for _, session, times in [*busy, person] for ts in times] + [(100, NEW_YEAR)],
+    )
+    flagged = queries.automated_user_detection(spark, tables).where("is_automated")
+    assert_same_rows(
+        flagged.select("entity", "entity_id", "reason", "events_in_an_hour", "users_in_a_session"),
+        [("user", 1, "events_in_an_hour", 12_500, 0), ("session", 100, "users_in_a_session", 1, 5_000)],
+    )
+    assert rows_of(queries.human_monthly_active_users(spark, tables)) == [("2024-01", 1)]
+
+
 def test_scores_are_one_per_entity_and_flag_few_people(spark, data_dir, typical_dir):
     result = queries.automated_user_detection(spark, data_dir)
     scores = rows_of(result.select("entity", "entity_id", "score", "is_automated"))

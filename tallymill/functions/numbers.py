@@ -32,9 +32,17 @@ def whole_cents(column: str) -> Column:
 
 def two_decimals(column: str) -> Column:
     """A 32-bit float as text with two decimals, exact halves to even; null unless finite."""
-    return F.when(
-        is_finite(column), F.expr(f"format_string('%.2f', rint(double({column}) * 100) / 100)")
-    )
+    value = f"double({column})"
+    # Java writes at most 17 true digits. A larger float is a whole number below 2**63 times a power
+    # of two, which decimals multiply exactly. The largest have 39 digits, so the last is kept apart.
+    exponent = f"greatest(floor(log2(abs({value}))) - 61, 0)"
+    whole = f"bigint(abs({value}) / pow(2, {exponent}))"
+    power = f"CAST(CAST(bigint(pow(2, {exponent} div 2)) AS decimal(11)) * bigint(pow(2, ({exponent} + 1) div 2)) AS decimal(21))"
+    ones = f"CAST({whole} % 10 * {power} AS decimal(22))"
+    tens = f"CAST({whole} div 10 AS decimal(18)) * {power} + CAST(({ones} - {ones} % 10) / 10 AS decimal(21))"
+    digits = f"concat(if({value} < 0, '-', ''), {tens}, {ones} % 10, '.00')"
+    text = f"if(abs({value}) < 1e15, format_string('%.2f', rint({value} * 100) / 100), {digits})"
+    return F.when(is_finite(column), F.expr(text))
 
 
 def median_of_sorted(column: str) -> Column:

@@ -4,12 +4,14 @@
   refresh-spend   add new order files to the customer statistics in --table
   check-orders    replace the typed orders and the quarantine in --table
   check-quotes    replace the typed freight quotes and the quarantine in --table
+  merge-rates     correct and extend the history of freight prices in --table
 """
 
 from pyspark.sql import DataFrame
 
 from tallymill.jobs.common import job_parser, start_session
-from tallymill.plans.freight.quotes import store_checked_quotes
+from tallymill.plans.freight.quotes import priced_quotes, store_checked_quotes
+from tallymill.plans.freight.rate_history import RateHistory
 from tallymill.plans.orders.deliveries import store_checked_orders
 from tallymill.plans.orders.ledger import SpendLedger
 from tallymill.plans.weather.archive import WeatherArchive
@@ -18,7 +20,7 @@ from tallymill.sources.lines import read_file_lines, read_lines, read_numbered_l
 
 def main(argv: list[str] | None = None) -> None:
     parser = job_parser(__doc__)
-    parser.add_argument("task", choices=("merge-weather", "refresh-spend", "check-orders", "check-quotes"))
+    parser.add_argument("task", choices=("merge-weather", "refresh-spend", "check-orders", "check-quotes", "merge-rates"))
     parser.add_argument("--input", required=True, help="delivered file, folder or pattern")
     parser.add_argument("--table", required=True, help="folder of the stored table")
     parser.add_argument("--history", help="Parquet table of earlier rows, read only if --table is still empty")
@@ -27,6 +29,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = start_session(args.task)
     if args.task == "check-quotes":
         _print_verdicts(store_checked_quotes(read_lines(spark, args.input, "text"), args.table))
+    elif args.task == "merge-rates":
+        RateHistory(spark, args.table).merge(priced_quotes(read_lines(spark, args.input, "text")))
     elif args.task == "check-orders":
         _print_verdicts(store_checked_orders(read_numbered_lines(spark, args.input), args.table))
     elif args.task == "merge-weather":

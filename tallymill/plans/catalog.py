@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from tallymill.plans.deliveries import queries as deliveries
 from tallymill.plans.freight import queries as freight
 from tallymill.plans.orders import queries as orders
 from tallymill.plans.sessions import queries as sessions
@@ -17,7 +18,7 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the ``queries`` modules, in the order in which they are written."""
     return {
         name: member
-        for module in (weather, orders, freight, survey, sessions, streams)
+        for module in (weather, orders, freight, survey, sessions, deliveries, streams)
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }

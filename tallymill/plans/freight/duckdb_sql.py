@@ -68,3 +68,29 @@ PRICE_INDEX = f"""
           WINDOW contest AS (PARTITION BY departure_zipcode, arrival_zipcode, week_start)
           QUALIFY count(*) OVER contest > 1)
     GROUP BY vendor"""
+
+CHEAPEST_WAYS_BACK = f"""
+    WITH {QUOTES}, dated AS MATERIALIZED (
+        SELECT row_number() OVER () AS line, quote_date, departure_zipcode, arrival_zipcode,
+               coalesce(vendor, '') AS vendor, cost_per_ton
+        FROM quotes WHERE quote_date IS NOT NULL)
+    SELECT o.quote_date, o.departure_zipcode, o.arrival_zipcode, o.vendor, o.cost_per_ton,
+           count(b.line) AS return_quotes,
+           first(b.quote_date ORDER BY b.cost_per_ton, b.quote_date) AS return_date,
+           first(b.vendor ORDER BY b.cost_per_ton, b.quote_date, b.vendor) AS return_vendor,
+           min(b.cost_per_ton) AS return_cost
+    FROM dated o LEFT JOIN dated b
+        ON b.departure_zipcode = o.arrival_zipcode AND b.arrival_zipcode = o.departure_zipcode
+        AND b.departure_zipcode != o.departure_zipcode AND b.quote_date BETWEEN o.quote_date AND o.quote_date + 14
+    GROUP BY o.line, o.quote_date, o.departure_zipcode, o.arrival_zipcode, o.vendor, o.cost_per_ton"""
+
+PRICE_PERIODS = f"""
+    WITH {QUOTES}, prices AS (
+        SELECT departure_zipcode, arrival_zipcode, vendor, quote_date, min(cost_per_ton) AS price
+        FROM quotes WHERE quote_date IS NOT NULL AND vendor IS NOT NULL GROUP BY ALL),
+    changes AS (
+        FROM prices WINDOW own AS (PARTITION BY departure_zipcode, arrival_zipcode, vendor ORDER BY quote_date)
+        QUALIFY price IS DISTINCT FROM lag(price) OVER own)
+    SELECT departure_zipcode, arrival_zipcode, vendor, quote_date AS valid_from,
+           lead(quote_date) OVER own AS valid_to, price AS cost_per_ton
+    FROM changes WINDOW own AS (PARTITION BY departure_zipcode, arrival_zipcode, vendor ORDER BY quote_date)"""

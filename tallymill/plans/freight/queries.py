@@ -5,7 +5,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.plans.freight import cleaning, forecast, network, prices, quotes, repair, sentences, vendors
+from tallymill.plans.freight import cleaning, forecast, network, prices, quotes, repair, round_trips, sentences, vendors
+from tallymill.plans.freight.rate_history import RateHistory
 from tallymill.sources.tables import read_table
 from tallymill.storage.scratch import scratch_folder
 
@@ -23,9 +24,9 @@ def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_transfer_costs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each line as five text columns, also written as CSV and as JSON Lines."""
     output_dir = output_dir or scratch_folder(spark, "freight")
-    records = sentences.extract_fields(_lines(spark, data_dir))
-    sentences.write_outputs(records, output_dir)
-    log.info("%s", sentences.describe_outputs(spark, output_dir))
+    records = sentences.write_outputs(sentences.extract_fields(_lines(spark, data_dir)), output_dir)
+    if log.isEnabledFor(logging.INFO):
+        log.info("%s", sentences.describe_outputs(spark, output_dir))
     return records
 
 
@@ -84,6 +85,18 @@ def vendor_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_index(_quotes(spark, data_dir))
 
 
+def freight_round_trips(spark: SparkSession, data_dir: str, *, condition: str = round_trips.WITHIN_TWO_WEEKS) -> DataFrame:
+    """Every quote with the cheapest one for the way back, by default within two weeks."""
+    return round_trips.round_trips(_quotes(spark, data_dir), condition)
+
+
+def lane_rate_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each vendor's prices per lane as periods, merged into the stored history."""
+    history = RateHistory(spark, output_dir or scratch_folder(spark, "rate-history"))
+    history.merge(_quotes(spark, data_dir))
+    return history.read()
+
+
 def vendor_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Misspelt and re-cased vendor names with their common spelling."""
     return vendors.common_names(_lines(spark, data_dir))

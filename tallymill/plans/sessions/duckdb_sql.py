@@ -152,3 +152,20 @@ MONTHLY_HOUSEHOLDS = f"""
     WITH {JOINED}
     SELECT strftime(ts, '%Y-%m') AS month, count(DISTINCT group_id) AS households
     FROM joined LEFT JOIN ({LINKED_ACCOUNTS}) USING (userid) GROUP BY ALL"""
+
+LOG_WITH_MONTHS = """
+    SELECT userid, sessionid, channel, ts, strftime(ts, '%Y-%m') AS month
+    FROM user_session_channel JOIN session_timestamp USING (sessionid)"""
+
+DAILY_PEAKS = """
+    WITH spans AS (
+        SELECT min(ts) AS opened, max(ts) AS closed FROM session_timestamp
+        WHERE sessionid IS NOT NULL AND ts IS NOT NULL GROUP BY sessionid),
+    days AS (SELECT *, unnest(generate_series(opened::date, closed::date, INTERVAL 1 DAY)) AS midnight FROM spans),
+    instants AS (SELECT midnight, greatest(opened, midnight) AS instant, count(*) AS sessions FROM days GROUP BY ALL),
+    levels AS (
+        SELECT midnight, instant, sessions, count(*) AS level
+        FROM instants JOIN days USING (midnight) WHERE instant BETWEEN opened AND closed GROUP BY ALL)
+    SELECT midnight::date AS day, sum(sessions)::bigint AS open_sessions, max(level) AS peak_sessions,
+           first(instant ORDER BY level DESC, instant) AS peak_ts
+    FROM levels GROUP BY midnight"""

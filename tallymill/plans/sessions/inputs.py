@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.sources.database import Database, read_database_table
 from tallymill.sources.tables import read_table
+from tallymill.storage.scratch import materialize
 
 CHANNEL_TABLE = "user_session_channel"
 TIMESTAMP_TABLE = "session_timestamp"
@@ -16,19 +17,34 @@ class SessionTables(NamedTuple):
     channels: DataFrame
     timestamps: DataFrame
 
+    def copied(self) -> "SessionTables":
+        """Both tables on shared storage, so that a database is read once however often they are used."""
+        return SessionTables(materialize(self.channels, "channels"), materialize(self.timestamps, "timestamps"))
+
 
 def from_folder(spark: SparkSession, data_dir: str) -> SessionTables:
     return SessionTables(read_table(spark, data_dir, CHANNEL_TABLE), read_table(spark, data_dir, TIMESTAMP_TABLE))
 
 
-def from_database(spark: SparkSession, database: Database, schema: str = DATABASE_SCHEMA) -> SessionTables:
+def from_database(
+    spark: SparkSession,
+    database: Database,
+    schema: str = DATABASE_SCHEMA,
+    channel_table: str = CHANNEL_TABLE,
+    timestamp_table: str = TIMESTAMP_TABLE,
+) -> SessionTables:
     """Both tables of a database schema. Timestamps are divided by time, which no session dominates."""
     return SessionTables(
-        read_database_table(spark, database, f"{schema}.{CHANNEL_TABLE}", split_on="sessionid"),
-        read_database_table(spark, database, f"{schema}.{TIMESTAMP_TABLE}", split_on="ts"),
+        read_database_table(spark, database, f"{schema}.{channel_table}", split_on="sessionid"),
+        read_database_table(spark, database, f"{schema}.{timestamp_table}", split_on="ts"),
     )
 
 
 def load(spark: SparkSession, data_dir: str | None, database: Database | None = None) -> SessionTables:
     """Both tables from ``database`` if one is given, and otherwise from ``data_dir``."""
     return from_database(spark, database) if database else from_folder(spark, data_dir)
+
+
+def load_once(spark: SparkSession, data_dir: str | None, database: Database | None = None) -> SessionTables:
+    """As :func:`load`, for work that reads the tables twice and must see the same rows both times."""
+    return from_database(spark, database).copied() if database else from_folder(spark, data_dir)

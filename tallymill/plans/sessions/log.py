@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.dates import month_label, month_number
 from tallymill.operators.joins import join_lookup, skew_join
 from tallymill.operators.ordering import number_rows
 from tallymill.storage.files import EXACT_CSV, write_files
+from tallymill.storage.scratch import store
 
 LOG_COLUMNS = ["userid", "sessionid", "channel", "ts"]
 
@@ -78,3 +80,16 @@ def export_log(channels: DataFrame, timestamps: DataFrame, path: str) -> DataFra
     numbered = number_rows(log, ["ts", "sessionid", "userid", "channel"], "row_no").select("row_no", *LOG_COLUMNS)
     write_files(numbered, path, "csv", **EXACT_CSV)
     return numbered
+
+
+def publish_log(channels: DataFrame, timestamps: DataFrame, output_dir: str) -> DataFrame:
+    """Replace ``session_log`` and return it. Three reports beside it are made from that table alone.
+
+    They are ``channel_rows``, ``channel_users`` and ``monthly_users``; null is a channel or a month.
+    """
+    joined = join_sessions(channels, timestamps).select(*LOG_COLUMNS, month_number("ts").alias("month"))
+    log = store(joined.withColumn("month", month_label("month")), f"{output_dir}/session_log")
+    store(log.groupBy("channel").count(), f"{output_dir}/channel_rows")
+    store(log.groupBy("channel").agg(F.count_distinct("userid").alias("unique_users")), f"{output_dir}/channel_users")
+    store(log.groupBy("month").agg(F.count_distinct("userid").alias("mau")), f"{output_dir}/monthly_users")
+    return log

@@ -4,8 +4,20 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.plans.sessions import accounts, activity, automation, channels, cohorts, inputs, log, returning, views
+from tallymill.plans.sessions import (
+    accounts,
+    activity,
+    automation,
+    channels,
+    cohorts,
+    concurrency,
+    inputs,
+    log,
+    returning,
+    views,
+)
 from tallymill.sources.database import Database
+from tallymill.sources.tables import read_table
 from tallymill.storage.scratch import scratch_folder, store
 
 
@@ -29,34 +41,34 @@ def sessions_per_channel(spark: SparkSession, data_dir: str | None, database: Da
     return channels.log_rows_per_channel(*inputs.load(spark, data_dir, database))
 
 
-def session_join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_join_inner(spark: SparkSession, data_dir: str | None, database: Database | None = None) -> DataFrame:
     """The session log: each session's user and channel beside each of its timestamps."""
-    return log.join_sessions(*inputs.load(spark, data_dir)).select(log.LOG_COLUMNS)
+    return log.join_sessions(*inputs.load_once(spark, data_dir, database)).select(log.LOG_COLUMNS)
 
 
-def session_join_left(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_join_left(spark: SparkSession, data_dir: str | None, database: Database | None = None) -> DataFrame:
     """The session log, plus the sessions without a timestamp row."""
-    return log.join_sessions(*inputs.load(spark, data_dir), "left").drop("has_channel_row")
+    return log.join_sessions(*inputs.load_once(spark, data_dir, database), "left").drop("has_channel_row")
 
 
-def session_join_right(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_join_right(spark: SparkSession, data_dir: str | None, database: Database | None = None) -> DataFrame:
     """The session log, plus the timestamps of unknown sessions."""
-    return log.join_sessions(*inputs.load(spark, data_dir), "right").drop("has_timestamp_row")
+    return log.join_sessions(*inputs.load_once(spark, data_dir, database), "right").drop("has_timestamp_row")
 
 
-def session_join_full(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_join_full(spark: SparkSession, data_dir: str | None, database: Database | None = None) -> DataFrame:
     """The session log, plus the unmatched rows of both tables."""
-    return log.reconcile(*inputs.load(spark, data_dir))
+    return log.reconcile(*inputs.load_once(spark, data_dir, database))
 
 
-def session_join_semi(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_join_semi(spark: SparkSession, data_dir: str | None, database: Database | None = None) -> DataFrame:
     """The sessions that have a timestamp row, without multiplying them."""
-    return log.seen_sessions(*inputs.load(spark, data_dir))
+    return log.seen_sessions(*inputs.load(spark, data_dir, database))
 
 
-def session_join_anti(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_join_anti(spark: SparkSession, data_dir: str | None, database: Database | None = None) -> DataFrame:
     """The sessions that never got a timestamp row."""
-    return log.unseen_sessions(*inputs.load(spark, data_dir))
+    return log.unseen_sessions(*inputs.load(spark, data_dir, database))
 
 
 def session_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,10 +76,24 @@ def session_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.key_audit(*inputs.load(spark, data_dir))
 
 
-def session_log_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def session_log_export(
+    spark: SparkSession, data_dir: str | None, output_dir: str | None = None, database: Database | None = None
+) -> DataFrame:
     """The session log numbered in time order, also written as CSV files to ``session_log``."""
     output_dir = output_dir or scratch_folder(spark, "export")
-    return log.export_log(*inputs.load(spark, data_dir), f"{output_dir}/session_log")
+    return log.export_log(*inputs.load_once(spark, data_dir, database), f"{output_dir}/session_log")
+
+
+def database_session_log(
+    spark: SparkSession, data_dir: str | None, output_dir: str | None = None, database: Database | None = None
+) -> DataFrame:
+    """The session log with its months, stored once and with three reports made from the stored copy."""
+    return log.publish_log(*inputs.load_once(spark, data_dir, database), output_dir or scratch_folder(spark, "log"))
+
+
+def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's open sessions, and the most that were open at one instant."""
+    return concurrency.daily_peaks(read_table(spark, data_dir, inputs.TIMESTAMP_TABLE))
 
 
 def id_range(spark: SparkSession, data_dir: str) -> DataFrame:

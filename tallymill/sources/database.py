@@ -13,6 +13,7 @@ Bound = int | float | date | datetime
 
 _DERBY = "jdbc:derby:"
 _SECONDS_PER_DAY = 86_400
+_CELLS_PER_RANGE = 256
 
 
 @dataclass(frozen=True)
@@ -36,9 +37,9 @@ def read_database_table(
     """Read every row of ``table``, with the column names and types that the database reports.
 
     The read is divided among ``database.connections`` tasks by the column ``split_on``. With
-    ``bounds`` the tasks take equal ranges between them. Without, an integer column is divided by
-    remainder and a date or time column by its rows per day, so that stray ids and placeholder dates
-    cannot unbalance them; any other column is divided between its extremes. Nulls and values beyond
+    ``bounds`` the tasks take equal ranges between them. Without, an integer, date or time column
+    is divided into ranges of equally many rows, so that an index serves each task and stray ids and
+    placeholder dates cannot unbalance them; any other column is divided between its extremes. Nulls and values beyond
     the bounds are always read, so the division never changes the result.
 
     Timestamps without a zone become ``timestamp_ntz``. Names in capitals, which is how some
@@ -49,7 +50,7 @@ def read_database_table(
     if bounds is not None:
         conditions = _by_range(split_on, _equal_steps(*bounds, database.connections))
     elif isinstance(split_type, IntegralType):
-        conditions = _by_remainder(split_on, database.connections)
+        conditions = _by_range(split_on, _integer_cuts(spark, database, table, split_on))
     else:
         conditions = _by_range(split_on, _measured_cuts(spark, database, table, split_on, split_type))
     predicates = [f"{conditions[0]} OR {split_on} IS NULL", *conditions[1:]] if conditions else None
@@ -102,6 +103,29 @@ def _measured_cuts(spark: SparkSession, database: Database, table: str, column:
     return [cut.date() for cut in cuts] if isinstance(kind, DateType) else cuts
 
 
+def _integer_cuts(spark: SparkSession, database: Database, table: str, column: str) -> list[int]:
+    """Ask the database for counts per cell of a range, and again within each cell that holds too many rows."""
+
+    def cells(rows: str, cell: str) -> list[tuple[int, int, int]]:
+        measures = "MIN(id) AS low, MAX(id) AS high, COUNT(*) AS cell_rows"
+        query = f"(SELECT {measures} FROM (SELECT {column} AS id, {cell} AS cell FROM {table} WHERE {rows}) ids GROUP BY cell) cells"
+        return sorted(_read(spark, database, query).selectExpr("bigint(low)", "bigint(high)", "bigint(cell_rows)").collect())
+
+    waiting, measured = cells(f"{column} IS NOT NULL", "0"), []
+    total = sum(rows for _, _, rows in waiting)
+    while waiting:
+        low, high, rows = whole = waiting.pop()
+        parts = [whole]
+        if low < high and 2 * rows * database.connections > total:
+            # Braces are JDBC escapes, which each database rewrites into its own dialect.
+            cell = f"{{fn FLOOR({column} / {(high - low) // _CELLS_PER_RANGE + 1})}}"
+            parts = cells(f"{column} >= {low} AND {column} <= {high}", cell)
+        (waiting if len(parts) > 1 else measured).extend(parts)
+    measured.sort()
+    before = list(accumulate((rows for _, _, rows in measured), initial=0))
+    return [measured[bisect_right(before, row) - 1][0] for row in _equal_steps(0, total, database.connections) if total]
+
+
 def _equal_steps(low: Bound, high: Bound, parts: int) -> list[Bound]:
     return [low + (high - low) * part // parts for part in range(1, parts)]
 
@@ -119,11 +143,6 @@ def _equal_shares(rows_per_day: Iterable[tuple[date, int]], parts: int) -> list[
     return [time_of_row(position) for position in _equal_steps(0, before[-1], parts)] if days else []
 
 
-def _by_remainder(column: str, parts: int) -> list[str]:
-    # Braces are JDBC escapes, which each database rewrites into its own dialect.
-    return [f"ABS({{fn MOD({column}, {parts})}}) = {remainder}" for remainder in range(parts)]
-
-
 def _by_range(column: str, cuts: Iterable[Bound]) -> list[str]:
     limits = [_literal(cut) for cut in sorted(set(cuts))]
     if not limits:

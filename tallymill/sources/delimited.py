@@ -65,15 +65,19 @@ def parse_with_header(
     """Parse files whose line 1 names the columns. All columns are text, named in lower case.
 
     The names come from the first header found, or from ``default_names`` if there is no file. The
-    other headers are checked as the rows are read, and one that differs is an error.
+    other headers are checked as the rows are read. Case and quotes may differ; other names are an error.
     """
     first = numbered_lines.where("line_no = 1").select(F.lower("line")).first()
     if first is None:
         return parse_records(numbered_lines, _text_schema(default_names), options=options)
     names = next(csv.reader(first, delimiter=(options or {}).get("sep", ",")))
+    # One field more than expected shows a header that goes on.
+    fields = [f"_c{position}" for position in range(len(names) + 1)]
+    header = F.from_csv(F.lower("line"), _text_schema(fields), {**CSV_OPTIONS, "sep": (options or {}).get("sep", ",")})
+    found = F.array(*(F.coalesce(header[field], F.lit("")) for field in fields))
     is_record = (
         F.when(F.expr("line_no != 1"), True)
-        .when(F.lower("line") == first[0], False)
+        .when(found == F.lit([*names, ""]), False)
         .otherwise(F.expr("raise_error('The files have different headers; see ' || file_name)"))
     )
     return parse_records(numbered_lines.where(is_record), _text_schema(names), options=options)

@@ -58,6 +58,8 @@ IN_ANY_ORDER = {
     freight.cheapest_vendor_per_lane: freight_sql.CHEAPEST_VENDORS,
     freight.lane_weekly_cost_change: freight_sql.WEEKLY_CHANGE,
     freight.vendor_price_index: freight_sql.PRICE_INDEX,
+    freight.freight_round_trips: freight_sql.CHEAPEST_WAYS_BACK,
+    freight.lane_rate_history: freight_sql.PRICE_PERIODS,
     survey.survey_csv_load: survey_sql.DELIVERED_RESPONSES,
     survey.language_mentions: survey_sql.MENTIONS,
     survey.language_used_vs_wanted: survey_sql.USED_VS_WANTED,
@@ -74,6 +76,8 @@ IN_ANY_ORDER = {
     sessions.session_join_anti: sessions_sql.UNSEEN_SESSIONS,
     sessions.session_key_audit: sessions_sql.KEY_AUDIT,
     sessions.session_log_export: sessions_sql.NUMBERED_LOG,
+    sessions.database_session_log: sessions_sql.LOG_WITH_MONTHS,
+    sessions.peak_concurrent_sessions: sessions_sql.DAILY_PEAKS,
     sessions.id_range: sessions_sql.ID_RANGE,
     sessions.daily_active_users: sessions_sql.DAILY_USERS,
     sessions.monthly_retention_cohorts: sessions_sql.RETENTION,

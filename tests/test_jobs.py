@@ -14,6 +14,7 @@ from tallymill.jobs import (
     ingest,
     load_table,
     run_query,
+    session_log,
     station_minimums,
     top_languages,
     transfer_costs,
@@ -112,6 +113,8 @@ def test_database_jobs_take_their_connection_from_a_file(spark, tmp_path, output
 
     active_users.main(["--connection", str(connection), "--output", output])
     assert rows_of(spark.read.parquet(f"{output}/monthly_users")) == [("2024-02", 1)]
+    session_log.main(["--connection", str(connection), "--channel-table", "user_session_channel", "--output", output])
+    assert rows_of(spark.read.parquet(f"{output}/session_log")) == [(1, 5, "email", timestamps[0][1], "2024-02")]
     table = ["--table", "raw_data.session_timestamp", "--split-on", "sessionid", "--bounds", "0", "3"]
     load_table.main(["--connection", str(connection), *table, "--output", output])
     assert_same_rows(spark.read.parquet(f"{output}/rows"), timestamps)

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tallymill.operators import graphs
 from tallymill.plans.freight import queries as freight
 from tallymill.plans.orders import queries as orders
 from tallymill.plans.sessions import activity, channels, log, views
@@ -19,6 +20,15 @@ def whole_plans(settings):
     settings({"spark.sql.maxMetadataStringLength": "2000"})
 
 
+@pytest.fixture
+def written(spark, monkeypatch):
+    """Every DataFrame that is written during a test."""
+    frames, kind = [], type(spark.range(1))
+    writer = kind.write
+    monkeypatch.setattr(kind, "write", property(lambda rows: frames.append(rows) or writer.fget(rows)))
+    return frames
+
+
 def columns_read(plan):
     return {tuple(re.findall(r"(\w+):", schema)) for schema in re.findall(r"ReadSchema: struct<(.*?)>", plan)}
 
@@ -59,6 +69,27 @@ def test_a_line_is_parsed_once(spark, odd_dir, query, parser):
     assert executed_plan(query(spark, odd_dir)).count(parser) == 1
 
 
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [
+        (freight.parse_transfer_costs, "transfer_cost_text"),
+        (freight.transfer_quotes_validate, "transfer_cost_text"),
+        (orders.orders_csv_validate, "customer_orders_csv"),
+    ],
+)
+def test_a_job_with_two_outputs_reads_its_input_once(spark, odd_dir, written, query, table):
+    written.append(query(spark, odd_dir))
+    assert sum(any(table in file for file in rows.inputFiles()) for rows in written) == 1
+
+
+def test_a_step_of_the_route_search_broadcasts_its_frontier_and_leaves_the_edges_in_place(spark, settings, written):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "5k"})
+    edges = spark.range(50_000).selectExpr("id AS source", "if(id < 3, id + 1, xxhash64(id)) AS target", "1 AS cost")
+    assert graphs.cheapest_paths(edges, spark.range(1).toDF("node")).count() == 5
+    plan = executed_plan(written[3])
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_a_ranking_needs_no_full_sort(spark, odd_dir):
     ranking = mentions.top_languages(read_table(spark, odd_dir, "survey_responses"), "have")
     assert "TakeOrderedAndProject" in executed_plan(ranking)

@@ -18,6 +18,13 @@ def completed_folders(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in found)
 
 
+def existing_folders(spark: SparkSession, parent: str, names: set[str]) -> list[str]:
+    """The paths of those of ``names`` that are in the folder ``parent``."""
+    file_system, hadoop_path = _file_system(spark, parent)
+    found = {status.getPath().getName() for status in file_system.listStatus(hadoop_path)}
+    return [f"{parent}/{name}" for name in sorted(found & names)]
+
+
 def folder_bytes(spark: SparkSession, path: str) -> int:
     file_system, hadoop_path = _file_system(spark, path)
     return file_system.getContentSummary(hadoop_path).getLength()
@@ -31,9 +38,9 @@ class OwnFolders:
         self._temporary = temporary
         self._paths: set[str] = set()
 
-    def write(self, rows: DataFrame, path: str) -> None:
+    def write(self, rows: DataFrame, path: str, partition_by: str | None = None) -> None:
         """Write ``rows`` to ``path``. A temporary folder is removed when the application ends."""
-        rows.write.option(_MARK_SUCCESS, "true").parquet(path, mode="overwrite")
+        rows.write.option(_MARK_SUCCESS, "true").parquet(path, mode="overwrite", partitionBy=partition_by)
         self._paths.add(path)
         if self._temporary:
             file_system, hadoop_path = _file_system(self._spark, path)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import join_nullable_keys
-from tallymill.storage.folders import OwnFolders, completed_folders, folder_bytes
+from tallymill.storage.folders import OwnFolders, completed_folders, existing_folders, folder_bytes
 
 
 class _Commit(NamedTuple):
@@ -36,7 +36,10 @@ class VersionedTable:
 
     With ``keys``, the rows written for a key replace all its earlier rows. Without, rows are
     appended. One writer at a time is assumed. It removes superseded folders that it wrote itself,
-    and leaves those of earlier runs alone.
+    and leaves those of earlier runs alone; :meth:`superseded_folders` lists them.
+
+    ``period`` names a whole-number column without nulls, such as a month, that is part of the keys.
+    Each folder then has a subfolder per period, and a lookup opens only the periods that it asks for.
     """
 
     def __init__(
@@ -46,12 +49,14 @@ class VersionedTable:
         schema: str,
         keys: Sequence[str] = (),
         max_folders: int = 16,
+        period: str | None = None,
     ):
         self._spark = spark
         self._path = path
         self._schema = schema
         self._keys = list(keys)
         self._max_folders = max_folders
+        self._period = period
         self._written = OwnFolders(spark)
 
     def has_versions(self, before: int | None = None) -> bool:
@@ -72,9 +77,16 @@ class VersionedTable:
         without being shuffled.
         """
         commits = self._live_commits(before)
+        periods = self._period and {f"period={row[0]}" for row in wanted.select(self._period).distinct().collect()}
+        rows = self._scan(commits, periods)
         if len(commits) <= 1 or not self._keys:
-            return join_nullable_keys(self._scan(commits), wanted, wanted.columns, "left_semi")
-        return self._newest(join_nullable_keys(self._scan_with_folder(commits), wanted, self._keys, "left_semi"))
+            return join_nullable_keys(rows, wanted, wanted.columns, "left_semi")
+        return self._newest(join_nullable_keys(_with_folder(rows), wanted, self._keys, "left_semi"))
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that neither the current rows nor a replay of the newest version need."""
+        needed = {*self._live_commits(), *self._live_commits(before=self.next_version() - 1)}
+        return [self._path_of(commit) for commit in self._commits() if commit not in needed]
 
     def write(self, changes: DataFrame, version: int) -> DataFrame:
         """Commit ``changes`` as ``version``, and return them as stored."""
@@ -105,15 +117,19 @@ class VersionedTable:
     def _commit(self, rows: DataFrame, commit: _Commit, keep: list[_Commit]) -> DataFrame:
         # The state that this version builds on stays, for readers under way and for a replay.
         self._written.remove_all_but(set(map(self._path_of, keep)))
-        self._written.write(rows, self._path_of(commit))
+        if self._period:
+            rows = rows.withColumn("period", F.col(self._period)).hint("rebalance", "period")
+        self._written.write(rows, self._path_of(commit), self._period and "period")
         return self._scan([commit])
 
+    def _commits(self) -> list[_Commit]:
+        return list(map(_Commit.from_folder, completed_folders(self._spark, f"{self._path}/versions-*")))
+
     def _live_commits(self, before: int | None = None) -> list[_Commit]:
         """The commits that no wider one covers, oldest first."""
-        commits = map(_Commit.from_folder, completed_folders(self._spark, f"{self._path}/versions-*"))
         live: list[_Commit] = []
         limit = math.inf if before is None else before
-        for commit in sorted(commits, key=lambda commit: (-commit.last, commit.first)):
+        for commit in sorted(self._commits(), key=lambda commit: (-commit.last, commit.first)):
             if commit.last < limit:
                 live.insert(0, commit)
                 limit = commit.first
@@ -125,7 +141,7 @@ class VersionedTable:
         oldest, changes = self._scan(commits[:1]), self._scan(commits[1:])
         unchanged = join_nullable_keys(oldest, changes.select(self._keys), self._keys, "left_anti")
         if len(commits) > 2:
-            changes = self._newest(self._scan_with_folder(commits[1:]))
+            changes = self._newest(_with_folder(changes))
         return unchanged.unionByName(changes)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
@@ -133,11 +149,15 @@ class VersionedTable:
         recency = F.rank().over(Window.partitionBy(self._keys).orderBy(F.desc("_folder")))
         return rows.withColumn("_recency", recency).where("_recency = 1").drop("_folder", "_recency")
 
-    def _scan_with_folder(self, commits: list[_Commit]) -> DataFrame:
-        return self._scan(commits).withColumn("_folder", F.expr("split_part(_metadata.file_path, '/', -2)"))
-
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*map(self._path_of, commits))
+    def _scan(self, commits: list[_Commit], subfolders: set[str] | None = None) -> DataFrame:
+        paths = list(map(self._path_of, commits))
+        if subfolders is not None:
+            paths = [found for path in paths for found in existing_folders(self._spark, path, subfolders)]
+        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
 
     def _path_of(self, commit: _Commit) -> str:
         return f"{self._path}/{commit.folder}"
+
+
+def _with_folder(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_folder", F.regexp_extract("_metadata.file_path", r".*/versions-(\d+-\d+)/", 1))

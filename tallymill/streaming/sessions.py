@@ -4,6 +4,9 @@ Exact distinct counts without a watermark must remember everything seen. Spark's
 ``dropDuplicates`` would keep that on the executors and send each row of a hot session to one task.
 These jobs keep it in Parquet tables instead, and work on each micro-batch with batch operators,
 which pre-aggregate and split hot keys. Only new facts and changed results are written.
+
+Facts and results are stored by month, and rows looked up by session are stored in order of session.
+A batch reads the months and the stretches of sessions that it touches, and no others.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,17 +19,14 @@ from tallymill.storage.scratch import WorkingTable, materialize
 from tallymill.storage.versioned import VersionedTable
 from tallymill.streaming.job import StreamJob
 
+_ID_RANGES = 32
 
-class _Facts(VersionedTable):
-    """A table in which every different row is recorded once, by the first batch that has it.
 
-    ``time`` names a column that is never null and mostly rises as rows arrive. A batch is then
-    compared only with the rows from its own earliest time on.
-    """
+class _Facts(VersionedTable):
+    """A table by ``month`` in which every different row is recorded once, by the first batch that has it."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, time: str | None = None):
-        super().__init__(spark, path, schema)
-        self._time = time
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, schema, period="month")
         self._arrived = WorkingTable(spark, "arrived")
 
     def record(self, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -34,15 +34,26 @@ class _Facts(VersionedTable):
         rows = rows.distinct()
         if self.has_versions(before=batch_id):
             rows = self._arrived.save(rows)
-            known = self.read_matching(rows, before=batch_id)
-            if self._time:
-                # A constant bound lets Parquet skip the files of older batches.
-                earliest = rows.selectExpr(f"string(min({self._time}))").first()[0]
-                known = known.where(F.col(self._time) >= F.lit(earliest).cast(rows.schema[self._time].dataType))
-            rows = join_nullable_keys(rows, known, rows.columns, "left_anti")
+            rows = join_nullable_keys(rows, self.read_matching(rows, before=batch_id), rows.columns, "left_anti")
         return self.write(rows, batch_id)
 
 
+def _by_session(rows: DataFrame) -> DataFrame:
+    """The different rows in order, with ``sessionid`` as their first column."""
+    return rows.distinct().orderBy(rows.columns)
+
+
+def _near_sessions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """``stored`` within a few constant ranges around the session ids of ``arrived``, so Parquet skips the rest."""
+    ids = arrived.select("sessionid").dropna()
+    low, high = ids.selectExpr("min(sessionid)", "max(sessionid)").first()
+    if low is None:
+        return stored.limit(0)
+    stretches = ids.groupBy(F.expr(f"sessionid div {(high - low) // _ID_RANGES + 1}"))
+    ranges = stretches.agg(F.min("sessionid"), F.max("sessionid")).collect()
+    return stored.where(" OR ".join(f"sessionid >= {first} AND sessionid <= {last}" for _, first, last in ranges))
+
+
 def _add_counts(totals: VersionedTable, added: DataFrame, keys: list[str], batch_id: int) -> None:
     """Upsert ``totals`` with the counts in ``added`` on top."""
     if totals.has_versions(before=batch_id):
@@ -56,8 +67,9 @@ class MonthlyUsers(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._halves = _Facts(spark, f"{folder}/halves", "sessionid bigint, userid bigint, month int")
-        self._active = _Facts(spark, f"{folder}/active", "month int, userid bigint", time="month")
+        self._users = VersionedTable(spark, f"{folder}/users", "sessionid bigint, userid bigint")
+        self._months = VersionedTable(spark, f"{folder}/months", "sessionid bigint, month int")
+        self._active = _Facts(spark, f"{folder}/active", "month int, userid bigint")
         self._counts = VersionedTable(spark, f"{folder}/result", "month string, mau bigint", ["month"])
 
     def prepare(self, channels: DataFrame, timestamps: DataFrame) -> DataFrame:
@@ -67,26 +79,19 @@ class MonthlyUsers(StreamJob):
         return halves.where("sessionid IS NOT NULL")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        new = self._halves.record(batch, batch_id)
-        pairs = self._pairs(new, self._halves.read(before=batch_id + 1))
-        if self._halves.has_versions(before=batch_id):
-            pairs = pairs.union(self._pairs(self._halves.read(before=batch_id), new))
-        newly_active = self._active.record(pairs, batch_id)
+        # A half that arrives again is stored again. It only repeats pairs, and those count once.
+        users = self._users.write(_by_session(batch.where("month IS NULL").drop("month")), batch_id)
+        months = self._months.write(_by_session(batch.where("month IS NOT NULL").drop("userid")), batch_id)
+        pairs = users.join(_near_sessions(self._months.read(before=batch_id + 1), users), "sessionid")
+        if self._users.has_versions(before=batch_id):
+            pairs = pairs.union(_near_sessions(self._users.read(before=batch_id), months).join(months, "sessionid"))
+        newly_active = self._active.record(pairs.select("month", "userid"), batch_id)
         added = newly_active.groupBy("month").agg(F.count("userid").alias("mau"))
         _add_counts(self._counts, added.withColumn("month", month_label("month")), ["month"], batch_id)
 
     def result(self) -> DataFrame:
         return self._counts.read()
 
-    @staticmethod
-    def _pairs(users: DataFrame, months: DataFrame) -> DataFrame:
-        return (
-            users.where("month IS NULL")
-            .drop("month")
-            .join(months.where("month IS NOT NULL").drop("userid"), "sessionid")
-            .select("month", "userid")
-        )
-
 
 class HourlySessions(StreamJob):
     """Sessions and users per channel and hour, from known channels and a stream of timestamps."""
@@ -94,19 +99,21 @@ class HourlySessions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._channels: DataFrame | None = None
-        self._keys = ["hour_start", "channel"]
-        cell = "hour_start timestamp_ntz, channel string"
-        self._present = _Facts(spark, f"{folder}/present", f"{cell}, is_user boolean, id bigint", time="hour_start")
-        self._counts = VersionedTable(spark, f"{folder}/result", f"{cell}, sessions bigint, users bigint", self._keys)
+        self._keys = ["month", "hour_start", "channel"]
+        cell = "month int, hour_start timestamp_ntz, channel string"
+        self._present = _Facts(spark, f"{folder}/present", f"{cell}, is_user boolean, id bigint")
+        counts = f"{cell}, sessions bigint, users bigint"
+        self._counts = VersionedTable(spark, f"{folder}/result", counts, self._keys, period="month")
 
     def prepare(self, channels: DataFrame, timestamps: DataFrame) -> DataFrame:
-        self._channels = materialize(channels.select("sessionid", "userid", "channel").distinct(), "channels")
+        self._channels = materialize(_by_session(channels.select("sessionid", "userid", "channel")), "channels")
         return timestamps.where("ts IS NOT NULL").select("sessionid", hour_start("ts").alias("hour_start"))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         present = (
             batch.distinct()
-            .join(self._channels, "sessionid")
+            .join(_near_sessions(self._channels, batch), "sessionid")
+            .withColumn("month", month_number("hour_start"))
             .selectExpr(*self._keys, "stack(2, false, sessionid, true, userid) AS (is_user, id)")
             .where("id IS NOT NULL")
         )
@@ -118,35 +125,37 @@ class HourlySessions(StreamJob):
         _add_counts(self._counts, added, self._keys, batch_id)
 
     def result(self) -> DataFrame:
-        return self._counts.read()
+        return self._counts.read().drop("month")
 
 
 class UserVisits(StreamJob):
     """Each user's visits, from known channels and a stream of timestamps.
 
-    A late row may extend a visit or unite two, so a batch rewrites all visits of the users in it.
+    A late row may extend a visit or unite two, so a batch rewrites the visits of each user and month
+    in it. A visit over the turn of a month is stored in two parts, which the result unites.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 30):
         super().__init__(spark, folder)
         self._users: DataFrame | None = None
         self._gap_minutes = gap_minutes
-        self._moments = _Facts(spark, f"{folder}/moments", "userid bigint, ts timestamp_ntz", time="ts")
-        visit = "userid bigint, visit_start timestamp_ntz, visit_end timestamp_ntz, moments bigint"
-        self._visits = VersionedTable(spark, f"{folder}/result", visit, ["userid"])
+        self._keys = ["month", "userid"]
+        self._moments = _Facts(spark, f"{folder}/moments", "month int, userid bigint, ts timestamp_ntz")
+        visit = "month int, userid bigint, start timestamp_ntz, end timestamp_ntz, weight bigint"
+        self._visits = VersionedTable(spark, f"{folder}/result", visit, self._keys, period="month")
 
     def prepare(self, channels: DataFrame, timestamps: DataFrame) -> DataFrame:
-        self._users = materialize(channels.select("sessionid", "userid").dropna().distinct(), "users")
+        self._users = materialize(_by_session(channels.select("sessionid", "userid").dropna()), "users")
         return timestamps.where("ts IS NOT NULL").select("sessionid", "ts")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        moments = skew_join(self._users, batch, "sessionid").select("userid", "ts")
-        new = self._moments.record(moments, batch_id)
-        spans = new.selectExpr("userid", "ts AS start", "ts AS end", "1L AS weight")
+        moments = skew_join(_near_sessions(self._users, batch), batch, "sessionid")
+        new = self._moments.record(moments.select(month_number("ts").alias("month"), "userid", "ts"), batch_id)
+        spans = new.selectExpr(*self._keys, "ts AS start", "ts AS end", "1L AS weight")
         if self._visits.has_versions(before=batch_id):
-            spans = spans.union(self._visits.read_matching(new.select("userid").distinct(), batch_id))
-        visits = merge_spans(spans, ["userid"], self._gap_minutes)
-        self._visits.write(visits.toDF("userid", "visit_start", "visit_end", "moments"), batch_id)
+            spans = spans.union(self._visits.read_matching(new.select(self._keys).distinct(), batch_id))
+        self._visits.write(merge_spans(spans, self._keys, self._gap_minutes), batch_id)
 
     def result(self) -> DataFrame:
-        return self._visits.read()
+        visits = merge_spans(self._visits.read(), ["userid"], self._gap_minutes)
+        return visits.toDF("userid", "visit_start", "visit_end", "moments")

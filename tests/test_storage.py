@@ -20,6 +20,14 @@ from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of,
 SCHEMA = "key string, value int"
 
 
+def test_folders_that_earlier_runs_left_behind_are_listed(spark, tmp_path):
+    for version in range(4):
+        table = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"])
+        table.replace(frame(spark, [("a", version)], SCHEMA), version)
+    assert [folder[-2:] for folder in table.superseded_folders()] == ["00", "01"]
+    assert len(list(tmp_path.iterdir())) == 4
+
+
 def test_upserts_replace_all_rows_of_a_key_across_merges(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], max_folders=2)
     assert rows_of(table.read()) == []

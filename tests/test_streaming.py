@@ -1,6 +1,7 @@
 """Streams give the batch answer however their input arrives, and after being stopped midway."""
 
 import random
+from datetime import datetime
 from functools import partialmethod
 from pathlib import Path
 
@@ -81,7 +82,27 @@ def test_a_stream_that_keeps_running_merges_its_folders(spark, tmp_path, monkeyp
     visits = job.catch_up(read_table(spark, tables, "user_session_channel"), timestamps)
     assert_matches_sql(visits, sql.USER_VISITS, tables)
     assert (tmp_path / "state" / "checkpoint" / "commits" / "5").exists()
-    assert len({Path(file).parent for file in visits.inputFiles()}) <= 3
+    assert len({Path(file).parents[1] for file in visits.inputFiles()}) <= 3
+
+
+@pytest.mark.parametrize("stream", [queries.stream_monthly_active_users, *sorted(CHANNELS_KNOWN_BEFOREHAND, key=str)])
+def test_a_batch_with_a_very_late_row_reads_only_the_months_that_it_touches(spark, stream, tmp_path):
+    history = [(month, datetime(2023, month, 28, 23, 50)) for month in range(1, 13)]
+    channels = [(session % 3, session, "ads") for session in range(1, 14)]
+    tables = write_tables(tmp_path / "in", user_session_channel=channels, session_timestamp=history)
+    stream(spark, tables, str(tmp_path / "state"))
+
+    # The files of all other months are spoilt on purpose, so that reading one would fail.
+    touched = {f"period={2023 * 12 + month - 1}" for month in (3, 12)}
+    others = {file: file.read_bytes() for file in (tmp_path / "state").glob("*/*/period=*/part-*") if file.parent.name not in touched}
+    for file in others:
+        file.write_bytes(b"spoilt")
+    write_tables(tmp_path / "in", 1, session_timestamp=[(2, datetime(2023, 3, 1, 0, 5)), (13, datetime(2023, 12, 30))])
+    stream(spark, tables, str(tmp_path / "state"))
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert len(others) >= 10
+    assert_matches_sql(stream(spark, tables, str(tmp_path / "state")), STREAMS[stream], tables)
 
 
 def test_each_line_stands_once_in_both_folders_after_a_replay(spark, tmp_path):

@@ -37,7 +37,8 @@ def two_decimals(column: str) -> Column:
     # of two, which decimals multiply exactly. The largest have 39 digits, so the last is kept apart.
     exponent = f"greatest(floor(log2(abs({value}))) - 61, 0)"
     whole = f"bigint(abs({value}) / pow(2, {exponent}))"
-    power = f"CAST(CAST(bigint(pow(2, {exponent} div 2)) AS decimal(11)) * bigint(pow(2, ({exponent} + 1) div 2)) AS decimal(21))"
+    half, other_half = (f"bigint(pow(2, ({exponent} + {odd}) div 2))" for odd in (0, 1))
+    power = f"CAST(CAST({half} AS decimal(11)) * {other_half} AS decimal(21))"
     ones = f"CAST({whole} % 10 * {power} AS decimal(22))"
     tens = f"CAST({whole} div 10 AS decimal(18)) * {power} + CAST(({ones} - {ones} % 10) / 10 AS decimal(21))"
     digits = f"concat(if({value} < 0, '-', ''), {tens}, {ones} % 10, '.00')"

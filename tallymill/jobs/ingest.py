@@ -20,7 +20,9 @@ from tallymill.sources.lines import read_file_lines, read_lines, read_numbered_l
 
 def main(argv: list[str] | None = None) -> None:
     parser = job_parser(__doc__)
-    parser.add_argument("task", choices=("merge-weather", "refresh-spend", "check-orders", "check-quotes", "merge-rates"))
+    parser.add_argument(
+        "task", choices=("merge-weather", "refresh-spend", "check-orders", "check-quotes", "merge-rates")
+    )
     parser.add_argument("--input", required=True, help="delivered file, folder or pattern")
     parser.add_argument("--table", required=True, help="folder of the stored table")
     parser.add_argument("--history", help="Parquet table of earlier rows, read only if --table is still empty")

@@ -14,7 +14,9 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     database = read_connection(args.connection)
-    tables = inputs.from_database(start_session("session log"), database, args.schema, args.channel_table, args.timestamp_table)
+    tables = inputs.from_database(
+        start_session("session log"), database, args.schema, args.channel_table, args.timestamp_table
+    )
     log.publish_log(*tables.copied(), args.output)
 
 

@@ -37,7 +37,9 @@ def find_lookalikes(
     if not 0 < threshold <= 1 or not 0 < miss_chance < 1:
         raise ValueError("min_similarity must be above 0 and at most 1, and miss_chance between 0 and 1.")
 
-    sets, set_count = materialize_and_count(_sketches(holdings, threshold, miss_chance).where(f"size >= {min_size}"), "sets")
+    sets, set_count = materialize_and_count(
+        _sketches(holdings, threshold, miss_chance).where(f"size >= {min_size}"), "sets"
+    )
     signatures = sets.selectExpr("explode(signatures) AS signature", "size", "owner", *_MASKS)
     others = signatures.toDF("signature", *(f"other_{name}" for name in signatures.columns[1:]))
     smallest = (
@@ -47,7 +49,9 @@ def find_lookalikes(
         .select("signature", "set.*")
     )
     partners = WorkingTable(holdings.sparkSession, "partners")
-    found = partners.save(_best_partner(_similar_pairs(join_lookup(signatures, smallest, "signature"), holdings, threshold)))
+    found = partners.save(
+        _best_partner(_similar_pairs(join_lookup(signatures, smallest, "signature"), holdings, threshold))
+    )
     for in_slice in _growing_slices(set_count, first_slice_sets):
         meetings = signatures.join(found, "owner", "left_anti").join(others.where(in_slice), "signature")
         found = partners.save(_best_partner(found.unionByName(_similar_pairs(meetings, holdings, threshold))))
@@ -61,7 +65,9 @@ def _sketches(holdings: DataFrame, threshold: Fraction, miss_chance: float) -> D
     bands = math.ceil(math.log(miss_chance) / math.log(1 - agree)) if agree < 1 else 1
     lowest = [[f"min(xxhash64(code, {band * per_band + row}))" for row in range(per_band)] for band in range(bands)]
     signatures = ", ".join(f"xxhash64({band}, {', '.join(values)})" for band, values in enumerate(lowest))
-    masks = [f"bit_or(if(bit div 64 = {word}, shiftleft(1L, bit % 64), 0L)) AS {name}" for word, name in enumerate(_MASKS)]
+    masks = [
+        f"bit_or(if(bit div 64 = {word}, shiftleft(1L, bit % 64), 0L)) AS {name}" for word, name in enumerate(_MASKS)
+    ]
     return (
         holdings.selectExpr("owner", "xxhash64(item) AS code", f"pmod(hash(item), {64 * len(_MASKS)}) AS bit")
         .groupBy("owner")

@@ -53,7 +53,9 @@ def recommend_by_taste(owned: DataFrame, popularity: DataFrame, tastes: DataFram
     owners = owned.join(tastes, "user").groupBy("taste", "item").agg(F.expr("count(*) AS owners"))
     in_use = [row.taste for row in tastes.select("taste").distinct().orderBy("taste").collect()]
     every_item = popularity.withColumn("taste", F.explode(F.lit(in_use).cast("array<int>")))
-    numbered = number_rows(every_item.join(owners, ["taste", "item"], "left"), ["taste", F.desc("owners"), "rank"], "row")
+    numbered = number_rows(
+        every_item.join(owners, ["taste", "item"], "left"), ["taste", F.desc("owners"), "rank"], "row"
+    )
     rankings = numbered.select("taste", "item", ((F.col("row") - 1) % max(1, popularity.count()) + 1).alias("rank"))
     candidates = _most_popular_ranks(owned, k).join(tastes, "user").join(rankings, ["taste", "rank"])
     new = candidates.join(owned, ["user", "item"], "left_anti")

@@ -31,8 +31,12 @@ def fit_with_prior(
         (F.lit(1) if weight is None else weight).cast("double").alias("_weight"),
     )
     neutral = examples.sparkSession.range(len(terms), numPartitions=1).select(
-        *((F.col("id") == place).cast("double") for place in range(len(terms))), F.lit(_NEUTRAL[family]), F.lit(float(prior))
+        *((F.col("id") == place).cast("double") for place in range(len(terms))),
+        F.lit(_NEUTRAL[family]),
+        F.lit(float(prior)),
     )
     vectors = VectorAssembler(inputCols=list(terms), outputCol="features").transform(real.union(neutral))
-    learner = GeneralizedLinearRegression(family=family, labelCol="_label", weightCol="_weight", fitIntercept=False, tol=1e-4)
+    learner = GeneralizedLinearRegression(
+        family=family, labelCol="_label", weightCol="_weight", fitIntercept=False, tol=1e-4
+    )
     return sum(term * float(slope) for term, slope in zip(terms.values(), learner.fit(vectors).coefficients))

@@ -31,9 +31,13 @@ def learn_tastes(owned: DataFrame, tastes: int = TASTES, iterations: int = ITERA
     for _ in range(iterations):
         purchases = join_lookup(owned, users, "user")
         items = liked.save(
-            purchases.groupBy("item").agg(F.expr("sum(say) AS owners"), *(F.expr(f"sum({own}) AS in_{n}") for n, own in enumerate(says)))
+            purchases.groupBy("item")
+            .agg(F.expr("sum(say) AS owners"), *(F.expr(f"sum({own}) AS in_{n}") for n, own in enumerate(says)))
+        )
+        overall, *sizes = (
+            size or 0.0
+            for size in items.selectExpr("sum(owners + 1)", *(f"sum(in_{n})" for n in range(tastes))).first()
         )
-        overall, *sizes = (size or 0.0 for size in items.selectExpr("sum(owners + 1)", *(f"sum(in_{n})" for n in range(tastes))).first())
         credit = f"{SMOOTHING / tastes}D * (owners - say + 1)"
         fits = ", ".join(
             f"round(sum(ln((in_{n} - {own} + {credit}) / {size + SMOOTHING / tastes * overall}D)), 6)"

@@ -41,5 +41,10 @@ def profile_fields(lines: DataFrame) -> DataFrame:
                         WHEN 100 * (integers + decimals) >= {needed} THEN 'double' ELSE 'string' END"""
     missing = F.max("present").over(Window.partitionBy("source")) - F.col("present")
     return counts.select(
-        "source", "position", missing.alias("missing"), *kinds, "distinct_values", F.expr(inferred).alias("inferred_type")
+        "source",
+        "position",
+        missing.alias("missing"),
+        *kinds,
+        "distinct_values",
+        F.expr(inferred).alias("inferred_type"),
     )

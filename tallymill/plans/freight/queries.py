@@ -85,7 +85,9 @@ def vendor_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_index(_quotes(spark, data_dir))
 
 
-def freight_round_trips(spark: SparkSession, data_dir: str, *, condition: str = round_trips.WITHIN_TWO_WEEKS) -> DataFrame:
+def freight_round_trips(
+    spark: SparkSession, data_dir: str, *, condition: str = round_trips.WITHIN_TWO_WEEKS
+) -> DataFrame:
     """Every quote with the cheapest one for the way back, by default within two weeks."""
     return round_trips.round_trips(_quotes(spark, data_dir), condition)
 

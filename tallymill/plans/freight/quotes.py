@@ -37,7 +37,9 @@ def check_quotes(lines: DataFrame) -> DataFrame:
 
 def store_checked_quotes(lines: DataFrame, output_dir: str) -> DataFrame:
     """Replace the tables ``quotes`` and ``quarantine``, and return the verdicts as stored."""
-    checked = materialize(check_quotes(lines).withColumn("text", F.expr("if(status = 'ok', NULL, text)")), "checked-lines")
+    checked = materialize(
+        check_quotes(lines).withColumn("text", F.expr("if(status = 'ok', NULL, text)")), "checked-lines"
+    )
     accepted, rejected = side_by_side(
         lines.sparkSession,
         lambda: store(checked.where("status = 'ok'").select(QUOTE_COLUMNS), f"{output_dir}/quotes"),

@@ -18,7 +18,9 @@ WITHIN_TWO_WEEKS = "datediff(return_date, quote_date) BETWEEN 0 AND 14 AND depar
 _ROWS_PER_TASK = 1_000
 
 
-def round_trips(quotes: DataFrame, condition: str = WITHIN_TWO_WEEKS, keys: Mapping[str, str] = OPPOSITE_LANE) -> DataFrame:
+def round_trips(
+    quotes: DataFrame, condition: str = WITHIN_TWO_WEEKS, keys: Mapping[str, str] = OPPOSITE_LANE
+) -> DataFrame:
     """Every dated quote, repeats included, with its number of ``return_quotes`` and the cheapest of them.
 
     A return quote agrees in ``keys``, which map names in ``OUTWARD`` to names in ``RETURN``, and meets

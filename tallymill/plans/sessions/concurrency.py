@@ -7,7 +7,6 @@ from tallymill.operators.ordering import number_rows
 from tallymill.storage.scratch import materialize
 
 _ORIGIN = "TIMESTAMP_NTZ'0001-01-01 00:00:00'"
-_MICROSECOND = "INTERVAL '0.000001' SECOND"
 _DAY = 86_400_000_000
 
 
@@ -29,8 +28,12 @@ def daily_peaks(timestamps: DataFrame) -> DataFrame:
         "session-changes",
     )
     # A row for each midnight tells how many sessions the day begins with. It follows that instant's changes.
-    midnights = changes.selectExpr(f"instant - pmod(instant, {_DAY}) AS instant", "0L AS change", "NULL AS opened").distinct()
-    levels = number_rows(changes.union(midnights), ["instant", F.desc("opened")], "row", running_sums={"level": "change"})
+    midnights = changes.selectExpr(
+        f"instant - pmod(instant, {_DAY}) AS instant", "0L AS change", "NULL AS opened"
+    ).distinct()
+    levels = number_rows(
+        changes.union(midnights), ["instant", F.desc("opened")], "row", running_sums={"level": "change"}
+    )
     days = levels.groupBy(F.expr(f"int((instant - pmod(instant, {_DAY})) div {_DAY}) AS number")).agg(
         F.expr(f"sum(if(pmod(instant, {_DAY}) > 0, opened, if(opened IS NULL, level, 0))) AS open_sessions"),
         F.expr(f"max(struct(level, -pmod(instant, {_DAY}) AS earliness)) AS peak"),
@@ -38,6 +41,7 @@ def daily_peaks(timestamps: DataFrame) -> DataFrame:
     )
     # On the days up to the next change, the sessions left open stay as they are.
     quiet_days = F.when(F.col("left_open") > 0, F.lead("number").over(Window.orderBy("number")) - F.col("number") - 1)
+    time_of_peak = "if(later = 0, -peak.earliness, 0) * INTERVAL '0.000001' SECOND"
     return (
         days.withColumn("quiet_days", F.coalesce(quiet_days, F.lit(0)))
         .selectExpr("*", "explode(sequence(0, quiet_days)) AS later")
@@ -45,7 +49,7 @@ def daily_peaks(timestamps: DataFrame) -> DataFrame:
             f"date_add(date({_ORIGIN}), number + later) AS day",
             "if(later = 0, open_sessions, left_open) AS open_sessions",
             "if(later = 0, peak.level, left_open) AS peak_sessions",
-            f"{_ORIGIN} + make_dt_interval(number + later) - if(later = 0, peak.earliness, 0) * {_MICROSECOND} AS peak_ts",
+            f"{_ORIGIN} + make_dt_interval(number + later) + {time_of_peak} AS peak_ts",
         )
         .where("open_sessions > 0")
     )

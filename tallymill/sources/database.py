@@ -107,9 +107,10 @@ def _integer_cuts(spark: SparkSession, database: Database, table: str, column: s
     """Ask the database for counts per cell of a range, and again within each cell that holds too many rows."""
 
     def cells(rows: str, cell: str) -> list[tuple[int, int, int]]:
-        measures = "MIN(id) AS low, MAX(id) AS high, COUNT(*) AS cell_rows"
-        query = f"(SELECT {measures} FROM (SELECT {column} AS id, {cell} AS cell FROM {table} WHERE {rows}) ids GROUP BY cell) cells"
-        return sorted(_read(spark, database, query).selectExpr("bigint(low)", "bigint(high)", "bigint(cell_rows)").collect())
+        ids = f"(SELECT {column} AS id, {cell} AS cell FROM {table} WHERE {rows}) ids"
+        query = f"(SELECT MIN(id) AS low, MAX(id) AS high, COUNT(*) AS cell_rows FROM {ids} GROUP BY cell) cells"
+        found = _read(spark, database, query).selectExpr("bigint(low)", "bigint(high)", "bigint(cell_rows)")
+        return sorted(found.collect())
 
     waiting, measured = cells(f"{column} IS NOT NULL", "0"), []
     total = sum(rows for _, _, rows in waiting)

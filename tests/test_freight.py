@@ -151,10 +151,19 @@ def test_repair_makes_nothing_up(spark):
 
 
 def test_a_line_cut_anywhere_gives_the_true_cost_or_none(spark):
-    whole = [QUOTE, QUOTE.replace("$51.06", "$1,251.06"), QUOTE.replace("$51.06", "$ 1251"), QUOTE.replace("$51.06", "1251.06")]
+    whole = [
+        QUOTE,
+        QUOTE.replace("$51.06", "$1,251.06"),
+        QUOTE.replace("$51.06", "$ 1251"),
+        QUOTE.replace("$51.06", "1251.06"),
+    ]
     costs = [Decimal(cost) for cost in ("51.06", "1251.06", "1251", "1251.06")]
     for line, cost in zip(whole, costs):
-        cuts = lines(spark, *(line[:end] for end in range(len(line))), *(f"{line[:end]}On w the cost per ton " for end in range(len(line))))
+        cuts = lines(
+            spark,
+            *(line[:end] for end in range(len(line))),
+            *(f"{line[:end]}On w the cost per ton " for end in range(len(line))),
+        )
         assert set(rows_of(repair.repair_lines(cuts).select("cost_per_ton"))) == {(cost,), (None,)}
     assert set(rows_of(cleaning.clean_quotes(cuts).select("cost_per_ton"))) == {(cost,)}
 
@@ -162,7 +171,9 @@ def test_a_line_cut_anywhere_gives_the_true_cost_or_none(spark):
 def test_lines_that_lost_their_line_break_give_both_quotes(spark):
     other = QUOTE.replace("$51.06", "$7.00")
     glued = lines(spark, QUOTE + other, QUOTE.removesuffix(" at Oxcart Lines") + other)
-    expected = [(Decimal("51.06"), "Oxcart Lines", 1), (Decimal("51.06"), None, 1), (Decimal("7.00"), "Oxcart Lines", 2)]
+    expected = [
+        (Decimal("51.06"), "Oxcart Lines", 1), (Decimal("51.06"), None, 1), (Decimal("7.00"), "Oxcart Lines", 2)
+    ]
     assert_same_rows(cleaning.clean_quotes(glued).select("cost_per_ton", "vendor", "copies"), expected)
     assert rows_of(repair.repair_lines(glued).select("status").distinct()) == [("recovered",)]
 

@@ -50,8 +50,14 @@ def test_one_regression_serves_every_size_and_trusts_more_examples_more(spark, c
 
 def test_a_low_slip_does_not_displace_the_good_quote_of_its_day(spark):
     rows = [(day, cost) for day in ("01-01", "01-02", "01-03") for cost in ("100", "100.01", "1")] + [("04-01", "5")]
-    lines = input_frame(spark, "transfer_cost_text", [(f"On 2024-{day} the cost per ton from 1 to 2 is ${cost} at A",) for day, cost in rows])
-    assert forecast.forecast_later_quotes(quotes.priced_quotes(lines)).first().predicted_cost == pytest.approx(100, abs=1)
+    lines = input_frame(
+        spark,
+        "transfer_cost_text",
+        [(f"On 2024-{day} the cost per ton from 1 to 2 is ${cost} at A",) for day, cost in rows],
+    )
+    assert forecast.forecast_later_quotes(
+        quotes.priced_quotes(lines)
+    ).first().predicted_cost == pytest.approx(100, abs=1)
 
 
 def test_gap_filling(spark, data_dir, typical_dir):

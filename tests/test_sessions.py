@@ -71,11 +71,15 @@ def test_each_kind_of_automation_is_caught_and_people_are_not(spark, tmp_path):
 
 
 def test_events_add_up_over_a_users_sessions_and_a_shared_session_is_flagged_itself(spark, tmp_path):
-    busy = [(1, session, [NEW_YEAR + timedelta(seconds=100 * session + i / 5) for i in range(500)]) for session in range(25)]
+    busy = [
+        (1, session, [NEW_YEAR + timedelta(seconds=100 * session + i / 5) for i in range(500)]) for session in range(25)
+    ]
     person = (2, 200, [NEW_YEAR])
     tables = write_tables(
         tmp_path,
-        user_session_channel=[(user, session, "ads") for user, session, _ in [*busy, person]] + [(user, 100, "ads") for user in range(2, 5002)],
+        user_session_channel=[
+            (user, session, "ads") for user, session, _ in [*busy, person]
+        ] + [(user, 100, "ads") for user in range(2, 5002)],
         session_timestamp=[(session, ts) for _, session, times in [*busy, person] for ts in times] + [(100, NEW_YEAR)],
     )
     flagged = queries.automated_user_detection(spark, tables).where("is_automated")

@@ -94,7 +94,11 @@ def test_a_batch_with_a_very_late_row_reads_only_the_months_that_it_touches(spar
 
     # The files of all other months are spoilt on purpose, so that reading one would fail.
     touched = {f"period={2023 * 12 + month - 1}" for month in (3, 12)}
-    others = {file: file.read_bytes() for file in (tmp_path / "state").glob("*/*/period=*/part-*") if file.parent.name not in touched}
+    others = {
+        file: file.read_bytes()
+        for file in (tmp_path / "state").glob("*/*/period=*/part-*")
+        if file.parent.name not in touched
+    }
     for file in others:
         file.write_bytes(b"spoilt")
     write_tables(tmp_path / "in", 1, session_timestamp=[(2, datetime(2023, 3, 1, 0, 5)), (13, datetime(2023, 12, 30))])

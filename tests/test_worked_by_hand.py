@@ -23,8 +23,18 @@ def visits(tmp_path_factory):
     """User 1 comes in January and April, user 2 in January and February, and user 3 shares a session with 2."""
     return write_tables(
         tmp_path_factory.mktemp("visits"),
-        user_session_channel=[(1, 10, "ads"), (1, 11, "email"), (2, 20, "ads"), (2, 21, None), (3, 21, "email"), (4, 40, "ads"), (5, None, "ads")],
-        session_timestamp=[(10, JAN_30), (10, JAN_31), (11, APR_2), (20, JAN_31), (21, FEB_1), (99, FEB_1), (None, APR_2)],
+        user_session_channel=[
+            (1, 10, "ads"),
+            (1, 11, "email"),
+            (2, 20, "ads"),
+            (2, 21, None),
+            (3, 21, "email"),
+            (4, 40, "ads"),
+            (5, None, "ads"),
+        ],
+        session_timestamp=[
+            (10, JAN_30), (10, JAN_31), (11, APR_2), (20, JAN_31), (21, FEB_1), (99, FEB_1), (None, APR_2)
+        ],
     )
 
 
@@ -41,12 +51,21 @@ def test_daily_active_users(spark, visits):
     days = {row[0]: row[1:] for row in rows_of(sessions.daily_active_users(spark, visits))}
     assert len(days) == 64
     assert [days[date(2024, *day)] for day in ((1, 30), (1, 31), (2, 1), (2, 7), (2, 8), (3, 1), (3, 2), (4, 2))] == [
-        (1, 1, 1, 1.0), (2, 2, 2, 1.0), (2, 3, 3, 2 / 3), (0, 2, 3, 0.0), (0, 0, 3, 0.0), (0, 0, 2, 0.0), (0, 0, 0, None), (1, 1, 1, 1.0)
+        (1, 1, 1, 1.0),
+        (2, 2, 2, 1.0),
+        (2, 3, 3, 2 / 3),
+        (0, 2, 3, 0.0),
+        (0, 0, 3, 0.0),
+        (0, 0, 2, 0.0),
+        (0, 0, 0, None),
+        (1, 1, 1, 1.0),
     ]
 
 
 def test_monthly_retention_cohorts(spark, visits):
-    january = [("2024-01", 0, 2, 2, 1.0), ("2024-01", 1, 2, 1, 0.5), ("2024-01", 2, 2, 0, 0.0), ("2024-01", 3, 2, 1, 0.5)]
+    january = [
+        ("2024-01", 0, 2, 2, 1.0), ("2024-01", 1, 2, 1, 0.5), ("2024-01", 2, 2, 0, 0.0), ("2024-01", 3, 2, 1, 0.5)
+    ]
     february = [("2024-02", 0, 1, 1, 1.0), ("2024-02", 1, 1, 0, 0.0), ("2024-02", 2, 1, 0, 0.0)]
     assert_same_rows(sessions.monthly_retention_cohorts(spark, visits), january + february)
 
@@ -54,7 +73,12 @@ def test_monthly_retention_cohorts(spark, visits):
 def test_monthly_user_growth(spark, visits):
     assert_same_rows(
         sessions.monthly_user_growth(spark, visits),
-        [("2024-01", 2, 2, 0, 0, 0), ("2024-02", 2, 1, 1, 0, 1), ("2024-03", 0, 0, 0, 0, 2), ("2024-04", 1, 0, 0, 1, 0)],
+        [
+            ("2024-01", 2, 2, 0, 0, 0),
+            ("2024-02", 2, 1, 1, 0, 1),
+            ("2024-03", 0, 0, 0, 0, 2),
+            ("2024-04", 1, 0, 0, 1, 0),
+        ],
     )
 
 
@@ -63,13 +87,19 @@ def test_monthly_channel_users(spark, visits):
     months = [("2024-01", None, 2, 2), ("2024-02", None, 2, 1), ("2024-04", None, 1, 1)]
     channels = [(None, "ads", 2, 2), (None, None, 1, 1), (None, "email", 2, 2)]
     grains = {"month_channel": cells, "month": months, "channel": channels, "all": [(None, None, 3, 4)]}
-    assert_same_rows(sessions.monthly_channel_users(spark, visits), [(grain, *row) for grain in grains for row in grains[grain]])
+    assert_same_rows(
+        sessions.monthly_channel_users(spark, visits), [(grain, *row) for grain in grains for row in grains[grain]]
+    )
 
 
 def test_channel_attribution(spark, visits):
     assert_same_rows(
         sessions.channel_attribution(spark, visits),
-        [(1, "ads", JAN_30, "email", APR_2, 2, 2), (2, "ads", JAN_31, "ads", JAN_31, 1, 1), (3, "email", FEB_1, "email", FEB_1, 1, 1)],
+        [
+            (1, "ads", JAN_30, "email", APR_2, 2, 2),
+            (2, "ads", JAN_31, "ads", JAN_31, 1, 1),
+            (3, "email", FEB_1, "email", FEB_1, 1, 1),
+        ],
     )
 
 
@@ -88,7 +118,9 @@ def test_session_key_audit(spark, visits):
 
 
 def test_monthly_active_households(spark, visits):
-    assert rows_of(sessions.monthly_active_households(spark, visits)) == [("2024-01", 2), ("2024-02", 1), ("2024-04", 1)]
+    assert rows_of(
+        sessions.monthly_active_households(spark, visits)
+    ) == [("2024-01", 2), ("2024-02", 1), ("2024-04", 1)]
 
 
 def test_database_session_log_and_its_reports(spark, visits, tmp_path):
@@ -110,22 +142,41 @@ def test_peak_concurrent_sessions(spark, tmp_path):
 
     last_instant = datetime(2024, 3, 12, 23, 59, 59, 999_999)
     spans = [(at(9, 8), at(12, 2)), (at(9, 1), at(9, 8)), (at(10, 2, 7),) * 2, (at(12), last_instant), (at(15), at(15))]
-    tables = write_tables(tmp_path, session_timestamp=[(key, ts) for key, span in enumerate(spans) for ts in (*span, None)])
+    tables = write_tables(
+        tmp_path, session_timestamp=[(key, ts) for key, span in enumerate(spans) for ts in (*span, None)]
+    )
     assert_same_rows(
         sessions.peak_concurrent_sessions(spark, tables),
-        [(ts.date(), *counts, ts) for *counts, ts in [(2, 2, at(9, 8)), (2, 2, at(10, 2, 7)), (1, 1, at(11)), (2, 2, at(12)), (1, 1, at(15))]],
+        [
+            (ts.date(), *counts, ts)
+            for *counts, ts in [(2, 2, at(9, 8)), (2, 2, at(10, 2, 7)), (1, 1, at(11)), (2, 2, at(12)), (1, 1, at(15))]
+        ],
     )
 
 
 def test_station_temperature_spikes(spark, tmp_path):
     lows = [(1, 10.0), (2, 12.0), (3, 60.0), (3, 41.0), (4, 16.0), (9, 99.0), (10, -9999.0)]
     tables = write_tables(tmp_path, weather_readings=[("A", 20240100 + day, "TMIN", low) for day, low in lows])
-    expected = [(1, 10.0, 16.0, False), (2, 12.0, 16.0, False), (3, 41.0, 12.0, True), (4, 16.0, 12.0, False), (9, 99.0, None, False)]
-    assert_same_rows(weather.station_temperature_spikes(spark, tables), [("A", date(2024, 1, day), *rest) for day, *rest in expected])
+    expected = [
+        (1, 10.0, 16.0, False),
+        (2, 12.0, 16.0, False),
+        (3, 41.0, 12.0, True),
+        (4, 16.0, 12.0, False),
+        (9, 99.0, None, False),
+    ]
+    assert_same_rows(
+        weather.station_temperature_spikes(spark, tables), [("A", date(2024, 1, day), *rest) for day, *rest in expected]
+    )
 
 
 def test_station_data_quality(spark, tmp_path):
-    own = [(20240101, "tmin ", 1.0), (20240230, "TMIN", None), (20240101, "TMAX", None), (20240101, "TMIN", -9999.0), (20240101, "TMAX", 5.0)]
+    own = [
+        (20240101, "tmin ", 1.0),
+        (20240230, "TMIN", None),
+        (20240101, "TMAX", None),
+        (20240101, "TMIN", -9999.0),
+        (20240101, "TMAX", 5.0),
+    ]
     readings = [*(("A", *row) for row in own), ("A", 20240101, "PRCP", 1.0), (None, 20240101, "TMIN", 1.0)]
     assert_same_rows(
         weather.station_data_quality(spark, write_tables(tmp_path, weather_readings=readings)),
@@ -134,7 +185,14 @@ def test_station_data_quality(spark, tmp_path):
 
 
 def test_station_monthly_precipitation(spark, tmp_path):
-    own = [(101, "PRCP", 2.0), (101, "PRCP", 3.0), (102, "PRCP", 0.0), (103, "PRCP", 3.0), (104, "PRCP", -9999.0), (201, "SNOW", 1.0)]
+    own = [
+        (101, "PRCP", 2.0),
+        (101, "PRCP", 3.0),
+        (102, "PRCP", 0.0),
+        (103, "PRCP", 3.0),
+        (104, "PRCP", -9999.0),
+        (201, "SNOW", 1.0),
+    ]
     tables = write_tables(tmp_path, weather_readings=[("A", 20240000 + day, *rest) for day, *rest in own])
     assert_same_rows(
         weather.station_monthly_precipitation(spark, tables),
@@ -145,13 +203,19 @@ def test_station_monthly_precipitation(spark, tmp_path):
 def test_station_min_report_writes_every_digit(spark, tmp_path):
     values = [0.125, -7.375, 2.0**50, -(2.0**64), (2**24 - 1) * 2.0**104, 12345 * 2.0**70, (2**24 - 1) * 2.0**39]
     tables = write_tables(tmp_path, weather_readings=[(str(value), 20240101, "TMIN", value) for value in values])
-    assert_same_rows(weather.station_min_report(spark, tables), [(str(value), value, f"{value}\t{value:.2f}F") for value in values])
+    assert_same_rows(
+        weather.station_min_report(spark, tables), [(str(value), value, f"{value}\t{value:.2f}F") for value in values]
+    )
 
 
 def test_customer_id_variants(spark, tmp_path):
-    rows = [("7", 1.0), ("7", 1.0), ("007", 2.5), ("7 ", float("nan")), ("08", 4.0), ("8", 1.0), ("70", 1.0), (None, 1.0)]
+    rows = [
+        ("7", 1.0), ("7", 1.0), ("007", 2.5), ("7 ", float("nan")), ("08", 4.0), ("8", 1.0), ("70", 1.0), (None, 1.0)
+    ]
     tables = write_tables(tmp_path, customer_orders=[(customer, "item", amount) for customer, amount in rows])
-    assert_same_rows(orders.customer_id_variants(spark, tables), [("007", "7", 1, 2.5), ("7 ", "7", 1, None), ("8", "08", 1, 1.0)])
+    assert_same_rows(
+        orders.customer_id_variants(spark, tables), [("007", "7", 1, 2.5), ("7 ", "7", 1, None), ("8", "08", 1, 1.0)]
+    )
 
 
 def test_language_switch_flows(spark, tmp_path):
@@ -161,7 +225,9 @@ def test_language_switch_flows(spark, tmp_path):
 
 
 def test_language_use_by_role(spark, tmp_path):
-    answers = [("Web", "Under 1 year", "Go;C"), ("Web", "2", "Go"), ("Web", "10", "C"), ("NA", "3", "C"), ("Web", "2", None)]
+    answers = [
+        ("Web", "Under 1 year", "Go;C"), ("Web", "2", "Go"), ("Web", "10", "C"), ("NA", "3", "C"), ("Web", "2", None)
+    ]
     assert_same_rows(
         survey.language_use_by_role(spark, responses(tmp_path, *((*answer, None) for answer in answers))),
         [
@@ -175,18 +241,34 @@ def test_language_use_by_role(spark, tmp_path):
 
 def test_vendor_price_index(spark, tmp_path):
     first = [("2024-03-04", "1 to 2", 10, "A"), ("2024-03-10", "1 to 2", 15, "B"), ("2024-03-05", "1 to 2", 30, "B")]
-    second = [("2024-03-11", "1 to 2", 20, "A"), ("2024-03-11", "1 to 2", 20, "B"), ("2024-03-11", "2 to 1", 1, "Alone")]
-    assert_same_rows(freight.vendor_price_index(spark, quote_lines(tmp_path, *first, *second)), [("A", 2, 2, 1.0), ("B", 2, 1, 1.25)])
+    second = [
+        ("2024-03-11", "1 to 2", 20, "A"), ("2024-03-11", "1 to 2", 20, "B"), ("2024-03-11", "2 to 1", 1, "Alone")
+    ]
+    assert_same_rows(
+        freight.vendor_price_index(spark, quote_lines(tmp_path, *first, *second)), [("A", 2, 2, 1.0), ("B", 2, 1, 1.25)]
+    )
 
 
 def test_freight_quote_outliers(spark, tmp_path):
-    busy, quiet = ([("w", lane, cost, "A") for cost in costs] for lane, costs in (("1 to 2", (1, 2, 10, 10, 50, 51, 51)), ("3 to 4", (1, 1, 99))))
+    busy, quiet = (
+        [("w", lane, cost, "A") for cost in costs]
+        for lane, costs in (("1 to 2", (1, 2, 10, 10, 50, 51, 51)), ("3 to 4", (1, 1, 99)))
+    )
     found = freight.freight_quote_outliers(spark, quote_lines(tmp_path, *busy, *quiet))
-    assert_same_rows(found.select("cost_per_ton", "copies", "median_cost", "cost_ratio"), [(Decimal("1.00"), 1, 10.0, 0.1), (Decimal("51.00"), 2, 10.0, 5.1)])
+    assert_same_rows(
+        found.select("cost_per_ton", "copies", "median_cost", "cost_ratio"),
+        [(Decimal("1.00"), 1, 10.0, 0.1), (Decimal("51.00"), 2, 10.0, 5.1)],
+    )
 
 
 def test_freight_round_trips_under_the_usual_and_a_callers_condition(spark, tmp_path):
-    back = [("2024-03-03", 1, "Early"), ("2024-03-18", 7, "B"), ("2024-03-18", 7, "A"), ("2024-03-04", 9, "Own"), ("2024-03-19", 1, "Late")]
+    back = [
+        ("2024-03-03", 1, "Early"),
+        ("2024-03-18", 7, "B"),
+        ("2024-03-18", 7, "A"),
+        ("2024-03-04", 9, "Own"),
+        ("2024-03-19", 1, "Late"),
+    ]
     outward = [("2024-03-04", "1 to 2", 5, "Own")] * 2 + [("2024-03-04", "1 to 1", 5, "")]
     tables = quote_lines(tmp_path, *outward, *((day, "2 to 1", *offer) for day, *offer in back))
     columns = ["vendor", "return_quotes", "return_date", "return_vendor", "return_cost"]
@@ -195,7 +277,9 @@ def test_freight_round_trips_under_the_usual_and_a_callers_condition(spark, tmp_
 
     same_vendor = {**round_trips.OPPOSITE_LANE, "vendor": "return_vendor"}
     priced = quotes.priced_quotes(read_table(spark, tables, "transfer_cost_text"))
-    own = round_trips.round_trips(priced, "return_cost > cost_per_ton", same_vendor).where("return_quotes > 0").select(columns)
+    own = round_trips.round_trips(
+        priced, "return_cost > cost_per_ton", same_vendor
+    ).where("return_quotes > 0").select(columns)
     assert_same_rows(own, [("Own", 1, date(2024, 3, 4), "Own", Decimal("9.00"))] * 2)
 
 

@@ -2,7 +2,7 @@
 
 import os
 from array import array
-from itertools import compress
+from collections.abc import Iterable
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +15,9 @@ from tallymill.llm.words import Chunks, cut_chunks
 from tallymill.llm.workers import bounds_of, flat_bytes, ship_package
 
 CACHED_CHUNKS = 600_000
-_CHUNKS_PER_CALL = 5_000
+_CHUNKS_PER_CALL = 250
+# A word of its own that hardly any text has.
+_SEPARATOR = " \x7f"
 _PROBE = "It's  a test:\n\n\t(naïve) 12,345.6 words, ΟΔΟΣ   and e.g. snake_case... <|endoftext|>!\r\nEnd.  "
 
 
@@ -60,14 +62,30 @@ class Encoder:
         if len(known) > CACHED_CHUNKS:
             self._known = known = {word: known[word] for word in words if word in known}
         found = list(map(known.get, words))
-        missing = list(compress(range(len(words)), (ids is None for ids in found)))
+        missing = [place for place, ids in enumerate(found) if ids is None]
         for start in range(0, len(missing), _CHUNKS_PER_CALL):
             places = missing[start : start + _CHUNKS_PER_CALL]
-            encoded = self._load().encode_batch_fast([words[place] for place in places], add_special_tokens=False)
-            for place, encoding in zip(places, encoded):
-                found[place] = known[words[place]] = array("I", encoding.ids).tobytes()
+            batch = [words[place] for place in places]
+            new = dict(self._encode_as_one([word for word in batch if word[0] in " \n" and word[1:2].isalnum()]))
+            rest = [word for word in batch if word not in new]
+            encoded = self._load().encode_batch_fast(rest, add_special_tokens=False)
+            new.update(zip(rest, (array("I", encoding.ids).tobytes() for encoding in encoded)))
+            known.update(new)
+            for place, word in zip(places, batch):
+                found[place] = new[word]
         return pa.array(found, pa.large_binary())
 
+    def _encode_as_one(self, words: list[str]) -> Iterable[tuple[str, bytes]]:
+        """Each text has a fixed cost, so words after a space share one. Gives nothing if they cannot be told apart."""
+        texts = [_SEPARATOR, _SEPARATOR.join([*words, ""])]
+        separator, line = (encoding.ids for encoding in self._load().encode_batch_fast(texts, add_special_tokens=False))
+        ids = np.array(line, np.uint32)
+        ends = 4 * np.flatnonzero(np.isin(ids, separator[-1:])) + 4
+        if len(ends) != len(words):
+            return ()
+        places = map(slice, [0, *ends.tolist()], (ends - 4 * len(separator)).tolist())
+        return zip(words, map(ids.tobytes().__getitem__, places))
+
     def _load(self) -> Tokenizer:
         if self._tokenizer is None:
             # Spark already runs one task per core.

@@ -8,9 +8,9 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from tallymill.llm.tokenizing import Encoder, tokenizer_file
 from tallymill.llm.words import Words
 from tallymill.llm.workers import slices
-from tests.llm.corpus import AWKWARD_TEXTS
+from tests.llm.corpus import AWKWARD_TEXTS, prose
 
-PARTS = [*"ab Zé'.,|<>9 \n\t  　\x85\x1ć̸Σ中😀", "'s", "<|endoftext|>", "  "]
+PARTS = [*"ab Zé'.,|<>9 \n\t  　\x85\x1ć̸Σ中😀", "\x7f", "'s", "<|endoftext|>", "  ", " word"]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS), max_size=25).map("".join), max_size=5)
 
 
@@ -29,6 +29,13 @@ def test_encoding_by_chunks_gives_the_ids_of_the_whole_text(tokenizers, texts):
     assert found == [plain.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_words_that_are_encoded_together_get_their_own_ids(tokenizers):
+    plain, _ = tokenizers
+    for text in (prose(1, 2_000).replace("a ", "é  \n").replace("o ", "'s\u00a0 "), "one two\x7f three \x7f four"):
+        ids, _ = Encoder(plain.to_str()).encode(pa.array([text]))
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_a_tokenizer_that_does_not_split_words_is_refused():
     whole_lines = Tokenizer(models.WordLevel({"?": 0}, unk_token="?"))
     whole_lines.pre_tokenizer = pre_tokenizers.Split("\n", "removed")

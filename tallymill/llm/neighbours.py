@@ -20,10 +20,11 @@ PROJECTIONS = 128
 # Half a window, in radii.
 WINDOW = 1.15
 GROWTH = 1.3
-FIRST_RADIUS = 0.5
+FIRST_RADIUS = 0.2
 # A sorted array is read in this many pages.
 PAGES = 256
 _PAIRS_PER_STEP = 2**19
+_PAIRS_IN_CACHE = 2**16
 _FOUND = "query_id {}, vec_id {}, score double"
 
 
@@ -100,6 +101,7 @@ class CollisionIndex:
         projected = self._directions @ lifted.T
         order = np.argsort(projected, axis=1)
         self._sorted = np.take_along_axis(projected, order, axis=1)
+        self._first_radius = FIRST_RADIUS
         self._page_rows = math.ceil(len(vectors) / PAGES)
 
         before = np.zeros((PROJECTIONS, PAGES + 1, math.ceil(len(vectors) / 64)), np.uint64)
@@ -109,45 +111,65 @@ class CollisionIndex:
         self._before_page = np.bitwise_or.accumulate(before, axis=1, out=before)
 
     def search(self, queries: np.ndarray, k: int, threshold: int) -> np.ndarray:
-        """The inner products of the queries with the vectors that were verified, and -inf for the others."""
+        """The inner products of the queries with the vectors that were verified, and -inf for the others.
+
+        The windows start as wide as those of the previous call typically ended, which saves rounds.
+        """
         lengths = _norms(queries)
         centres = self._directions[:, :-1] @ (queries / lengths[:, None]).T
         scores = np.full((len(queries), len(self._vectors)), -np.inf)
-        active, radius = np.arange(len(queries)), np.full(len(queries), FIRST_RADIUS)
+        active, radius = np.arange(len(queries)), np.full(len(queries), self._first_radius)
+        final_distances = []
         while len(active):
             frequent = self._frequent(centres[:, active], WINDOW * radius, threshold)
             reach = np.empty(len(active))
             for place, query in enumerate(active.tolist()):
                 known = scores[query]
                 new = np.flatnonzero(frequent[place] & (known == -np.inf))
-                known[new] = np.einsum("ij,j->i", self._vectors[new], queries[query])
-                verified = known[known > -np.inf]
+                known[new] = np.einsum("ij,j->i", self._vectors.take(new, axis=0), queries[query])
+                verified = known.compress(known > -np.inf)
                 reach[place] = np.partition(verified, -k)[-k] if len(verified) >= k else -np.inf
             # The distance of the k-th best on the sphere. No distance there exceeds 2.
             distance = np.sqrt(np.maximum(0, 2 - 2 * reach / lengths[active] / self._radius))
             going_on = (distance > radius) & ~frequent.all(axis=1)
+            final_distances.extend(distance[~going_on])
             active, radius = active[going_on], np.minimum(distance, GROWTH * radius)[going_on]
+        self._first_radius = np.clip(np.median(final_distances), FIRST_RADIUS, 2)
         return scores
 
     def _frequent(self, centres: np.ndarray, half_widths: np.ndarray, threshold: int) -> np.ndarray:
         """Per query and vector, whether the vector lies in at least ``threshold`` of the query's windows."""
-        low = np.stack([np.searchsorted(values, at - half_widths) for values, at in zip(self._sorted, centres)])
-        high = np.stack([np.searchsorted(values, at + half_widths, "right") for values, at in zip(self._sorted, centres)])
-        array = np.arange(PROJECTIONS)[:, None]
-        windows = self._before_page[array, -(-high // self._page_rows)] ^ self._before_page[array, low // self._page_rows]
-        # The bit sets are added like binary numbers, half of them to the other half, 64 vectors at a time.
-        digits = [windows]
-        while half := len(digits[0]) // 2:
-            carry, sums = np.uint64(0), []
-            for digit in digits:
-                odd = digit[:half] ^ digit[half:]
-                sums.append(odd ^ carry)
-                carry = digit[:half] & digit[half:] | odd & carry
-            digits = [*sums, carry]
-        enough = ~np.zeros_like(digits[0][0])
-        for place, digit in enumerate(digits):
-            enough = enough & digit[0] if threshold >> place & 1 else enough | digit[0]
-        return np.unpackbits(enough.view(np.uint8), axis=1, count=len(self._vectors), bitorder="little").view(bool)
+        low = np.stack([values.searchsorted(at) for values, at in zip(self._sorted, centres - half_widths)])
+        high = np.stack([values.searchsorted(at, "right") for values, at in zip(self._sorted, centres + half_widths)])
+        first_set = np.arange(PROJECTIONS)[:, None] * (PAGES + 1)
+        low, high = first_set + low // self._page_rows, first_set - (-high // self._page_rows)
+        sets = self._before_page.reshape(-1, self._before_page.shape[2])
+        enough = [
+            _at_least(sets.take(high[:, part], axis=0) ^ sets.take(low[:, part], axis=0), threshold)
+            for part in slices(np.full(len(half_widths), len(self._vectors)), _PAIRS_IN_CACHE)
+        ]
+        packed = np.concatenate(enough).view(np.uint8)
+        return np.unpackbits(packed, axis=1, count=len(self._vectors), bitorder="little").view(bool)
+
+
+def _at_least(sets: np.ndarray, threshold: int) -> np.ndarray:
+    """The bits that are set in ``threshold`` or more of ``sets``, whose number is a power of two.
+
+    The sets are added like binary numbers, one half of them to the other, 64 counters at a time.
+    """
+    digits = [sets]
+    while half := len(digits[0]) // 2:
+        lowest, *higher = digits
+        digits, carry = [lowest[:half] ^ lowest[half:]], lowest[:half] & lowest[half:]
+        for digit in higher:
+            odd = digit[:half] ^ digit[half:]
+            digits.append(odd ^ carry)
+            carry = digit[:half] & digit[half:] | odd & carry
+        digits.append(carry)
+    enough = ~np.zeros_like(digits[0][0])
+    for place, digit in enumerate(digits):
+        enough = enough & digit[0] if threshold >> place & 1 else enough | digit[0]
+    return enough
 
 
 def _search_tile(shard: pa.Table, block: pa.Table, k: int, threshold: int) -> pa.Table:
@@ -166,6 +188,8 @@ def _search_tile(shard: pa.Table, block: pa.Table, k: int, threshold: int) -> pa
                 scores = np.maximum.reduceat(np.maximum.reduceat(scores, first_row, axis=1), first_query[part] - low)
             for query, name, own in zip(first_query[part], asked[part], scores):
                 candidates = np.flatnonzero((own > -np.inf) & (ids != name))
+                if len(candidates) > k:
+                    candidates = candidates[own[candidates] >= np.partition(own[candidates], -k)[-k]]
                 best = candidates[np.argsort(-own[candidates], kind="stable")[:k]]
                 query_rows.append(np.full(len(best), query))
                 vector_rows.append(first_row[best])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallymill.llm.workers import ship_package, whole_text
+from tallymill.llm.workers import prepare_workers, whole_text
 from tallymill.operators.joins import join_nullable_keys
 from tallymill.operators.ordering import number_rows
 from tallymill.storage.scratch import materialize_and_count
@@ -91,7 +91,7 @@ def format_conversations(
     Roles ignore case and outer spaces; a null or unknown one gets the role that fits best. A null
     text is empty, and null keys form one conversation. Other columns are ignored.
     """
-    ship_package(turns.sparkSession)
+    prepare_workers(turns.sparkSession)
     said = F.struct(F.isnull(order).alias("last"), F.col(order).alias("order"), _role_number(role), whole_text(text).alias("text"))
     rows = turns.select(F.col(key).alias("key"), said.alias("said"))
     long, long_count = materialize_and_count(rows.groupBy("key").count().where(F.col("count") > part_turns), "long-chats")

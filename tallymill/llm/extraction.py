@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.page_outline import Outline
-from tallymill.llm.workers import ship_package, text_function, whole_text
+from tallymill.llm.workers import prepare_workers, text_function, whole_text
 from tallymill.operators.joins import join_lookup
 from tallymill.storage.scratch import materialize
 
@@ -49,7 +49,7 @@ def extract_main_text(
     ``winners`` comes from :func:`winning_paths`, by default over ``pages``. A page that has none of
     its host's paths, or no host, is read from its own best container.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     holder = "_" + max(pages.columns, key=len) + "_winners"
     lookup = (winning_paths(pages, html, url) if winners is None else winners).select(F.struct("host", "paths").alias(holder))
 

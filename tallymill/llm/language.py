@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.words import MARK, Words, scramble
-from tallymill.llm.workers import SLICE_BYTES, bounds_of, owners, ship_package, slices, whole_text
+from tallymill.llm.workers import SLICE_BYTES, bounds_of, owners, prepare_workers, slices, whole_text
 
 UNDETERMINED = "und"
 RESULT_TYPE = "lang string, score double, spans array<struct<start: bigint, end: bigint, lang: string>>"
@@ -67,7 +67,7 @@ def learn_languages(
         raise ValueError(f"The column {label} holds more than {MAX_LANGUAGES} languages.")
     counts = np.zeros((BUCKETS + MARK, len(sizes)), np.float32)
     if sizes:
-        ship_package(examples.sparkSession)
+        prepare_workers(examples.sparkSession)
         number = F.array_position(F.lit(list(sizes)), F.col("label")).cast("int") - 1
         share = F.get(F.lit([sample_rows / size for size in sizes.values()]), number)
         found = (
@@ -94,7 +94,7 @@ def identify_languages(
     A text that is null or has no letter is ``und``, with score 0 and no spans, and so is every text
     if the model has learned nothing. Each row is judged alone, so repeated rows get equal results.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     size = SLICE_BYTES * 4 // max(4, len(model.languages))
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.workers import ship_package, slices
+from tallymill.llm.workers import prepare_workers, slices
 from tallymill.operators.ordering import top_per_group
 
 PROJECTIONS = 128
@@ -51,7 +51,7 @@ def nearest_neighbours(
     Every row is indexed. A task searches one shard of about ``shard_rows`` vectors for one block of
     about ``block_rows`` queries; both are dealt by key, so copies of a vector spread evenly.
     """
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     indexed, asked = _usable(vectors, key, vector), _usable(queries, key, vector)
     shards, blocks = (max(1, math.ceil(rows.count() / size)) for rows, size in ((vectors, shard_rows), (queries, block_rows)))
     threshold = collision_threshold(miss_chance)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.tokenizing import share_encoder
-from tallymill.llm.workers import bounds_of, cut_bytes, owners, ranges, ship_package, slices, whole_text
+from tallymill.llm.workers import bounds_of, cut_bytes, owners, prepare_workers, ranges, slices, whole_text
 from tallymill.storage.scratch import materialize, materialize_and_count
 
 log = logging.getLogger(__name__)
@@ -59,7 +59,7 @@ def pack_pieces(
     used and the ``lower_bound`` for its pieces; where the two are equal, no packing of them is
     shorter. Exchanges end when no gap is left, one saves nothing, or there were ``exchanges``.
     """
-    ship_package(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     row = "_" + max(pieces.columns, key=len) + "_row"
     numbered, count = materialize_and_count(pieces.withColumn(row, F.monotonically_increasing_id()), "pieces")
     length = F.col("length").cast("bigint")

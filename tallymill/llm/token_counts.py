@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.tokenizing import Encoder, share_encoder
 from tallymill.llm.words import cut_chunks
-from tallymill.llm.workers import slices, text_function, whole_text
+from tallymill.llm.workers import SLICE_BYTES, slices, text_function, whole_text
 from tallymill.operators.joins import join_nullable_keys
 
 LEAF_CHUNKS = 32
@@ -38,7 +38,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text", outpu
         trees = [SegmentTree.over(_leaves(sums, _leaves_for(sums, LEAF_CHUNKS))) for sums in _chunk_sums(texts, encoder.value)]
         return _counted(trees, [tree.characters for tree in trees])
 
-    return docs.withColumn(output, text_function(docs.sparkSession, count, COUNTED_TYPE)(whole_text(text)))
+    return docs.withColumn(output, text_function(docs.sparkSession, count, COUNTED_TYPE, SLICE_BYTES)(whole_text(text)))
 
 
 def attach_edits(counted: DataFrame, edit_log: DataFrame, key: str = "doc_id", output: str = "edits") -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tallymill.llm.words import Chunks, cut_chunks
-from tallymill.llm.workers import bounds_of, flat_bytes, ship_package
+from tallymill.llm.workers import bounds_of, flat_bytes, prepare_workers
 
 CACHED_CHUNKS = 600_000
 _CHUNKS_PER_CALL = 250
@@ -100,5 +100,5 @@ def share_encoder(spark: SparkSession, tokenizer_path: str) -> Broadcast:
     """Send a vocabulary file to the executors. Each worker keeps its :class:`Encoder` from task to task."""
     encoder = Encoder(Path(tokenizer_path).read_text(encoding="utf-8"))
     encoder.check()
-    ship_package(spark)
+    prepare_workers(spark)
     return spark.sparkContext.broadcast(encoder)

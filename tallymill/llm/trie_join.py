@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.workers import ship_package
+from tallymill.llm.workers import prepare_workers
 from tallymill.operators.joins import join_lookup
 from tallymill.storage.scratch import materialize, materialize_and_count
 
@@ -62,7 +62,7 @@ def hamming_links(values: DataFrame, max_distance: int, node_pair_rows: int = NO
         )
         depth += step
 
-    ship_package(values.sparkSession)
+    prepare_workers(values.sparkSession)
     dealt = reduce(DataFrame.unionByName, ready).repartition(*_PAIR).sortWithinPartitions(*_PAIR)
     return dealt.mapInArrow(partial(_walk_partition, max_distance=max_distance), "source bigint, target bigint")
 

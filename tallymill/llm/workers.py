@@ -13,13 +13,23 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2**22
+# Work that makes many arrays as long as its texts takes smaller slices.
+SMALL_SLICE_BYTES = 2**20
+# Spark's own limit of 64 MB is held several times over by each task, in the JVM and in Python.
+BATCH_BYTES = 2**23
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
 _archives: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this library. A copy that came through ``--py-files`` is there already."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the executors import this library, and keep Arrow batches small unless the session sets their size.
+
+    A copy of the library that came through ``--py-files`` is on the executors already.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     context = spark.sparkContext
     if context in _archives or not _PACKAGE.is_dir():
         return
@@ -41,12 +51,14 @@ def slices(lengths: pa.Array | np.ndarray, size: int = SLICE_BYTES) -> Iterator[
     return map(slice, starts, [*starts[1:], len(lengths)])
 
 
-def text_function(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable:
+def text_function(
+    spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str, size: int = SMALL_SLICE_BYTES
+) -> Callable:
     """A column function that gives ``compute`` one slice of texts at a time."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in slices(pc.binary_length(texts))])
+        return pa.concat_arrays([compute(texts[part]) for part in slices(pc.binary_length(texts), size)])
 
     return F.arrow_udf(over_slices, result_type)
 

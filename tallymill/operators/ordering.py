@@ -71,30 +71,28 @@ def number_rows(
     return slices.withColumns(added).drop("_slice", "_position")
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Order, period: Column, values: Mapping[str, str]
-) -> DataFrame:
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Order, values: Mapping[str, str]) -> DataFrame:
     """Add values of each row's predecessor in its group; null for a group's first row.
 
-    ``values`` maps new column names to the columns to look up. ``period`` must never be null nor
-    fall as ``order`` rises, like the hour of a time. A group is sorted period by period, and only
-    the first and last row of each period meet in one task to close the seams.
+    ``values`` maps new column names to the columns to look up. All rows are sorted into ranges of
+    equal size, and only a group's first and last row of each range meet in one task to close the seams.
     """
-    within = Window.partitionBy(*keys, "_period").orderBy(*order)
-    inner = rows.withColumn("_period", period).withColumns(
+    ranges = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    within = Window.partitionBy(*keys, "_range").orderBy(*order)
+    inner = ranges.withColumns(
         {
-            "_opens": F.lag("_period").over(within).isNull(),
-            "_closes": F.lead("_period").over(within).isNull(),
+            "_opens": F.lag("_range").over(within).isNull(),
+            "_closes": F.lead("_range").over(within).isNull(),
             **{name: F.lag(column).over(within) for name, column in values.items()},
         }
     )
-    seams = Window.partitionBy(*keys, F.expr("if(_opens OR _closes, NULL, _period)")).orderBy(*order)
+    seams = Window.partitionBy(*keys, F.expr("if(_opens OR _closes, NULL, _range)")).orderBy(*order)
     return inner.withColumns(
         {
             name: F.when(F.col("_opens"), F.lag(column).over(seams)).otherwise(F.col(name))
             for name, column in values.items()
         }
-    ).drop("_period", "_opens", "_closes")
+    ).drop("_range", "_opens", "_closes")
 
 
 def _sort_into_ranges(rows: DataFrame, order: Order) -> DataFrame:

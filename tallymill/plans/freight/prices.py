@@ -16,6 +16,7 @@ OUTLIER_FACTOR = 5
 
 def lane_stats(quotes: DataFrame) -> DataFrame:
     """Each lane's numbers of quotes and vendors, and the spread of its costs, outliers included."""
+    quotes = materialize(quotes.select(*LANE, "vendor", "cost_per_ton"), "quotes")
     vendors = quotes.groupBy(LANE).agg(F.count_distinct("vendor").alias("vendors"))
     return join_nullable_keys(describe_groups(quotes, LANE, "cost_per_ton"), vendors, LANE).selectExpr(
         *LANE,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import month_label, seconds_between, slot_number
+from tallymill.functions.dates import month_label, seconds_between
 from tallymill.operators.joins import join_lookup
 from tallymill.operators.ordering import with_previous
 from tallymill.operators.pairs import count_shared_groups
@@ -75,7 +75,6 @@ def transitions(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
         join_lookup(sessions, session_spans(timestamps), "sessionid"),
         ["userid"],
         ["first_ts", "sessionid"],
-        period=slot_number("first_ts", minutes=60),
         values={"from_channel": "to_channel"},
     )
     moves = (

@@ -92,9 +92,13 @@ def format_conversations(
     text is empty, and null keys form one conversation. Other columns are ignored.
     """
     prepare_workers(turns.sparkSession)
-    said = F.struct(F.isnull(order).alias("last"), F.col(order).alias("order"), _role_number(role), whole_text(text).alias("text"))
+    said = F.struct(
+        F.isnull(order).alias("last"), F.col(order).alias("order"), _role_number(role), whole_text(text).alias("text")
+    )
     rows = turns.select(F.col(key).alias("key"), said.alias("said"))
-    long, long_count = materialize_and_count(rows.groupBy("key").count().where(F.col("count") > part_turns), "long-chats")
+    long, long_count = materialize_and_count(
+        rows.groupBy("key").count().where(F.col("count") > part_turns), "long-chats"
+    )
     in_order = F.sort_array(F.collect_list("said")).alias("said")
 
     parts = (

@@ -10,6 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.llm.columns import unused_name
 from tallymill.operators.joins import join_lookup
 from tallymill.storage.scratch import WorkingTable, materialize, materialize_and_count
 
@@ -62,7 +63,8 @@ def drop_copies(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
     rest = docs.join(losers, listed, "left_anti")
     if losers.where("repeated").isEmpty():
         return rest
-    return rest.union(docs.join(losers, listed & losers["repeated"], "left_semi").dropDuplicates([key, text]))
+    repeated, name = docs.join(losers, listed & losers["repeated"], "left_semi"), unused_name(docs)
+    return rest.union(repeated.withColumn(name, own_hash).dropDuplicates([key, name]).drop(name))
 
 
 def build_index(entries: DataFrame, bucket_keys: int = BUCKET_KEYS, key_bits: int = KEY_BITS) -> DataFrame:
@@ -143,7 +145,9 @@ def _compare_in_owners(texts: DataFrame, index: DataFrame) -> DataFrame:
     )
     return (
         join_lookup(chained.select("hash", "page", "link", "id"), links, ["hash", "page", "link"])
-        .groupBy(F.col("id").alias("member"), F.col("hash").alias("member_hash"), "member_sha256", "keep_id", "group_size")
+        .groupBy(
+            F.col("id").alias("member"), F.col("hash").alias("member_hash"), "member_sha256", "keep_id", "group_size"
+        )
         .agg(F.count("*").alias("repeats"))
     )
 

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.llm.columns import unused_name
 from tallymill.llm.page_outline import Outline
 from tallymill.llm.workers import prepare_workers, text_function, whole_text
 from tallymill.operators.joins import join_lookup
@@ -29,7 +30,8 @@ def winning_paths(pages: DataFrame, html: str = "html", url: str = "url", share:
         return pa.array([Outline(page).best_path() for page in markup.to_pylist()], pa.string())
 
     best_path = text_function(pages.sparkSession, vote, "string")
-    ballots = pages.where(_host(F.col(url)).isNotNull()).select(_host(F.col(url)).alias("host"), best_path(whole_text(html)).alias("path"))
+    hosted = pages.select(_host(F.col(url)).alias("host"), whole_text(html).alias("markup")).where("host IS NOT NULL")
+    ballots = hosted.select("host", best_path("markup").alias("path"))
     votes = materialize(ballots.groupBy("host", "path").count(), "path-votes").where("path IS NOT NULL")
     totals = votes.groupBy("host").agg(F.sum("count").alias("total"))
     ranked = F.sort_array(F.collect_list(F.struct(-F.col("count"), "path")))["path"]
@@ -50,8 +52,10 @@ def extract_main_text(
     its host's paths, or no host, is read from its own best container.
     """
     prepare_workers(pages.sparkSession)
-    holder = "_" + max(pages.columns, key=len) + "_winners"
-    lookup = (winning_paths(pages, html, url) if winners is None else winners).select(F.struct("host", "paths").alias(holder))
+    holder = unused_name(pages)
+    if winners is None:
+        winners = winning_paths(pages, html, url)
+    lookup = winners.select(F.struct("host", "paths").alias(holder))
 
     def extract(markup: pa.Array, paths: pa.Array) -> pa.Array:
         texts = (Outline(page.as_py()).main_text(own or ()) for page, own in zip(markup, paths.to_pylist()))
@@ -60,7 +64,8 @@ def extract_main_text(
     # Pages without a host match nothing, and are spread so that they do not meet in one task.
     host = F.coalesce(_host(pages[f"`{url}`"]), F.concat(F.lit("/"), F.xxhash64(pages[f"`{html}`"]).cast("string")))
     joined = pages.join(lookup, host == lookup[holder]["host"], "left")
-    return joined.withColumn(output, F.arrow_udf(extract, "string")(whole_text(html), lookup[holder]["paths"])).drop(holder)
+    text = F.arrow_udf(extract, "string")(whole_text(html), lookup[holder]["paths"])
+    return joined.withColumn(output, text).drop(holder)
 
 
 def _host(url: Column) -> Column:

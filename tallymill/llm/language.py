@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.llm.columns import unused_name
 from tallymill.llm.words import MARK, Words, scramble
 from tallymill.llm.workers import SLICE_BYTES, bounds_of, owners, prepare_workers, slices, whole_text
 
@@ -109,11 +110,10 @@ def identify_languages(
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text", least_score: float = 0.4) -> DataFrame:
-    """The rows whose language is known. The default keeps a text that is half in one language."""
-    column = "_" + max(docs.columns, key=len) + "_language"
+    """The rows that score above ``least_score``. The default keeps a text that is half in one language."""
+    column = unused_name(docs)
     judged = identify_languages(docs, model, text, column)
-    verdict = judged[f"`{column}`"]
-    return judged.where(verdict["score"] >= max(least_score, 1e-9)).drop(column)
+    return judged.where(judged[column]["score"] > least_score).drop(column)
 
 
 def label_texts(texts: pa.Array, model: LanguageModel, switch_penalty: float) -> pa.Array:

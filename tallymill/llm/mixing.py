@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.llm.columns import unused_name
 from tallymill.operators.ordering import number_rows
 from tallymill.storage.scratch import materialize
 
@@ -65,7 +66,7 @@ def draw_copies(
     repeated rows. A source that ``rates`` lacks gets no copies.
     """
     # One struct keeps the names of the rates apart from those of the documents.
-    holder = "_" + max(docs.columns, key=len) + "_rate"
+    holder = unused_name(docs) + "rate"
     lookup = rates.select(F.struct("source", "source_size", "target", "rate").alias(holder))
     own = lookup[holder]
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), docs[f"`{key}`"]), 11) / 2.0**53
@@ -80,9 +81,9 @@ def mix_sources(
     docs: DataFrame, rates: DataFrame, source: str = "source", key: str = "doc_id", seed: int = 0
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, each as often as :func:`draw_copies` says."""
-    drawn = "_" + max(docs.columns, key=len) + "_mix"
+    drawn = unused_name(docs)
     planned = draw_copies(docs, rates, source, key, seed, drawn)
-    repeats = F.array_repeat(F.lit(0), planned[f"`{drawn}`"]["copies"].cast("int"))
+    repeats = F.array_repeat(F.lit(0), planned[drawn]["copies"].cast("int"))
     return planned.withColumn(drawn, F.explode(repeats)).drop(drawn)
 
 

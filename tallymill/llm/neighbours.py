@@ -53,7 +53,9 @@ def nearest_neighbours(
     """
     prepare_workers(vectors.sparkSession)
     indexed, asked = _usable(vectors, key, vector), _usable(queries, key, vector)
-    shards, blocks = (max(1, math.ceil(rows.count() / size)) for rows, size in ((vectors, shard_rows), (queries, block_rows)))
+    shards, blocks = (
+        max(1, math.ceil(rows.count() / size)) for rows, size in ((vectors, shard_rows), (queries, block_rows))
+    )
     threshold = collision_threshold(miss_chance)
 
     def tiles(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):

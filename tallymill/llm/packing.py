@@ -9,7 +9,7 @@ unfilled sequences and pack again.
 import logging
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.llm.columns import unused_name
 from tallymill.llm.tokenizing import share_encoder
 from tallymill.llm.workers import bounds_of, cut_bytes, owners, prepare_workers, ranges, slices, whole_text
 from tallymill.storage.scratch import materialize, materialize_and_count
@@ -60,43 +61,20 @@ def pack_pieces(
     shorter. Exchanges end when no gap is left, one saves nothing, or there were ``exchanges``.
     """
     prepare_workers(pieces.sparkSession)
-    row = "_" + max(pieces.columns, key=len) + "_row"
+    row = unused_name(pieces)
     numbered, count = materialize_and_count(pieces.withColumn(row, F.monotonically_increasing_id()), "pieces")
     length = F.col("length").cast("bigint")
     fitting = F.when(length.between(1, capacity), length).otherwise(F.raise_error("A piece does not fit a sequence."))
     # At first, every piece is a sequence of its own.
-    unsettled = numbered.select(numbered[f"`{row}`"].alias("row"), fitting.alias("length")).selectExpr(
+    unsettled = numbered.select(numbered[row].alias("row"), fitting.alias("length")).selectExpr(
         "row", "length", "row AS sequence_id", "0L AS offset"
     )
-
-    def pack(partition: pa.Table) -> pa.Table:
-        return _pack_partition(partition, capacity)
-
-    settled, first_partition, sequences_before = [], 0, count
-    for exchange in range(exchanges + 1):
-        partitions = max(1, math.ceil(count / partition_pieces))
-        dealt = F.pmod(F.xxhash64("sequence_id", F.lit(exchange)), F.lit(partitions)) + first_partition
-        places = materialize(unsettled.withColumn("partition", dealt).groupBy("partition").applyInArrow(pack, _PLACES), "places")
-        to_exchange = F.expr("sequences > lower_bound AND NOT filled")
-        opens = F.col("offset") == 0
-        count, sequences, open_sequences = places.agg(
-            F.count_if(to_exchange), F.count_if(opens), F.count_if(opens & to_exchange)
-        ).first()
-        log.info("Packing pass %d: %d sequences, of which %d may be improved.", exchange, sequences, open_sequences)
-        if not count or exchange == exchanges or partitions == 1 or sequences == sequences_before:
-            settled.append(places)
-            break
-        settled.append(places.where(~to_exchange))
-        unsettled = places.where(to_exchange).select("row", "length", "sequence_id", "offset")
-        first_partition, sequences_before = first_partition + partitions, open_sequences
-
-    places = settled[0]
-    for more in settled[1:]:
-        places = places.union(more)
-    place = row + "_place"
+    places = _pack_and_exchange(unsettled, count, capacity, partition_pieces, exchanges)
+    place = row + "place"
     certificate = F.struct("partition", "sequences", "lower_bound").alias("certificate")
-    placed = numbered.join(places.select(F.col("row").alias(row), F.struct("sequence_id", "offset", certificate).alias(place)), row)
-    return placed.withColumns({name: placed[f"`{place}`"][name] for name in ("sequence_id", "offset", "certificate")}).drop(row, place)
+    lookup = places.select(F.col("row").alias(row), F.struct("sequence_id", "offset", certificate).alias(place))
+    added = {name: F.col(place)[name] for name in ("sequence_id", "offset", "certificate")}
+    return numbered.join(lookup, row).withColumns(added).drop(row, place)
 
 
 def assemble_sequences(packed: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -155,10 +133,38 @@ def lower_bound(lengths: np.ndarray, capacity: int) -> int:
     best = bound(sizes, capacity)
     for steps in _STAIRCASES:
         scaled = sizes * (steps + 1)
-        best = max(best, bound(np.where(scaled % capacity, scaled // capacity * capacity, sizes * steps), capacity * steps))
+        rounded = np.where(scaled % capacity, scaled // capacity * capacity, sizes * steps)
+        best = max(best, bound(rounded, capacity * steps))
     return best
 
 
+def _pack_and_exchange(
+    unsettled: DataFrame, count: int, capacity: int, partition_pieces: int, exchanges: int
+) -> DataFrame:
+    """The place of each of ``count`` pieces. Whole sequences change partition, so no exchange can add one."""
+
+    def pack(partition: pa.Table) -> pa.Table:
+        return _pack_partition(partition, capacity)
+
+    to_exchange, opens = F.expr("sequences > lower_bound AND NOT filled"), F.col("offset") == 0
+    settled, first_partition, sequences_before = [], 0, count
+    for exchange in range(exchanges + 1):
+        partitions = max(1, math.ceil(count / partition_pieces))
+        dealt = F.pmod(F.xxhash64("sequence_id", F.lit(exchange)), F.lit(partitions)) + first_partition
+        packed = unsettled.withColumn("partition", dealt).groupBy("partition").applyInArrow(pack, _PLACES)
+        places = materialize(packed, "places")
+        count, sequences, open_sequences = places.agg(
+            F.count_if(to_exchange), F.count_if(opens), F.count_if(opens & to_exchange)
+        ).first()
+        log.info("Packing pass %d: %d sequences, of which %d may be improved.", exchange, sequences, open_sequences)
+        if not count or exchange == exchanges or partitions == 1 or sequences == sequences_before:
+            break
+        settled.append(places.where(~to_exchange))
+        unsettled = places.where(to_exchange).select("row", "length", "sequence_id", "offset")
+        first_partition, sequences_before = first_partition + partitions, open_sequences
+    return reduce(DataFrame.union, settled, places)
+
+
 def _pack_partition(pieces: pa.Table, capacity: int) -> pa.Table:
     """Pack anew, unless the sequences that came in are fewer. A sequence is named by its first piece's row."""
     pieces = pieces.sort_by("row")

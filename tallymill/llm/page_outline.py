@@ -22,7 +22,14 @@ WITHOUT_CONTENT = {
     "track", "wbr",
 }
 # An opening tag ends these elements if they are still open. Every block ends a paragraph.
-ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+ENDS = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 # Words of classes, ids and roles that mark what is not the article.
 FURNITURE_WORDS = {
     "ad", "ads", "adsense", "advert", "advertisement", "advertising", "adverts", "alert", "banner", "breadcrumb",
@@ -42,7 +49,11 @@ CLASSES_IN_PATH = 3
 LONGEST_PATH = 1_000
 
 _MARKUP = re.compile(
-    r"""<(?:(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*)(?:>|\Z)|!--.*?(?:-->|\Z)|[!?/][^>]*(?:>|\Z))""", re.S
+    r"""<(?: (/?) ([a-zA-Z][^\s/>]*) ((?: [^>=]+ | =\s*(?:"[^"]*"|'[^']*')? )*) (?:>|\Z)  # a tag
+           | !--.*?(?:-->|\Z)                                                          # a comment
+           | [!?/][^>]*(?:>|\Z) )                                                      # a declaration
+    """,
+    re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _END_OF = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?|\Z", re.I) for tag in UNPARSED}
@@ -87,8 +98,8 @@ class Outline:
         path = next((path for path in winning_paths if path in paths), None) or self.best_path()
         chosen = [box for box in self._containers if box.path == path]
         # Containers without a name share their path by chance, and may hold menus without a name.
-        unnamed = bool(chosen) and chosen[0].tag not in ("article", "main") and path.endswith(chosen[0].tag)
-        inside = {max(chosen, key=_worth)} if unnamed and "." not in path.rpartition(">")[2] else set(chosen)
+        unnamed = bool(chosen) and path.rpartition(">")[2] in {"body", *CONTAINERS} - {"article", "main"}
+        inside = {max(chosen, key=_worth)} if unnamed else set(chosen)
         for box in self.boxes:
             if box.parent in inside and not box.hidden:
                 inside.add(box)
@@ -128,7 +139,8 @@ class Outline:
         _, parent, muted, linked = self._open[-1]
         name, furniture, hidden = _describe(tag, attributes)
         path = f"{parent.path}>{name}" if tag in CONTAINERS and len(parent.path) < LONGEST_PATH else parent.path
-        box = Box(tag, parent, path, furniture, hidden, parent.in_article or parent.tag == "article", tag in ("article", "main"))
+        in_article = parent.in_article or parent.tag == "article"
+        box = Box(tag, parent, path, furniture, hidden, in_article, landmark=tag in ("article", "main"))
         self.boxes.append(box)
         self._push(tag, box, muted, linked)
         if tag == "h1" and not box.in_article:
@@ -173,7 +185,9 @@ class Outline:
             if not box.hidden:
                 box.parent.score += box.score * (DECAY if box.tag in CONTAINERS and not box.in_article else 1)
         self._containers = [
-            box for box in self.boxes if (box.tag in CONTAINERS or not box.parent) and not box.hidden and not box.in_article
+            box
+            for box in self.boxes
+            if (box.tag in CONTAINERS or not box.parent) and not box.hidden and not box.in_article
         ]
 
 
@@ -185,7 +199,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
     """An element's name in a path, with numbers made alike, whether it is furniture, and whether it is hidden."""
     found = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)} if attributes else {}
     style = found.get("style", "").replace(" ", "").lower()
-    hidden = "hidden" in found or found.get("aria-hidden") == "true" or "display:none" in style or "visibility:hidden" in style
+    invisible = "display:none" in style or "visibility:hidden" in style
+    hidden = invisible or "hidden" in found or found.get("aria-hidden") == "true"
     return *_classify(tag, found.get("class", ""), found.get("id", ""), found.get("role", "")), hidden
 
 

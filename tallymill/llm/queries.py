@@ -3,7 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.llm import chat, exact_dedup, extraction, language, mixing, neighbours, packing, simhash, token_counts, toxicity
+from tallymill.llm import (
+    chat,
+    exact_dedup,
+    extraction,
+    language,
+    mixing,
+    neighbours,
+    packing,
+    simhash,
+    token_counts,
+    toxicity,
+)
 from tallymill.llm.tokenizing import tokenizer_file
 
 SCHEMAS = {
@@ -28,7 +39,9 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     table = spark.read.parquet(f"{data_dir}/{name}.parquet")
     columns = (column.split(" ") for column in SCHEMAS[name].split(", "))
     # Vectors keep the precision in which they are stored.
-    return table.select(*(F.col(column) if column == "embedding" else F.col(column).cast(kind) for column, kind in columns))
+    return table.select(
+        *(F.col(column) if column == "embedding" else F.col(column).cast(kind) for column, kind in columns)
+    )
 
 
 def fold(folds: int) -> Column:
@@ -84,7 +97,10 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     model = toxicity.learn_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(fold(4) != 2))
     return toxicity.score_toxicity(docs, model, output="score").select(
-        "doc_id", (fold(4) == 2).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+        "doc_id",
+        (fold(4) == 2).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
     )
 
 
@@ -98,7 +114,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes from each document, beside its source's size and target."""
     docs = read_corpus_table(spark, data_dir, "documents")
     drawn = mixing.draw_copies(docs, mix_rates(docs)).withColumn("size", mixing.word_count())
-    return drawn.selectExpr("doc_id", "size", "mix.source_size", "mix.target", "size * mix.copies AS taken", "mix.copies")
+    return drawn.selectExpr(
+        "doc_id", "size", "mix.source_size", "mix.target", "size * mix.copies AS taken", "mix.copies"
+    )
 
 
 def mix_rates(docs: DataFrame) -> DataFrame:
@@ -107,4 +125,6 @@ def mix_rates(docs: DataFrame) -> DataFrame:
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the smallest id that fingerprints within three bits lead to."""
-    return simhash.near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), shingle_words=3, max_distance=3)
+    return simhash.near_duplicate_groups(
+        read_corpus_table(spark, data_dir, "documents"), shingle_words=3, max_distance=3
+    )

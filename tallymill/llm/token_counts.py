@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.llm.columns import unused_name
 from tallymill.llm.tokenizing import Encoder, share_encoder
 from tallymill.llm.words import cut_chunks
 from tallymill.llm.workers import SLICE_BYTES, slices, text_function, whole_text
@@ -35,7 +36,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text", outpu
     encoder = share_encoder(docs.sparkSession, tokenizer_path)
 
     def count(texts: pa.Array) -> pa.Array:
-        trees = [SegmentTree.over(_leaves(sums, _leaves_for(sums, LEAF_CHUNKS))) for sums in _chunk_sums(texts, encoder.value)]
+        trees = [
+            SegmentTree.over(_leaves(sums, _leaves_for(sums, LEAF_CHUNKS)))
+            for sums in _chunk_sums(texts, encoder.value)
+        ]
         return _counted(trees, [tree.characters for tree in trees])
 
     return docs.withColumn(output, text_function(docs.sparkSession, count, COUNTED_TYPE, SLICE_BYTES)(whole_text(text)))
@@ -67,10 +71,10 @@ def apply_edits(
         parts = slices(pc.binary_length(texts))
         return pa.concat_arrays([_edit_texts(texts[part], trees[part], changes[part], encoder.value) for part in parts])
 
-    result = "_" + max(counted.columns, key=len) + "_edited"
+    result = unused_name(counted)
     compute = F.arrow_udf(edit, f"text string, {COUNTED_TYPE}")
     edited = counted.withColumn(result, compute(whole_text(text), F.col(tokens)["tree"], F.col(edits).cast(EDITS_TYPE)))
-    own = edited[f"`{result}`"]
+    own = edited[result]
     return edited.withColumns({text: own["text"], tokens: own.dropFields("text")}).drop(result)
 
 
@@ -126,7 +130,8 @@ class SegmentTree:
     def _add_up(self, first: int, last: int) -> None:
         while first > 1:
             first, last = first // 2, last // 2
-            self.sums[first : last + 1] = self.sums[2 * first : 2 * last + 2 : 2] + self.sums[2 * first + 1 : 2 * last + 2 : 2]
+            children = self.sums[2 * first : 2 * last + 2]
+            self.sums[first : last + 1] = children[::2] + children[1::2]
 
 
 @dataclass
@@ -145,7 +150,9 @@ def _edit_texts(texts: pa.Array, stored: pa.Array, changes: pa.Array, encoder: E
     for text, tree, edits in zip(texts.to_pylist(), stored.to_pylist(), changes.to_pylist()):
         tree, edits = tree and SegmentTree.load(tree), edits or []
         if not tree or tree.characters != len(text):
-            tree, edits = SegmentTree.over(np.array([[len(text), 0]])), [{"start": 0, "end": 0, "replacement": ""}, *edits]
+            # An empty edit in a tree of one leaf has the whole text encoded.
+            tree = SegmentTree.over(np.array([[len(text), 0]]))
+            edits = [{"start": 0, "end": 0, "replacement": ""}, *edits]
         regions = _edit_regions(text, tree, edits)
         pieces, place = [], 0
         for region in regions:
@@ -158,15 +165,17 @@ def _edit_texts(texts: pa.Array, stored: pa.Array, changes: pa.Array, encoder: E
 
     chunk_sums, encoded = _chunk_sums(pa.array(new_texts, pa.large_string()), encoder), []
     for tree, regions in zip(trees, touched):
-        # A leaf may grow to twice its size before the tree gets more leaves.
-        changed = [
-            (region.first, region.last, _leaves(sums, max(region.last - region.first + 1, _leaves_for(sums, 2 * LEAF_CHUNKS))))
-            for region, sums in zip(regions, chunk_sums)
-        ]
+        changed = []
+        for region, sums in zip(regions, chunk_sums):
+            # A leaf may grow to twice its size before the tree gets more leaves.
+            count = max(region.last - region.first + 1, _leaves_for(sums, 2 * LEAF_CHUNKS))
+            changed.append((region.first, region.last, _leaves(sums, count)))
         tree.replace(changed)
         encoded.append(sum(int(leaves[:, 0].sum()) for _, _, leaves in changed))
     counted = _counted(trees, encoded)
-    return pa.StructArray.from_arrays([pa.array(edited, pa.string()), *counted.flatten()], ["text", *counted.type.names])
+    return pa.StructArray.from_arrays(
+        [pa.array(edited, pa.string()), *counted.flatten()], ["text", *counted.type.names]
+    )
 
 
 def _edit_regions(text: str, tree: SegmentTree, edits: list[dict | None]) -> list[_Region]:

@@ -40,7 +40,9 @@ def hamming_links(values: DataFrame, max_distance: int, node_pair_rows: int = NO
     ready = []
     while True:
         members = members.withColumns({"depth": F.lit(depth), "prefix": _pair_prefix(depth)})
-        sizes = members.groupBy(*_PAIR).agg(F.count("*").alias("size"), F.min("bits").alias("low"), F.max("bits").alias("high"))
+        sizes = members.groupBy(*_PAIR).agg(
+            F.count("*").alias("size"), F.min("bits").alias("low"), F.max("bits").alias("high")
+        )
         # Two different nodes make a pair only if both hold a value.
         both_hold = (F.col("difference") == 0) | (F.shiftrightunsigned(F.expr("low ^ high"), 64 - depth) != 0)
         large = sizes.where(both_hold & (F.col("size") > max(2, node_pair_rows))).select(*_PAIR)
@@ -101,7 +103,8 @@ def _walk(rows: np.ndarray, max_distance: int) -> pa.RecordBatch:
     trie = Trie(bits, np.flatnonzero(opens))
     # A node paired with itself leads to the two children of every node below. Two different nodes
     # are the children of their common root.
-    inner = np.flatnonzero((trie.left >= 0) & ((difference[trie.first] == 0) | (np.arange(len(trie.left)) < opens.sum())))
+    is_root = np.arange(len(trie.left)) < opens.sum()
+    inner = np.flatnonzero((trie.left >= 0) & ((difference[trie.first] == 0) | is_root))
     root = np.arange(len(bits))
     for ours, theirs in trie.close_pairs(trie.left[inner], trie.left[inner] + 1, max_distance):
         _unite(root, ours, theirs)

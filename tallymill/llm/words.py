@@ -106,7 +106,7 @@ class Words:
         lowered = pc.utf8_lower(chunks.distinct)
         points = np.frombuffer(flat_bytes(lowered)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
         self._point_bounds = bounds_of(pc.utf8_length(lowered).to_numpy())
-        scripts = _scripts_of(points)
+        scripts = _scripts_of(points, self._point_bounds[:-1])
 
         edges = np.ones(len(points) + 1, bool)
         edges[1:-1] = scripts[1:] != scripts[:-1]
@@ -149,11 +149,12 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ values >> 31
 
 
-def _scripts_of(points: np.ndarray) -> np.ndarray:
-    """A combining mark takes the script of what it follows."""
+def _scripts_of(points: np.ndarray, chunk_starts: np.ndarray) -> np.ndarray:
+    """A combining mark takes the script of what it follows in its chunk."""
     scripts = _script_table().take(points, mode="clip")
     marks = scripts == MARK
     if marks.any():
+        marks[chunk_starts] = False
         scripts = scripts[np.maximum.accumulate(np.where(marks, 0, np.arange(len(scripts))))]
         scripts[scripts == MARK] = NO_LETTER
     return scripts
@@ -161,7 +162,8 @@ def _scripts_of(points: np.ndarray) -> np.ndarray:
 
 @functools.cache
 def _script_table() -> np.ndarray:
-    classes = np.frombuffer("".join(unicodedata.category(chr(point))[0] for point in range(_LETTERS_END)).encode(), "S1")
+    categories = "".join(unicodedata.category(chr(point))[0] for point in range(_LETTERS_END))
+    classes = np.frombuffer(categories.encode(), "S1")
     table = np.full(_LETTERS_END, OTHER_SCRIPT, np.uint8)
     for script, blocks in enumerate(SCRIPT_RANGES.values(), 1):
         for first, last in blocks:

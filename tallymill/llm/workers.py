@@ -26,7 +26,8 @@ _archives: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
 def prepare_workers(spark: SparkSession) -> None:
     """Let the executors import this library, and keep Arrow batches small unless the session sets their size.
 
-    A copy of the library that came through ``--py-files`` is on the executors already.
+    Spark itself carries the library's archive to the executors, so they need no access to where it
+    was made. A copy that came through ``--py-files`` is there already.
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)

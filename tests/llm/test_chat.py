@@ -15,14 +15,21 @@ NAMES = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "?": None}
 
 
 def turns(spark, conversations: list[str]):
-    rows = [(key, n, NAMES[role], f"{role}{n}") for key, roles in enumerate(conversations) for n, role in enumerate(roles)]
+    rows = [
+        (key, n, NAMES[role], f"{role}{n}") for key, roles in enumerate(conversations) for n, role in enumerate(roles)
+    ]
     random.Random(0).shuffle(rows)
     return frame(spark, rows, queries.SCHEMAS["conversations"])
 
 
 def least_cost(roles: str, costs: Costs = Costs()) -> int:
     """Tries every labelling and every set of merges, and pads the outcome to each legal conversation."""
-    legal = [start + "ua" + "".join(rest) for n in range(5) for start in ("", "s") for rest in itertools.product(["ua", "ta"], repeat=n)]
+    legal = [
+        start + "ua" + "".join(rest)
+        for n in range(5)
+        for start in ("", "s")
+        for rest in itertools.product(["ua", "ta"], repeat=n)
+    ]
     totals = []
     for labels in itertools.product("suat", repeat=len(roles)):
         naming = sum((costs.name if old == "?" else costs.relabel) * (old != new) for old, new in zip(roles, labels))
@@ -34,7 +41,9 @@ def least_cost(roles: str, costs: Costs = Costs()) -> int:
 
 
 def test_each_kind_of_repair(spark):
-    rows = format_conversations(turns(spark, ["sua", "uua", "a", "u?ua", "uasa"]), template=SHORT).orderBy("conv_id").collect()
+    rows = format_conversations(
+        turns(spark, ["sua", "uua", "a", "u?ua", "uasa"]), template=SHORT
+    ).orderBy("conv_id").collect()
     assert [(row.text, row.repair_cost) for row in rows] == [
         ("[system:s0][user:u1][assistant:a2]", 0),
         ("[user:u0+u1][assistant:a2]", 2),
@@ -49,7 +58,9 @@ def test_each_kind_of_repair(spark):
 def test_the_repair_is_legal_and_as_cheap_as_any(spark):
     chance = random.Random(1)
     conversations = ["".join(chance.choices("suuaat?", k=chance.randint(1, 4))) for _ in range(60)]
-    for roles, row in zip(conversations, format_conversations(turns(spark, conversations)).orderBy("conv_id").collect()):
+    for roles, row in zip(
+        conversations, format_conversations(turns(spark, conversations)).orderBy("conv_id").collect()
+    ):
         assert LEGAL.fullmatch("".join(role[0] for role in row.roles))
         assert row.repair_cost == least_cost(roles)
 
@@ -58,7 +69,9 @@ def test_a_long_conversation_is_repaired_in_parts_as_cheaply_as_in_one(spark):
     chance = random.Random(2)
     conversations = ["".join(chance.choices("suuuaaat?", k=length)) for length in (400, 3, 30)]
     whole, cut = (
-        format_conversations(turns(spark, conversations), template=SHORT, part_turns=n).orderBy("conv_id", "part").collect()
+        format_conversations(turns(spark, conversations), template=SHORT, part_turns=n)
+        .orderBy("conv_id", "part")
+        .collect()
         for n in (1_000, 4)
     )
     assert len(whole) == 3 and max(row.turns for row in cut) == 20
@@ -71,7 +84,12 @@ def test_a_long_conversation_is_repaired_in_parts_as_cheaply_as_in_one(spark):
 
 
 def test_nulls_ties_repeats_and_clashing_columns(spark):
-    rows = [(None, None, " GPT ", None), (None, 1, "Human", "x" * 100_000), (1, 0, "assistant", "b"), *[(1, 0, "user", "a")] * 2]
+    rows = [
+        (None, None, " GPT ", None),
+        (None, 1, "Human", "x" * 100_000),
+        (1, 0, "assistant", "b"),
+        *[(1, 0, "user", "a")] * 2,
+    ]
     table = with_columns(frame(spark, rows, queries.SCHEMAS["conversations"]), "key", "said", "part", "count")
     assert {row.conv_id: row.text for row in format_conversations(table, template=SHORT).collect()} == {
         None: f"[user:{'x' * 100_000}][assistant:]",

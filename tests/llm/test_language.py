@@ -42,7 +42,9 @@ def test_held_out_documents_get_their_language(spark, typical_dir):
 
 
 def test_spans_follow_long_passages_and_ignore_a_single_foreign_word(spark, model):
-    parts = [f"¡{sentence('en', 15)} mädchen {sentence('en', 15)}, ", f"{sentence('de', 12)}.\n", "город ", sentence("en", 9)]
+    parts = [
+        f"¡{sentence('en', 15)} mädchen {sentence('en', 15)}, ", f"{sentence('de', 12)}.\n", "город ", sentence("en", 9)
+    ]
     (found,) = identify(spark, model, ["".join(parts)])
     ends = list(itertools.accumulate(map(len, parts)))
     assert list(map(tuple, found.spans)) == list(zip([0, *ends], ends, ["en", "de", "ru", "en"]))
@@ -51,7 +53,8 @@ def test_spans_follow_long_passages_and_ignore_a_single_foreign_word(spark, mode
 
 def test_texts_without_letters_are_undetermined_and_all_others_get_a_learned_language(spark, model):
     assert model.languages == ["de", "en", "ru"]
-    for text, found in zip(AWKWARD_TEXTS * 2, identify(spark, model, AWKWARD_TEXTS * 2)):
+    texts = [*AWKWARD_TEXTS * 2, "ab", "\u0301\u0301"]
+    for text, found in zip(texts, identify(spark, model, texts)):
         if any(map(str.isalpha, text or "")):
             assert found.lang in model.languages and found.spans[-1].end == len(text)
         else:
@@ -86,4 +89,6 @@ def test_viterbi_finds_the_best_of_all_paths():
                 return scores[np.arange(low, high), list(states)].sum() - penalty * np.count_nonzero(np.diff(states))
 
             if high > low:
-                assert gain(path[low:high]) == pytest.approx(max(map(gain, itertools.product(range(3), repeat=high - low))))
+                assert gain(path[low:high]) == pytest.approx(
+                    max(map(gain, itertools.product(range(3), repeat=high - low)))
+                )

@@ -23,7 +23,13 @@ def test_the_excess_of_capped_sources_is_shared_until_none_is_above(spark):
     rates = source_rates(docs, F.col("size"), (3, 1, 2), budget=1.5, max_rate=2)
     assert_same_rows(
         rates,
-        [("Z", 10, 3.0, 20.0, 2.0), ("a", 100, 1.0, 200.0, 2.0), ("é", 60, 2.0, 120.0, 2.0), ("😀", 0, 3.0, 0.0, 0.0), (None, 230, 1.0, 260.0, 260 / 230)],
+        [
+            ("Z", 10, 3.0, 20.0, 2.0),
+            ("a", 100, 1.0, 200.0, 2.0),
+            ("é", 60, 2.0, 120.0, 2.0),
+            ("😀", 0, 3.0, 0.0, 0.0),
+            (None, 230, 1.0, 260.0, 260 / 230),
+        ],
     )
 
 
@@ -54,7 +60,9 @@ def test_the_query_brings_each_source_near_its_target(spark, typical_dir):
         assert row.size == len(re.findall(r"[^ \t-\r]+", docs[row.doc_id]["text"])) and row.taken <= 2 * row.size
         sources[docs[row.doc_id]["source"]].append(row)
     assert sum(map(len, sources.values())) == len(docs)
-    assert sum(own[0].target for own in sources.values()) == pytest.approx(1.5 * sum(own[0].source_size for own in sources.values()))
+    assert sum(own[0].target for own in sources.values()) == pytest.approx(
+        1.5 * sum(own[0].source_size for own in sources.values())
+    )
     for own in sources.values():
         assert own[0].source_size == sum(row.size for row in own)
         assert abs(sum(row.taken for row in own) - own[0].target) <= 2 * math.hypot(*(row.size for row in own))

@@ -7,7 +7,8 @@ from tallymill.llm import queries
 from tallymill.llm.__main__ import QUERIES, main
 from tallymill.storage.scratch import materialize
 from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, with_columns
-from tests.support import frame
+from tests.support import assert_same_rows, frame, rows_of
+from tests.test_lost_executors import losing_shuffle_files
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +45,13 @@ def test_empty_tables_give_empty_results(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
 
 
+@pytest.mark.parametrize("query", [queries.exact_copies, queries.near_copies, queries.packed_pieces])
+def test_a_query_survives_lost_shuffle_files(spark, typical_dir, as_if_large, query):
+    expected = rows_of(query(spark, typical_dir))
+    with losing_shuffle_files(spark):
+        assert_same_rows(query(spark, typical_dir), expected)
+
+
 def test_the_command_line_writes_a_query(spark, typical_dir, tmp_path):
     main(["page_main_texts", "--tables", typical_dir, "--output", str(tmp_path)])
     assert spark.read.parquet(f"{tmp_path}/page_main_texts").columns == ["page_id", "url", "text", "n_chars"]

@@ -33,20 +33,28 @@ def components(count: int, links: list[tuple[int, int]]) -> list[int]:
 
 def expected(texts: list[str | None]) -> list[tuple]:
     prints = list(map(fingerprint, texts))
-    return list(zip(range(len(texts)), (f"{bits:016x}" for bits in prints), components(len(texts), close_pairs(prints, 3))))
+    return list(
+        zip(range(len(texts)), (f"{bits:016x}" for bits in prints), components(len(texts), close_pairs(prints, 3)))
+    )
 
 
 def clusters(seed: int, count: int) -> list[int]:
     """Chains of values a few bits apart."""
     chance, values = random.Random(seed), [0, 2**64 - 1, 2**63]
     while len(values) < count:
-        values.append(chance.choice(values) ^ sum(1 << bit for bit in chance.sample(range(64), chance.choice([1, 2, 3, 3, 4, 30]))))
+        values.append(
+            chance.choice(values) ^ sum(
+                1 << bit for bit in chance.sample(range(64), chance.choice([1, 2, 3, 3, 4, 30]))
+            )
+        )
     return sorted(set(values))
 
 
 def test_fingerprints_follow_their_definition():
     texts = [*AWKWARD_TEXTS, "Two\vwords", "ÉA b c d", "a a a " * 400, prose(1, 140_000), "last"]
-    assert fingerprints(pa.array([text or "" for text in texts])).view(np.uint64).tolist() == list(map(fingerprint, texts))
+    assert fingerprints(
+        pa.array([text or "" for text in texts])
+    ).view(np.uint64).tolist() == list(map(fingerprint, texts))
 
 
 @pytest.mark.parametrize("distance", [0, 1, 3, 6])
@@ -54,7 +62,9 @@ def test_the_walk_finds_every_close_pair_once(distance):
     values = clusters(1, 1_500)
     trie = Trie(np.array(values, np.uint64), np.array([0]))
     children = trie.left[trie.left >= 0]
-    found = [tuple(sorted(pair)) for pairs in trie.close_pairs(children, children + 1, distance) for pair in zip(*pairs)]
+    found = [
+        tuple(sorted(pair)) for pairs in trie.close_pairs(children, children + 1, distance) for pair in zip(*pairs)
+    ]
     assert sorted(found) == close_pairs(values, distance)
 
 

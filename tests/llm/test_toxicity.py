@@ -19,7 +19,11 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, ty
     assert len(rows) == len(read(typical_dir, "documents"))
     assert all(row.held_out == (zlib.crc32(b"%d" % key) % 4 == 2) for key, row in rows.items())
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows.values())
-    held_out = [(label["toxic"], rows[label["doc_id"]]) for label in read(typical_dir, "labels") if rows[label["doc_id"]].held_out]
+    held_out = [
+        (label["toxic"], rows[label["doc_id"]])
+        for label in read(typical_dir, "labels")
+        if rows[label["doc_id"]].held_out
+    ]
     assert np.mean([row.predicted for toxic, row in held_out if toxic]) >= 0.7
     assert np.mean([row.predicted for toxic, row in held_out if not toxic]) <= 0.03
 

@@ -1,4 +1,8 @@
-"""From raw documents to packed training sequences. Each stage is stored before the next one reads it."""
+"""From raw documents to packed training sequences. Each stage is stored before the next one reads it.
+
+Every stage reads whole texts, however long, and gives no rows for an empty table. All but the last
+return the columns that they were given, extra ones included, with their values unchanged.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,27 +11,37 @@ from tallymill.storage.scratch import WorkingTable
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letters, or in which no learned language prevails."""
+    """Drop the documents in which no learned language prevails, and so all null and empty texts.
+
+    A row whose ``lang`` is null teaches nothing and is judged like any other. Repeats stay or go together.
+    """
     return language.keep_identified(docs, language.learn_languages(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the largest id of each text."""
+    """Keep the largest id of each text, once even if its row is repeated. A null text equals an empty one."""
     return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of fingerprints linked within three bits."""
+    """Keep the smallest id of each group of fingerprints linked within three bits.
+
+    Texts without words form one group, and the repeats of a row stay or go together.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin out the documents until each source has its share. Repeats keep their id."""
+    """Repeat or thin out the documents until each source has its share of the words.
+
+    Null is a source, and a null text has no words. Copies keep their id, and rows with one id get
+    equally many.
+    """
     return mixing.mix_sources(docs, queries.mix_rates(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row, repeats included, in a training sequence."""
+    """Place every piece of every row, repeats included, in a training sequence. A null text is one token."""
     return queries.pack_documents(docs)
 
 

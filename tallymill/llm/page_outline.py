@@ -155,8 +155,8 @@ class Outline:
         self._open_tags[tag] += 1
 
     def _close(self, tag: str) -> None:
-        """End the innermost such element and all inside it. An inline element ends no block."""
-        while self._open_tags[tag] and (tag in BLOCKS or self._open[-1][0] not in BLOCKS or self._open_tags["p"] == 0):
+        """End the innermost such element and all inside it. Text markup, such as bold type, ends no block."""
+        while self._open_tags[tag] and (tag in BLOCKS or tag in CONTROLS or self._open[-1][0] not in BLOCKS):
             if self._open[-1][0] in BLOCKS:
                 self._end_block()
             closed = self._open.pop()[0]

@@ -1,5 +1,7 @@
 """Folder lookups through Hadoop, so that they work on every file system Spark can write to."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -30,6 +32,15 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(hadoop_path).getLength()
 
 
+def write_temporary_file(spark: SparkSession, path: str, content: bytes) -> str:
+    """Create a file that is removed when the application ends, and return its full URI. It must not exist yet."""
+    file_system, hadoop_path = _file_system(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        file_system.deleteOnExit(hadoop_path)
+        stream.write(content)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 class OwnFolders:
     """Writes Parquet folders and remembers them. It can remove those, and no others."""
 

@@ -1,6 +1,6 @@
 """Running NumPy code on the executors, over pieces of an Arrow batch that fit in little memory."""
 
-import tempfile
+import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
@@ -12,6 +12,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.storage.folders import write_temporary_file
+from tallymill.storage.scratch import scratch_folder
+
 SLICE_BYTES = 2**22
 # Work that makes many arrays as long as its texts takes smaller slices.
 SMALL_SLICE_BYTES = 2**20
@@ -20,25 +23,26 @@ BATCH_BYTES = 2**23
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
-_archives: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+_prepared: weakref.WeakSet = weakref.WeakSet()
 
 
 def prepare_workers(spark: SparkSession) -> None:
     """Let the executors import this library, and keep Arrow batches small unless the session sets their size.
 
-    Spark itself carries the library's archive to the executors, so they need no access to where it
-    was made. A copy that came through ``--py-files`` is there already.
+    The library's archive is written to the shared folder, from where an executor that joins later
+    gets it too. A copy that came through ``--py-files`` is there already.
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     context = spark.sparkContext
-    if context in _archives or not _PACKAGE.is_dir():
+    if context in _prepared or not _PACKAGE.is_dir():
         return
-    _archives[context] = archive = tempfile.NamedTemporaryFile(prefix=f"{_PACKAGE.name}-", suffix=".zip")
-    with zipfile.ZipFile(archive.name, "w") as files:
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as files:
         for source in _PACKAGE.rglob("*.py"):
             files.write(source, source.relative_to(_PACKAGE.parent))
-    context.addPyFile(archive.name)
+    context.addPyFile(write_temporary_file(spark, f"{scratch_folder(spark, _PACKAGE.name)}.zip", archive.getvalue()))
+    _prepared.add(context)
 
 
 def whole_text(column: str) -> Column:

@@ -83,7 +83,7 @@ class Outline:
         self._open: list[tuple[str, Box, bool, bool]] = [("body", self.boxes[0], False, False)]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._has_prose = False
+        self._has_prose = self._has_title = False
         self._read(page)
         self._score()
 
@@ -145,10 +145,13 @@ class Outline:
         self._push(tag, box, muted, linked)
         if tag == "h1" and not box.in_article:
             parent.landmark = parent.parent is not None
-        elif tag in ("h1", "main"):
-            # Whatever is wrapped around the main element or the article's title is no furniture.
-            while parent and len(parent.path) < LONGEST_PATH:
-                parent.furniture, parent = parent.tag in ("aside", "footer", "nav"), parent.parent
+        elif tag == "main":
+            _clear_wrappers(box)
+        elif tag == "h1" and not self._has_title:
+            self._has_title = _clear_wrappers(box)
+        elif tag == "h1" and parent.tag == "header":
+            # A later title may head a comment or an advert, so it speaks only for its own header.
+            parent.furniture = False
 
     def _push(self, tag: str, box: Box, muted: bool, linked: bool) -> None:
         self._open.append((tag, box, muted, linked))
@@ -191,6 +194,15 @@ class Outline:
         ]
 
 
+def _clear_wrappers(box: Box) -> bool:
+    """What is wrapped around the main element or the article's title is no furniture. False in a page's margin."""
+    in_margin = False
+    while (box := box.parent) and len(box.path) < LONGEST_PATH:
+        box.furniture = box.tag in ("aside", "footer", "nav")
+        in_margin |= box.furniture
+    return not in_margin
+
+
 def _worth(box: Box) -> float:
     return box.score * (LANDMARK_BONUS if box.landmark else 1)
 

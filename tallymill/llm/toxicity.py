@@ -27,11 +27,13 @@ _TERMS_TYPE = "words bigint, terms array<int>, counts array<int>"
 class Training:
     """``sample_rows`` per label and ``terms`` bound the matrix that is fitted; all rows are scored.
 
-    ``least_evidence`` is the log likelihood ratio that a term needs to enter the model.
+    ``least_evidence`` is the log likelihood ratio that a term needs to enter the model. Up to
+    ``context_terms`` more may enter because they explain what a first fit gets wrong.
     """
 
     sample_rows: int = 5_000
     terms: int = 1_024
+    context_terms: int = 256
     least_evidence: float = 3.5
     factors: int = 4
     steps: int = 1_000
@@ -76,8 +78,11 @@ def learn_toxicity(
     """Fit the model on a sample of the documents that ``labels`` marks with 0 or 1.
 
     Spark draws the sample by a hash of ``key``, counts its terms and keeps those that tell the
-    labels apart best. Other labels, null among them, are ignored. A key that has both labels is
-    toxic, and copies of a text count once. Without any example, every text scores 0.
+    labels apart best. The name of a group may be as common in clean texts as in toxic ones and yet
+    matter beside an insult, so the terms that go with the errors of a first fit join a second one.
+
+    Other labels, null among them, are ignored. A key that has both labels is toxic, and copies of
+    a text count once. Without any example, every text scores 0.
     """
     spark = docs.sparkSession
     known = (
@@ -110,16 +115,22 @@ def learn_toxicity(
         .selectExpr("example", "label", "words", "inline(arrays_zip(terms, counts)) AS (term, count)")
         .withColumn("value", _term_value(F.col("count"), F.col("words"), F.log1p))
     )
-    terms = _telling_terms(uses, training)
-    cells = uses.where(F.col("term").isin(terms.tolist())).select("example", "term", "value").toArrow()
-    example, term, value = (column.to_numpy() for column in cells.columns)
-    values = np.zeros((len(rows), len(terms) + 1), np.float32)
-    values[np.searchsorted(names, example), np.searchsorted(terms, term)] = value
-    values[:, -1] = _length_value(lengths)
-
     # Where only one label was cut down to the sample's size, its examples stand for more rows.
     stands_for = np.array([max(1, totals.get(value, 0) / training.sample_rows) for value in (0, 1)])[outcomes]
-    return ToxicityModel(terms, *fit_factorization_machine(values, outcomes, stands_for, training))
+
+    def fit(terms: np.ndarray) -> tuple[ToxicityModel, np.ndarray]:
+        cells = uses.where(F.col("term").isin(terms.tolist())).select("example", "term", "value").toArrow()
+        example, term, value = (column.to_numpy() for column in cells.columns)
+        values = np.zeros((len(rows), len(terms) + 1), np.float32)
+        values[np.searchsorted(names, example), np.searchsorted(terms, term)] = value
+        values[:, -1] = _length_value(lengths)
+        fitted = fit_factorization_machine(values, outcomes, stands_for, training)
+        return ToxicityModel(terms, *fitted), _sigmoid(_logits(values, *fitted))
+
+    model, chances = fit(_telling_terms(uses, training))
+    scored = spark.createDataFrame(pa.table({"example": names, "chance": chances, "weight": stands_for}))
+    context = _context_terms(uses.where(~F.col("term").isin(model.terms.tolist())), scored, training)
+    return fit(np.union1d(model.terms, context))[0] if len(context) else model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", output: str = "toxicity") -> DataFrame:
@@ -145,10 +156,8 @@ def fit_factorization_machine(
     for step in range(1, training.steps + 1):
         batch = random.integers(rows, size=training.batch_rows) if rows > training.batch_rows else np.arange(rows)
         x = values[batch].astype(np.float64)
-        squares, sums = x * x, x @ factors
-        logits = bias + x @ weights + ((sums * sums).sum(axis=1) - squares @ (factors * factors).sum(axis=1)) / 2
-        errors = (_sigmoid(logits) - outcomes[batch]) * row_weights[batch] / len(batch)
-        pair_slopes = x.T @ (errors[:, None] * sums) - factors * (errors @ squares)[:, None]
+        errors = (_sigmoid(_logits(x, bias, weights, factors)) - outcomes[batch]) * row_weights[batch] / len(batch)
+        pair_slopes = x.T @ (errors[:, None] * (x @ factors)) - factors * np.einsum("i,ij,ij->j", errors, x, x)[:, None]
         slopes = (
             errors.sum(keepdims=True),
             errors @ x + training.weight_penalty / rows * weights,
@@ -178,8 +187,30 @@ def _telling_terms(uses: DataFrame, training: Training) -> np.ndarray:
         F.when(seen > 0, seen * F.log(seen / (expected * total))).otherwise(0)
         for seen, total in ((F.col("in_toxic"), toxic), (F.col("in_clean"), clean))
     )
-    best = sums.where(evidence >= training.least_evidence).orderBy(F.round(evidence, 6).desc(), "term")
-    return np.sort(np.array([row.term for row in best.take(training.terms)], np.int64))
+    return _best_terms(sums.select("term", evidence.alias("evidence")), training.least_evidence, training.terms)
+
+
+def _context_terms(uses: DataFrame, scored: DataFrame, training: Training) -> np.ndarray:
+    """The sorted hashes of the terms in whose texts a fit errs to one side by more than chance.
+
+    This is a score test. Its variance is the mean of the expected and the observed one, so that
+    neither a few wrong labels nor many tiny errors let a term in.
+    """
+    error, value = F.col("label") - F.col("chance"), F.col("value") * F.col("weight")
+    twice_variance = F.sum((error**2 + F.col("chance") * (1 - F.col("chance"))) * value**2)
+    evidence = F.try_divide(F.sum(error * value) ** 2, twice_variance).alias("evidence")
+    tested = uses.join(F.broadcast(scored), "example").groupBy("term").agg(evidence)
+    return _best_terms(tested, training.least_evidence, training.context_terms)
+
+
+def _best_terms(tested: DataFrame, least_evidence: float, count: int) -> np.ndarray:
+    best = tested.where(F.col("evidence") >= least_evidence).orderBy(F.round("evidence", 6).desc(), "term")
+    return np.sort(np.array([row.term for row in best.take(count)], np.int64))
+
+
+def _logits(values: np.ndarray, bias: float | np.ndarray, weights: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    own_pairs = np.einsum("ij,ij,j->i", values, values, (factors * factors).sum(axis=1))
+    return bias + values @ weights + (((values @ factors) ** 2).sum(axis=1) - own_pairs) / 2
 
 
 def _terms_of(texts: pa.Array) -> pa.Array:

@@ -38,6 +38,18 @@ def test_pairs_are_learned_that_no_sum_of_weights_can_tell_apart(spark):
     assert min(scores[[0, 3]]) > 0.7 and max(scores[[1, 2]]) < 0.3
 
 
+def test_a_group_named_as_often_in_clean_texts_still_counts_beside_an_insult(spark):
+    toxic, clean = ["grubby zorbians", "wormy", "wormy"], ["grubby", *["zorbians"] * 3, *[""] * 5]
+    kinds = [*((words, 1) for words in toxic), *((words, 0) for words in clean)] * 40
+    docs = documents(spark, [f"{prose(key, 10)} {words}" for key, (words, _) in enumerate(kinds)])
+    labels = frame(spark, [(key, label) for key, (_, label) in enumerate(kinds)], LABELS)
+    asked = pa.array([f"{words} {prose(9_999, 10)}" for words in ("grubby zorbians", "grubby", "zorbians")])
+    pair, insult, group = learn_toxicity(docs, labels).score(asked)
+    assert pair > 0.7 and max(insult, group) < 0.3
+    pair, insult, _ = learn_toxicity(docs, labels, training=Training(context_terms=0)).score(asked)
+    assert abs(pair - insult) < 0.1
+
+
 def test_odd_labels_are_ignored_and_every_whole_text_is_scored(spark):
     texts = [prose(key, 30 + key * 10) + " you grubby worm" * (key % 4 == 0) * (3 + key // 20) for key in range(120)]
     labels = [*((key, int(key % 4 == 0)) for key in range(120)), (0, 0), (1, None), (2, 7), (None, 1), (500, 1)]

@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallymill.storage.scratch import materialize, materialize_and_count
+from tallymill.storage.scratch import WorkingTable, materialize, materialize_and_count
 
 
 def frequent_itemsets(rows: DataFrame, items: str, min_share: float) -> DataFrame:
@@ -14,7 +14,8 @@ def frequent_itemsets(rows: DataFrame, items: str, min_share: float) -> DataFram
 
     ``items`` is a sorted array without repeats. A set is counted only if it extends a frequent set
     by a later item, so the work follows the number of frequent sets and not the subsets of a long
-    list. Unlike FP-growth, no task has to hold a tree of all lists that share a popular item.
+    list. Rare items leave the lists first, and each level goes on from the stored rows of the one
+    before. Unlike FP-growth, no task has to hold a tree of all lists that share a popular item.
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be above 0 and at most 1.")
@@ -22,24 +23,33 @@ def frequent_itemsets(rows: DataFrame, items: str, min_share: float) -> DataFram
     lists = materialize(
         rows.groupBy(F.col(items).alias("rest"))
         .count()
+        .withColumn("list", F.monotonically_increasing_id())
         .observe(seen, F.expr("coalesce(sum(if(size(rest) > 0, count, 0)), 0) AS lists")),
         "lists",
     )
     min_count = math.ceil(Fraction(str(min_share)) * seen.get["lists"])
 
-    frequent = None
-    size = 0
-    while True:
-        size += 1
-        candidates = _extend(lists.withColumn("itemset", F.expr("slice(rest, 1, 0)")))
-        for _ in range(1, size):
-            candidates = _extend(candidates.join(frequent, "itemset", "left_semi"))
+    def count_frequent(candidates: DataFrame) -> tuple[DataFrame, int]:
         counts = candidates.groupBy("itemset").agg(F.expr("sum(count) AS count"))
-        level, found = materialize_and_count(counts.where(f"count >= {min_count}"), "itemsets")
-        frequent = level if frequent is None else frequent.unionByName(level)
-        # A set one item larger needs that many frequent subsets of this size.
-        if found <= size:
-            return frequent
+        return materialize_and_count(counts.where(f"count >= {min_count}"), "itemsets")
+
+    mentions = lists.selectExpr("list", "explode(rest) AS item", "count").withColumn("itemset", F.array("item"))
+    level, found = count_frequent(mentions)
+    partial_sets = (
+        mentions.join(level, "itemset", "left_semi")
+        .groupBy("list", "count")
+        .agg(F.expr("sort_array(collect_list(item)) AS rest"))
+        .withColumn("itemset", F.expr("slice(rest, 1, 0)"))
+    )
+    frequent, size, state = level, 1, WorkingTable(rows.sparkSession, "partial-sets")
+    # A set one item larger needs that many frequent subsets of this size.
+    while found > size:
+        size += 1
+        extended = _extend(partial_sets).where("size(rest) > 0").join(level, "itemset", "left_semi")
+        partial_sets = state.save(extended.groupBy("itemset", "rest").agg(F.expr("sum(count) AS count")))
+        level, found = count_frequent(_extend(partial_sets))
+        frequent = frequent.unionByName(level)
+    return frequent
 
 
 def _extend(partial_sets: DataFrame) -> DataFrame:

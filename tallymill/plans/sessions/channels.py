@@ -35,12 +35,38 @@ def log_rows_per_channel(channels: DataFrame, timestamps: DataFrame) -> DataFram
 
 
 def monthly_totals(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
-    """Distinct users and sessions by month and channel, by each alone and overall."""
-    grain = "element_at(array('month_channel', 'month', 'channel', 'all'), int(grouping_id()) + 1) AS grain"
-    return (
+    """Distinct users and sessions by month and channel, by each alone and overall.
+
+    At every grain, a user or session is credited to the first of its cells in the group. Subtotals
+    are then plain sums over the cells, and no row is copied per grain ahead of a shuffle.
+    """
+    cells = (
         known_user_months(channels, timestamps)
-        .cube("month", "channel")
-        .agg(F.expr(grain), F.expr("count(DISTINCT userid) AS users"), F.expr("count(DISTINCT sessionid) AS sessions"))
+        .selectExpr("stack(2, true, userid, false, sessionid) AS (is_user, id)", "month", "channel")
+        .distinct()
+    )
+    by_month = Window.partitionBy("is_user", "id").orderBy("month", "channel")
+    by_channel = Window.partitionBy("is_user", "id").orderBy("channel", "month")
+    is_first = {
+        "month_channel": F.lit(True),
+        "month": ~F.lag("month").over(by_month).eqNullSafe(F.col("month")),
+        "channel": F.lag("month").over(by_channel).isNull()
+        | ~F.lag("channel").over(by_channel).eqNullSafe(F.col("channel")),
+        "all": F.lag("month").over(by_month).isNull(),
+    }
+    credits = (
+        cells.withColumns({f"in_{grain}": first for grain, first in is_first.items()})
+        .groupBy("is_user", "month", "channel")
+        .agg(F.array(*(F.count_if(f"in_{grain}") for grain in is_first)).alias("credits"))
+    )
+    grain = F.grouping_id().cast("int")
+    users, sessions = (
+        F.get(F.array(*(F.sum(F.when(kind, F.col("credits")[place])) for place in range(len(is_first)))), grain)
+        for kind in (F.col("is_user"), ~F.col("is_user"))
+    )
+    return (
+        credits.cube("month", "channel")
+        .agg(F.get(F.lit(list(is_first)), grain).alias("grain"), users.alias("users"), sessions.alias("sessions"))
         .select("grain", month_label("month").alias("month"), "channel", "users", "sessions")
     )
 

@@ -7,17 +7,19 @@ encoded again, and the sums above them are corrected.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.columns import unused_name
 from tallymill.llm.tokenizing import Encoder, share_encoder
 from tallymill.llm.words import cut_chunks
-from tallymill.llm.workers import SLICE_BYTES, slices, text_function, whole_text
+from tallymill.llm.workers import SLICE_BYTES, flat_bytes, slices, text_function, whole_text
 from tallymill.operators.joins import join_nullable_keys
 
 LEAF_CHUNKS = 32
@@ -40,7 +42,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text", outpu
             SegmentTree.over(_leaves(sums, _leaves_for(sums, LEAF_CHUNKS)))
             for sums in _chunk_sums(texts, encoder.value)
         ]
-        return _counted(trees, [tree.characters for tree in trees])
+        return _counted(trees, _stamps(texts, encoder.value), [tree.characters for tree in trees])
 
     return docs.withColumn(output, text_function(docs.sparkSession, count, COUNTED_TYPE, SLICE_BYTES)(whole_text(text)))
 
@@ -48,7 +50,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text", outpu
 def attach_edits(counted: DataFrame, edit_log: DataFrame, key: str = "doc_id", output: str = "edits") -> DataFrame:
     """Give each document its rows of ``(key, start, end, replacement)``, for :func:`apply_edits`.
 
-    A log row that is repeated counts once. Edits at one place go by their replacement.
+    A log row that is repeated counts once, and copies are merged before the shuffle. Edits at one
+    place go by their replacement. A document's different edits must fit into a task, as its text does.
     """
     edits = F.sort_array(F.collect_set(F.struct("start", "end", "replacement")))
     return join_nullable_keys(counted.drop(output), edit_log.groupBy(key).agg(edits.alias(output)), [key], "left")
@@ -63,7 +66,7 @@ def apply_edits(
     the end excluded. Places beyond the text count as its end. An edit that overlaps an earlier one
     starts where that one ends, and edits with the same start go in the order of the list. An edit
     without start or end is ignored, a null replacement deletes, and a null text becomes empty.
-    A tree that is null, or of a text of another length, is built again.
+    A tree that is null, or was made for another text or by another tokenizer, is built again.
     """
     encoder = share_encoder(counted.sparkSession, tokenizer_path)
 
@@ -97,6 +100,10 @@ class SegmentTree:
     def load(cls, stored: bytes) -> "SegmentTree":
         return cls(np.frombuffer(stored, "<i4").reshape(-1, 2).copy())
 
+    def dump(self, stamp: bytes) -> bytes:
+        """There is no node 0, so its eight bytes hold ``stamp``."""
+        return stamp + self.sums[1:].tobytes()
+
     @property
     def characters(self) -> int:
         return self.sums.item(1, 0)
@@ -147,9 +154,12 @@ class _Region:
 
 def _edit_texts(texts: pa.Array, stored: pa.Array, changes: pa.Array, encoder: Encoder) -> pa.Array:
     trees, edited, touched, new_texts = [], [], [], []
-    for text, tree, edits in zip(texts.to_pylist(), stored.to_pylist(), changes.to_pylist()):
-        tree, edits = tree and SegmentTree.load(tree), edits or []
-        if not tree or tree.characters != len(text):
+    rows = zip(texts.to_pylist(), _stamps(texts, encoder), stored.to_pylist(), changes.to_pylist())
+    for text, stamp, dumped, edits in rows:
+        edits = edits or []
+        if dumped and dumped.startswith(stamp):
+            tree = SegmentTree.load(dumped)
+        else:
             # An empty edit in a tree of one leaf has the whole text encoded.
             tree = SegmentTree.over(np.array([[len(text), 0]]))
             edits = [{"start": 0, "end": 0, "replacement": ""}, *edits]
@@ -172,10 +182,9 @@ def _edit_texts(texts: pa.Array, stored: pa.Array, changes: pa.Array, encoder: E
             changed.append((region.first, region.last, _leaves(sums, count)))
         tree.replace(changed)
         encoded.append(sum(int(leaves[:, 0].sum()) for _, _, leaves in changed))
-    counted = _counted(trees, encoded)
-    return pa.StructArray.from_arrays(
-        [pa.array(edited, pa.string()), *counted.flatten()], ["text", *counted.type.names]
-    )
+    edited = pa.array(edited, pa.string())
+    counted = _counted(trees, _stamps(edited, encoder), encoded)
+    return pa.StructArray.from_arrays([edited, *counted.flatten()], ["text", *counted.type.names])
 
 
 def _edit_regions(text: str, tree: SegmentTree, edits: list[dict | None]) -> list[_Region]:
@@ -218,10 +227,16 @@ def _leaves(sums: np.ndarray, count: int) -> np.ndarray:
     return borders[1:] - borders[:-1]
 
 
-def _counted(trees: list[SegmentTree], encoded_chars: list[int]) -> pa.Array:
+def _stamps(texts: pa.Array, encoder: Encoder) -> list[bytes]:
+    """What ties a stored tree to its text and tokenizer."""
+    data, bounds = flat_bytes(texts)
+    return [xxhash.xxh64_digest(data[low:high], encoder.fingerprint) for low, high in pairwise(bounds.tolist())]
+
+
+def _counted(trees: list[SegmentTree], stamps: list[bytes], encoded_chars: list[int]) -> pa.Array:
     columns = [
         pa.array([tree.tokens for tree in trees], pa.int64()),
-        pa.array([tree.sums.tobytes() for tree in trees], pa.binary()),
+        pa.array([tree.dump(stamp) for tree, stamp in zip(trees, stamps)], pa.binary()),
         pa.array(encoded_chars, pa.int64()),
     ]
     return pa.StructArray.from_arrays(columns, ["count", "tree", "encoded_chars"])

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -34,6 +35,7 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        self.fingerprint = xxhash.xxh64_intdigest(definition.encode())
         self._definition = definition
         self._tokenizer = None
         self._known: dict[str, bytes] = {}

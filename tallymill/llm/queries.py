@@ -75,6 +75,12 @@ def pack_documents(docs: DataFrame) -> DataFrame:
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "certificate.*")
 
 
+def token_sequences(docs: DataFrame) -> DataFrame:
+    """The sequences that :func:`pack_documents` lays out, each with its token ids."""
+    pieces = packing.cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_TOKENS)
+    return packing.assemble_sequences(packing.pack_pieces(pieces, SEQUENCE_TOKENS))
+
+
 def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each conversation with its roles repaired, rendered for training."""
     return chat.format_conversations(read_corpus_table(spark, data_dir, "conversations"))

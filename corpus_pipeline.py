@@ -6,6 +6,7 @@ return the columns that they were given, extra ones included, with their values
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.jobs.common import add_result_arguments, deliver, job_parser, start_session
 from tallymill.llm import exact_dedup, language, mixing, queries, simhash
 from tallymill.storage.scratch import WorkingTable
 
@@ -55,8 +56,30 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``. A stage's table is freed once the next is written."""
+    """Apply all stages to the documents in ``sf_dir``, and return where each piece of a document lies."""
+    return _apply(spark, sf_dir, STAGES)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The same work as :func:`run`, with one row per sequence that holds its token ids."""
+    return queries.token_sequences(_apply(spark, sf_dir, STAGES[:-1]))
+
+
+def _apply(spark: SparkSession, sf_dir: str, stages: list) -> DataFrame:
+    """A stage's table is freed once the next is written."""
     docs, stored = queries.read_corpus_table(spark, sf_dir, "documents"), WorkingTable(spark, "corpus")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = stored.save(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = job_parser(__doc__)
+    parser.add_argument("--tables", required=True, help="folder that holds documents.parquet")
+    add_result_arguments(parser)
+    args = parser.parse_args(argv)
+    deliver(training_sequences(start_session("training_sequences"), args.tables), "training_sequences", args)
+
+
+if __name__ == "__main__":
+    main()

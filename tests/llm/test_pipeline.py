@@ -1,10 +1,13 @@
 from collections import Counter
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tallymill.llm import queries
 from tallymill.llm.__main__ import QUERIES, main
+from tallymill.llm.tokenizing import tokenizer_file
 from tallymill.storage.scratch import materialize
 from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, with_columns
 from tests.support import assert_same_rows, frame, rows_of
@@ -55,3 +58,20 @@ def test_a_query_survives_lost_shuffle_files(spark, typical_dir, as_if_large, qu
 def test_the_command_line_writes_a_query(spark, typical_dir, tmp_path):
     main(["page_main_texts", "--tables", typical_dir, "--output", str(tmp_path)])
     assert spark.read.parquet(f"{tmp_path}/page_main_texts").columns == ["page_id", "url", "text", "n_chars"]
+
+
+def test_the_job_writes_sequences_that_hold_the_tokens_of_the_kept_documents(spark, tmp_path):
+    texts = [prose(seed, 150 * seed) for seed in range(1, 13)]
+    documents(spark, [texts[0], None, *texts], first_id=-2).write.parquet(f"{tmp_path}/documents.parquet")
+    corpus_pipeline.main(["--tables", str(tmp_path), "--output", str(tmp_path)])
+
+    found = {}
+    for sequence in spark.read.parquet(f"{tmp_path}/training_sequences").collect():
+        ids = np.frombuffer(sequence.ids, "<u4")
+        assert len(ids) <= queries.SEQUENCE_TOKENS
+        for piece, own in zip(sequence.pieces, np.split(ids, [piece.offset for piece in sequence.pieces[1:]])):
+            found.setdefault(piece.doc_id, {})[piece.piece] = own.tolist()
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.PACKING_TOKENIZER))
+    assert {key: sum((own for _, own in sorted(pieces.items())), []) for key, pieces in found.items()} == {
+        key: [*tokenizer.encode(text, add_special_tokens=False).ids, 0] for key, text in enumerate(texts)
+    }

@@ -15,13 +15,14 @@ _HOLDS_A_MIDDLE_ROW = "_through >= (count + 1) div 2 AND _through - _rows <= cou
 
 
 def describe_groups(
-    rows: DataFrame, keys: Sequence[str], value: str, tallies: Mapping[str, str] | None = None
+    rows: DataFrame, keys: Sequence[str], value: str, tallies: Mapping[str, str] | None = None, copies: str = "1"
 ) -> DataFrame:
     """Each group's ``count``, ``minimum``, ``maximum``, ``mean`` and exact ``median``.
 
     ``lower_median`` is the lower of the middle two values, and so always one of the group's own.
     ``value`` must be finite or null; nulls are skipped. ``tallies`` maps further column names to
-    SQL conditions on the value, and counts the rows that meet them.
+    SQL conditions on the value, and counts the rows that meet them. Where the input is counted
+    already, ``copies`` names the column that says for how many rows each one stands.
 
     Spark's own ``median`` gathers all values of a group in one task. Here equal values are counted
     first and then summed into narrow logarithmic bands. The band totals show which band holds the
@@ -35,7 +36,7 @@ def describe_groups(
     counts = (
         rows.where(F.isnotnull(value))
         .groupBy(*keys, value)
-        .agg(F.expr("count(*) AS _rows"))
+        .agg(F.expr(f"sum({copies}) AS _rows"))
         .withColumn("_band", band)
     )
     bands = counts.groupBy(*keys, "_band").agg(

@@ -16,9 +16,10 @@ OUTLIER_FACTOR = 5
 
 def lane_stats(quotes: DataFrame) -> DataFrame:
     """Each lane's numbers of quotes and vendors, and the spread of its costs, outliers included."""
-    quotes = materialize(quotes.select(*LANE, "vendor", "cost_per_ton"), "quotes")
-    vendors = quotes.groupBy(LANE).agg(F.count_distinct("vendor").alias("vendors"))
-    return join_nullable_keys(describe_groups(quotes, LANE, "cost_per_ton"), vendors, LANE).selectExpr(
+    prices = materialize(quotes.groupBy(*LANE, "vendor", "cost_per_ton").agg(F.expr("count(*) AS copies")), "prices")
+    vendors = prices.groupBy(LANE).agg(F.count_distinct("vendor").alias("vendors"))
+    costs = describe_groups(prices, LANE, "cost_per_ton", copies="copies")
+    return join_nullable_keys(costs, vendors, LANE).selectExpr(
         *LANE,
         "count AS quotes",
         "vendors",
@@ -35,9 +36,8 @@ def outlying_quotes(quotes: DataFrame, factor: float = OUTLIER_FACTOR, min_quote
     Most are slips, such as cents written as dollars, and would distort a mean or win a contest.
     Repeats of a quote are given as its number of ``copies``.
     """
-    stored = materialize(quotes, "quotes")
-    medians = describe_groups(stored, LANE, "cost_per_ton").where(f"count >= {min_quotes}")
-    different = stored.groupBy(stored.columns).agg(F.expr("count(*) AS copies"))
+    different = materialize(quotes.groupBy(quotes.columns).agg(F.expr("count(*) AS copies")), "quotes")
+    medians = describe_groups(different, LANE, "cost_per_ton", copies="copies").where(f"count >= {min_quotes}")
     return (
         join_nullable_keys(different, medians.selectExpr(*LANE, "median AS median_cost"), LANE)
         .withColumn("cost_ratio", F.expr("double(cost_per_ton) / median_cost"))

@@ -56,14 +56,17 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, text: str = "text", key: str = "doc_id", shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
-    """``docs`` with all their columns, and with only the smallest key of each group.
+    """``docs`` with all their columns, and with only the smallest key of each group; null is the largest.
 
-    Rows are told apart by ``key`` alone, so the repeats of a row stay or go together.
+    Rows are told apart by key and text. So a text is judged on its own even if its key is null or
+    shared, a hash of the texts decides between equal keys, and the repeats of a row stay or go together.
     """
-    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    own_key, own_text = docs[f"`{key}`"], docs[f"`{text}`"]
+    identity = F.struct(own_key.isNull().alias("last"), own_key.alias("key"), F.xxhash64(own_text).alias("hash"))
+    texts = docs.select(identity.alias("id"), own_text.alias("text"))
     groups = near_duplicate_groups(texts, "text", "id", shingle_words, max_distance)
-    losers = materialize(groups.where("NOT id <=> component_id").select("id"), "near-duplicates")
-    return docs.join(losers, docs[f"`{key}`"].eqNullSafe(losers["id"]), "left_anti")
+    losers = materialize(groups.where("id != component_id").select("id").distinct(), "near-duplicates")
+    return docs.join(losers, identity == losers["id"], "left_anti")
 
 
 def fingerprints(texts: pa.Array, shingle_words: int = 3) -> np.ndarray:

@@ -91,3 +91,12 @@ def test_awkward_rows_and_a_large_group_of_near_copies(spark, as_if_large):
     assert_same_rows(near_duplicate_groups(docs.union(docs.where("doc_id < 2"))), groups + groups[:2])
     first = [key for key, _, component in groups if key == component]
     assert_same_rows(drop_near_duplicates(docs), rows_of(docs.where(docs.doc_id.isin(first))))
+
+
+def test_a_text_is_judged_on_its_own_when_its_key_is_null_or_shared(spark, as_if_large):
+    copied, lone, other, twin = (prose(seed, 40) for seed in range(4))
+    rows = [(1, copied), (None, copied), (5, copied), (None, lone), (5, other), (9, twin), (9, twin.upper())]
+    kept = rows_of(drop_near_duplicates(frame(spark, rows, "doc_id bigint, text string")))
+    assert sorted((text.lower(), key) for key, text in kept) == sorted(
+        [(copied, 1), (lone, None), (other, 5), (twin, 9)]
+    )

@@ -57,19 +57,25 @@ def source_rates(
 
 
 def draw_copies(
-    docs: DataFrame, rates: DataFrame, source: str = "source", key: str = "doc_id", seed: int = 0, output: str = "mix"
+    docs: DataFrame,
+    rates: DataFrame,
+    source: str = "source",
+    key: str | Column = "doc_id",
+    seed: int = 0,
+    output: str = "mix",
 ) -> DataFrame:
     """Add, or replace, the column ``output``: a struct of ``source_size``, ``target`` and ``copies``.
 
     A row gets the whole part of its source's rate, and one more copy with the fraction as its
-    chance. The draw is a hash of ``seed`` and ``key``, so reruns and retries agree, and so do
-    repeated rows. A source that ``rates`` lacks gets no copies.
+    chance. The draw is a hash of ``seed`` and ``key``, a column or its name, so reruns and retries
+    agree, and so do rows with one key. A source that ``rates`` lacks gets no copies.
     """
     # One struct keeps the names of the rates apart from those of the documents.
     holder = unused_name(docs) + "rate"
     lookup = rates.select(F.struct("source", "source_size", "target", "rate").alias(holder))
     own = lookup[holder]
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), docs[f"`{key}`"]), 11) / 2.0**53
+    own_key = docs[f"`{key}`"] if isinstance(key, str) else key
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), own_key), 11) / 2.0**53
     whole = F.floor(own["rate"])
     copies = F.coalesce(whole + (draw < own["rate"] - whole).cast("int"), F.lit(0))
     drawn = F.struct(own["source_size"].alias("source_size"), own["target"].alias("target"), copies.alias("copies"))
@@ -78,7 +84,7 @@ def draw_copies(
 
 
 def mix_sources(
-    docs: DataFrame, rates: DataFrame, source: str = "source", key: str = "doc_id", seed: int = 0
+    docs: DataFrame, rates: DataFrame, source: str = "source", key: str | Column = "doc_id", seed: int = 0
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, each as often as :func:`draw_copies` says."""
     drawn = unused_name(docs)

@@ -119,12 +119,22 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes from each document, beside its source's size and target."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    drawn = mixing.draw_copies(docs, mix_rates(docs)).withColumn("size", mixing.word_count())
+    drawn = mixing.draw_copies(docs, mix_rates(docs), key=mix_key()).withColumn("size", mixing.word_count())
     return drawn.selectExpr(
         "doc_id", "size", "mix.source_size", "mix.target", "size * mix.copies AS taken", "mix.copies"
     )
 
 
+def mix_documents(docs: DataFrame) -> DataFrame:
+    """Each document as often as :func:`source_mix` takes it."""
+    return mixing.mix_sources(docs, mix_rates(docs), key=mix_key())
+
+
+def mix_key() -> Column:
+    """Documents without an id are drawn by their text. With one draw for all, their source would miss its target."""
+    return F.coalesce("doc_id", F.xxhash64("text"))
+
+
 def mix_rates(docs: DataFrame) -> DataFrame:
     return mixing.source_rates(docs, mixing.word_count(), SOURCE_WEIGHTS, MIX_BUDGET, MIX_MAX_RATE)
 

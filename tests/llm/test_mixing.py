@@ -53,6 +53,12 @@ def test_copies_are_the_rate_rounded_by_chance_and_do_not_depend_on_partitions(s
     assert mixed.columns == docs.columns and Counter(row.doc_id for row in mixed.collect()) == +Counter(drawn)
 
 
+def test_documents_without_an_id_are_drawn_one_by_one(spark):
+    rows = [(None, f"text {number}", "web") for number in range(2_000)]
+    docs = frame(spark, rows, "doc_id bigint, text string, source string")
+    assert queries.mix_documents(docs).count() == pytest.approx(3_000, abs=90)
+
+
 def test_the_query_brings_each_source_near_its_target(spark, typical_dir):
     docs = {row["doc_id"]: row for row in read(typical_dir, "documents")}
     sources = defaultdict(list)

@@ -7,7 +7,7 @@ return the columns that they were given, extra ones included, with their values
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.jobs.common import add_result_arguments, deliver, job_parser, start_session
-from tallymill.llm import exact_dedup, language, mixing, queries, simhash
+from tallymill.llm import exact_dedup, language, queries, simhash
 from tallymill.storage.scratch import WorkingTable
 
 
@@ -27,7 +27,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of fingerprints linked within three bits.
 
-    Texts without words form one group, and the repeats of a row stay or go together.
+    Texts without words form one group, and the repeats of a row stay or go together. A text whose id
+    is null or shared is judged on its own.
     """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
@@ -36,9 +37,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin out the documents until each source has its share of the words.
 
     Null is a source, and a null text has no words. Copies keep their id, and rows with one id get
-    equally many.
+    equally many. Rows without an id are drawn by their text.
     """
-    return mixing.mix_sources(docs, queries.mix_rates(docs))
+    return queries.mix_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -49,7 +49,8 @@ def extract_main_text(
     the markup is null or has no article.
 
     ``winners`` comes from :func:`winning_paths`, by default over ``pages``. A page that has none of
-    its host's paths, or no host, is read from its own best container.
+    its host's paths, or no host, is read from its own best container. So is a page that marks its
+    article, by the element or by a title, if those paths are empty on it or have no class.
     """
     prepare_workers(pages.sparkSession)
     holder = unused_name(pages)

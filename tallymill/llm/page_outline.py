@@ -15,7 +15,7 @@ BLOCKS = CONTAINERS | HEADINGS | FURNITURE | {
     "address", "blockquote", "caption", "dd", "details", "dl", "dt", "fieldset", "figcaption", "figure", "hgroup",
     "li", "ol", "p", "pre", "summary", "table", "tbody", "tfoot", "th", "thead", "tr", "ul",
 }
-CONTROLS = {"audio", "button", "canvas", "object", "select", "svg", "video"}
+CONTROLS = {"audio", "button", "canvas", "label", "object", "select", "svg", "video"}
 UNPARSED = {"iframe", "noframes", "noscript", "script", "style", "template", "textarea", "title"}
 WITHOUT_CONTENT = {
     "area", "base", "body", "col", "embed", "head", "html", "img", "input", "link", "meta", "param", "source",
@@ -32,19 +32,27 @@ ENDS = {
 }
 # Words of classes, ids and roles that mark what is not the article.
 FURNITURE_WORDS = {
-    "ad", "ads", "adsense", "advert", "advertisement", "advertising", "adverts", "alert", "banner", "breadcrumb",
-    "breadcrumbs", "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "dialog",
-    "disqus", "footer", "gdpr", "header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
+    "ad", "ads", "adsbygoogle", "adsense", "advert", "advertisement", "advertising", "adverts", "alert", "banner",
+    "breadcrumb", "breadcrumbs", "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies",
+    "dialog", "disqus", "footer", "gdpr", "header", "masthead", "menu", "modal", "nav", "navigation", "newsletter",
     "notice", "pager", "pagination", "popup", "promo", "related", "replies", "reply", "share", "sharing", "sidebar",
     "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+# Such a word may be run together with its place or its shape, as in "topnav" or "commentlist".
+_FURNITURE_WORD = re.compile(
+    f"(main|page|side|site|top)?({'|'.join(sorted(FURNITURE_WORDS))})(area|bar|block|box|list|slot|unit|wrap|wrapper)?"
+)
 # A class such as "has-sidebar" or "tag-cookies" describes the article and does not mark furniture.
-DESCRIBING_WORDS = {"category", "has", "no", "tag", "with", "without"}
+DESCRIBING_WORDS = {"category", "closed", "enabled", "has", "layout", "no", "open", "tag", "with", "without"}
 
 # What a container's text is worth to the container around it, unless both lie in an article.
 DECAY = 0.6
 # An article, a main element or the holder of the page's title beats the element inside it that has all the text.
 LANDMARK_BONUS = 1.8
+# An article that starts inside another, after this many characters of its prose, is a comment on it.
+STORY_CHARS = 150
+# Outside an article, a list of this many links and nothing else is a menu.
+MENU_LINKS = 3
 CLASSES_IN_PATH = 3
 LONGEST_PATH = 1_000
 
@@ -57,20 +65,29 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _END_OF = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?|\Z", re.I) for tag in UNPARSED}
+# The slash that ends an unquoted address, as in <a href=/news/>, closes nothing.
+_SELF_CLOSING = re.compile(r"""(?:\A|[\s"'])/\Z""")
 _ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
 
 
 @dataclass(slots=True, eq=False)
 class Box:
-    """A block element. ``path`` names the containers from the body down to it by tags and classes."""
+    """A block element. ``path`` names the containers from the body down to it by tags and classes.
+
+    ``article`` is the outermost article around it, and ``prose_before`` counts the characters of
+    prose, headings aside, that the page has ahead of it.
+    """
 
     tag: str
     parent: "Box | None"
     path: str
     furniture: bool = False
     hidden: bool = False
-    in_article: bool = False
+    article: "Box | None" = None
+    prose_before: int = 0
     landmark: bool = False
+    titled: bool = False
+    links: int = 0
     score: float = 0.0
 
 
@@ -84,6 +101,8 @@ class Outline:
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._has_prose = self._has_title = False
+        self._prose_chars = 0
+        self._plain_form: Box | None = None
         self._read(page)
         self._score()
 
@@ -94,12 +113,10 @@ class Outline:
 
     def main_text(self, winning_paths: Sequence[str] = ()) -> str:
         """The blocks under the first of ``winning_paths`` that the page has, or else under its own best path."""
-        paths = {box.path for box in self._containers}
-        path = next((path for path in winning_paths if path in paths), None) or self.best_path()
-        chosen = [box for box in self._containers if box.path == path]
-        # Containers without a name share their path by chance, and may hold menus without a name.
-        unnamed = bool(chosen) and path.rpartition(">")[2] in {"body", *CONTAINERS} - {"article", "main"}
-        inside = {max(chosen, key=_worth)} if unnamed else set(chosen)
+        chosen = self._containers_to_read(winning_paths)
+        unnamed = bool(chosen) and _is_unnamed(chosen[0])
+        # Containers without a name may hold menus without a name. Articles beside one with a title are teasers.
+        inside = {max(chosen, key=_worth)} if unnamed else {box for box in chosen if box.titled} or set(chosen)
         for box in self.boxes:
             if box.parent in inside and not box.hidden:
                 inside.add(box)
@@ -107,6 +124,14 @@ class Outline:
             text for box, text, prose in self._blocks if box in inside and (prose or not unnamed or box.tag in HEADINGS)
         )
 
+    def _containers_to_read(self, winning_paths: Sequence[str]) -> list[Box]:
+        """A page that marks its article has another template than a path that is empty or unnamed on it."""
+        best = max(self._containers, key=_worth)
+        marked = best.landmark and best.score
+        paths = {box.path for box in self._containers if not marked or box.score and not _is_unnamed(box)}
+        path = next((path for path in winning_paths if path in paths), None) or self.best_path()
+        return [box for box in self._containers if box.path == path]
+
     def _read(self, page: str) -> None:
         place = 0
         while markup := _MARKUP.search(page, place):
@@ -119,39 +144,64 @@ class Outline:
                 continue
             if tag in ("br", "hr", "p") or tag in BLOCKS and not closing:
                 self._end_block()
+            empty = attributes.endswith("/") and _SELF_CLOSING.search(attributes)
             if closing:
                 self._close(tag)
-            elif tag in UNPARSED and not attributes.endswith("/"):
+            elif tag in UNPARSED and not empty:
                 place = _END_OF[tag].search(page, place).end()
             elif tag in BLOCKS:
                 self._open_box(tag, attributes)
-            elif tag not in ("br", "hr") and not attributes.endswith("/"):
-                _, box, muted, linked = self._open[-1]
-                _, furniture, hidden = _describe(tag, attributes)
-                link = tag == "a" and "href" in attributes.lower()
-                self._push(tag, box, muted or furniture or hidden or tag in CONTROLS, linked or link)
+            elif tag not in ("br", "hr") and not empty:
+                self._open_text_markup(tag, attributes)
         self._add_text(page[place:])
         self._end_block()
 
+    def _open_text_markup(self, tag: str, attributes: str) -> None:
+        if tag == "a":
+            # Links do not nest, so one that was left open ends here.
+            self._close(tag)
+        _, box, muted, linked = self._open[-1]
+        _, furniture, hidden = _describe(tag, attributes)
+        link = tag == "a" and "href" in attributes.lower()
+        self._push(tag, box, muted or furniture or hidden or tag in CONTROLS, linked or link)
+
     def _open_box(self, tag: str, attributes: str) -> None:
         while (unfinished := self._open[-1][1].tag) == "p" or unfinished in ENDS.get(tag, ()):
             self._close(unfinished)
         _, parent, muted, linked = self._open[-1]
         name, furniture, hidden = _describe(tag, attributes)
         path = f"{parent.path}>{name}" if tag in CONTAINERS and len(parent.path) < LONGEST_PATH else parent.path
-        in_article = parent.in_article or parent.tag == "article"
-        box = Box(tag, parent, path, furniture, hidden, in_article, landmark=tag in ("article", "main"))
+        article = parent.article or (parent if parent.tag == "article" else None)
+        box = Box(tag, parent, path, furniture, hidden, article, self._prose_chars, landmark=tag in ("article", "main"))
         self.boxes.append(box)
         self._push(tag, box, muted, linked)
-        if tag == "h1" and not box.in_article:
-            parent.landmark = parent.parent is not None
+        if tag == "h1":
+            self._open_title(box)
+        elif tag == "article":
+            self._open_article(box)
         elif tag == "main":
             _clear_wrappers(box)
-        elif tag == "h1" and not self._has_title:
+        elif tag == "form":
+            self._plain_form = None if _describe("div", attributes)[1] else box
+
+    def _open_title(self, box: Box) -> None:
+        if not box.article:
+            box.parent.landmark = box.parent.parent is not None
+            return
+        box.article.titled = True
+        if not self._has_title:
             self._has_title = _clear_wrappers(box)
-        elif tag == "h1" and parent.tag == "header":
+        elif box.parent.tag == "header":
             # A later title may head a comment or an advert, so it speaks only for its own header.
-            parent.furniture = False
+            box.parent.furniture = False
+
+    def _open_article(self, box: Box) -> None:
+        # Some sites wrap the whole page in a form.
+        if self._plain_form and self._open_tags["form"]:
+            self._plain_form.furniture = False
+        if box.article and self._prose_chars - box.article.prose_before >= STORY_CHARS:
+            # What holds no prose ahead of its first comment is the comment section, heading and all.
+            (box.parent if box.parent.prose_before == self._prose_chars else box).furniture = True
 
     def _push(self, tag: str, box: Box, muted: bool, linked: bool) -> None:
         self._open.append((tag, box, muted, linked))
@@ -176,21 +226,27 @@ class Outline:
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self._blocks.append((self._open[-1][1], text, self._has_prose))
+                box = self._open[-1][1]
+                self._blocks.append((box, text, self._has_prose))
+                self._prose_chars += len(text) * (self._has_prose and box.tag not in HEADINGS)
             self._pieces, self._has_prose = [], False
 
     def _score(self) -> None:
-        for box in self.boxes[1:]:
-            box.hidden = box.hidden or box.furniture or box.parent.hidden
         for box, text, prose in self._blocks:
             box.score += len(text) * prose
+            box.links += not prose
         for box in reversed(self.boxes[1:]):
+            is_menu = box.tag in ("ol", "ul") and not box.article and not box.score and box.links >= MENU_LINKS
+            box.hidden = box.hidden or box.furniture or is_menu
             if not box.hidden:
-                box.parent.score += box.score * (DECAY if box.tag in CONTAINERS and not box.in_article else 1)
+                box.parent.score += box.score * (DECAY if box.tag in CONTAINERS and not box.article else 1)
+                box.parent.links += box.links
+        for box in self.boxes[1:]:
+            box.hidden = box.hidden or box.parent.hidden
         self._containers = [
             box
             for box in self.boxes
-            if (box.tag in CONTAINERS or not box.parent) and not box.hidden and not box.in_article
+            if (box.tag in CONTAINERS or not box.parent) and not box.hidden and not box.article
         ]
 
 
@@ -203,6 +259,11 @@ def _clear_wrappers(box: Box) -> bool:
     return not in_margin
 
 
+def _is_unnamed(box: Box) -> bool:
+    """Such containers share their path by chance."""
+    return box.path.rpartition(">")[2] in {"body", *CONTAINERS} - {"article", "main"}
+
+
 def _worth(box: Box) -> float:
     return box.score * (LANDMARK_BONUS if box.landmark else 1)
 
@@ -222,5 +283,5 @@ def _classify(tag: str, classes: str, element_id: str, role: str) -> tuple[str,
     # The id of a heading or of a span of code usually repeats its text.
     hints = f"{classes} {role} {'' if tag in HEADINGS or tag in ('a', 'span') else element_id}".split()
     words = [{word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", hint)} for hint in hints]
-    marked = any(own & FURNITURE_WORDS and not own & DESCRIBING_WORDS for own in words)
+    marked = any(any(map(_FURNITURE_WORD.fullmatch, own)) and not own & DESCRIBING_WORDS for own in words)
     return ".".join([tag, *names]), marked or tag in FURNITURE

@@ -12,6 +12,13 @@ _MORE_THAN_ANY_STAGE_HAS = 10_000_000
 # Does for an aggregate in SQL text what join_lookup does for a DataFrame.
 LOOKUP_HINT = f"/*+ COALESCE({_MORE_THAN_ANY_STAGE_HAS}) */"
 
+Keys = str | Sequence[str] | Mapping[str, str]
+
+
+def key_pairs(on: Keys) -> dict[str, str]:
+    """Each key's name on the left, with its name on the right."""
+    return dict(on) if isinstance(on, Mapping) else {name: name for name in ([on] if isinstance(on, str) else on)}
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "inner"
@@ -38,7 +45,7 @@ def join_nullable_keys(
 def skew_join(
     left: DataFrame,
     right: DataFrame,
-    on: str | Sequence[str] | Mapping[str, str],
+    on: Keys,
     how: str = "inner",
     rows_per_task: int = 20_000,
     sample_fraction: float = 0.01,
@@ -55,14 +62,14 @@ def skew_join(
     """
     if how not in ("inner", "left", "right", "full"):
         raise ValueError(f"Unknown join type: {how}")
-    keys = dict(on) if isinstance(on, Mapping) else {name: name for name in ([on] if isinstance(on, str) else on)}
+    keys = key_pairs(on)
     left_keys, right_keys = list(keys), list(keys.values())
     if how in ("inner", "right"):
         left = left.where(~_any_null(left_keys))
     if how in ("inner", "left"):
         right = right.where(~_any_null(right_keys))
 
-    hot, hot_count = _hot_keys(left.select(left_keys), right.select(right_keys), rows_per_task, sample_fraction)
+    hot, hot_count = hot_keys(left.select(left_keys), right.select(right_keys), rows_per_task, sample_fraction)
     if not hot_count:
         return _join_on_names(left, right, keys, how)
 
@@ -93,7 +100,7 @@ def _any_null(columns: Sequence[str]) -> Column:
     return F.expr(" OR ".join(f"`{column}` IS NULL" for column in columns))
 
 
-def _hot_keys(left: DataFrame, right: DataFrame, rows_per_task: int, sample_fraction: float) -> tuple[DataFrame, int]:
+def hot_keys(left: DataFrame, right: DataFrame, rows_per_task: int, sample_fraction: float) -> tuple[DataFrame, int]:
     """A stored table of the hot keys, with the parts that each needs on either side, and their number."""
     names = [f"_hot_{number}" for number in range(len(left.columns))]
     left_sample, right_sample = (

@@ -26,6 +26,12 @@ def top_per_group(
     return rows.withColumn(place, number).where(f"{place} <= {k}")
 
 
+def sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
+    """The rows in checkpointed ranges of equal size. ``_slice`` and ``_position`` both rise with ``order``."""
+    places = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    return checkpoint(_sort_into_ranges(rows, order).withColumns(places))
+
+
 def number_rows(
     rows: DataFrame,
     order: Order,
@@ -41,11 +47,7 @@ def number_rows(
     sums, the partitions of the result follow the numbering.
     """
     sums = dict(running_sums or {})
-    slices = checkpoint(
-        _sort_into_ranges(rows, order).withColumns(
-            {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-        )
-    )
+    slices = sorted_slices(rows, order)
     summary = slices.groupBy("_slice").agg(
         F.count("*").alias("_rows"),
         F.min("_position").alias("_first"),

@@ -86,10 +86,10 @@ def vendor_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def freight_round_trips(
-    spark: SparkSession, data_dir: str, *, condition: str = round_trips.WITHIN_TWO_WEEKS
+    spark: SparkSession, data_dir: str, *, days: int = round_trips.RETURN_DAYS, condition: str | None = None
 ) -> DataFrame:
-    """Every quote with the cheapest one for the way back, by default within two weeks."""
-    return round_trips.round_trips(_quotes(spark, data_dir), condition)
+    """Every quote with the cheapest one for the way back, within two weeks or under a condition in SQL."""
+    return round_trips.round_trips(_quotes(spark, data_dir), condition or round_trips.returning_within(days))
 
 
 def lane_rate_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import join_nullable_keys, skew_join
+from tallymill.operators.joins import join_nullable_keys
+from tallymill.operators.range_joins import Band, conditional_join
 from tallymill.plans.freight.quotes import LANE
 from tallymill.storage.scratch import materialize
 
@@ -14,31 +15,36 @@ OUTWARD = ["quote_date", *LANE, "vendor", "cost_per_ton"]
 RETURN = ["return_date", "return_departure", "return_arrival", "return_vendor", "return_cost"]
 
 OPPOSITE_LANE = {"arrival_zipcode": "return_departure", "departure_zipcode": "return_arrival"}
-WITHIN_TWO_WEEKS = "datediff(return_date, quote_date) BETWEEN 0 AND 14 AND departure_zipcode != arrival_zipcode"
-_ROWS_PER_TASK = 1_000
+RETURN_DAYS = 14
+
+
+def returning_within(days: int = RETURN_DAYS) -> Band:
+    """The way back is quoted up to ``days`` later. A lane that ends where it starts has none."""
+    return Band("return_date", "quote_date", f"date_add(quote_date, {days})", "departure_zipcode != arrival_zipcode")
 
 
 def round_trips(
-    quotes: DataFrame, condition: str = WITHIN_TWO_WEEKS, keys: Mapping[str, str] = OPPOSITE_LANE
+    quotes: DataFrame, condition: Band | str = returning_within(), keys: Mapping[str, str] = OPPOSITE_LANE
 ) -> DataFrame:
     """Every dated quote, repeats included, with its number of ``return_quotes`` and the cheapest of them.
 
     A return quote agrees in ``keys``, which map names in ``OUTWARD`` to names in ``RETURN``, and meets
-    ``condition``, which is SQL over both. Ties go to the earliest date and then the first vendor.
+    ``condition``: SQL over both, or a band made of such SQL. Ties go to the earliest date and then the
+    first vendor.
 
-    Each side is first reduced to the columns that decide a match, so by default a lane pairs its
-    days and not its quotes.
+    Each side is first reduced to the columns that decide a match. So by default a lane joins its days
+    and not its quotes, and a day of a busy lane meets only the days near it.
     """
     dated = materialize(quotes.where("quote_date IS NOT NULL").fillna("", ["vendor"]).select(OUTWARD), "quotes")
-    named = {*re.findall(r"\w+", condition.lower()), *keys, *keys.values()}
+    text = condition if isinstance(condition, str) else " ".join(map(str, vars(condition).values()))
+    named = {*re.findall(r"\w+", text.lower()), *keys, *keys.values()}
     outward, back = ([column for column in side if column in named] for side in (OUTWARD, RETURN))
     offers = dated.toDF(*RETURN).groupBy(back).agg(
         F.expr("count(*) AS offers"), F.expr("min(struct(return_cost, return_date, return_vendor)) AS best")
     )
     asked, offers = materialize(dated.select(outward).distinct(), "outward"), materialize(offers, "offers")
     matches = (
-        skew_join(asked, offers, keys, rows_per_task=_ROWS_PER_TASK)
-        .where(condition)
+        conditional_join(asked, offers, keys, condition)
         .groupBy(outward)
         .agg(F.expr("sum(offers) AS offers"), F.expr("min(best) AS best"))
     )

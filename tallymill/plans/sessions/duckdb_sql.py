@@ -169,3 +169,34 @@ DAILY_PEAKS = """
     SELECT midnight::date AS day, sum(sessions)::bigint AS open_sessions, max(level) AS peak_sessions,
            first(instant ORDER BY level DESC, instant) AS peak_ts
     FROM levels GROUP BY midnight"""
+
+AD_FOLLOW_UPS = """
+    WITH starts AS (SELECT sessionid, min(ts) AS start FROM session_timestamp GROUP BY ALL),
+    listed AS (FROM user_session_channel LEFT JOIN starts USING (sessionid)),
+    ads AS (SELECT DISTINCT userid, sessionid, start, true AS present FROM listed WHERE channel = 'search_ads'),
+    unpaid AS (
+        SELECT DISTINCT userid, sessionid, start, true AS present FROM listed WHERE channel IN ('organic', 'direct')),
+    periods AS (
+        SELECT *, least(start + INTERVAL 168 HOUR,
+                        (SELECT min(n.start) FROM ads n WHERE n.userid = a.userid AND n.start > a.start)) AS until
+        FROM ads a)
+    SELECT coalesce(a.userid, u.userid) AS userid, a.sessionid AS ad_sessionid, a.start AS ad_start,
+           u.sessionid AS unpaid_sessionid, u.start AS unpaid_start,
+           CASE WHEN u.present IS NULL THEN 'ad_only' WHEN a.present IS NULL THEN 'unpaid_only' ELSE 'both' END
+               AS found_in
+    FROM periods a FULL JOIN unpaid u
+        ON a.userid = u.userid AND u.start >= a.start AND u.start < until AND a.sessionid != u.sessionid"""
+
+FURTHEST_FUNNEL_STAGES = f"""
+    WITH {JOINED},
+    touches AS (SELECT DISTINCT userid, channel, ts FROM known),
+    ones AS (SELECT userid, 1 AS stage, ts AS entered, ts AS reached FROM touches WHERE channel = 'social'),
+    twos AS (
+        SELECT userid, 2 AS stage, entered, min(ts) AS reached FROM ones JOIN touches USING (userid)
+        WHERE channel = 'search_ads' AND ts > ones.reached AND ts <= entered + INTERVAL 720 HOUR GROUP BY ALL),
+    threes AS (
+        SELECT userid, 3 AS stage, entered, min(ts) AS reached FROM twos JOIN touches USING (userid)
+        WHERE channel = 'direct' AND ts > twos.reached AND ts <= entered + INTERVAL 720 HOUR GROUP BY ALL)
+    SELECT userid, stage AS stage_reached, entered AS entered_ts, reached AS reached_ts
+    FROM (FROM ones UNION ALL FROM twos UNION ALL FROM threes)
+    QUALIFY row_number() OVER (PARTITION BY userid ORDER BY stage DESC, entered) = 1"""

@@ -1,6 +1,6 @@
 """The session analyses over a folder of input tables, or over a database where one is accepted."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +11,8 @@ from tallymill.plans.sessions import (
     channels,
     cohorts,
     concurrency,
+    follow_ups,
+    funnels,
     inputs,
     log,
     returning,
@@ -143,6 +145,38 @@ def channel_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return channels.transitions(*inputs.load(spark, data_dir))
 
 
+def channel_funnel(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    stages: str = ",".join(funnels.STAGES),
+    hours: float = funnels.LIMIT_HOURS,
+) -> DataFrame:
+    """How far each user gets through some channels in order; ``funnel_stages`` has the users of every stage."""
+    output_dir, names = output_dir or scratch_folder(spark, "funnel"), stages.split(",")
+    furthest = funnels.furthest_stages(*inputs.load(spark, data_dir), names, timedelta(hours=hours))
+    furthest = store(furthest, f"{output_dir}/funnel_users")
+    store(funnels.users_per_stage(furthest, names), f"{output_dir}/funnel_stages")
+    return furthest
+
+
+def ad_follow_up_sessions(
+    spark: SparkSession,
+    data_dir: str | None,
+    output_dir: str | None = None,
+    database: Database | None = None,
+    *,
+    how: str = "outer",
+    hours: int = follow_ups.CREDIT_HOURS,
+    condition: str | None = None,
+) -> DataFrame:
+    """Unpaid sessions beside the user's latest ad session of the past week, or under a condition in SQL."""
+    output_dir = output_dir or scratch_folder(spark, "follow-ups")
+    tables = inputs.load(spark, data_dir, database)
+    return follow_ups.credit_follow_ups(*tables, output_dir, condition or follow_ups.until_next_ad(hours), how)
+
+
 def channel_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users each two channels have in common."""
     return channels.audience_overlap(*inputs.load(spark, data_dir))

@@ -97,3 +97,21 @@ FREQUENT_STACKS = f"""
          FROM stacks s JOIN uses u ON s.id = u.id AND u.language > s.last, total
          QUALIFY 50 * count(*) OVER (PARTITION BY s.language_set, u.language) >= n))
     SELECT language_set, set_size, count(*) AS responses FROM stacks GROUP BY ALL"""
+
+WAVE_COMPARISON = f"""
+    WITH waves AS (
+        SELECT false AS is_new, * FROM survey_responses UNION ALL SELECT true, * FROM ({DELIVERED_RESPONSES})),
+    answers AS (
+        SELECT is_new, 'have' AS question, {_languages("languagehaveworkedwith")} AS listed FROM waves
+        UNION ALL SELECT is_new, 'want', {_languages("languagewanttoworkwith")} FROM waves),
+    answering AS (
+        SELECT question, count(*) FILTER (NOT is_new) AS m, count(*) FILTER (is_new) AS n
+        FROM answers WHERE len(listed) > 0 GROUP BY ALL),
+    counts AS (
+        SELECT question, language, count(*) FILTER (NOT is_new) AS old_responses,
+               count(*) FILTER (is_new) AS new_responses
+        FROM (SELECT is_new, question, unnest(listed) AS language FROM answers) GROUP BY ALL)
+    SELECT question, language, old_responses, new_responses, old_responses / nullif(m, 0) AS old_share,
+           new_responses / nullif(n, 0) AS new_share,
+           (new_share - old_share) / nullif(sqrt(p * (1 - p) * (1 / nullif(m, 0) + 1 / nullif(n, 0))), 0) AS z_score
+    FROM (SELECT *, (old_responses + new_responses) / (m + n) AS p FROM counts JOIN answering USING (question))"""

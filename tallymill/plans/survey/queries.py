@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.plans.survey import audiences, languages, mentions, wishes
+from tallymill.plans.survey import audiences, languages, mentions, waves, wishes
 from tallymill.sources.delimited import parse_with_header
 from tallymill.sources.tables import read_table
 from tallymill.storage.files import data_files
@@ -48,6 +48,11 @@ def language_used_vs_wanted(spark: SparkSession, data_dir: str) -> DataFrame:
     return languages.used_vs_wanted(read_table(spark, data_dir, "survey_responses"))
 
 
+def survey_wave_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's share in the archived and in the delivered survey, and how far the change exceeds chance."""
+    return waves.compare_waves(read_table(spark, data_dir, "survey_responses"), survey_csv_load(spark, data_dir))
+
+
 def language_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which languages are used together, and their lift."""
     return languages.used_together(read_table(spark, data_dir, "survey_responses"))

@@ -63,6 +63,7 @@ IN_ANY_ORDER = {
     survey.survey_csv_load: survey_sql.DELIVERED_RESPONSES,
     survey.language_mentions: survey_sql.MENTIONS,
     survey.language_used_vs_wanted: survey_sql.USED_VS_WANTED,
+    survey.survey_wave_comparison: survey_sql.WAVE_COMPARISON,
     survey.language_pairs: survey_sql.USED_TOGETHER,
     survey.language_switch_flows: survey_sql.SWITCH_FLOWS,
     survey.top_languages_by_country: survey_sql.TOP_BY_COUNTRY,
@@ -85,6 +86,8 @@ IN_ANY_ORDER = {
     sessions.monthly_channel_users: sessions_sql.MONTH_AND_CHANNEL_TOTALS,
     sessions.channel_attribution: sessions_sql.ATTRIBUTION,
     sessions.channel_transitions: sessions_sql.TRANSITIONS,
+    sessions.channel_funnel: sessions_sql.FURTHEST_FUNNEL_STAGES,
+    sessions.ad_follow_up_sessions: sessions_sql.AD_FOLLOW_UPS,
     sessions.channel_audience_overlap: sessions_sql.AUDIENCE_OVERLAP,
     sessions.session_duration_stats: sessions_sql.DURATION_STATS,
     sessions.linked_user_accounts: sessions_sql.LINKED_ACCOUNTS,

@@ -8,7 +8,12 @@ def main(argv: list[str] | None = None) -> None:
     parser = job_parser(__doc__)
     parser.add_argument("--connection", required=True, help="file with the url, driver and login of the database")
     parser.add_argument("--table", required=True, help="table name, such as raw_data.session_timestamp")
-    parser.add_argument("--split-on", required=True, help="number, date or time column that divides the read")
+    parser.add_argument(
+        "--split-on",
+        required=True,
+        nargs="+",
+        help="number, date or time column that divides the read; a further one divides the rows of one value",
+    )
     parser.add_argument("--bounds", type=int, nargs=2, metavar=("LOW", "HIGH"), help="range that holds most ids")
     add_result_arguments(parser)
     args = parser.parse_args(argv)

@@ -33,10 +33,10 @@ def from_database(
     channel_table: str = CHANNEL_TABLE,
     timestamp_table: str = TIMESTAMP_TABLE,
 ) -> SessionTables:
-    """Both tables of a database schema. Timestamps are divided by time, which no session dominates."""
+    """Both tables of a database schema. Each has a second split column for its nulls and its hot values."""
     return SessionTables(
-        read_database_table(spark, database, f"{schema}.{channel_table}", split_on="sessionid"),
-        read_database_table(spark, database, f"{schema}.{timestamp_table}", split_on="ts"),
+        read_database_table(spark, database, f"{schema}.{channel_table}", split_on=["sessionid", "userid"]),
+        read_database_table(spark, database, f"{schema}.{timestamp_table}", split_on=["ts", "sessionid"]),
     )
 
 

@@ -1,19 +1,15 @@
 """Parallel reads of whole tables from a relational database over JDBC."""
 
-from bisect import bisect_right
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date, datetime, time, timedelta
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, DateType, IntegralType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
-Bound = int | float | date | datetime
+from tallymill.sources.splitting import Bound, TableSurvey, conditions_between, equal_steps
 
 _DERBY = "jdbc:derby:"
-_SECONDS_PER_DAY = 86_400
-_CELLS_PER_RANGE = 256
+_SPLIT_TYPES = (NumericType, DateType, TimestampType, TimestampNTZType)
 
 
 @dataclass(frozen=True)
@@ -31,44 +27,53 @@ def read_database_table(
     spark: SparkSession,
     database: Database,
     table: str,
-    split_on: str,
+    split_on: str | Sequence[str],
     bounds: tuple[Bound, Bound] | None = None,
 ) -> DataFrame:
     """Read every row of ``table``, with the column names and types that the database reports.
 
-    The read is divided among ``database.connections`` tasks by the column ``split_on``. With
-    ``bounds`` the tasks take equal ranges between them. Without, an integer, date or time column
-    is divided into ranges of equally many rows, so that an index serves each task and stray ids and
-    placeholder dates cannot unbalance them; any other column is divided between its extremes. Nulls and values beyond
-    the bounds are always read, so the division never changes the result.
+    The read is divided among ``database.connections`` tasks by ``split_on``, one or more number, date
+    or time columns. The tasks take ranges of the first that hold equally many rows, so that an index
+    serves each of them and stray ids and placeholder dates cannot unbalance them. Where one value, or
+    null, has too many rows for that, they are divided by the next column. Only rows that agree in all
+    the columns must go to one task.
+
+    With ``bounds``, the database is not asked for counts, and the tasks take equal ranges of the
+    first column. Nulls and values beyond the bounds are always read, so the division never changes
+    the result.
 
     Timestamps without a zone become ``timestamp_ntz``. Names in capitals, which is how some
     databases report unquoted ones, are put in lower case.
     """
-    described = _read(spark, database, table)
-    schema, split_type = described.schema, described.select(split_on).schema[0].dataType
+    columns = [split_on] if isinstance(split_on, str) else list(split_on)
+    described = _read(spark, database, table).select(columns).schema
+    if not columns or not all(isinstance(column.dataType, _SPLIT_TYPES) for column in described):
+        raise ValueError(f"A read is divided by number, date or time columns, not by {described.simpleString()}.")
     if bounds is not None:
-        conditions = _by_range(split_on, _equal_steps(*bounds, database.connections))
-    elif isinstance(split_type, IntegralType):
-        conditions = _by_range(split_on, _integer_cuts(spark, database, table, split_on))
+        cuts = [(limit,) for limit in equal_steps(*bounds, database.connections)]
     else:
-        conditions = _by_range(split_on, _measured_cuts(spark, database, table, split_on, split_type))
-    predicates = [f"{conditions[0]} OR {split_on} IS NULL", *conditions[1:]] if conditions else None
+        survey = TableSurvey(lambda query: _read_exactly(spark, database, query).collect(), table)
+        cuts = survey.equal_shares(columns, database.connections)
+    rows = _read_exactly(spark, database, table, conditions_between(columns, cuts) or None)
+    return rows.toDF(*[name.lower() if name.isupper() else name for name in rows.columns])
+
 
-    # A JDBC timestamp is an instant in the JVM's zone, and arrives shifted unless that zone is UTC.
-    # Text carries the wall-clock value as it is.
+def _read_exactly(spark: SparkSession, database: Database, table: str, parts: list[str] | None = None) -> DataFrame:
+    """A JDBC timestamp is an instant in the JVM's zone, and arrives shifted unless that zone is UTC. Text does not."""
+    schema = _read(spark, database, table).schema
     texts = {column.name: column.name for column in schema if isinstance(column.dataType, TimestampNTZType)}
     options = {}
     if texts and database.url.startswith(_DERBY):
         texts = {name: f"{name} as text" for name in texts}
+        stored = ", ".join(f'"{name}"' for name in schema.names)
         spelt_out = ", ".join(f'{_derby_timestamp_text(name)} AS "{text}"' for name, text in texts.items())
-        table = f"(SELECT source.*, {spelt_out} FROM {table} source) with_texts"
+        table = f"(SELECT {stored}, {spelt_out} FROM {table}) with_texts"
     elif texts:
         options["customSchema"] = ", ".join(f"`{name}` string" for name in texts)
 
-    rows = _read(spark, database, table, predicates, **options)
+    rows = _read(spark, database, table, parts, **options)
     columns = [rows[f"`{texts.get(column.name, column.name)}`"].cast(column.dataType) for column in schema]
-    return rows.select(columns).toDF(*[name.lower() if name.isupper() else name for name in schema.names])
+    return rows.select(columns).toDF(*schema.names)
 
 
 def _read(
@@ -86,75 +91,5 @@ def _read(
 
 def _derby_timestamp_text(column: str) -> str:
     """Derby's own text for a timestamp skips the hour that the JVM's zone skips. Its parts do not."""
-    value = f'source."{column}"'
+    value = f'"{column}"'
     return f"CHAR(DATE({value})) || ' ' || CHAR(TIME({value})) || SUBSTR(VARCHAR({value}), 20)"
-
-
-def _measured_cuts(spark: SparkSession, database: Database, table: str, column: str, kind: DataType) -> list[Bound]:
-    """Ask the database how ``column`` is spread. The answer has at most one row per calendar day."""
-    if not isinstance(kind, (DateType, TimestampType, TimestampNTZType)):
-        extremes = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}) extremes"
-        low, high = _read(spark, database, extremes).first()
-        return [] if low is None else _equal_steps(low, high, database.connections)
-    day = f"CAST({column} AS DATE)"
-    days = f"(SELECT {day} AS on_day, COUNT(*) AS day_rows FROM {table} WHERE {column} IS NOT NULL GROUP BY {day}) days"
-    counts = _read(spark, database, days).selectExpr("date(on_day)", "bigint(day_rows)").collect()
-    cuts = _equal_shares(counts, database.connections)
-    return [cut.date() for cut in cuts] if isinstance(kind, DateType) else cuts
-
-
-def _integer_cuts(spark: SparkSession, database: Database, table: str, column: str) -> list[int]:
-    """Ask the database for counts per cell of a range, and again within each cell that holds too many rows."""
-
-    def cells(rows: str, cell: str) -> list[tuple[int, int, int]]:
-        ids = f"(SELECT {column} AS id, {cell} AS cell FROM {table} WHERE {rows}) ids"
-        query = f"(SELECT MIN(id) AS low, MAX(id) AS high, COUNT(*) AS cell_rows FROM {ids} GROUP BY cell) cells"
-        found = _read(spark, database, query).selectExpr("bigint(low)", "bigint(high)", "bigint(cell_rows)")
-        return sorted(found.collect())
-
-    waiting, measured = cells(f"{column} IS NOT NULL", "0"), []
-    total = sum(rows for _, _, rows in waiting)
-    while waiting:
-        low, high, rows = whole = waiting.pop()
-        parts = [whole]
-        if low < high and 2 * rows * database.connections > total:
-            # Braces are JDBC escapes, which each database rewrites into its own dialect.
-            cell = f"{{fn FLOOR({column} / {(high - low) // _CELLS_PER_RANGE + 1})}}"
-            parts = cells(f"{column} >= {low} AND {column} <= {high}", cell)
-        (waiting if len(parts) > 1 else measured).extend(parts)
-    measured.sort()
-    before = list(accumulate((rows for _, _, rows in measured), initial=0))
-    return [measured[bisect_right(before, row) - 1][0] for row in _equal_steps(0, total, database.connections) if total]
-
-
-def _equal_steps(low: Bound, high: Bound, parts: int) -> list[Bound]:
-    return [low + (high - low) * part // parts for part in range(1, parts)]
-
-
-def _equal_shares(rows_per_day: Iterable[tuple[date, int]], parts: int) -> list[datetime]:
-    """Times that leave each part as many rows, if a day's rows are spread evenly over its hours."""
-    days = sorted(rows_per_day)
-    before = list(accumulate((rows for _, rows in days), initial=0))
-
-    def time_of_row(position: int) -> datetime:
-        index = bisect_right(before, position) - 1
-        day, rows = days[index]
-        return datetime.combine(day, time()) + timedelta(seconds=_SECONDS_PER_DAY * (position - before[index]) // rows)
-
-    return [time_of_row(position) for position in _equal_steps(0, before[-1], parts)] if days else []
-
-
-def _by_range(column: str, cuts: Iterable[Bound]) -> list[str]:
-    limits = [_literal(cut) for cut in sorted(set(cuts))]
-    if not limits:
-        return []
-    inner = [f"{column} >= {start} AND {column} < {end}" for start, end in zip(limits, limits[1:])]
-    return [f"{column} < {limits[0]}", *inner, f"{column} >= {limits[-1]}"]
-
-
-def _literal(value: Bound) -> str:
-    if isinstance(value, datetime):
-        return f"{{ts '{value.isoformat(' ', 'seconds')}'}}"
-    if isinstance(value, date):
-        return f"{{d '{value.isoformat()}'}}"
-    return str(value)

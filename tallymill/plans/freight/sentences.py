@@ -5,22 +5,13 @@ both zip codes, the cost and the vendor, each exactly as written.
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.structs import fields_once
-from tallymill.storage.files import (
-    EXACT_CSV,
-    data_files,
-    first_line,
-    read_files,
-    records_per_file,
-    side_by_side,
-    write_files,
-)
-from tallymill.storage.scratch import materialize, store
+from tallymill.storage.files import EXACT_CSV, data_files, first_line, read_files, records_per_file, write_files
+from tallymill.storage.scratch import store
 
 # The form of a quote sentence. It may start anywhere in a line, and the vendor runs to the end.
 SENTENCE = r"On (\S+) the cost per ton from (\d+) to (\d+) is (\S+) at (.*)"
@@ -61,15 +52,13 @@ def csv_values(records: DataFrame) -> DataFrame:
 def write_outputs(records: DataFrame, output_dir: str) -> DataFrame:
     """Replace ``extracted.csv`` and ``extracted.json``, and return the records, which are computed once.
 
-    JSON keeps every value as it is. The CSV has no header and drops the values' outer spaces and tabs.
+    JSON keeps every value as it is, so the CSV and the result are read from it and nothing else is
+    stored. The CSV has no header and drops the values' outer spaces and tabs.
     """
-    stored = materialize(records, "freight-records")
-    side_by_side(
-        stored.sparkSession,
-        partial(write_files, csv_values(stored), output_folder(output_dir, "csv"), "csv", **EXACT_CSV),
-        partial(write_files, stored, output_folder(output_dir, "json"), "json"),
-    )
-    return stored
+    write_files(records, output_folder(output_dir, "json"), "json")
+    written = read_output(records.sparkSession, output_dir, "json")
+    write_files(csv_values(written), output_folder(output_dir, "csv"), "csv", **EXACT_CSV)
+    return written
 
 
 def describe_outputs(spark: SparkSession, output_dir: str) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.dates import date_from_iso_text
 from tallymill.functions.numbers import dollar_amount, is_positive_dollars
+from tallymill.functions.structs import fields_once
 from tallymill.functions.text import trimmed_or_null
 from tallymill.plans.freight.quotes import QUOTE_COLUMNS, check_quotes
 from tallymill.plans.freight.sentences import SENTENCE
@@ -15,18 +16,20 @@ from tallymill.storage.scratch import materialize, materialize_and_count
 
 # Where a line break was lost, the usual wording follows the previous line's last word directly.
 _OPENING = r"(?:\b(?:on|for)|(?-i:On)(?= \S+ the cost per ton)) (\S+?),? (?:the )?(?:cost|price|rate)"
-# An amount that ends the line may have lost digits, unless it ends in cents.
-_AMOUNT = r"((?:\$ ?)?+(?:\S+(?= )|\S*\.\d\d\z))"
 _ZIP_CODE = r"(\d+)(?:-\d{4})?"
 # A sentence in any case and in some other wordings. It may break off after any of its parts.
 LOOSE_SENTENCE = (
     rf"(?is){_OPENING}(?: (?:per|a) ton(?:ne)?)?"
     rf"(?: from {_ZIP_CODE}(?= )(?: to {_ZIP_CODE}(?= )"
-    rf"(?: (?:is|was|will be) {_AMOUNT}(?: (?:at|with|by)(?: (.*))?)?)?)?)?"
+    r"(?: (?:is|was|will be)( .*))?)?)?"
 )
 SENTENCE_START = rf"(?i)(?={_OPENING})"
-# A number without a currency sign is taken for dollars, unless it has a decimal comma.
-BARE_AMOUNT = r"^\d+(,\d{3})*(\.\d\d)?\z"
+# The words that lead to the vendor. The usual one goes first, for the sake of "$51.06 with tax at Pelmor".
+USUAL_LEAD, OTHER_LEAD = r"(?i) at( |\z)", r"(?i) (with|by)( |\z)"
+# All between the verb and the lead must be one amount. A bare number is taken for dollars.
+DOLLARS = r"(?i)^(?:(?:US)?\$ ?|USD ?)?(\d+(?:,\d{3})*(?:\.\d\d)?)(?: ?USD| dollars)?\z"
+# Without a lead, an amount may have lost digits or its currency, unless it has its sign and its cents.
+FINISHED_AMOUNT = r"^ (\$ ?\S*\.\d\d)(?: a| w| wi| wit| b)?\z"
 
 # A name is taken for a cut-off one if the one name that it begins is this much more common.
 COMMON_NAME_FACTOR = 10
@@ -39,8 +42,8 @@ def repair_lines(lines: DataFrame) -> DataFrame:
     ``repairs`` lists what was done: ``respaced``, ``digits``, ``split``, ``reworded``,
     ``currency_sign`` or ``vendor_completed``. ``status`` is ``recovered`` for a whole quote,
     ``partial`` if only some fields could be read, and ``unrelated`` if none. ``copies`` counts the
-    lines with that text. Nothing is made up: a cost that is missing or in another currency stays
-    null, and so does a zip code or a cost that the line may break off in.
+    lines with that text. Nothing is made up: a cost stays null if it is missing, is in another
+    currency or has other words beside it, and so does a zip code or a cost that the line may break off in.
     """
     _, repaired = sort_out_lines(lines)
     return repaired
@@ -92,10 +95,22 @@ def _read_loosely(damaged: DataFrame) -> DataFrame:
     )
     fields = {
         name: F.nullif(F.regexp_extract("sentence", LOOSE_SENTENCE, group), F.lit(""))
-        for group, name in enumerate(["week", "departure_zipcode", "arrival_zipcode", "amount", "vendor"], 1)
+        for group, name in enumerate(["week", "departure_zipcode", "arrival_zipcode", "offer"], 1)
     }
-    cost = F.expr(f"if(amount RLIKE r'{BARE_AMOUNT}', '$' || amount, replace(amount, ' '))")
-    return sentences.withColumns(fields).withColumns({"cost": cost, "vendor": trimmed_or_null("vendor")})
+    return _read_offers(sentences.withColumns(fields))
+
+
+def _read_offers(sentences: DataFrame) -> DataFrame:
+    """Part what follows the verb into ``amount`` and ``vendor``. ``cost`` is the amount in the usual form."""
+    usual, other = (F.split("offer", lead, 2) for lead in (USUAL_LEAD, OTHER_LEAD))
+    parts = F.when(F.size(usual) == 2, usual).otherwise(other)
+    amount = f"nullif(if(size(parts) = 2, trim(parts[0]), regexp_extract(offer, r'{FINISHED_AMOUNT}')), '')"
+    cost = f"'$' || nullif(regexp_extract(amount, r'{DOLLARS}'), '')"
+    return (
+        sentences.select("*", fields_once(F.struct(parts.alias("parts"))))
+        .withColumns({"amount": F.expr(amount), "vendor": F.get("parts", 1)})
+        .withColumns({"cost": F.expr(cost), "vendor": trimmed_or_null("vendor")})
+    )
 
 
 def _with_verdict(sentences: DataFrame) -> DataFrame:
@@ -103,7 +118,7 @@ def _with_verdict(sentences: DataFrame) -> DataFrame:
         if(respaced != trim(text), 'respaced', NULL),
         if(tidy != respaced, 'digits', NULL),
         if(size(pieces) > 1, 'split', NULL),
-        if(cost IS NOT NULL AND sentence NOT RLIKE r'^{SENTENCE}', 'reworded', NULL),
+        if(amount IS NOT NULL AND sentence NOT RLIKE r'^{SENTENCE}', 'reworded', NULL),
         if(cost_per_ton IS NOT NULL AND cost != amount, 'currency_sign', NULL),
         if(full_name IS NOT NULL, 'vendor_completed', NULL)))"""
     status = """CASE WHEN cost_per_ton IS NOT NULL THEN 'recovered'

@@ -12,6 +12,7 @@ from pathlib import Path
 from tallymill.operators.spelling import most_common_spelling
 from tallymill.plans.freight import cleaning, queries, quotes, repair, sentences
 from tallymill.sources.tables import read_table
+from tallymill.storage.scratch import shared_folder
 from tests.support import assert_same_rows, frame, input_frame, rows_of, table_rows, write_tables
 
 QUOTE = "On 2024-03-04 the cost per ton from 04217 to 45475 is $51.06 at Oxcart Lines"
@@ -44,6 +45,18 @@ def test_a_rerun_replaces_both_outputs(spark, tmp_path):
     assert report[-1].endswith(written("extracted.json")[0])
 
 
+def test_parsing_stores_nothing_but_its_two_outputs(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "4k"})
+    vendors = [" padded\t", 'a "b" \\ c', "\x00\x1f\x85\u2028\ufeff", "😀" * 3_000, "null", ""]
+    tables = write_tables(tmp_path / "in", transfer_cost_text=[(QUOTE.replace(FIELDS[4], name),) for name in vendors])
+    shared = Path(shared_folder(spark))
+    before = set(shared.rglob("*"))
+    records = queries.parse_transfer_costs(spark, tables, str(tmp_path / "out"))
+    assert_same_rows(records, [(*FIELDS[:4], name) for name in vendors])
+    assert sorted(folder.name for folder in (tmp_path / "out").iterdir()) == ["extracted.csv", "extracted.json"]
+    assert set(shared.rglob("*")) <= before
+
+
 def test_any_mix_of_quotes_commas_and_backslashes_survives_the_csv(spark, tmp_path):
     rng = random.Random(1)
     vendors = ["".join(rng.choices('"\\,a é#\t\x01\x0b', k=rng.randint(1, 5))) for _ in range(1500)]
@@ -150,6 +163,37 @@ def test_repair_makes_nothing_up(spark):
     )
 
 
+def test_an_amount_counts_only_if_it_is_all_that_stands_before_the_vendor(spark):
+    dollars = ["51.06 USD", "US$51.06", "usd 51.06", "$ 51.06", "51.06 dollars"]
+    others = ["51.06 EUR", "$1 204.50", "5 percent higher", "$51.06 with tax", "up by 5", "CA$51.06", "$ 51,06", ""]
+    texts = {amount: QUOTE.replace("$51.06", amount) for amount in dollars + others}
+    assert_same_rows(
+        repair.repair_lines(lines(spark, *texts.values())).select("text", "cost_per_ton", "vendor"),
+        [(text, Decimal("51.06") if amount in dollars else None, "Oxcart Lines") for amount, text in texts.items()],
+    )
+
+
+def test_no_word_after_an_amount_is_overlooked(spark, tmp_path):
+    rng = random.Random(6)
+    known = ["EUR", "€", "percent", "higher", "million", "204.50", "000", "-", "%", "per", "less", "atop", "with tax"]
+
+    def word() -> str:
+        return rng.choice([rng.choice(known), "".join(rng.choices(string.ascii_letters + "0123.,$", k=4))])
+
+    offers = {
+        " ".join([rng.choice(["$51.06", "51.06", "$1", "5", "$ 1,204.50"]), *(word() for _ in range(rng.randint(1, 3)))])
+        for _ in range(400)
+    }
+    texts = [QUOTE.replace("$51.06", offer) for offer in offers]
+    cut_off = [text.removesuffix(" at Oxcart Lines") for text in texts if "with tax" not in text]
+    tables = write_tables(tmp_path, transfer_cost_text=[(text,) for text in [QUOTE, *texts, *cut_off]])
+    assert_same_rows(
+        queries.transfer_line_repair(spark, tables).select("text", "status", "cost_per_ton", "vendor"),
+        [(text, "partial", None, "Oxcart Lines") for text in texts] + [(text, "partial", None, None) for text in cut_off],
+    )
+    assert rows_of(queries.freight_clean_quotes(spark, tables).select("cost_per_ton", "copies")) == [(Decimal("51.06"), 1)]
+
+
 def test_a_line_cut_anywhere_gives_the_true_cost_or_none(spark):
     whole = [
         QUOTE,

@@ -1,77 +1,89 @@
-"""For each set, one other set that is similar to it, found without comparing all pairs."""
+"""For each set, one other set that is similar to it, found without comparing all pairs.
+
+The filters are those of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008.
+"""
 
-import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import join_lookup
+from tallymill.operators.joins import join_lookup, skew_join
+from tallymill.operators.ordering import number_rows
 from tallymill.storage.scratch import WorkingTable, materialize, materialize_and_count
 
-MISS_CHANCE = 0.002
 FIRST_SLICE_SETS = 500
 _SLICE_GROWTH = 6
-_MASKS = [f"mask{word}" for word in range(4)]
+_TILE_SETS = 2_000
+_MASKS = [f"mask{word}" for word in range(8)]
 
 
 def find_lookalikes(
-    holdings: DataFrame,
-    min_similarity: float,
-    min_size: int,
-    miss_chance: float = MISS_CHANCE,
-    first_slice_sets: int = FIRST_SLICE_SETS,
+    holdings: DataFrame, min_similarity: float, min_size: int, first_slice_sets: int = FIRST_SLICE_SETS
 ) -> DataFrame:
     """``(owner, size, partner, similarity)`` for each owner of at least ``min_size`` items.
 
     ``holdings`` is a stored table of distinct, non-null ``(owner, item)`` rows. Similarity is the
-    Jaccard index, and the one reported is exact. A partner right at ``min_similarity`` is overlooked
-    with at most ``miss_chance``, and a closer one far more rarely.
+    Jaccard index. The search is exact: an owner gets null only if it has no partner at all.
 
-    Every set gets the same number of MinHash signatures, whatever its size, and sets meet only
-    under a common signature. First each meets the smallest set of each of its signatures, which
-    takes linear time and settles crowds of near copies. The sets still alone then meet ever larger
-    slices of the others, until they have a partner or have met them all.
+    Two similar sets have many items in common, so the rarest of those is among the rarer items of
+    both. Sets meet only under such items, and never merely because both hold the best-sellers.
+    First each meets the smallest set of each of these items, which takes linear time and settles
+    crowds of near copies. The sets still alone then meet ever larger slices of the others, until
+    they have a partner or have met them all. The meetings under a crowded item are dealt out in tiles.
     """
     threshold = Fraction(str(min_similarity))
-    if not 0 < threshold <= 1 or not 0 < miss_chance < 1:
-        raise ValueError("min_similarity must be above 0 and at most 1, and miss_chance between 0 and 1.")
+    if not 0 < threshold <= 1:
+        raise ValueError("min_similarity must be above 0 and at most 1.")
+
+    sizes = holdings.groupBy("owner").agg(F.expr("count(*) AS size")).where(f"size >= {min_size}")
+    sets, set_count = materialize_and_count(sizes, "sets")
+    rarer = materialize(_rarer_items(holdings.join(sets, "owner"), threshold, min_size), "rarer-items")
+    described = ["size", "owner", "rest", "shareable", *_MASKS]
+    # The smaller set of a pair has their rarest common item in its core, so one side's must be there.
+    seekers = rarer.selectExpr("item", "explode(if(in_core, array(true, false), array(true))) AS in_core", *described)
+    others = rarer.select("item", "in_core", *(F.col(name).alias(f"other_{name}") for name in described))
+    place = ["item", "in_core"]
+    smallest = others.groupBy(place).agg(F.min(F.struct(others.columns[2:])).alias("set")).select(*place, "set.*")
 
-    sets, set_count = materialize_and_count(
-        _sketches(holdings, threshold, miss_chance).where(f"size >= {min_size}"), "sets"
-    )
-    signatures = sets.selectExpr("explode(signatures) AS signature", "size", "owner", *_MASKS)
-    others = signatures.toDF("signature", *(f"other_{name}" for name in signatures.columns[1:]))
-    smallest = (
-        others.groupBy("signature")
-        .agg(F.min(F.struct(others.columns[1:])).alias("set"), F.count("*").alias("sets"))
-        .where("sets > 1")
-        .select("signature", "set.*")
-    )
     partners = WorkingTable(holdings.sparkSession, "partners")
-    found = partners.save(
-        _best_partner(_similar_pairs(join_lookup(signatures, smallest, "signature"), holdings, threshold))
-    )
+    found = partners.save(_best_partner(_similar_pairs(join_lookup(seekers, smallest, place), holdings, threshold)))
     for in_slice in _growing_slices(set_count, first_slice_sets):
-        meetings = signatures.join(found, "owner", "left_anti").join(others.where(in_slice), "signature")
+        alone = seekers.join(found, "owner", "left_anti")
+        meetings = skew_join(alone, others.where(in_slice), place, rows_per_task=_TILE_SETS)
         found = partners.save(_best_partner(found.unionByName(_similar_pairs(meetings, holdings, threshold))))
-    return sets.select("owner", "size").join(found, "owner", "left")
+    return sets.join(found, "owner", "left")
+
+
+def _needed(size: str, other_size: str, threshold: Fraction) -> str:
+    """SQL for the number of items that similar sets of these sizes have in common at least."""
+    total = threshold.numerator + threshold.denominator
+    return f"(({threshold.numerator} * ({size} + {other_size}) + {total - 1}) div {total})"
 
 
-def _sketches(holdings: DataFrame, threshold: Fraction, miss_chance: float) -> DataFrame:
-    """Per set: its size, its items hashed into 256 bits, and one signature per band of MinHash values."""
-    per_band = max(1, round(math.log(0.1) / math.log(min(threshold, 0.8))))
-    agree = float(threshold) ** per_band
-    bands = math.ceil(math.log(miss_chance) / math.log(1 - agree)) if agree < 1 else 1
-    lowest = [[f"min(xxhash64(code, {band * per_band + row}))" for row in range(per_band)] for band in range(bands)]
-    signatures = ", ".join(f"xxhash64({band}, {', '.join(values)})" for band, values in enumerate(lowest))
+def _rarer_items(holdings: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
+    """The items of each set that can be the rarest one it has in common with a partner.
+
+    ``rest`` counts the set's items from this one on, rarest first, and ``in_core`` tells whether they
+    suffice for a partner of the same size. ``shareable`` counts those that any other set has too, and
+    the masks hold them hashed into bits.
+    """
+    holders = holdings.groupBy("item").agg(F.expr("count(*) AS holders")).where("holders > 1")
+    ranked = number_rows(join_lookup(holdings, holders, "item"), ["owner", "holders", "item"], "number")
     masks = [
         f"bit_or(if(bit div 64 = {word}, shiftleft(1L, bit % 64), 0L)) AS {name}" for word, name in enumerate(_MASKS)
     ]
-    return (
-        holdings.selectExpr("owner", "xxhash64(item) AS code", f"pmod(hash(item), {64 * len(_MASKS)}) AS bit")
+    sets = (
+        ranked.withColumn("bit", F.expr(f"pmod(hash(item), {64 * len(_MASKS)})"))
         .groupBy("owner")
-        .agg(*map(F.expr, ["count(*) AS size", *masks, f"array({signatures}) AS signatures"]))
+        .agg(*map(F.expr, ["max(number) AS last_number", "count(*) AS shareable", *masks]))
+    )
+    smallest_partner = f"greatest({min_size}, size * {threshold.numerator} div {threshold.denominator})"
+    return (
+        join_lookup(ranked, sets, "owner")
+        .selectExpr("item", "owner", "size", "last_number - number + 1 AS rest", "shareable", *_MASKS)
+        .where(f"rest >= {_needed('size', smallest_partner, threshold)}")
+        .withColumn("in_core", F.expr(f"rest >= {_needed('size', 'size', threshold)}"))
     )
 
 
@@ -86,13 +98,12 @@ def _growing_slices(set_count: int, first_slice_sets: int) -> list[str]:
 
 def _similar_pairs(meetings: DataFrame, holdings: DataFrame, threshold: Fraction) -> DataFrame:
     """``(owner, partner, similarity)`` both ways, for the meetings that hold up when items are compared."""
-    top, total = threshold.numerator, threshold.numerator + threshold.denominator
-    needed = f"(({top} * (size + other_size) + {total - 1}) div {total})"
+    needed = _needed("size", "other_size", threshold)
     # Each bit in which the masks differ is an item that only one of the sets has.
     unshared = " + ".join(f"bit_count({name} ^ other_{name})" for name in _MASKS)
     candidates = (
-        meetings.where(f"least(size, other_size) >= {needed} AND size + other_size - ({unshared}) >= 2 * {needed}")
-        .where("owner != other_owner")
+        meetings.where(f"least(rest, other_rest) >= {needed}")
+        .where(f"shareable + other_shareable - ({unshared}) >= 2 * {needed} AND owner != other_owner")
         .selectExpr("owner", "other_owner AS partner", "size", "other_size")
         .distinct()
     )

@@ -7,6 +7,7 @@ from itertools import combinations, product
 
 import pytest
 
+from tallymill.operators import lookalikes
 from tallymill.operators.itemsets import frequent_itemsets
 from tallymill.operators.lookalikes import find_lookalikes
 from tallymill.operators.pairs import count_list_pairs, count_shared_groups
@@ -103,8 +104,26 @@ def test_lookalike_recall_where_half_have_no_partner_and_some_sets_are_huge(spar
     found = {row[0]: row[2:] for row in rows_of(find_lookalikes(memberships(spark, sets), 0.3, 5, first_slice_sets=20))}
     expected = {name: ({"a": "b", "b": "a"}[name[0]] + name[1:], 0.3) for name in sets if name[0] in "ab"}
     hits = {name: partner for name, partner in found.items() if partner != (None, None)}
-    assert found.keys() == sets.keys() and hits.items() <= expected.items()
-    assert len(hits) >= 0.97 * len(expected) and {"a0", "a1", "a2"} <= hits.keys()
+    assert found.keys() == sets.keys() and hits == expected
+
+
+@pytest.mark.parametrize(("best_sellers", "rare_items"), [(2, 6), (4, 10)])
+def test_sets_that_share_only_best_sellers_meet_in_proportion_to_their_number(
+    spark, monkeypatch, best_sellers, rare_items
+):
+    counts, verify = [], lookalikes._similar_pairs
+    monkeypatch.setattr(lookalikes, "_similar_pairs", lambda met, *rest: counts.append(met.count()) or verify(met, *rest))
+
+    def meetings(owners: int) -> int:
+        # Each rare item has two owners, and no two owners have more than one in common.
+        rare = [f"concat({bit}, ' ', id | {2**bit})" for bit in range(rare_items)]
+        items = ", ".join([*rare, *(f"'best {number}'" for number in range(best_sellers))])
+        holdings = spark.range(owners).selectExpr("string(id) AS owner", f"explode(array({items})) AS item")
+        counts.clear()
+        assert find_lookalikes(holdings, 0.3, 5).where("partner IS NULL").count() == owners
+        return sum(counts)
+
+    assert meetings(20_000) <= 10.5 * meetings(2_000) < 1_000_000
 
 
 def test_a_crowd_of_near_copies_is_settled_without_pairing_it(spark):

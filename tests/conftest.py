@@ -25,6 +25,8 @@ def spark(tmp_path_factory):
         .config("spark.stage.maxConsecutiveAttempts", "100")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.sql.session.timeZone", ZONE)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

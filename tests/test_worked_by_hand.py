@@ -1,5 +1,6 @@
 """Reports on a few made-up rows, with the expected rows worked out by hand."""
 
+import math
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -314,3 +315,133 @@ def test_csv_field_profile(spark, tmp_path):
             ("customer_orders_csv", 1, 0, 0, 18, 1, 1, 3, "double"),
         ],
     )
+
+
+def test_customer_total_spend(spark, tmp_path):
+    first = ["7,a,1.50", "7,a,1.50", "7,,-0.25,extra", "07,a,2", "7 ,a,4", "", "   ", "8,a,NaN", "8,a,1", "9,a,void"]
+    second = ["9,a", "9,a,$19.90", ",a,3", ",b,", '"1,0",a,"8.5"', "x,a,0.1", "X,a,16777216", "X,a,1", "7,b,"]
+    files = {"a.csv": first, "b.csv": second}
+    lines = [(name, number, line) for name, own in files.items() for number, line in enumerate(own, 1)]
+    totals = orders.customer_total_spend(spark, write_tables(tmp_path, customer_orders_csv=lines))
+    assert totals.dtypes == [("cust_id", "string"), ("total_spent", "double")]
+    found = dict(rows_of(totals))
+    assert math.isnan(found.pop("8"))
+    # An amount has 32 bits, but a sum has 64.
+    assert found == {
+        "7": 2.75, "07": 2.0, "7 ": 4.0, "9": None, None: 3.0, "1,0": 8.5, "x": 0.10000000149011612, "X": 16777217.0
+    }
+
+
+def test_item_spend_stats(spark, tmp_path):
+    rows = [("1", "a", 2.0), ("1", "a", 2.0), ("2", "a", -1.0), (None, "a", None), (None, "a", math.nan)]
+    rows += [("1", "b", -math.inf), ("1", None, 0.5)]
+    assert_same_rows(
+        orders.item_spend_stats(spark, write_tables(tmp_path, customer_orders=rows)),
+        [("a", 5, 2, 1, 1, 3.0, 1.0), ("b", 1, 1, 0, 1, None, None), (None, 1, 1, 0, 0, 0.5, 0.5)],
+    )
+
+
+def test_station_monthly_summary(spark, tmp_path):
+    rows = [("A", 20240105, "TMIN", low) for low in (3.0, 9.0, 3.0)]
+    rows += [("A", 20240102, "TMIN", 3.0), ("A", 20240131, "TMIN", 9.0), ("A", 20240131, "TMAX", 150.0)]
+    rows += [("A", 20240201, "TMAX", 20.0), ("A", 20240201, "TMAX", 25.0), ("A", 20240230, "TMIN", 1.0)]
+    rows += [("A", 20240301, "TMIN", unusable) for unusable in (-9999.0, math.nan, None)]
+    rows += [("A", 20240301, "tmin", 1.0), (None, 20240301, "TMIN", 1.0)]
+    assert_same_rows(
+        weather.station_monthly_summary(spark, write_tables(tmp_path, weather_readings=rows)),
+        [("A", "2024-01", 3, 1, 3.0, date(2024, 1, 2), 5.0, 150.0), ("A", "2024-02", 0, 1, None, None, None, 25.0)],
+    )
+
+
+def test_station_reporting_gaps(spark, tmp_path):
+    days = [20240227, 20240227, 20240230, 20240302, 20240303, 20240305, None]
+    rows = [("A", day, None, None) for day in days] + [(name, 20240304, "TMIN", 1.0) for name in ("a", None)]
+    assert_same_rows(
+        weather.station_reporting_gaps(spark, write_tables(tmp_path, weather_readings=rows)),
+        [("A", date(2024, 2, 28), date(2024, 3, 1), 3), ("A", date(2024, 3, 4), date(2024, 3, 4), 1)],
+    )
+
+
+def test_cheapest_vendor_per_lane(spark, tmp_path):
+    tables = quote_lines(
+        tmp_path,
+        ("2024-03-04", "1 to 2", "5.00", " Ox "),
+        ("2024-03-10", "1 to 2", "6.00", "Ox"),
+        ("2024-03-05", "1 to 2", "1,000", "Yak"),
+        ("2024-03-05", "1 to 2", "1.00", " "),
+        ("2024-03-11", "1 to 2", "7.00", "ox"),
+        ("2024-03-11", "1 to 2", "7.00", "Yak"),
+        ("2024-03-04", "01 to 2", "8.00", "Ox"),
+        ("2024-03-04", "01 to 2", "0.00", "Yak"),
+        ("week7", "2 to 1", "9.00", "Ox"),
+    )
+    assert_same_rows(
+        freight.cheapest_vendor_per_lane(spark, tables),
+        [
+            ("1", "2", date(2024, 3, 4), "Ox", Decimal("5.00"), Decimal("1000.00")),
+            ("1", "2", date(2024, 3, 11), "Yak", Decimal("7.00"), Decimal("7.00")),
+            ("01", "2", date(2024, 3, 4), "Ox", Decimal("8.00"), None),
+        ],
+    )
+
+
+@pytest.fixture(scope="module")
+def answers(tmp_path_factory):
+    cells = [("1", "NA", " C; Go;C; ", "Go;Zig"), ("1", "NA", "C", None), (None, None, "Go;C;c", ""), ("2", "X", "NA", "C")]
+    header = "ResponseId,Country,DevType,YearsCode,LanguageHaveWorkedWith,LanguageWantToWorkWith,Remarks"
+    return write_tables(
+        tmp_path_factory.mktemp("answers"),
+        survey_responses=[(key, country, None, None, used, wanted, None) for key, country, used, wanted in cells],
+        survey_csv=[("a.csv", *line) for line in enumerate([header, '3,"X, Y",,,C;Nim,NA', "4,X"], 1)],
+    )
+
+
+def test_language_mentions(spark, answers):
+    have = {"1": ["C", " Go", "C", "", "C"], None: ["Go", "C", "c"], "2": ["NA"]}
+    want = {"1": ["Go", "Zig"], None: [""], "2": ["C"]}
+    questions = {"have": have, "want": want}
+    assert_same_rows(
+        survey.language_mentions(spark, answers),
+        [(key, name, token) for name, cells in questions.items() for key, tokens in cells.items() for token in tokens],
+    )
+
+
+def test_language_used_vs_wanted(spark, answers):
+    assert_same_rows(
+        survey.language_used_vs_wanted(spark, answers),
+        [("C", 3, 1, 0, 0.0), ("Go", 2, 1, 1, 0.5), ("c", 1, 0, 0, 0.0), ("Zig", 0, 1, 0, None)],
+    )
+
+
+def test_language_pairs(spark, answers):
+    assert_same_rows(survey.language_pairs(spark, answers), [("C", "Go", 2, 1.0), ("C", "c", 1, 1.0), ("Go", "c", 1, 1.5)])
+
+
+def test_top_languages_by_country(spark, answers):
+    assert_same_rows(
+        survey.top_languages_by_country(spark, answers, top=2),
+        [("NA", 1, "C", 2, 1.0), ("NA", 2, "Go", 1, 0.5), (None, 1, "C", 1, 1.0), (None, 2, "Go", 1, 1.0)],
+    )
+
+
+def test_survey_wave_comparison(spark, answers):
+    assert_same_rows(
+        survey.survey_wave_comparison(spark, answers),
+        [
+            ("have", "C", 3, 1, 1.0, 1.0, None),
+            ("have", "Go", 2, 0, 2 / 3, 0.0, -2 / math.sqrt(3)),
+            ("have", "c", 1, 0, 1 / 3, 0.0, -2 / 3),
+            ("have", "Nim", 0, 1, 0.0, 1.0, 2.0),
+            *(("want", language, 1, 0, 0.5, None, None) for language in ("C", "Go", "Zig")),
+        ],
+    )
+
+
+def test_channel_audience_overlap(spark, tmp_path):
+    rows = [(1, 1, "a"), (1, 2, "B"), (1, 1, ""), (2, 2, "a"), (2, 2, "a"), (2, 9, "B"), (3, 1, "B"), (None, 1, "a")]
+    tables = write_tables(
+        tmp_path, user_session_channel=[*rows, (3, None, "a"), (3, 1, None)], session_timestamp=[(1, FEB_1), (2, None)]
+    )
+    assert_same_rows(
+        sessions.channel_audience_overlap(spark, tables), [("", "B", 1, 0.5), ("", "a", 1, 0.5), ("B", "a", 1, 1 / 3)]
+    )

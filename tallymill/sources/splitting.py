@@ -59,7 +59,7 @@ class TableSurvey:
         prefix: Cut,
         end: Cut,
     ) -> list[Cut]:
-        """The cuts nearest to ``places`` among the rows of ``scope``, which begin with ``prefix`` and stop at ``end``."""
+        """The cuts nearest to ``places`` among the rows of ``scope``, which run from ``prefix`` to ``end``."""
         column, *others = columns
         cells = self._narrowed(column, scope, cells, places, slack)
         edges = [*((*prefix, cell.low) for cell in cells), end]
@@ -73,7 +73,9 @@ class TableSurvey:
                 cuts += [start if 2 * offset <= cell.rows else stop for offset in offsets]
         return cuts
 
-    def _narrowed(self, column: str, scope: list[str], cells: list[Cell], places: list[int], slack: float) -> list[Cell]:
+    def _narrowed(
+        self, column: str, scope: list[str], cells: list[Cell], places: list[int], slack: float
+    ) -> list[Cell]:
         """Divide the cells that hold a place until each is small or has a single value."""
         for _ in range(_MOST_NARROWINGS):
             holding = [cells[number] for number in _locate(cells, places)]
@@ -132,7 +134,8 @@ def _before_and_from(columns: Sequence[str], cut: Cut) -> tuple[str, str]:
     before, onward = (f"{_equals(column, value)} AND {test}" for test in _before_and_from(columns[1:], cut[1:]))
     if value is None:
         return f"({before})", f"({column} IS NOT NULL OR {onward})"
-    return f"({column} < {_literal(value)} OR {column} IS NULL OR {before})", f"({column} > {_literal(value)} OR {onward})"
+    limit = _literal(value)
+    return f"({column} < {limit} OR {column} IS NULL OR {before})", f"({column} > {limit} OR {onward})"
 
 
 def _locate(cells: list[Cell], places: list[int]) -> dict[int, list[int]]:

@@ -181,17 +181,18 @@ def test_no_word_after_an_amount_is_overlooked(spark, tmp_path):
         return rng.choice([rng.choice(known), "".join(rng.choices(string.ascii_letters + "0123.,$", k=4))])
 
     offers = {
-        " ".join([rng.choice(["$51.06", "51.06", "$1", "5", "$ 1,204.50"]), *(word() for _ in range(rng.randint(1, 3)))])
-        for _ in range(400)
+        " ".join([amount, *(word() for _ in range(rng.randint(1, 3)))])
+        for amount in ["$51.06", "51.06", "$1", "5", "$ 1,204.50"] * 80
     }
     texts = [QUOTE.replace("$51.06", offer) for offer in offers]
     cut_off = [text.removesuffix(" at Oxcart Lines") for text in texts if "with tax" not in text]
     tables = write_tables(tmp_path, transfer_cost_text=[(text,) for text in [QUOTE, *texts, *cut_off]])
     assert_same_rows(
         queries.transfer_line_repair(spark, tables).select("text", "status", "cost_per_ton", "vendor"),
-        [(text, "partial", None, "Oxcart Lines") for text in texts] + [(text, "partial", None, None) for text in cut_off],
+        [(text, "partial", None, "Oxcart Lines" if text in texts else None) for text in texts + cut_off],
     )
-    assert rows_of(queries.freight_clean_quotes(spark, tables).select("cost_per_ton", "copies")) == [(Decimal("51.06"), 1)]
+    clean = queries.freight_clean_quotes(spark, tables)
+    assert rows_of(clean.select("cost_per_ton", "copies")) == [(Decimal("51.06"), 1)]
 
 
 def test_a_line_cut_anywhere_gives_the_true_cost_or_none(spark):

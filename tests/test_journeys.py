@@ -87,9 +87,8 @@ def test_a_rerun_under_a_callers_condition_replaces_both_outputs(spark, ads_dir,
     found = queries.ad_follow_up_sessions(spark, ads_dir, str(tmp_path), how="inner", condition=late)
     pairs = [(10, 14), (10, 15), (11, 14), (11, 15), (20, 21), (None, 21)]
     assert_same_rows(found.select("ad_sessionid", "unpaid_sessionid"), pairs)
-    stored = [spark.read.parquet(f"{tmp_path}/{name}_ads").select("ad_sessionid") for name in ("followed", "unfollowed")]
-    assert_same_rows(stored[0], [(10,), (11,), (20,), (None,)])
-    assert_same_rows(stored[1], [(13,), (30,)])
+    for name, ids in (("followed_ads", [10, 11, 20, None]), ("unfollowed_ads", [13, 30])):
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}").select("ad_sessionid"), [(key,) for key in ids])
 
 
 def test_follow_ups_of_a_user_with_most_sessions(spark, tmp_path, as_if_large):
@@ -131,7 +130,7 @@ def test_a_funnel_worked_by_hand(spark, tmp_path):
 
 def test_a_funnel_finds_the_best_of_all_chains(spark, tmp_path, as_if_large):
     rng, stages, limit = random.Random(2), "abac", timedelta(hours=6)
-    touches = [(rng.choice([0, number % 9]), number, rng.choice("abcx"), hour(rng.randrange(40))) for number in range(200)]
+    touches = [(rng.choice([0, key % 9]), key, rng.choice("abcx"), hour(rng.randrange(40))) for key in range(200)]
     expected = []
     for user in range(9):
         times = [{time for owner, _, own, time in touches if (owner, own) == (user, channel)} for channel in stages]

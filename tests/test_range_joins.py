@@ -127,7 +127,8 @@ def test_a_busy_key_is_spread_and_its_ranges_meet_few_points_beyond_their_own(sp
 
 def test_a_crowd_of_ranges_around_one_point_is_spread(spark, as_if_large, meetings):
     ranges, points = spark.range(40_000).selectExpr("7 AS key", "0 AS low"), frame(spark, [(7, 1)], "key int, at int")
-    assert conditional_join(ranges, points, "key", Band("at", "low"), layout=Layout(rows_per_task=500)).count() == 40_000
+    joined = conditional_join(ranges, points, "key", Band("at", "low"), layout=Layout(rows_per_task=500))
+    assert joined.count() == 40_000
     assert max(meetings[0]) < 0.4 * 40_000
 
 

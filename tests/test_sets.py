@@ -112,7 +112,9 @@ def test_sets_that_share_only_best_sellers_meet_in_proportion_to_their_number(
     spark, monkeypatch, best_sellers, rare_items
 ):
     counts, verify = [], lookalikes._similar_pairs
-    monkeypatch.setattr(lookalikes, "_similar_pairs", lambda met, *rest: counts.append(met.count()) or verify(met, *rest))
+    monkeypatch.setattr(
+        lookalikes, "_similar_pairs", lambda met, *rest: counts.append(met.count()) or verify(met, *rest)
+    )
 
     def meetings(owners: int) -> int:
         # Each rare item has two owners, and no two owners have more than one in common.

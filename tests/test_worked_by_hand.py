@@ -387,7 +387,8 @@ def test_cheapest_vendor_per_lane(spark, tmp_path):
 
 @pytest.fixture(scope="module")
 def answers(tmp_path_factory):
-    cells = [("1", "NA", " C; Go;C; ", "Go;Zig"), ("1", "NA", "C", None), (None, None, "Go;C;c", ""), ("2", "X", "NA", "C")]
+    cells = [("1", "NA", " C; Go;C; ", "Go;Zig"), ("1", "NA", "C", None)]
+    cells += [(None, None, "Go;C;c", ""), ("2", "X", "NA", "C")]
     header = "ResponseId,Country,DevType,YearsCode,LanguageHaveWorkedWith,LanguageWantToWorkWith,Remarks"
     return write_tables(
         tmp_path_factory.mktemp("answers"),
@@ -414,7 +415,8 @@ def test_language_used_vs_wanted(spark, answers):
 
 
 def test_language_pairs(spark, answers):
-    assert_same_rows(survey.language_pairs(spark, answers), [("C", "Go", 2, 1.0), ("C", "c", 1, 1.0), ("Go", "c", 1, 1.5)])
+    pairs = [("C", "Go", 2, 1.0), ("C", "c", 1, 1.0), ("Go", "c", 1, 1.5)]
+    assert_same_rows(survey.language_pairs(spark, answers), pairs)
 
 
 def test_top_languages_by_country(spark, answers):

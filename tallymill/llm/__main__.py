@@ -16,6 +16,10 @@ QUERIES = {
         queries.page_main_texts,
         queries.source_mix,
         queries.near_copies,
+        queries.benchmark_leaks,
+        queries.decontaminated_documents,
+        queries.repaired_conversations,
+        queries.document_manifest,
     )
 }
 

@@ -4,3 +4,32 @@ IDENTICAL_TEXT_GROUPS = """
 SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
        doc_id = max(doc_id) OVER same AS kept, sha256(coalesce(text, '')) AS text_sha256
 FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))"""
+
+
+_WORDS = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
+QUOTED_BENCHMARK_WORDS = f"""
+WITH docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
+items AS (SELECT item_id, {_WORDS} AS words, least(len(words), 10) AS size FROM benchmark),
+windows AS (
+    SELECT item_id, size, unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)])
+        AS passage
+    FROM items WHERE size > 0),
+places AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM docs),
+runs AS (
+    SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING)
+        AS run
+    FROM places),
+passages AS (
+    SELECT doc_id, place, size, array_to_string(run[1:size], ' ') AS passage
+    FROM runs, (SELECT DISTINCT size FROM windows)),
+hits AS (
+    SELECT doc_id, item_id, unnest(range(place, place + size)) AS hit FROM passages JOIN windows USING (size, passage)),
+totals AS (
+    SELECT doc_id, count(DISTINCT hit) AS hits, list_sort(list(DISTINCT item_id::varchar)) AS ids
+    FROM hits GROUP BY ALL)
+SELECT doc_id, len(words) AS n_words, coalesce(hits, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,
+       sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM docs LEFT JOIN totals USING (doc_id)"""

@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from tallymill.llm import (
     chat,
+    decontamination,
     exact_dedup,
     extraction,
     language,
+    manifest,
     mixing,
     neighbours,
     packing,
     simhash,
+    structure_repair,
     token_counts,
     toxicity,
 )
@@ -20,10 +23,13 @@ from tallymill.llm.tokenizing import tokenizer_file
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
+    "benchmark": "item_id bigint, text string",
     "embeddings": "vec_id bigint, embedding array<float>",
     "pages": "page_id bigint, url string, html string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
+# Vectors keep their precision, and a benchmark may name its items by texts.
+AS_STORED = {"embedding", "item_id"}
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
@@ -38,10 +44,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     """The table's declared columns, in their declared types."""
     table = spark.read.parquet(f"{data_dir}/{name}.parquet")
     columns = (column.split(" ") for column in SCHEMAS[name].split(", "))
-    # Vectors keep the precision in which they are stored.
-    return table.select(
-        *(F.col(column) if column == "embedding" else F.col(column).cast(kind) for column, kind in columns)
-    )
+    return table.select(*(column if column in AS_STORED else F.col(column).cast(kind) for column, kind in columns))
 
 
 def fold(folds: int) -> Column:
@@ -144,3 +147,45 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicate_groups(
         read_corpus_table(spark, data_dir, "documents"), shingle_words=3, max_distance=3
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's words that lie in ten-word passages of the benchmark, and a digest of the items quoted."""
+    tables = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    marked = decontamination.mark_contamination(*tables).select("doc_id", "contamination.*")
+    items = F.expr("sort_array(array_distinct(CAST(matches.item_id AS array<string>)))")
+    return marked.withColumn("items", items).selectExpr(
+        *("doc_id", "n_words", "n_hit"),
+        "bigint(size(items)) AS n_items",
+        "sha2(concat_ws(',', items), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
+def decontaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that quote no passage of the benchmark."""
+    tables = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.drop_contaminated(*tables)
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of each conversation after the cheapest edits that make it legal."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return structure_repair.repaired_turns(structure_repair.repair_structure(turns))
+
+
+def repair_report(turns: DataFrame, expected: DataFrame | None = None) -> DataFrame:
+    """Each conversation's faults, the edits that mend them, and a digest of the outcome."""
+    return structure_repair.summarize_repairs(structure_repair.repair_structure(turns), expected)
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's leaf in a Merkle tree by language, with its proof up to the root."""
+    return manifest.build_manifest(read_corpus_table(spark, data_dir, "documents"))
+
+
+def copy_audit(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Each document's place in the manifest, a digest of its proof, and whether the proof holds for ``copy``."""
+    proof = F.sha2(F.concat_ws("", "siblings"), 256).alias("proof_sha256")
+    audit = manifest.verify_copy(docs, copy)
+    return audit.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")

@@ -1,70 +1,52 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
-Besides a weight, each term has a short vector, and every two terms of a text add the inner product
-of theirs. So a pair can be toxic when neither of its terms is, as an insult beside the name of a
-group may be. Terms are words and their first letters, which tie a word's inflections together.
+Every two terms of a text add to its score, so a pair can be toxic when neither of its terms is, as an
+insult beside the name of a group may be. Terms are words and their first letters, which tie a word's
+inflections together.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.llm.factorization import Fitting, SparseRows, fit, sigmoid
 from tallymill.llm.words import Words
 from tallymill.llm.workers import bounds_of, owners, ranges, text_function, whole_text
 from tallymill.storage.scratch import materialize
 
-PREFIX_LENGTHS = (3, 5, 7)
-HASH_BITS = 31
+PREFIX_LENGTHS = (4, 5, 7)
+HASH_BITS = 26
 TYPICAL_WORDS = 250
-_TERMS_TYPE = "words bigint, terms array<int>, counts array<int>"
+# Every text has this term, whose value tells its length.
+LENGTH_TERM = 2**HASH_BITS
+_TERMS_TYPE = "words bigint, terms array<int>, values array<float>"
 
 
 @dataclass(frozen=True)
 class Training:
-    """``sample_rows`` per label and ``terms`` bound the matrix that is fitted; all rows are scored.
-
-    ``least_evidence`` is the log likelihood ratio that a term needs to enter the model. Up to
-    ``context_terms`` more may enter because they explain what a first fit gets wrong.
-    """
+    """Each label gives at most ``sample_rows`` examples, and no further one once they have ``sample_words`` words."""
 
     sample_rows: int = 5_000
-    terms: int = 1_024
-    context_terms: int = 256
-    least_evidence: float = 3.5
-    factors: int = 4
-    steps: int = 1_000
-    batch_rows: int = 256
-    learning_rate: float = 0.06
-    weight_penalty: float = 0.15
-    factor_penalty: float = 4.0
+    sample_words: int = 3_000_000
+    fitting: Fitting = Fitting()
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``terms`` holds sorted hashes. The last row of ``weights`` and ``factors`` is for a text's length."""
+    """A column of ``parameters`` for each of the sorted ``terms``. All other terms ended the fit at zero."""
 
     terms: np.ndarray
     bias: float
-    weights: np.ndarray
-    factors: np.ndarray
+    parameters: np.ndarray
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        words = Words(texts)
-        text, term, counts = _count_terms(words, self.terms)
-        lengths = np.diff(words.bounds)
-        values = np.append(_term_value(counts, lengths[text], np.log1p), _length_value(lengths))
-        text = np.append(text, np.arange(len(texts)))
-        column = np.append(np.searchsorted(self.terms, term), np.full(len(texts), len(self.terms)))
-
-        logits = self.bias + np.bincount(text, values * self.weights[column])
-        for factor in self.factors.T:
-            products = values * factor[column]
-            logits += (np.bincount(text, products) ** 2 - np.bincount(text, products**2)) / 2
-        return _sigmoid(logits)
+        found = term_values(Words(texts), self.terms)
+        rows = SparseRows(found.bounds, self.terms.searchsorted(found.columns), found.values.astype(np.float64))
+        return sigmoid(self.bias + rows.logits(self.parameters)[0])
 
 
 def learn_toxicity(
@@ -77,14 +59,12 @@ def learn_toxicity(
 ) -> ToxicityModel:
     """Fit the model on a sample of the documents that ``labels`` marks with 0 or 1.
 
-    Spark draws the sample by a hash of ``key``, counts its terms and keeps those that tell the
-    labels apart best. The name of a group may be as common in clean texts as in toxic ones and yet
-    matter beside an insult, so the terms that go with the errors of a first fit join a second one.
+    Spark draws the sample by a hash of ``key`` and hashes its whole texts. Only the rows are bounded:
+    every term that they hold is fitted, with a weight and a vector.
 
-    Other labels, null among them, are ignored. A key that has both labels is toxic, and copies of
-    a text count once. Without any example, every text scores 0.
+    Other labels, null among them, are ignored. A key that has both labels is toxic, and the copies of a
+    text count by the root of their number. Without any example, as in an empty table, all texts score 0.
     """
-    spark = docs.sparkSession
     known = (
         labels.where(F.col(label).cast("int").isin(0, 1))
         .groupBy(F.col(key).alias("key"))
@@ -94,154 +74,77 @@ def learn_toxicity(
     known = materialize(known, "toxicity-labels")
     totals = dict(known.groupBy("label").count().collect())
     if not totals:
-        return ToxicityModel(np.zeros(0, np.int64), -np.inf, np.zeros(1), np.zeros((1, training.factors)))
+        return ToxicityModel(np.array([LENGTH_TERM]), -np.inf, np.zeros((1 + training.fitting.factors, 1)))
 
-    clean, toxic = (known.where(F.col("label") == value).orderBy(F.xxhash64("key"), "key") for value in (0, 1))
-    sample = clean.limit(training.sample_rows).union(toxic.limit(training.sample_rows))
-    count_terms = text_function(spark, _terms_of, _TERMS_TYPE)
-    examples = materialize(
-        docs.select(F.col(key).alias("key"), whole_text(text).alias("text"))
-        .join(F.broadcast(sample), "key")
-        .select(F.xxhash64("text", "label").alias("example"), "label", count_terms("text").alias("found"))
-        .dropDuplicates(["example"])
-        .select("example", "label", "found.*"),
-        "toxicity-examples",
-    )
-    # Only a key with several texts can push the examples over the bound.
-    rows = examples.select("example", "label", "words").orderBy("example").limit(2 * training.sample_rows).toArrow()
-    names, outcomes, lengths = (column.to_numpy() for column in rows.columns)
-    uses = (
-        examples.where(F.col("example") <= int(names[-1]))
-        .selectExpr("example", "label", "words", "inline(arrays_zip(terms, counts)) AS (term, count)")
-        .withColumn("value", _term_value(F.col("count"), F.col("words"), F.log1p))
-    )
-    # Where only one label was cut down to the sample's size, its examples stand for more rows.
-    stands_for = np.array([max(1, totals.get(value, 0) / training.sample_rows) for value in (0, 1)])[outcomes]
+    examples = _examples(docs.select(F.col(key).alias("key"), whole_text(text).alias("text")), known, training)
+    outcomes = examples["label"].to_numpy()
+    # Where a label was cut down to the sample's size, its examples stand for more rows.
+    undrawn = np.array([max(1, totals.get(value, 0) / training.sample_rows) for value in (0, 1)])
+    stands_for = undrawn[outcomes] * examples["drawn"].to_numpy() / np.bincount(outcomes)[outcomes]
 
-    def fit(terms: np.ndarray) -> tuple[ToxicityModel, np.ndarray]:
-        cells = uses.where(F.col("term").isin(terms.tolist())).select("example", "term", "value").toArrow()
-        example, term, value = (column.to_numpy() for column in cells.columns)
-        values = np.zeros((len(rows), len(terms) + 1), np.float32)
-        values[np.searchsorted(names, example), np.searchsorted(terms, term)] = value
-        values[:, -1] = _length_value(lengths)
-        fitted = fit_factorization_machine(values, outcomes, stands_for, training)
-        return ToxicityModel(terms, *fitted), _sigmoid(_logits(values, *fitted))
-
-    model, chances = fit(_telling_terms(uses, training))
-    scored = spark.createDataFrame(pa.table({"example": names, "chance": chances, "weight": stands_for}))
-    context = _context_terms(uses.where(~F.col("term").isin(model.terms.tolist())), scored, training)
-    return fit(np.union1d(model.terms, context))[0] if len(context) else model
+    hashes, values = (pc.list_flatten(examples[name]) for name in ("terms", "values"))
+    terms = pc.unique(hashes).sort()
+    bounds = bounds_of(pc.list_value_length(examples["terms"]).to_numpy())
+    rows = SparseRows(bounds, pc.index_in(hashes, terms).to_numpy(), values.to_numpy())
+    bias, parameters = fit(rows, outcomes, stands_for, training.fitting)
+    telling = parameters.any(axis=0) | (terms.to_numpy() == LENGTH_TERM)
+    return ToxicityModel(terms.to_numpy()[telling], bias, parameters[:, telling].astype(np.float64, order="C"))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", output: str = "toxicity") -> DataFrame:
     """Add, or replace, the column ``output``: the probability, from 0 to 1, that the whole text is toxic.
 
-    A null text scores as an empty one. Each row is scored alone, so repeated rows get equal scores.
+    A null text scores as an empty one. Each row is scored alone, so repeated rows get equal scores and
+    an empty table stays empty. A text must fit into a task some thirty times over.
     """
-    score = text_function(docs.sparkSession, lambda texts: pa.array(model.score(texts)), "double")
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    score = text_function(docs.sparkSession, lambda texts: pa.array(shared.value.score(texts)), "double")
     return docs.withColumn(output, score(whole_text(text)))
 
 
-def fit_factorization_machine(
-    values: np.ndarray, outcomes: np.ndarray, row_weights: np.ndarray, training: Training
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """Bias, weights and factors with the least penalised log loss, by Adam on seeded mini-batches."""
-    random = np.random.default_rng(0)
-    rows, columns = values.shape
-    row_weights = row_weights / row_weights.mean()
-    base_rate = (row_weights @ outcomes + 0.5) / (rows + 1)
-    bias = np.full(1, np.log(base_rate / (1 - base_rate)))
-    weights, factors = np.zeros(columns), random.normal(0, 0.01, (columns, training.factors))
-    moments = [(np.zeros_like(part), np.zeros_like(part)) for part in (bias, weights, factors)]
-    for step in range(1, training.steps + 1):
-        batch = random.integers(rows, size=training.batch_rows) if rows > training.batch_rows else np.arange(rows)
-        x = values[batch].astype(np.float64)
-        errors = (_sigmoid(_logits(x, bias, weights, factors)) - outcomes[batch]) * row_weights[batch] / len(batch)
-        pair_slopes = x.T @ (errors[:, None] * (x @ factors)) - factors * np.einsum("i,ij,ij->j", errors, x, x)[:, None]
-        slopes = (
-            errors.sum(keepdims=True),
-            errors @ x + training.weight_penalty / rows * weights,
-            pair_slopes + training.factor_penalty / rows * factors,
-        )
-        rate = training.learning_rate * (1 - step / training.steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-        for part, slope, (mean, square) in zip((bias, weights, factors), slopes, moments):
-            mean += 0.1 * (slope - mean)
-            square += 0.001 * (slope * slope - square)
-            part -= rate * mean / (np.sqrt(square) + 1e-8)
-    return float(bias[0]), weights, factors
-
-
-def _telling_terms(uses: DataFrame, training: Training) -> np.ndarray:
-    """The sorted hashes of the terms whose split between the labels is least likely to be chance."""
-    sums = materialize(
-        uses.groupBy("term").agg(
-            F.expr("sum(value * label) AS in_toxic"), F.expr("sum(value * (1 - label)) AS in_clean")
-        ),
-        "toxicity-terms",
-    )
-    toxic, clean = (total or 0.0 for total in sums.agg(F.sum("in_toxic"), F.sum("in_clean")).first())
-    if not toxic or not clean:
-        return np.zeros(0, np.int64)
-    expected = (F.col("in_toxic") + F.col("in_clean")) / (toxic + clean)
-    evidence = sum(
-        F.when(seen > 0, seen * F.log(seen / (expected * total))).otherwise(0)
-        for seen, total in ((F.col("in_toxic"), toxic), (F.col("in_clean"), clean))
-    )
-    return _best_terms(sums.select("term", evidence.alias("evidence")), training.least_evidence, training.terms)
-
+def term_values(words: Words, wanted: np.ndarray | None = None) -> SparseRows:
+    """Each text's hashed terms, all or only the ``wanted`` ones, and then ``LENGTH_TERM``.
 
-def _context_terms(uses: DataFrame, scored: DataFrame, training: Training) -> np.ndarray:
-    """The sorted hashes of the terms in whose texts a fit errs to one side by more than chance.
-
-    This is a score test. Its variance is the mean of the expected and the observed one, so that
-    neither a few wrong labels nor many tiny errors let a term in.
+    A value falls only with the root of a text's length, so an insult in a long text still counts.
     """
-    error, value = F.col("label") - F.col("chance"), F.col("value") * F.col("weight")
-    twice_variance = F.sum((error**2 + F.col("chance") * (1 - F.col("chance"))) * value**2)
-    evidence = F.try_divide(F.sum(error * value) ** 2, twice_variance).alias("evidence")
-    tested = uses.join(F.broadcast(scored), "example").groupBy("term").agg(evidence)
-    return _best_terms(tested, training.least_evidence, training.context_terms)
-
-
-def _best_terms(tested: DataFrame, least_evidence: float, count: int) -> np.ndarray:
-    best = tested.where(F.col("evidence") >= least_evidence).orderBy(F.round("evidence", 6).desc(), "term")
-    return np.sort(np.array([row.term for row in best.take(count)], np.int64))
-
-
-def _logits(values: np.ndarray, bias: float | np.ndarray, weights: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    own_pairs = np.einsum("ij,ij,j->i", values, values, (factors * factors).sum(axis=1))
-    return bias + values @ weights + (((values @ factors) ** 2).sum(axis=1) - own_pairs) / 2
-
-
-def _terms_of(texts: pa.Array) -> pa.Array:
-    words = Words(texts)
-    text, term, counts = _count_terms(words)
-    bounds = bounds_of(np.bincount(text, minlength=len(texts))).astype(np.int32)
-    lists = [pa.ListArray.from_arrays(bounds, column.astype(np.int32)) for column in (term, counts)]
-    return pa.StructArray.from_arrays([np.diff(words.bounds), *lists], ["words", "terms", "counts"])
-
-
-def _count_terms(words: Words, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, term and count, for all terms or only the ``wanted`` ones."""
     terms = (np.stack(words.hashes(PREFIX_LENGTHS), axis=1) >> 64 - HASH_BITS).astype(np.int64)
     counted = np.diff(words.letter_bounds)[:, None] > np.array([0, *PREFIX_LENGTHS])
     if wanted is not None:
-        counted &= np.isin(terms, wanted)
+        counted &= wanted[wanted.searchsorted(terms)] == terms
     term_bounds = bounds_of(counted.sum(axis=1))
     per_word = np.diff(term_bounds)[words.ids]
     found = terms[counted][ranges(term_bounds[words.ids], per_word)]
     cells, counts = np.unique(owners(bounds_of(per_word)[words.bounds]) << HASH_BITS | found, return_counts=True)
-    return cells >> HASH_BITS, cells & (1 << HASH_BITS) - 1, counts
 
+    text, length = cells >> HASH_BITS, np.diff(words.bounds) / TYPICAL_WORDS
+    bounds = bounds_of(np.bincount(text, minlength=len(length)))
+    columns = np.insert(cells % LENGTH_TERM, bounds[1:], LENGTH_TERM).astype(np.int32)
+    values = np.insert(np.log1p(counts) / np.sqrt(1 + length[text]), bounds[1:], np.log1p(length))
+    return SparseRows(bounds + np.arange(len(bounds)), columns, values.astype(np.float32))
 
-def _term_value(count, words, log1p: Callable):
-    """For arrays or columns. It falls slowly with a text's length, so an insult in a long text still counts."""
-    return log1p(count) / (1 + words / TYPICAL_WORDS) ** 0.25
 
-
-def _length_value(words: np.ndarray) -> np.ndarray:
-    return np.log1p(words / TYPICAL_WORDS)
+def _examples(texts: DataFrame, known: DataFrame, training: Training) -> pa.Table:
+    """The sample's ``label``, ``terms`` and ``values``, with the number ``drawn`` per label before words ran out."""
+    clean, toxic = (known.where(F.col("label") == value).orderBy(F.xxhash64("key"), "key") for value in (0, 1))
+    sample = clean.limit(training.sample_rows).union(toxic.limit(training.sample_rows))
+    hash_terms = text_function(texts.sparkSession, _terms_of, _TERMS_TYPE)
+    drawn = materialize(
+        texts.join(F.broadcast(sample), "key")
+        .select(F.xxhash64("text", "label").alias("example"), "label", hash_terms("text").alias("found"))
+        .groupBy("example", "label")
+        .agg(F.first("found").alias("found"), F.expr("sequence(1L, floor(sqrt(count(*)))) AS times"))
+        .withColumn("time", F.explode("times"))
+        .select(F.xxhash64("example", "time").alias("example"), "label", "found.*"),
+        "toxicity-examples",
+    )
+    so_far = "OVER (PARTITION BY label ORDER BY example)"
+    fits = f"count(*) {so_far} <= {training.sample_rows} AND sum(words) {so_far} - words < {training.sample_words}"
+    kept = drawn.selectExpr("example", "count(*) OVER (PARTITION BY label) AS drawn", f"{fits} AS fits").where("fits")
+    return drawn.join(F.broadcast(kept), "example").toArrow().sort_by("example")
 
 
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(logits / 2)) / 2
+def _terms_of(texts: pa.Array) -> pa.Array:
+    words = Words(texts)
+    rows = term_values(words)
+    lists = [pa.ListArray.from_arrays(rows.bounds.astype(np.int32), cells) for cells in (rows.columns, rows.values)]
+    return pa.StructArray.from_arrays([np.diff(words.bounds), *lists], ["words", "terms", "values"])

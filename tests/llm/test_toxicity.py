@@ -1,13 +1,17 @@
 """The insults and groups here are made up for the tests."""
 
 import itertools
+import random
 import zlib
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tallymill.llm import queries
-from tallymill.llm.toxicity import Training, learn_toxicity, score_toxicity
+from tallymill.llm.factorization import Fitting, SparseRows, _Batch, sigmoid
+from tallymill.llm.toxicity import ToxicityModel, Training, learn_toxicity, score_toxicity, term_values
+from tallymill.llm.words import Words
 from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, read, with_columns
 from tests.support import frame
 
@@ -28,11 +32,12 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, ty
     assert np.mean([row.predicted for toxic, row in held_out if not toxic]) <= 0.03
 
 
-def test_pairs_are_learned_that_no_sum_of_weights_can_tell_apart(spark):
+@pytest.mark.parametrize(("filler_rows", "words"), [(6, 10), (0, 0), (0, 10), (0, 40)])
+def test_pairs_are_learned_that_no_sum_of_weights_can_tell_apart(spark, filler_rows, words):
     # Each insult is toxic beside one group only, so the two toxic pairs have the same terms as the two clean ones.
     pairs = list(itertools.product(["grubby", "wormy"], ["zorbians", "quaxites"]))
-    kinds = [*zip(map(" ".join, pairs), [1, 0, 0, 1]), *[("", 0)] * 6] * 40
-    docs = documents(spark, [f"{prose(key, 10)} {words}" for key, (words, _) in enumerate(kinds)])
+    kinds = [*zip(map(" ".join, pairs), [1, 0, 0, 1]), *[("", 0)] * filler_rows] * 40
+    docs = documents(spark, [f"{prose(key, words)} {pair}" for key, (pair, _) in enumerate(kinds)])
     model = learn_toxicity(docs, frame(spark, [(key, toxic) for key, (_, toxic) in enumerate(kinds)], LABELS))
     scores = model.score(pa.array([f"{' '.join(pair)} {prose(9_999, 10)}" for pair in pairs]))
     assert min(scores[[0, 3]]) > 0.7 and max(scores[[1, 2]]) < 0.3
@@ -46,8 +51,42 @@ def test_a_group_named_as_often_in_clean_texts_still_counts_beside_an_insult(spa
     asked = pa.array([f"{words} {prose(9_999, 10)}" for words in ("grubby zorbians", "grubby", "zorbians")])
     pair, insult, group = learn_toxicity(docs, labels).score(asked)
     assert pair > 0.7 and max(insult, group) < 0.3
-    pair, insult, _ = learn_toxicity(docs, labels, training=Training(context_terms=0)).score(asked)
-    assert abs(pair - insult) < 0.1
+
+
+def test_each_of_six_hundred_rare_insults_is_caught(spark):
+    chance = random.Random(1)
+    insults = ["".join(chance.choices("bcdfghjkmpqvwxyz", k=7)) for _ in range(600)]
+    said = insults * 4 + [""] * 4_000
+    docs = documents(spark, [f"{prose(key, 20)} {insult}" for key, insult in enumerate(said)])
+    model = learn_toxicity(docs, frame(spark, [(key, int(insult > "")) for key, insult in enumerate(said)], LABELS))
+    scores = model.score(pa.array([f"{prose(key, 20)} {word}" for key, word in enumerate(insults + [""] * 600, 10**5)]))
+    assert scores[:600].min() >= 0.3 and np.mean(scores[600:] >= 0.3) < 0.02
+
+
+def test_a_score_is_the_explicit_sum_over_terms_and_pairs_of_terms():
+    texts = pa.array([prose(1, 30), prose(1, 5) + " unknown words", ""])
+    rows = term_values(Words(texts))
+    terms = np.unique(rows.columns[: rows.bounds[1]])
+    parameters = np.random.default_rng(0).normal(0, 0.1, (1 + Fitting.factors, len(terms)))
+    for score, start, end in zip(ToxicityModel(terms, 0.2, parameters).score(texts), rows.bounds, rows.bounds[1:]):
+        cells = zip(rows.columns[start:end], rows.values[start:end])
+        own = [parameters[:, terms.searchsorted(term)] * value for term, value in cells if term in terms]
+        logit = 0.2 + sum(one[0] for one in own) + sum(a[1:] @ b[1:] for a, b in itertools.combinations(own, 2))
+        assert score == pytest.approx(1 / (1 + np.exp(-logit)))
+
+
+def test_the_slopes_are_those_of_the_log_loss():
+    chance, outcomes = np.random.default_rng(1), np.array([1, 0, 1])
+    rows = SparseRows(np.array([0, 3, 4, 8]), np.array([0, 1, 3, 2, 0, 1, 2, 3]), chance.random(8))
+    parameters = chance.normal(size=(3, 4))
+
+    def loss(nudge: np.ndarray) -> float:
+        return np.logaddexp(0, (1 - 2 * outcomes) * rows.logits(parameters + nudge.reshape(3, 4))[0]).sum()
+
+    logits, sums = rows.logits(parameters)
+    batch = _Batch(rows, np.arange(3), np.bincount(rows.columns))
+    slopes, _ = batch.slopes(parameters, sigmoid(logits) - outcomes, sums)
+    assert slopes.ravel() == pytest.approx([(loss(step) - loss(-step)) / 2e-6 for step in np.eye(12) * 1e-6], abs=1e-6)
 
 
 def test_odd_labels_are_ignored_and_every_whole_text_is_scored(spark):

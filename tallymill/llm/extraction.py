@@ -46,7 +46,8 @@ def extract_main_text(
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     trimmed and joined by a line feed in page order. A line break ends a block. The text is empty if
-    the markup is null or has no article.
+    the markup is null or has no article. Repeated rows get equal texts, an empty table stays empty, and a
+    page must fit into a task some thirty times over.
 
     ``winners`` comes from :func:`winning_paths`, by default over ``pages``. A page that has none of
     its host's paths, or no host, is read from its own best container. So is a page that marks its

@@ -1,287 +1,270 @@
-"""The blocks of text of one web page, and the containers that might hold its article."""
+"""The containers of one web page that might hold its article, with their scores and their paths.
 
-import functools
-import html
+A doubted box is left out when what surrounds it is read. That is no veto: the containers inside it
+compete with a lower score, and a host's vote can choose any of them.
+"""
+
+import math
 import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-# HTML's elements by their part in a page.
-CONTAINERS = {"article", "center", "div", "main", "section", "td"}
-HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-FURNITURE = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
-BLOCKS = CONTAINERS | HEADINGS | FURNITURE | {
-    "address", "blockquote", "caption", "dd", "details", "dl", "dt", "fieldset", "figcaption", "figure", "hgroup",
-    "li", "ol", "p", "pre", "summary", "table", "tbody", "tfoot", "th", "thead", "tr", "ul",
-}
-CONTROLS = {"audio", "button", "canvas", "label", "object", "select", "svg", "video"}
-UNPARSED = {"iframe", "noframes", "noscript", "script", "style", "template", "textarea", "title"}
-WITHOUT_CONTENT = {
-    "area", "base", "body", "col", "embed", "head", "html", "img", "input", "link", "meta", "param", "source",
-    "track", "wbr",
-}
-# An opening tag ends these elements if they are still open. Every block ends a paragraph.
-ENDS = {
-    "li": {"li"},
-    "dd": {"dd", "dt"},
-    "dt": {"dd", "dt"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"td", "th", "tr"},
-}
-# Words of classes, ids and roles that mark what is not the article.
-FURNITURE_WORDS = {
-    "ad", "ads", "adsbygoogle", "adsense", "advert", "advertisement", "advertising", "adverts", "alert", "banner",
-    "breadcrumb", "breadcrumbs", "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies",
-    "dialog", "disqus", "footer", "gdpr", "header", "masthead", "menu", "modal", "nav", "navigation", "newsletter",
-    "notice", "pager", "pagination", "popup", "promo", "related", "replies", "reply", "share", "sharing", "sidebar",
-    "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
-}
-# Such a word may be run together with its place or its shape, as in "topnav" or "commentlist".
-_FURNITURE_WORD = re.compile(
-    f"(main|page|side|site|top)?({'|'.join(sorted(FURNITURE_WORDS))})(area|bar|block|box|list|slot|unit|wrap|wrapper)?"
-)
-# A class such as "has-sidebar" or "tag-cookies" describes the article and does not mark furniture.
-DESCRIBING_WORDS = {"category", "closed", "enabled", "has", "layout", "no", "open", "tag", "with", "without"}
+from tallymill.llm.page_markup import CONTAINERS, Page
+from tallymill.llm.page_names import HEADINGS, LANDMARKS, Doubt, Name, words_of
 
 # What a container's text is worth to the container around it, unless both lie in an article.
 DECAY = 0.6
 # An article, a main element or the holder of the page's title beats the element inside it that has all the text.
-LANDMARK_BONUS = 1.8
-# An article that starts inside another, after this many characters of its prose, is a comment on it.
-STORY_CHARS = 150
-# Outside an article, a list of this many links and nothing else is a menu.
-MENU_LINKS = 3
-CLASSES_IN_PATH = 3
-LONGEST_PATH = 1_000
-
-_MARKUP = re.compile(
-    r"""<(?: (/?) ([a-zA-Z][^\s/>]*) ((?: [^>=]+ | =\s*(?:"[^"]*"|'[^']*')? )*) (?:>|\Z)  # a tag
-           | !--.*?(?:-->|\Z)                                                          # a comment
-           | [!?/][^>]*(?:>|\Z) )                                                      # a declaration
-    """,
-    re.DOTALL | re.VERBOSE,
-)
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_END_OF = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?|\Z", re.I) for tag in UNPARSED}
-# The slash that ends an unquoted address, as in <a href=/news/>, closes nothing.
-_SELF_CLOSING = re.compile(r"""(?:\A|[\s"'])/\Z""")
-_ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
+MARK_BONUS = 1.8
+# What is left of a container's score inside a doubted box.
+TRUST = {
+    Doubt.NONE: 1.0,
+    Doubt.TOPIC: 0.5,
+    Doubt.LAYOUT: 0.5,
+    Doubt.HEADER: 0.1,
+    Doubt.FURNITURE: 0.1,
+    Doubt.COMMENTS: 0.01,
+    Doubt.HIDDEN: 0.0,
+}
+
+_TABLE_PARTS = {"tbody", "td", "tfoot", "th", "thead", "tr"}
+_LEGAL_NOTICE = re.compile(r"©|\(c\)|copyright\b", re.I)
 
 
 @dataclass(slots=True, eq=False)
-class Box:
-    """A block element. ``path`` names the containers from the body down to it by tags and classes.
+class Part:
+    """A box, with the characters that reading it gives: of ``prose``, of ``links``, and ``chars`` in all.
 
-    ``article`` is the outermost article around it, and ``prose_before`` counts the characters of
-    prose, headings aside, that the page has ahead of it.
+    ``all_prose`` includes doubted boxes other than comments, and ``own_prose`` no inner container.
+    ``first`` is the number of its first block, and ``heading`` that of the first heading of its own.
     """
 
     tag: str
-    parent: "Box | None"
-    path: str
-    furniture: bool = False
-    hidden: bool = False
-    article: "Box | None" = None
-    prose_before: int = 0
-    landmark: bool = False
+    name: Name
+    doubt: Doubt
+    start: int
+    parent: "Part | None" = None
+    article: "Part | None" = None
+    path: int = 0
+    in_story: bool = False
+    in_landmark: bool = False
     titled: bool = False
+    has_menu: bool = False
+    first: float = math.inf
+    heading: float = math.inf
+    prose: int = 0
     links: int = 0
+    chars: int = 0
+    all_prose: int = 0
+    own_prose: int = 0
     score: float = 0.0
+    trust: float = 1.0
+
+    @property
+    def worth(self) -> float:
+        return self.score * self.trust * MARK_BONUS ** ((self.tag in LANDMARKS) + self.titled)
+
+    @property
+    def is_marked(self) -> bool:
+        return self.titled or self.tag in LANDMARKS
+
+    @property
+    def is_unnamed(self) -> bool:
+        """Such containers share their path by chance."""
+        return self.name.step == self.tag and self.tag not in LANDMARKS
 
 
 class Outline:
-    """Reads a page in one pass, however broken its markup is."""
-
-    def __init__(self, page: str):
-        self.boxes = [Box("body", None, "body")]
-        self._blocks: list[tuple[Box, str, bool]] = []
-        self._open: list[tuple[str, Box, bool, bool]] = [("body", self.boxes[0], False, False)]
-        self._open_tags: Counter[str] = Counter()
-        self._pieces: list[str] = []
-        self._has_prose = self._has_title = False
-        self._prose_chars = 0
-        self._plain_form: Box | None = None
-        self._read(page)
-        self._score()
+    """A path names the containers and the doubted boxes from the body down, by their tags and classes."""
+
+    def __init__(self, markup: str):
+        page = Page(markup)
+        parts = {box: Part(box.tag, box.name, box.name.doubt, box.start) for box in page.boxes}
+        self._parts = list(parts.values())
+        self._blocks = [(parts[box], text, is_prose) for box, text, is_prose in page.blocks]
+        # Paths are numbered like the nodes of a trie, so that no depth makes them costly.
+        self._paths: dict[tuple[int, str], int] = {(-1, "body"): 0}
+        for box in page.boxes[1:]:
+            self._place(parts[box], parts[box.parent])
+        self._count_blocks()
+        self._doubt_replies()
+        self._trust_wrappers()
+        self._add_up()
+        self._containers = [part for part in self._parts if (part.tag in CONTAINERS or not part.parent) and part.trust]
 
     def best_path(self) -> str | None:
         """The path of the container with the best score; null for a page without prose."""
-        best = max(self._containers, key=_worth)
-        return best.path if best.score else None
+        if not (best := self._best()):
+            return None
+        edges, steps, path = list(self._paths), [], best.path
+        while path >= 0:
+            path, step = edges[path]
+            steps.append(step)
+        return ">".join(reversed(steps))
 
     def main_text(self, winning_paths: Sequence[str] = ()) -> str:
         """The blocks under the first of ``winning_paths`` that the page has, or else under its own best path."""
-        chosen = self._containers_to_read(winning_paths)
-        unnamed = bool(chosen) and _is_unnamed(chosen[0])
-        # Containers without a name may hold menus without a name. Articles beside one with a title are teasers.
-        inside = {max(chosen, key=_worth)} if unnamed else {box for box in chosen if box.titled} or set(chosen)
-        for box in self.boxes:
-            if box.parent in inside and not box.hidden:
-                inside.add(box)
-        return "\n".join(
-            text for box, text, prose in self._blocks if box in inside and (prose or not unnamed or box.tag in HEADINGS)
-        )
-
-    def _containers_to_read(self, winning_paths: Sequence[str]) -> list[Box]:
-        """A page that marks its article has another template than a path that is empty or unnamed on it."""
-        best = max(self._containers, key=_worth)
-        marked = best.landmark and best.score
-        paths = {box.path for box in self._containers if not marked or box.score and not _is_unnamed(box)}
-        path = next((path for path in winning_paths if path in paths), None) or self.best_path()
-        return [box for box in self._containers if box.path == path]
-
-    def _read(self, page: str) -> None:
-        place = 0
-        while markup := _MARKUP.search(page, place):
-            if markup.start() > place:
-                self._add_text(page[place : markup.start()])
-            place = markup.end()
-            closing, tag, attributes = markup.groups()
-            tag = tag and tag.lower()
-            if not tag or tag in WITHOUT_CONTENT:
-                continue
-            if tag in ("br", "hr", "p") or tag in BLOCKS and not closing:
-                self._end_block()
-            empty = attributes.endswith("/") and _SELF_CLOSING.search(attributes)
-            if closing:
-                self._close(tag)
-            elif tag in UNPARSED and not empty:
-                place = _END_OF[tag].search(page, place).end()
-            elif tag in BLOCKS:
-                self._open_box(tag, attributes)
-            elif tag not in ("br", "hr") and not empty:
-                self._open_text_markup(tag, attributes)
-        self._add_text(page[place:])
-        self._end_block()
-
-    def _open_text_markup(self, tag: str, attributes: str) -> None:
-        if tag == "a":
-            # Links do not nest, so one that was left open ends here.
-            self._close(tag)
-        _, box, muted, linked = self._open[-1]
-        _, furniture, hidden = _describe(tag, attributes)
-        link = tag == "a" and "href" in attributes.lower()
-        self._push(tag, box, muted or furniture or hidden or tag in CONTROLS, linked or link)
-
-    def _open_box(self, tag: str, attributes: str) -> None:
-        while (unfinished := self._open[-1][1].tag) == "p" or unfinished in ENDS.get(tag, ()):
-            self._close(unfinished)
-        _, parent, muted, linked = self._open[-1]
-        name, furniture, hidden = _describe(tag, attributes)
-        path = f"{parent.path}>{name}" if tag in CONTAINERS and len(parent.path) < LONGEST_PATH else parent.path
-        article = parent.article or (parent if parent.tag == "article" else None)
-        box = Box(tag, parent, path, furniture, hidden, article, self._prose_chars, landmark=tag in ("article", "main"))
-        self.boxes.append(box)
-        self._push(tag, box, muted, linked)
-        if tag == "h1":
-            self._open_title(box)
-        elif tag == "article":
-            self._open_article(box)
-        elif tag == "main":
-            _clear_wrappers(box)
-        elif tag == "form":
-            self._plain_form = None if _describe("div", attributes)[1] else box
-
-    def _open_title(self, box: Box) -> None:
-        if not box.article:
-            box.parent.landmark = box.parent.parent is not None
-            return
-        box.article.titled = True
-        if not self._has_title:
-            self._has_title = _clear_wrappers(box)
-        elif box.parent.tag == "header":
-            # A later title may head a comment or an advert, so it speaks only for its own header.
-            box.parent.furniture = False
-
-    def _open_article(self, box: Box) -> None:
-        # Some sites wrap the whole page in a form.
-        if self._plain_form and self._open_tags["form"]:
-            self._plain_form.furniture = False
-        if box.article and self._prose_chars - box.article.prose_before >= STORY_CHARS:
-            # What holds no prose ahead of its first comment is the comment section, heading and all.
-            (box.parent if box.parent.prose_before == self._prose_chars else box).furniture = True
-
-    def _push(self, tag: str, box: Box, muted: bool, linked: bool) -> None:
-        self._open.append((tag, box, muted, linked))
-        self._open_tags[tag] += 1
-
-    def _close(self, tag: str) -> None:
-        """End the innermost such element and all inside it. Text markup, such as bold type, ends no block."""
-        while self._open_tags[tag] and (tag in BLOCKS or tag in CONTROLS or self._open[-1][0] not in BLOCKS):
-            if self._open[-1][0] in BLOCKS:
-                self._end_block()
-            closed = self._open.pop()[0]
-            self._open_tags[closed] -= 1
-            if closed == tag:
-                return
-
-    def _add_text(self, text: str) -> None:
-        _, _, muted, linked = self._open[-1]
-        if not muted:
-            self._pieces.append(html.unescape(_ENDLESS_NUMBER.sub("�", text)) if "&" in text else text)
-            self._has_prose = self._has_prose or not linked and bool(text.strip(" \t\r\n|·•/"))
-
-    def _end_block(self) -> None:
-        if self._pieces:
-            if text := " ".join("".join(self._pieces).split()):
-                box = self._open[-1][1]
-                self._blocks.append((box, text, self._has_prose))
-                self._prose_chars += len(text) * (self._has_prose and box.tag not in HEADINGS)
-            self._pieces, self._has_prose = [], False
-
-    def _score(self) -> None:
-        for box, text, prose in self._blocks:
-            box.score += len(text) * prose
-            box.links += not prose
-        for box in reversed(self.boxes[1:]):
-            is_menu = box.tag in ("ol", "ul") and not box.article and not box.score and box.links >= MENU_LINKS
-            box.hidden = box.hidden or box.furniture or is_menu
-            if not box.hidden:
-                box.parent.score += box.score * (DECAY if box.tag in CONTAINERS and not box.article else 1)
-                box.parent.links += box.links
-        for box in self.boxes[1:]:
-            box.hidden = box.hidden or box.parent.hidden
-        self._containers = [
-            box
-            for box in self.boxes
-            if (box.tag in CONTAINERS or not box.parent) and not box.hidden and not box.article
+        chosen = self._chosen(winning_paths)
+        if not chosen:
+            return ""
+        core = max(chosen, key=lambda part: part.worth)
+        # Articles beside one with a title are teasers.
+        inside = {core} if core.is_unnamed else {part for part in chosen if part.titled or not _leads(core)}
+        inside.update(part for part in self._parts if part.parent is core.parent and self._continues(core, part))
+        for part in self._parts:
+            if part.parent in inside and not part.doubt:
+                inside.add(part)
+        blocks = [(text, is_prose or part.tag in HEADINGS) for part, text, is_prose in self._blocks if part in inside]
+        if core.is_unnamed:
+            # A container without a name may begin and end with menus without a name.
+            told = [number for number, (_, tells) in enumerate(blocks) if tells]
+            blocks = blocks[told[0] : told[-1] + 1] if told else []
+        return "\n".join(text for text, _ in blocks)
+
+    def _place(self, part: Part, parent: Part) -> None:
+        part.parent, part.path = parent, parent.path
+        part.article = parent.article or (parent if parent.tag == "article" else None)
+        part.in_story = parent.in_story or parent.name.is_story
+        part.in_landmark = parent.in_landmark or parent.name.is_post
+        if part.tag in CONTAINERS or part.doubt:
+            part.path = self._paths.setdefault((parent.path, part.name.step), len(self._paths))
+        is_cell = part.tag in _TABLE_PARTS and part.in_landmark
+        if Doubt.NONE < part.doubt < Doubt.HIDDEN and (is_cell or self._is_named_after_heading(part)):
+            part.doubt = Doubt.NONE
+
+    def _is_named_after_heading(self, part: Part) -> bool:
+        opening = self._blocks[part.start : part.start + 1] if part.name.slug else []
+        return any(owner.tag in HEADINGS and words_of(text) == part.name.slug for owner, text, _ in opening)
+
+    def _count_blocks(self) -> None:
+        self._prose_before = [0]
+        for number, (part, text, is_prose) in enumerate(self._blocks):
+            prose = len(text) * (is_prose and part.tag not in HEADINGS)
+            self._prose_before.append(self._prose_before[-1] + prose)
+            part.prose = part.own_prose = part.all_prose = part.prose + prose
+            part.chars, part.first = part.chars + len(text), min(part.first, number)
+            part.score += len(text) * is_prose
+            if part.tag in HEADINGS:
+                part.heading, part.titled = part.first, part.tag == "h1"
+            elif not is_prose:
+                part.links += len(text)
+
+    def _doubt_replies(self) -> None:
+        """Articles that follow the prose of one around them comment on it, if they are several or have a section."""
+        before = self._prose_before
+        late = [
+            part
+            for part in self._parts
+            if part.tag == "article" and part.article and before[part.start] > before[part.article.start]
         ]
+        unexplained = [part for part in late if not part.doubt and not part.parent.doubt]
+        crowds = Counter(part.article for part in unexplained)
+        for part in unexplained:
+            section = part.parent
+            if section.start < part.start and before[section.start] == before[part.start]:
+                section.doubt = Doubt.COMMENTS
+            elif crowds[part.article] > 1 or section.tag == "li":
+                part.doubt = Doubt.COMMENTS
+
+    def _trust_wrappers(self) -> None:
+        """Boxes named after the layout wrap the story if they hold most of the prose and it is not marked elsewhere."""
+        for part in reversed(self._parts[1:]):
+            part.parent.all_prose += part.all_prose * (part.doubt < Doubt.COMMENTS)
+        wrappers = [part for part in self._parts if part.doubt == Doubt.LAYOUT and part.tag != "form"]
+        if not wrappers:
+            return
+        self._pass_trust_down()
+        elsewhere = any(part.name.is_post and part.trust == 1 and part.all_prose for part in self._parts)
+        held = Counter()
+        for part in wrappers:
+            held[part.path] += part.all_prose
+        for part in wrappers:
+            if 2 * held[part.path] > self._parts[0].all_prose and (part.in_landmark or not elsewhere):
+                part.doubt = Doubt.NONE
+
+    def _add_up(self) -> None:
+        """From the last box to the first, so that a box has been told of all inside it and all after it."""
+        for part in reversed(self._parts[1:]):
+            parent, contains = part.parent, part.tag in CONTAINERS
+            parent.has_menu |= part.has_menu or part.tag == "nav"
+            if _belongs_after_all(part):
+                part.doubt = Doubt.NONE
+            if part.doubt or not part.chars:
+                continue
+            parent.prose, parent.links = parent.prose + part.prose, parent.links + part.links
+            parent.chars, parent.first = parent.chars + part.chars, min(parent.first, part.first)
+            parent.own_prose += 0 if contains else part.own_prose
+            parent.score += part.score * (DECAY if contains and not part.article else 1)
+            if parent.parent and (part.article or not contains or not part.prose or part.name.doubt == Doubt.HEADER):
+                parent.heading, parent.titled = min(parent.heading, part.heading), parent.titled or part.titled
+        self._pass_trust_down()
+
+    def _pass_trust_down(self) -> None:
+        for part in self._parts[1:]:
+            # A page has one main element, so what is wrapped around it is no furniture.
+            around = 1.0 if part.tag == "main" and part.parent.trust else part.parent.trust
+            part.trust = min(around, TRUST[part.doubt])
+
+    def _best(self) -> Part | None:
+        """The container worth most, or the one around it that adds its heading or is called a post."""
+        declared = any(part.name.is_post and part.trust == 1 and part.prose for part in self._containers)
+        candidates = [part for part in self._containers if part.score and self._may_be_story(part, declared)]
+        best = part = max(candidates, key=lambda part: part.worth, default=None)
+        while best and not best.is_marked and not part.doubt and part.parent:
+            part = part.parent
+            if part.tag in CONTAINERS and (part.name.is_post or part.titled or part.heading == part.first):
+                best = part
+            elif part.tag in CONTAINERS and part.chars > best.chars:
+                break
+        return best
+
+    def _may_be_story(self, part: Part, declared: bool) -> bool:
+        """Inside a doubted box, it takes a mark of a story. A page of nothing but furniture has none."""
+        if part.trust == 1:
+            return True
+        if part.trust == TRUST[Doubt.LAYOUT]:
+            return part.titled or part.name.is_post or not part.doubt and 2 * part.prose > self._parts[0].all_prose
+        if declared or not part.prose:
+            return False
+        return part.titled and not part.doubt or part.name.is_post and part.trust > TRUST[Doubt.COMMENTS]
+
+    def _chosen(self, winning_paths: Sequence[str]) -> list[Part]:
+        """A page that marks its article has another template than a path that is empty or unnamed on it."""
+        best = self._best()
+        marked = best and best.is_marked
+        usable = {part.path for part in self._containers if not marked or part.score and not part.is_unnamed}
+        path = next((path for path in map(self._find, winning_paths) if path in usable), best and best.path)
+        return [part for part in self._containers if part.path == path]
+
+    def _find(self, path: str) -> int | None:
+        number = -1
+        for step in path.split(">"):
+            number = self._paths.get((number, step))
+        return number
+
+    def _continues(self, core: Part, sibling: Part) -> bool:
+        """Whether a box beside the chosen one is its title, or another stretch of the same story."""
+        if sibling.doubt or not sibling.chars or _leads(core) or core.tag in LANDMARKS:
+            return False
+        if sibling.tag == "h1":
+            return not core.titled and sibling.first < core.first
+        alike = (
+            sibling.name.step == core.name.step
+            or sibling.tag == core.tag == "section"
+            or core.name.is_story and sibling.name.is_story and not sibling.name.is_post
+        )
+        return alike and sibling.prose > sibling.links and not _LEGAL_NOTICE.match(self._blocks[sibling.first][1])
 
 
-def _clear_wrappers(box: Box) -> bool:
-    """What is wrapped around the main element or the article's title is no furniture. False in a page's margin."""
-    in_margin = False
-    while (box := box.parent) and len(box.path) < LONGEST_PATH:
-        box.furniture = box.tag in ("aside", "footer", "nav")
-        in_margin |= box.furniture
-    return not in_margin
-
-
-def _is_unnamed(box: Box) -> bool:
-    """Such containers share their path by chance."""
-    return box.path.rpartition(">")[2] in {"body", *CONTAINERS} - {"article", "main"}
-
-
-def _worth(box: Box) -> float:
-    return box.score * (LANDMARK_BONUS if box.landmark else 1)
-
-
-def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
-    """An element's name in a path, with numbers made alike, whether it is furniture, and whether it is hidden."""
-    found = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)} if attributes else {}
-    style = found.get("style", "").replace(" ", "").lower()
-    invisible = "display:none" in style or "visibility:hidden" in style
-    hidden = invisible or "hidden" in found or found.get("aria-hidden") == "true"
-    return *_classify(tag, found.get("class", ""), found.get("id", ""), found.get("role", "")), hidden
+def _leads(part: Part) -> bool:
+    return part.titled and part.name.is_post
 
 
-@functools.lru_cache(maxsize=4_096)
-def _classify(tag: str, classes: str, element_id: str, role: str) -> tuple[str, bool]:
-    names = sorted({re.sub(r"\d+", "0", name) for name in (classes or element_id).lower().split()[:CLASSES_IN_PATH]})
-    # The id of a heading or of a span of code usually repeats its text.
-    hints = f"{classes} {role} {'' if tag in HEADINGS or tag in ('a', 'span') else element_id}".split()
-    words = [{word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", hint)} for hint in hints]
-    marked = any(any(map(_FURNITURE_WORD.fullmatch, own)) and not own & DESCRIBING_WORDS for own in words)
-    return ".".join([tag, *names]), marked or tag in FURNITURE
+def _belongs_after_all(part: Part) -> bool:
+    """A topic's section has more prose than links. A header belongs to the story that it stands in or heads."""
+    if part.doubt == Doubt.TOPIC:
+        return part.prose > part.links
+    heads_text = part.parent.tag == "section" or part.parent.tag != "body" and part.parent.own_prose > 0
+    in_text = (heads_text or part.in_story or part.tag in _TABLE_PARTS) and not part.has_menu
+    return part.doubt == Doubt.HEADER and (part.in_landmark or in_text)

@@ -1,31 +1,38 @@
-"""Largest inner products by collision counting (Huang et al., "Query-Aware Locality-Sensitive Hashing", 2015).
+"""The vectors with the largest inner products, from a sharded collision-counting index.
 
-The vectors of a shard are sorted along each of many random projections. A vector collides with a
-query where it lies in a window centred on the query's own projection, and it is verified once it
-collides often enough. Widening the windows stands in for rehashing with a larger radius, and goes
-on until the radius holds the wanted number of verified vectors.
+Vectors are sharded by norm and direction, and each shard is indexed once. A query first searches
+its most promising shard. The ``k``-th score found there is its floor: it goes on only to the shards
+that can hold a better one, and searches them no further than the floor's radius.
 """
 
-import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.workers import prepare_workers, slices
+from tallymill.llm.collision_index import (
+    PROJECTIONS,
+    CollisionIndex,
+    SortedArrays,
+    collision_threshold,
+    sort_projections,
+)
+from tallymill.llm.vector_regions import PLACE_TYPE, RUNS_TYPE, Cells, Directory, by_length
+from tallymill.llm.workers import bounds_of, cut_bytes, flat_bytes, prepare_workers, ranges, slices
 from tallymill.operators.ordering import top_per_group
+from tallymill.storage.scratch import WorkingTable, materialize
 
-PROJECTIONS = 128
-# Half a window, in radii.
-WINDOW = 1.15
-GROWTH = 1.3
-FIRST_RADIUS = 0.2
-# A sorted array is read in this many pages.
-PAGES = 256
+SHARD_ROWS = 8_192
+BLOCK_ROWS = 8_192
+SAMPLE_ROWS = 16_384
+MISS_CHANCE = 0.05
+
+_REGION = ["length", "band", "cell"]
+_OWN_SHARD = "first_shard + pmod(xxhash64(id), shards) AS shard"
 _PAIRS_PER_STEP = 2**19
-_PAIRS_IN_CACHE = 2**16
-_FOUND = "query_id {}, vec_id {}, score double"
 
 
 def nearest_neighbours(
@@ -34,9 +41,9 @@ def nearest_neighbours(
     k: int = 20,
     key: str = "vec_id",
     vector: str = "embedding",
-    miss_chance: float = 0.05,
-    shard_rows: int = 8_192,
-    block_rows: int = 8_192,
+    miss_chance: float = MISS_CHANCE,
+    shard_rows: int = SHARD_ROWS,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """``(query_id, rank, key, score)``: the ``k`` vectors found with the largest inner product per query.
 
@@ -46,158 +53,146 @@ def nearest_neighbours(
     is missed with at most ``miss_chance``.
 
     Rows take no part if their key is null, or their vector is null, zero, or holds a null or a
-    number that is not finite. A key that is repeated is found once, with its best score.
-
-    Every row is indexed. A task searches one shard of about ``shard_rows`` vectors for one block of
-    about ``block_rows`` queries; both are dealt by key, so copies of a vector spread evenly.
+    number that is not finite. A key that is repeated is found once, with its best score. If either
+    table is empty, so is the result.
     """
-    prepare_workers(vectors.sparkSession)
-    indexed, asked = _usable(vectors, key, vector), _usable(queries, key, vector)
-    shards, blocks = (
-        max(1, math.ceil(rows.count() / size)) for rows, size in ((vectors, shard_rows), (queries, block_rows))
-    )
-    threshold = collision_threshold(miss_chance)
-
-    def tiles(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
-        dealt = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(own_count)).cast("int"))
-        copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-        return copied.select("id", "vector", "length", "shard", "block").groupBy("length", "shard", "block")
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_tile(shard, block, k, threshold)
-
-    id_types = (rows.schema["id"].dataType.simpleString() for rows in (asked, indexed))
-    found = (
-        tiles(indexed, "shard", shards, "block", blocks)
-        .cogroup(tiles(asked, "block", blocks, "shard", shards))
-        .applyInArrow(search, _FOUND.format(*id_types))
-    )
-    best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return best.select("query_id", "rank", F.col("vec_id").alias(key), "score")
-
-
-def collision_threshold(miss_chance: float) -> int:
-    """The most collisions that a vector within the radius falls short of with at most ``miss_chance``."""
-    collides, short = math.erf(WINDOW / math.sqrt(2)), 0.0
-    for count in range(PROJECTIONS):
-        short += math.comb(PROJECTIONS, count) * collides**count * (1 - collides) ** (PROJECTIONS - count)
-        if short > miss_chance:
-            return count
-    return PROJECTIONS
+    visits = VectorIndex(vectors, key, vector, shard_rows).search(queries, k, miss_chance, block_rows)
+    found = visits.selectExpr("id AS query_id", "inline(found)").groupBy("query_id", "neighbour")
+    scored = found.agg(F.max("score").alias("score"))
+    best = top_per_group(scored, ["query_id"], [F.desc("score"), "neighbour"], k, "rank")
+    return best.select("query_id", "rank", F.col("neighbour").alias(key), "score")
 
 
-class CollisionIndex:
-    """Sorted projections of some vectors.
+class VectorIndex:
+    """Every usable vector, in stored shards of about ``shard_rows`` rows. One index serves any number of searches.
 
-    An extra coordinate puts all vectors on the unit sphere, where the nearest to a query's direction
-    has the largest inner product with it. For each array, the vectors before each page are kept as
-    a bit set, so the vectors in a window are the difference of two sets.
+    Only the cells of directions are fitted on a sample, of at most ``sample_rows`` vectors. The directory,
+    which is broadcast, has one entry per cell and band of norms, however many vectors there are. A
+    crowded region is dealt out by key, and copies of a vector are one entry of their shard.
     """
 
-    def __init__(self, vectors: np.ndarray, seed: int = 0):
-        self._vectors = vectors
-        self._radius = _norms(vectors).max()
-        inside = vectors / self._radius
-        lifted = np.column_stack([inside, np.sqrt(np.maximum(0, 1 - (inside * inside).sum(axis=1)))])
-        self._directions = np.random.default_rng(seed).normal(size=(PROJECTIONS, lifted.shape[1]))
-        projected = self._directions @ lifted.T
-        order = np.argsort(projected, axis=1)
-        self._sorted = np.take_along_axis(projected, order, axis=1)
-        self._first_radius = FIRST_RADIUS
-        self._page_rows = math.ceil(len(vectors) / PAGES)
-
-        before = np.zeros((PROJECTIONS, PAGES + 1, math.ceil(len(vectors) / 64)), np.uint64)
-        page = np.arange(len(vectors)) // self._page_rows + 1
-        for sets, members in zip(before, order):
-            np.add.at(sets, (page, members // 64), np.uint64(1) << (members % 64).astype(np.uint64))
-        self._before_page = np.bitwise_or.accumulate(before, axis=1, out=before)
-
-    def search(self, queries: np.ndarray, k: int, threshold: int) -> np.ndarray:
-        """The inner products of the queries with the vectors that were verified, and -inf for the others.
-
-        The windows start as wide as those of the previous call typically ended, which saves rounds.
+    def __init__(
+        self,
+        vectors: DataFrame,
+        key: str = "vec_id",
+        vector: str = "embedding",
+        shard_rows: int = SHARD_ROWS,
+        sample_rows: int = SAMPLE_ROWS,
+    ):
+        spark, self._columns = vectors.sparkSession, (key, vector)
+        prepare_workers(spark)
+        usable, stored = _usable(vectors, key, vector), WorkingTable(spark, "vector-index")
+        self._id_type = usable.schema["id"].dataType.simpleString()
+        draw = F.pmod(F.xxhash64("id", "vector"), F.lit(2**53))
+        sample = usable.where(draw < sample_rows / max(1, vectors.count()) * 2**53).orderBy(draw).limit(sample_rows)
+        cells = spark.sparkContext.broadcast(Cells.fitted(sample.toArrow()["vector"].combine_chunks()))
+
+        place = F.arrow_udf(lambda batch: cells.value.place(batch), PLACE_TYPE)
+        placed = stored.save(usable.withColumn("place", place("vector")).select(*usable.columns, "place.*"))
+        extremes = ["min(norm) AS least_norm", "max(norm) AS most_norm", "min(cosine) AS least_cosine"]
+        regions = placed.groupBy(_REGION).agg(*map(F.expr, ["count(*) AS rows", *extremes]))
+        directory = Directory(cells.value, regions.toArrow(), shard_rows)
+        self._directory = spark.sparkContext.broadcast(directory)
+
+        runs = F.broadcast(spark.createDataFrame(directory.table()))
+        shards = placed.join(runs, _REGION).selectExpr(_OWN_SHARD, "id", "vector").groupBy("shard")
+        entry = f"ids array<{self._id_type}>, vector {usable.schema['vector'].dataType.simpleString()}"
+        self._entries = stored.save(shards.applyInArrow(_index, f"shard bigint, {entry}, pages binary, fences binary"))
+
+    def search(
+        self, queries: DataFrame, k: int, miss_chance: float = MISS_CHANCE, block_rows: int = BLOCK_ROWS
+    ) -> DataFrame:
+        """``(id, shard, verified, found)`` for each visit of a query to a shard.
+
+        ``found`` lists up to ``k`` of ``(neighbour, score)``, out of the ``verified`` vectors. A task takes
+        one shard and about ``block_rows`` queries, so only a shard that more visit is copied.
         """
-        lengths = _norms(queries)
-        centres = self._directions[:, :-1] @ (queries / lengths[:, None]).T
-        scores = np.full((len(queries), len(self._vectors)), -np.inf)
-        active, radius = np.arange(len(queries)), np.full(len(queries), self._first_radius)
-        final_distances = []
-        while len(active):
-            frequent = self._frequent(centres[:, active], WINDOW * radius, threshold)
-            reach = np.empty(len(active))
-            for place, query in enumerate(active.tolist()):
-                known = scores[query]
-                new = np.flatnonzero(frequent[place] & (known == -np.inf))
-                known[new] = np.einsum("ij,j->i", self._vectors.take(new, axis=0), queries[query])
-                verified = known.compress(known > -np.inf)
-                reach[place] = np.partition(verified, -k)[-k] if len(verified) >= k else -np.inf
-            # The distance of the k-th best on the sphere. No distance there exceeds 2.
-            distance = np.sqrt(np.maximum(0, 2 - 2 * reach / lengths[active] / self._radius))
-            going_on = (distance > radius) & ~frequent.all(axis=1)
-            final_distances.extend(distance[~going_on])
-            active, radius = active[going_on], np.minimum(distance, GROWTH * radius)[going_on]
-        self._first_radius = np.clip(np.median(final_distances), FIRST_RADIUS, 2)
-        return scores
-
-    def _frequent(self, centres: np.ndarray, half_widths: np.ndarray, threshold: int) -> np.ndarray:
-        """Per query and vector, whether the vector lies in at least ``threshold`` of the query's windows."""
-        low = np.stack([values.searchsorted(at) for values, at in zip(self._sorted, centres - half_widths)])
-        high = np.stack([values.searchsorted(at, "right") for values, at in zip(self._sorted, centres + half_widths)])
-        first_set = np.arange(PROJECTIONS)[:, None] * (PAGES + 1)
-        low, high = first_set + low // self._page_rows, first_set - (-high // self._page_rows)
-        sets = self._before_page.reshape(-1, self._before_page.shape[2])
-        enough = [
-            _at_least(sets.take(high[:, part], axis=0) ^ sets.take(low[:, part], axis=0), threshold)
-            for part in slices(np.full(len(half_widths), len(self._vectors)), _PAIRS_IN_CACHE)
-        ]
-        packed = np.concatenate(enough).view(np.uint8)
-        return np.unpackbits(packed, axis=1, count=len(self._vectors), bitorder="little").view(bool)
-
-
-def _at_least(sets: np.ndarray, threshold: int) -> np.ndarray:
-    """The bits that are set in ``threshold`` or more of ``sets``, whose number is a power of two.
-
-    The sets are added like binary numbers, one half of them to the other, 64 counters at a time.
-    """
-    digits = [sets]
-    while half := len(digits[0]) // 2:
-        lowest, *higher = digits
-        digits, carry = [lowest[:half] ^ lowest[half:]], lowest[:half] & lowest[half:]
-        for digit in higher:
-            odd = digit[:half] ^ digit[half:]
-            digits.append(odd ^ carry)
-            carry = digit[:half] & digit[half:] | odd & carry
-        digits.append(carry)
-    enough = ~np.zeros_like(digits[0][0])
-    for place, digit in enumerate(digits):
-        enough = enough & digit[0] if threshold >> place & 1 else enough | digit[0]
-    return enough
-
-
-def _search_tile(shard: pa.Table, block: pa.Table, k: int, threshold: int) -> pa.Table:
-    query_rows, vector_rows, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
-    shard, block = shard.sort_by("id"), block.sort_by("id")
+        directory, threshold = self._directory, collision_threshold(miss_chance)
+        promising = F.arrow_udf(lambda batch: directory.value.most_promising(batch, k), RUNS_TYPE)
+        reachable = F.arrow_udf(lambda batch, floors: directory.value.within_reach(batch, floors), RUNS_TYPE)
+        visit = partial(self._visit, k=k, threshold=threshold, block_rows=block_rows)
+
+        homes = _usable(queries, *self._columns).select("id", "vector", F.inline(promising("vector")))
+        homes = materialize(homes.selectExpr("id", "vector", _OWN_SHARD, "double('-inf') AS floor"), "queries")
+        first = materialize(visit(homes, kept=["id", "shard", "vector"]), "first-visits")
+        onward = first.selectExpr("id", "vector", "floor", "shard AS home")
+        further = (
+            materialize(onward.withColumn("runs", reachable("vector", "floor")), "routes")
+            .selectExpr("id", "vector", "floor", "home", "inline(runs)")
+            .withColumn("shard", F.expr("explode(sequence(first_shard, first_shard + shards - 1))"))
+            .where("shard != home")
+        )
+        return first.drop("vector").unionByName(visit(further, kept=["id", "shard"])).drop("floor")
+
+    def _visit(self, visits: DataFrame, kept: list[str], k: int, threshold: int, block_rows: int) -> DataFrame:
+        blocks = materialize(visits.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).alias("blocks")), "blocks")
+
+        def tiles(rows: DataFrame, block: Column):
+            return rows.join(blocks, "shard").withColumn("block", block).drop("blocks").groupBy("shard", "block")
+
+        entries = tiles(self._entries, F.expr("explode(sequence(0L, blocks - 1))"))
+        asked = tiles(visits.select("shard", "id", "vector", "floor"), F.expr("pmod(xxhash64(id, shard), blocks)"))
+        found = f"verified bigint, floor double, found array<struct<neighbour: {self._id_type}, score: double>>"
+
+        def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+            block = block.sort_by("id")
+            return pa.table({**dict(zip(kept, block.select(kept).columns)), **_search(shard, block, k, threshold)})
+
+        schema = f"{visits.select(kept).schema.toNullable().toDDL()}, {found}"
+        return entries.cogroup(asked).applyInArrow(search, schema)
+
+
+def _index(shard: pa.Table) -> pa.Table:
+    """One entry per different vector, with its sorted ``ids``. The first also holds the fences of the arrays."""
+    ((_, matrix),) = by_length(shard["vector"].combine_chunks())
+    # Adding zero makes both zeros the same bytes.
+    as_bytes = (matrix + 0.0).view(f"V{matrix.itemsize * matrix.shape[1]}").ravel()
+    _, first_rows, entry = np.unique(as_bytes, return_index=True, return_inverse=True)
+    members = pa.table({"entry": entry, "id": shard["id"]}).group_by(["entry", "id"], use_threads=False).aggregate([])
+    members = members.sort_by([("entry", "ascending"), ("id", "ascending")])
+    bounds = bounds_of(np.bincount(members["entry"].to_numpy())).astype(np.int32)
+    pages, fences = sort_projections(matrix[first_rows])
+    return pa.table(
+        {
+            "shard": shard["shard"].take(first_rows),
+            "ids": pa.ListArray.from_arrays(bounds, members["id"].combine_chunks()),
+            "vector": shard["vector"].take(first_rows),
+            "pages": cut_bytes(pages.ravel(), np.arange(0, pages.size + 1, PROJECTIONS)).cast(pa.binary()),
+            "fences": pa.array([fences.tobytes(), *[None] * (len(first_rows) - 1)], pa.binary()),
+        }
+    )
+
+
+def _search(shard: pa.Table, block: pa.Table, k: int, threshold: int) -> dict[str, pa.Array]:
+    """For each query: the vectors ``verified``, the best ``k`` ``found`` from its floor up, and its new ``floor``."""
+    floors, verified = block["floor"].to_numpy().copy(), np.zeros(len(block), np.int64)
+    members = pc.list_flatten(shard["ids"]).combine_chunks()
+    found = [(np.zeros(0, np.int64), np.zeros(0))] * len(block)
     if len(shard) and len(block):
-        index, queries = CollisionIndex(_matrix(shard)), _matrix(block)
-        ids, first_row, repeats = np.unique(shard["id"].to_numpy(), return_index=True, return_counts=True)
-        asked, first_query = np.unique(block["id"].to_numpy(), return_index=True)
-        query_bounds = np.append(first_query, len(block))
-        for part in slices(np.diff(query_bounds) * len(shard), _PAIRS_PER_STEP):
-            low, high = query_bounds[part.start], query_bounds[part.stop]
-            # The query's own key and repeated keys may take up places among the nearest.
-            scores = index.search(queries[low:high], k + 1 + len(shard) - len(repeats), threshold)
-            if len(ids) < len(shard) or high - low > len(asked[part]):
-                scores = np.maximum.reduceat(np.maximum.reduceat(scores, first_row, axis=1), first_query[part] - low)
-            for query, name, own in zip(first_query[part], asked[part], scores):
-                candidates = np.flatnonzero((own > -np.inf) & (ids != name))
-                if len(candidates) > k:
-                    candidates = candidates[own[candidates] >= np.partition(own[candidates], -k)[-k]]
-                best = candidates[np.argsort(-own[candidates], kind="stable")[:k]]
-                query_rows.append(np.full(len(best), query))
-                vector_rows.append(first_row[best])
-                found.append(own[best])
-    query_rows, vector_rows, found = map(np.concatenate, (query_rows, vector_rows, found))
-    return pa.table({"query_id": block["id"].take(query_rows), "vec_id": shard["id"].take(vector_rows), "score": found})
+        ((_, vectors),), ((_, queries),) = (by_length(rows["vector"].combine_chunks()) for rows in (shard, block))
+        pages = flat_bytes(shard["pages"].combine_chunks())[0].reshape(-1, PROJECTIONS)
+        fences = np.frombuffer(shard["fences"].drop_null()[0].as_py()).reshape(2, PROJECTIONS, -1)
+        index, names = CollisionIndex(vectors, SortedArrays(pages, fences)), block["id"].to_numpy()
+        ids, bounds = members.to_numpy(zero_copy_only=False), bounds_of(pc.list_value_length(shard["ids"]).to_numpy())
+        # The query's own key and repeated keys may take up places among the nearest.
+        wanted = k + 1 + len(ids) - len(pc.unique(members))
+        for part in slices(np.full(len(block), len(shard)), _PAIRS_PER_STEP):
+            for query, scores in enumerate(index.search(queries[part], wanted, threshold, floors[part]), part.start):
+                entries = np.flatnonzero(scores > -np.inf)
+                verified[query], entries = len(entries), entries[scores[entries] >= floors[query]]
+                if len(entries) > wanted:
+                    entries = entries[scores[entries] >= np.partition(scores[entries], -wanted)[-wanted]]
+                copies = np.minimum(bounds[entries + 1] - bounds[entries], k + 1)
+                rows, own = ranges(bounds[entries], copies), np.repeat(scores[entries], copies)
+                best = np.lexsort((ids[rows], -own))
+                best = best[np.sort(np.unique(ids[rows[best]], return_index=True)[1])]
+                best = best[ids[rows[best]] != names[query]][:k]
+                found[query] = rows[best], own[best]
+                floors[query] = own[best[-1]] if len(best) == k else floors[query]
+    rows, scores = (np.concatenate(column) for column in zip((np.zeros(0, np.int64), np.zeros(0)), *found))
+    pairs = pa.StructArray.from_arrays([members.take(rows), scores], ["neighbour", "score"])
+    lists = pa.ListArray.from_arrays(bounds_of([len(own) for own, _ in found]).astype(np.int32), pairs)
+    return {"verified": pa.array(verified), "floor": pa.array(floors), "found": lists}
 
 
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
@@ -206,12 +201,3 @@ def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
         "id IS NOT NULL AND exists(vector, x -> x != 0) "
         "AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     ).withColumn("length", F.size("vector"))
-
-
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["vector"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
-
-
-def _norms(vectors: np.ndarray) -> np.ndarray:
-    largest = np.abs(vectors).max(axis=1)
-    return largest * np.linalg.norm(vectors / largest[:, None], axis=1)

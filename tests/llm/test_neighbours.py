@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from tallymill.llm import queries
-from tallymill.llm.neighbours import CollisionIndex, collision_threshold, nearest_neighbours
+from tallymill.llm.collision_index import CollisionIndex, collision_threshold
+from tallymill.llm.neighbours import VectorIndex, nearest_neighbours
 from tests.llm.corpus import read, with_columns
 
 SCHEMA = "vec_id bigint, embedding array<double>"
@@ -47,6 +48,27 @@ def test_only_frequent_colliders_are_verified():
     assert verified.mean() < 0.02 and verified[0, :30].all()
 
 
+def test_clustered_vectors_let_a_query_skip_most_shards_even_beside_a_very_long_vector(spark):
+    chance = np.random.default_rng(3)
+    matrix = np.tile(chance.normal(size=(40, 32)), (150, 1)) + chance.normal(size=(6_000, 32)) / 5
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    matrix[1] *= 100
+    vectors = dict(enumerate(matrix.tolist()))
+    table = spark.createDataFrame(vectors.items(), SCHEMA)
+    asked = table.where("vec_id % 61 = 0")
+    visits = VectorIndex(table, shard_rows=300).search(asked, k=10).collect()
+    assert len({row.shard for row in visits}) > 20 and len(visits) < 3 * 99
+    assert sum(row.verified for row in visits) < 0.03 * 99 * 6_000
+    assert recall(nearest_neighbours(table, asked, k=10, shard_rows=300), vectors, list(range(0, 6_000, 61)), 10) >= 0.9
+
+
+def test_a_key_with_vectors_in_several_shards_is_found_once_with_its_best_score(spark):
+    rows = [("a", [9.0, 0.0]), ("a", [1.0, 0.0]), ("a", [1.1, 0.0]), ("b", [0.5, 0.9]), ("c", [0.0, 1.0])]
+    table, asked = (spark.createDataFrame(own, "name string, v array<double>") for own in (rows, [("q", [1.0, 0.0])]))
+    found = nearest_neighbours(table, asked, k=2, key="name", vector="v")
+    assert sorted(map(tuple, found.collect())) == [("q", 1, "a", 9.0), ("q", 2, "b", 0.5)]
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1.0, 0.0]), (5, [2.0, 1.0]), (3, [2.0, 1.0]), (3, [2.0, 1.0]), (4, [-1.0, 0.0]), (0, [1.0, 0.0])]
     broken = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]

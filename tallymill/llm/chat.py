@@ -2,11 +2,12 @@
 
 An automaton says which role may follow which. Dynamic programming finds the cheapest way to make a
 conversation fit it, by merging a turn into the message before, giving it another role, or
-inserting empty messages. No text is ever dropped or moved.
+inserting empty messages. No text is ever dropped or moved, and none can pass for a turn of its own.
 """
 
 import functools
 import math
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -33,7 +34,7 @@ ALIASES = {"developer": SYSTEM, "human": USER, "ai": ASSISTANT, "bot": ASSISTANT
 PART_TURNS = 128
 _RENDERED = (
     "part bigint, turns int, repair_cost bigint, actions array<string>, insertions int, roles array<string>, "
-    "text string, assistant_spans array<struct<start: bigint, end: bigint>>"
+    "text string, assistant_spans array<struct<start: bigint, end: bigint>>, escapes int"
 )
 
 
@@ -49,9 +50,21 @@ class Costs:
 
 @dataclass(frozen=True)
 class Template:
+    """Its markers are what stands before the role, the closing, and the ``reserved`` tokens, without white space."""
+
     opening: str = "<|im_start|>{role}\n"
     closing: str = "<|im_end|>\n"
     between_merged: str = "\n\n"
+    reserved: tuple[str, ...] = ("<|endoftext|>",)
+
+    def escape(self, texts: Sequence[str]) -> tuple[str, int]:
+        """Merged texts with each marker's first character written as in HTML, and the number of those."""
+        return self._markers.subn(lambda found: f"&#{ord(found[0])};", self.between_merged.join(texts))
+
+    @functools.cached_property
+    def _markers(self) -> re.Pattern:
+        markers = (marker.strip() for marker in (self.opening.partition("{role}")[0], self.closing, *self.reserved))
+        return re.compile(f"(?={'|'.join(map(re.escape, filter(None, markers))) or '(?!)'}).")
 
 
 class Step(NamedTuple):
@@ -81,7 +94,8 @@ def format_conversations(
     """One row per conversation and ``part``, with its repaired and rendered ``text``.
 
     ``actions`` tells what was done to each of the ``turns``, ``roles`` lists the messages that were
-    opened, and ``assistant_spans`` marks what a model is trained on, in code points.
+    opened, and ``assistant_spans`` marks what a model is trained on, in code points. A marker of the
+    template inside a text is defused, ``<|im_end|>`` to ``&#60;|im_end|>``, and counted in ``escapes``.
 
     A conversation of up to ``part_turns`` turns is a single part 0. A longer one is cut into parts
     of that many turns, or of the square root of its length if that is more. Its repair is still the
@@ -89,7 +103,8 @@ def format_conversations(
 
     Turns go by ``order`` with nulls last, then by role and text. Repeated rows are separate turns.
     Roles ignore case and outer spaces; a null or unknown one gets the role that fits best. A null
-    text is empty, and null keys form one conversation. Other columns are ignored.
+    text is empty, and null keys form one conversation. Other columns are ignored, an empty table
+    gives no rows, and a part's texts must fit into a task.
     """
     prepare_workers(turns.sparkSession)
     said = F.struct(
@@ -211,7 +226,10 @@ def _render(
             write(template.opening.format(role=ROLES[role]) + template.closing)
         opened.extend(empty)
 
-    for step, text in zip(steps, texts):
+    escapes, firsts = 0, [number for number, step in enumerate(steps) if not number or not step.merged]
+    for first, after in zip(firsts, [*firsts[1:], None]):
+        step, (text, escaped) = steps[first], template.escape(texts[first:after])
+        escapes += escaped
         if step.merged:
             write(template.between_merged, state == ASSISTANT)
         else:
@@ -231,6 +249,7 @@ def _render(
         "roles": [ROLES[role] for role in opened],
         "text": "".join(pieces),
         "assistant_spans": spans,
+        "escapes": escapes,
     }
 
 

@@ -1,9 +1,12 @@
 """From raw documents to packed training sequences. Each stage is stored before the next one reads it.
 
-Every stage reads whole texts, however long, and gives no rows for an empty table. All but the last
-return the columns that they were given, extra ones included, with their values unchanged.
+Every stage reads whole texts, each of which must fit into a task, and gives no rows for an empty table.
+All but the last return the columns that they were given, extra ones included, with their values unchanged.
 """
 
+import warnings
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.jobs.common import add_result_arguments, deliver, job_parser, start_session
@@ -11,12 +14,20 @@ from tallymill.llm import exact_dedup, language, queries, simhash
 from tallymill.storage.scratch import WorkingTable
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: language.LanguageModel | None = None
+) -> DataFrame:
     """Drop the documents in which no learned language prevails, and so all null and empty texts.
 
-    A row whose ``lang`` is null teaches nothing and is judged like any other. Repeats stay or go together.
+    Without a ``model``, the languages are learned from the documents. A row whose ``lang`` is null teaches
+    nothing and is judged like any other. If no row teaches anything, the stage warns and drops only the
+    texts without a letter. Repeats stay or go together.
     """
-    return language.keep_identified(docs, language.learn_languages(docs))
+    if model is None and not (model := language.learn_languages(docs)).languages:
+        if not docs.isEmpty():
+            warnings.warn("No document has a language label, so none is rejected for its language.", stacklevel=2)
+        return docs.where(language.has_letter())
+    return language.keep_identified(docs, model)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,9 +72,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _apply(spark, sf_dir, STAGES)
 
 
-def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The same work as :func:`run`, with one row per sequence that holds its token ids."""
-    return queries.token_sequences(_apply(spark, sf_dir, STAGES[:-1]))
+def training_sequences(spark: SparkSession, sf_dir: str, model: language.LanguageModel | None = None) -> DataFrame:
+    """The same work as :func:`run`, with one row per sequence that holds its token ids.
+
+    No text gets into them unjudged: a corpus without labels needs a language ``model``, or this is an error.
+    """
+    model = model or language.learn_languages(queries.read_corpus_table(spark, sf_dir, "documents"))
+    (name, identify), *others, _ = STAGES
+    return queries.token_sequences(_apply(spark, sf_dir, [(name, partial(identify, model=model)), *others]))
 
 
 def _apply(spark: SparkSession, sf_dir: str, stages: list) -> DataFrame:
@@ -77,9 +93,13 @@ def _apply(spark: SparkSession, sf_dir: str, stages: list) -> DataFrame:
 def main(argv: list[str] | None = None) -> None:
     parser = job_parser(__doc__)
     parser.add_argument("--tables", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--language-examples", help="Parquet table of doc_id, text and lang; default: the documents")
     add_result_arguments(parser)
     args = parser.parse_args(argv)
-    deliver(training_sequences(start_session("training_sequences"), args.tables), "training_sequences", args)
+
+    spark = start_session("training_sequences")
+    model = language.learn_languages(spark.read.parquet(args.language_examples)) if args.language_examples else None
+    deliver(training_sequences(spark, args.tables, model), "training_sequences", args)
 
 
 if __name__ == "__main__":

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.columns import unused_name
@@ -58,7 +58,8 @@ def learn_languages(
     """Count n-grams and scripts in the whole texts of about ``sample_rows`` examples per language.
 
     The sample is drawn by a hash of ``key``, so reruns agree. Rows without a label, and labels
-    without any word, teach nothing. More than ``MAX_LANGUAGES`` labels are an error.
+    without any word, teach nothing. More than ``MAX_LANGUAGES`` labels are an error. An empty table
+    gives a model without languages.
     """
     labelled = examples.where(F.isnotnull(label)).select(
         F.col(label).cast("string").alias("label"), F.xxhash64(key).alias("draw"), whole_text(text).alias("text")
@@ -93,7 +94,8 @@ def identify_languages(
     the letters times its probability on them; letters of a script that no language uses lower it.
 
     A text that is null or has no letter is ``und``, with score 0 and no spans, and so is every text
-    if the model has learned nothing. Each row is judged alone, so repeated rows get equal results.
+    if the model has learned nothing. Each row is judged alone, so repeated rows get equal results and
+    an empty table stays empty. A text must fit into a task some thirty times over.
     """
     prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -110,12 +112,21 @@ def identify_languages(
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text", least_score: float = 0.4) -> DataFrame:
-    """The rows that score above ``least_score``. The default keeps a text that is half in one language."""
+    """The rows that score above ``least_score``. The default keeps a text that is half in one language.
+
+    A model that has learned nothing would reject every text, so it is an error unless none has a letter.
+    """
+    if not model.languages and not docs.where(has_letter(text)).isEmpty():
+        raise ValueError("No language was learned. Give examples that have both a label and a text.")
     column = unused_name(docs)
     judged = identify_languages(docs, model, text, column)
     return judged.where(judged[column]["score"] > least_score).drop(column)
 
 
+def has_letter(text: str = "text") -> Column:
+    return whole_text(text).rlike(r"\p{L}")
+
+
 def label_texts(texts: pa.Array, model: LanguageModel, switch_penalty: float) -> pa.Array:
     """The result of :func:`identify_languages` for some texts in memory."""
     count, names = len(texts), pa.array([*model.languages, UNDETERMINED])

@@ -1,12 +1,23 @@
 import itertools
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallymill.llm import queries
-from tallymill.llm.language import identify_languages, keep_identified, learn_languages, viterbi
+from tallymill.llm.language import (
+    MOST_EVIDENCE_PER_WORD,
+    ORDERS,
+    SMOOTHING,
+    identify_languages,
+    keep_identified,
+    learn_languages,
+    viterbi,
+)
+from tallymill.llm.words import Words
 from tests.llm.corpus import AWKWARD_TEXTS, documents, read, with_columns
 from tests.support import frame
 
@@ -61,6 +72,34 @@ def test_texts_without_letters_are_undetermined_and_all_others_get_a_learned_lan
             assert tuple(found) == ("und", 0.0, [])
 
 
+def test_word_scores_equal_naive_bayes_over_spelt_out_ngrams(model):
+    def features(word: str) -> list:
+        padded = f" {word} "
+        starts = ((start, size) for size in range(1, ORDERS + 1) for start in range(len(word) + 1))
+        return [(word,), *(padded[start : start + size] for start, size in starts if start + size <= len(padded))]
+
+    texts = [" ".join(sentence(language, 40, seed) for seed in range(5)) for language in model.languages]
+    counts = [Counter(feature for word in text.split() for feature in features(word)) for text in texts]
+
+    def evidence(feature) -> np.ndarray:
+        seen, shares = sum(own[feature] for own in counts), np.array([own[feature] / own.total() for own in counts])
+        return np.log(SMOOTHING + (1 - SMOOTHING) * shares / shares.mean()) * seen / (seen + 2) if seen else shares
+
+    for word in ["schön", "the", "thing", "und", "nigh", "dur", "chat", "q"]:
+        german, english, russian = model.word_scores(Words(pa.array([word])))[0]
+        latin = sum(map(evidence, features(word)))[:2] / ORDERS
+        assert [german, english] == pytest.approx(np.maximum(latin - latin.max(), -MOST_EVIDENCE_PER_WORD), abs=1e-4)
+        assert russian < -1_000
+
+
+def test_the_filter_refuses_a_model_that_would_drop_every_text(spark):
+    docs = documents(spark, ["words", "42", None])
+    nothing = learn_languages(docs.where("doc_id > 0"))
+    assert keep_identified(docs.where("doc_id > 0"), nothing).collect() == []
+    with pytest.raises(ValueError, match="No language was learned"):
+        keep_identified(docs, nothing)
+
+
 def test_the_end_of_a_very_long_text_counts(spark, model):
     (found,) = identify(spark, model, [f"{sentence('en', 20_000)} {sentence('de', 30_000)}"])
     assert [span.lang for span in found.spans] == ["en", "de"] and found.lang == "de"

@@ -23,7 +23,7 @@ def empty_corpus(spark, tmp_path_factory):
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
-    original = prose(1, 2_000)
+    original = prose(1, 200_000)
     texts = [None, "12 345", original, original, original.upper(), *(prose(seed, 50) for seed in range(2, 30))]
     rows = [(key, text, None if key == 7 else "en", None if key % 2 else "web", None) for key, text in enumerate(texts)]
     docs = with_columns(frame(spark, rows, queries.SCHEMAS["documents"]), "language", "hash", "bits", "mix", "length")
@@ -43,12 +43,38 @@ def test_awkward_and_repeated_rows_run_through(spark, tmp_path):
     assert {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {3, 5, 6, 7, 8}
 
 
+def test_a_corpus_without_labels_is_never_emptied_in_silence(spark, tmp_path):
+    labelled = documents(spark, [prose(1, 50), None, "12", "日本語のテキスト"])
+    labelled.limit(1).write.parquet(f"{tmp_path}/examples")
+    docs = labelled.replace("en", None, "lang")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.warns(UserWarning, match="language label"):
+        kept = corpus_pipeline.keep_known_languages(spark, docs, "unused")
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 3]
+
+    arguments = ["--tables", str(tmp_path), "--output", str(tmp_path)]
+    with pytest.raises(ValueError, match="No language was learned"):
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.main([*arguments, "--language-examples", f"{tmp_path}/examples"])
+    sequences = spark.read.parquet(f"{tmp_path}/training_sequences").collect()
+    assert {piece.doc_id for sequence in sequences for piece in sequence.pieces} == {0}
+
+
 @pytest.mark.parametrize("query", [*QUERIES.values(), corpus_pipeline.run], ids=[*QUERIES, "pipeline"])
 def test_empty_tables_give_empty_results(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
 
 
-@pytest.mark.parametrize("query", [queries.exact_copies, queries.near_copies, queries.packed_pieces])
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.exact_copies,
+        queries.near_copies,
+        queries.packed_pieces,
+        queries.repaired_conversations,
+        queries.document_manifest,
+    ],
+)
 def test_a_query_survives_lost_shuffle_files(spark, typical_dir, as_if_large, query):
     expected = rows_of(query(spark, typical_dir))
     with losing_shuffle_files(spark):

@@ -6,6 +6,7 @@ sequences that a partition needs. Partitions that miss their bound exchange the
 unfilled sequences and pack again.
 """
 
+import itertools
 import logging
 import math
 from collections.abc import Iterator
@@ -40,7 +41,8 @@ def cut_pieces(
 
     All pieces but a document's last have ``capacity`` tokens. ``start`` counts the tokens before a
     piece, and ``ids`` holds its own as little-endian 32-bit numbers. A null or empty text is one
-    piece of one token. Repeated rows give repeated pieces, and other columns are ignored.
+    piece of one token. Repeated rows give repeated pieces, other columns are ignored, and an empty
+    table gives none. A text must fit into a task some thirty times over.
     """
     texts = docs.select(F.col(key).alias("key"), whole_text(text).alias("text"))
     cut = partial(_cut, encoder=share_encoder(docs.sparkSession, tokenizer_path), capacity=capacity, end_id=end_id)
@@ -49,7 +51,7 @@ def cut_pieces(
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = 2048, partition_pieces: int = PARTITION_PIECES, exchanges: int = 3
+    pieces: DataFrame, capacity: int = 2048, partition_pieces: int = PARTITION_PIECES, exchanges: int | None = None
 ) -> DataFrame:
     """Add, or replace, ``sequence_id``, ``offset`` and ``certificate`` for pieces with a ``length``.
 
@@ -58,7 +60,8 @@ def pack_pieces(
 
     ``certificate`` names the ``partition`` that packed the piece last, the ``sequences`` that it
     used and the ``lower_bound`` for its pieces; where the two are equal, no packing of them is
-    shorter. Exchanges end when no gap is left, one saves nothing, or there were ``exchanges``.
+    shorter. Exchanges go on until no gap is left or one saves nothing, unless ``exchanges`` limits them.
+    An empty table stays empty.
     """
     prepare_workers(pieces.sparkSession)
     row = unused_name(pieces)
@@ -139,7 +142,7 @@ def lower_bound(lengths: np.ndarray, capacity: int) -> int:
 
 
 def _pack_and_exchange(
-    unsettled: DataFrame, count: int, capacity: int, partition_pieces: int, exchanges: int
+    unsettled: DataFrame, count: int, capacity: int, partition_pieces: int, exchanges: int | None
 ) -> DataFrame:
     """The place of each of ``count`` pieces. Whole sequences change partition, so no exchange can add one."""
 
@@ -148,7 +151,7 @@ def _pack_and_exchange(
 
     to_exchange, opens = F.expr("sequences > lower_bound AND NOT filled"), F.col("offset") == 0
     settled, first_partition, sequences_before = [], 0, count
-    for exchange in range(exchanges + 1):
+    for exchange in itertools.count():
         partitions = max(1, math.ceil(count / partition_pieces))
         dealt = F.pmod(F.xxhash64("sequence_id", F.lit(exchange)), F.lit(partitions)) + first_partition
         packed = unsettled.withColumn("partition", dealt).groupBy("partition").applyInArrow(pack, _PLACES)

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.columns import unused_name
+from tallymill.operators.joins import join_nullable_keys
 from tallymill.operators.ordering import number_rows
 from tallymill.storage.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
+SEEDS = 64
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -30,6 +32,7 @@ def source_rates(
     The sources share ``budget`` times the sum of all sizes by weight. No target exceeds ``max_rate``
     times its source's size; the excess goes to the others by weight, and is lost if none has room.
     ``rate`` is the target over the size. It is 0 where the size is, and a null size counts as 0.
+    Repeated rows count, and an empty table has no sources.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(*values, budget, max_rate) < 0:
@@ -56,6 +59,35 @@ def source_rates(
     return materialize(rates, "source-rates")
 
 
+def plan_mix(
+    docs: DataFrame,
+    size: Column,
+    weights: Weights,
+    budget: float = 1.0,
+    max_rate: float = 4.0,
+    source: str = "source",
+    key: str | Column = "doc_id",
+    seeds: int = SEEDS,
+) -> DataFrame:
+    """:func:`source_rates`, with each source's ``seed`` for :func:`draw_copies` and the size ``taken`` under it.
+
+    A small source with a few long documents can miss its target widely by the luck of one draw. So
+    the draws of all ``seeds`` are summed in one aggregate, and the closest is kept, the lowest among
+    equals. That shifts the chances of a document only as far as it outweighs the rest of its source.
+    """
+    sized = docs.select(F.col(source).alias("source"), _key_of(docs, key).alias("key"), size.alias("size"))
+    sized = materialize(sized, "document-sizes")
+    rates = source_rates(sized, F.col("size"), weights, budget, max_rate)
+    trials = (
+        join_nullable_keys(sized, rates, ["source"])
+        .withColumn("seed", F.expr(f"explode(sequence(0, {seeds - 1}))"))
+        .groupBy(*rates.columns, "seed")
+        .agg(F.sum(F.zeroifnull("size") * _copies(F.col("rate"), F.col("seed"), F.col("key"))).alias("taken"))
+    )
+    closest = trials.groupBy(rates.columns).agg(F.expr("min(struct(abs(taken - target), seed, taken)) AS closest"))
+    return materialize(closest.select(*rates.columns, "closest.seed", "closest.taken"), "mix-plan")
+
+
 def draw_copies(
     docs: DataFrame,
     rates: DataFrame,
@@ -67,17 +99,16 @@ def draw_copies(
     """Add, or replace, the column ``output``: a struct of ``source_size``, ``target`` and ``copies``.
 
     A row gets the whole part of its source's rate, and one more copy with the fraction as its
-    chance. The draw is a hash of ``seed`` and ``key``, a column or its name, so reruns and retries
-    agree, and so do rows with one key. A source that ``rates`` lacks gets no copies.
+    chance. The draw is a hash of ``key``, a column or its name, and of the source's seed if ``rates``
+    has one, or else ``seed``. So reruns and retries agree, and so do rows with one key. A source that
+    ``rates`` lacks gets no copies, and an empty table stays empty. No text leaves the JVM.
     """
     # One struct keeps the names of the rates apart from those of the documents.
     holder = unused_name(docs) + "rate"
-    lookup = rates.select(F.struct("source", "source_size", "target", "rate").alias(holder))
+    seeded = rates if "seed" in rates.columns else rates.withColumn("seed", F.lit(seed))
+    lookup = seeded.select(F.struct("source", "source_size", "target", "rate", "seed").alias(holder))
     own = lookup[holder]
-    own_key = docs[f"`{key}`"] if isinstance(key, str) else key
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), own_key), 11) / 2.0**53
-    whole = F.floor(own["rate"])
-    copies = F.coalesce(whole + (draw < own["rate"] - whole).cast("int"), F.lit(0))
+    copies = F.coalesce(_copies(own["rate"], own["seed"], _key_of(docs, key)), F.lit(0))
     drawn = F.struct(own["source_size"].alias("source_size"), own["target"].alias("target"), copies.alias("copies"))
     joined = docs.join(lookup, docs[f"`{source}`"].eqNullSafe(own["source"]), "left")
     return joined.withColumn(output, drawn).drop(holder)
@@ -93,6 +124,15 @@ def mix_sources(
     return planned.withColumn(drawn, F.explode(repeats)).drop(drawn)
 
 
+def _key_of(docs: DataFrame, key: str | Column) -> Column:
+    return docs[f"`{key}`"] if isinstance(key, str) else key
+
+
+def _copies(rate: Column, seed: Column, key: Column) -> Column:
+    draw = F.shiftrightunsigned(F.xxhash64(seed, key), 11) / 2.0**53
+    return F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")
+
+
 def _with_weights(sizes: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
         named = {name: float(value) for name, value in weights.items() if name is not None}

@@ -19,6 +19,7 @@ from tallymill.llm import (
     toxicity,
 )
 from tallymill.llm.tokenizing import tokenizer_file
+from tallymill.storage.scratch import materialize
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -96,6 +97,22 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.selectExpr("doc_id", "tokens.count AS n_tokens", "tokens.tree")
 
 
+def counts_under_edits(docs: DataFrame, edits: Column) -> DataFrame:
+    """Count and store each document's tokens, and then bring the stored count up to date with its ``edits``.
+
+    Beside both counts stand the edits, the characters encoded anew and a checksum of the edited text.
+    """
+    tokenizer = tokenizer_file(COUNTING_TOKENIZER)
+    counted = token_counts.count_tokens(docs.select("doc_id", "text", edits.alias("edits")), tokenizer)
+    stored = materialize(counted, "token-trees").withColumn("n_tokens", F.col("tokens.count"))
+    return token_counts.apply_edits(stored, tokenizer).selectExpr(
+        *("doc_id", "n_tokens", "edits"),
+        "tokens.count AS n_tokens_edited",
+        "tokens.encoded_chars AS reencoded_chars",
+        "crc32(text) AS edited_text_crc32",
+    )
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, of which the largest id stays."""
     return exact_dedup.find_copies(read_corpus_table(spark, data_dir, "documents"))
@@ -139,7 +156,7 @@ def mix_key() -> Column:
 
 
 def mix_rates(docs: DataFrame) -> DataFrame:
-    return mixing.source_rates(docs, mixing.word_count(), SOURCE_WEIGHTS, MIX_BUDGET, MIX_MAX_RATE)
+    return mixing.plan_mix(docs, mixing.word_count(), SOURCE_WEIGHTS, MIX_BUDGET, MIX_MAX_RATE, key=mix_key())
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text", outpu
     """Add, or replace, the column ``output``: a struct of ``count``, ``tree`` and ``encoded_chars``.
 
     ``count`` is exactly what the tokenizer gives for the whole text without special tokens; 0 for
-    null. Store the result to count edits later. Each row is counted alone, repeated ones too.
+    null. Store the result to count edits later. Each row is counted alone, repeated ones too, and an
+    empty table stays empty. A text must fit into a task some thirty times over.
     """
     encoder = share_encoder(docs.sparkSession, tokenizer_path)
 
@@ -52,6 +53,7 @@ def attach_edits(counted: DataFrame, edit_log: DataFrame, key: str = "doc_id", o
 
     A log row that is repeated counts once, and copies are merged before the shuffle. Edits at one
     place go by their replacement. A document's different edits must fit into a task, as its text does.
+    A document without edits gets null, and edits without a document are ignored, so either table may be empty.
     """
     edits = F.sort_array(F.collect_set(F.struct("start", "end", "replacement")))
     return join_nullable_keys(counted.drop(output), edit_log.groupBy(key).agg(edits.alias(output)), [key], "left")
@@ -66,7 +68,8 @@ def apply_edits(
     the end excluded. Places beyond the text count as its end. An edit that overlaps an earlier one
     starts where that one ends, and edits with the same start go in the order of the list. An edit
     without start or end is ignored, a null replacement deletes, and a null text becomes empty.
-    A tree that is null, or was made for another text or by another tokenizer, is built again.
+    A tree that is null, or was made for another text or by another tokenizer, is built again. Each row
+    is edited alone, and an empty table stays empty.
     """
     encoder = share_encoder(counted.sparkSession, tokenizer_path)
 

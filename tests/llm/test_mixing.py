@@ -1,12 +1,15 @@
 import math
 import re
+import struct
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tallymill.llm import queries
-from tallymill.llm.mixing import draw_copies, mix_sources, source_rates, word_count
+from tallymill.llm.mixing import SEEDS, draw_copies, mix_sources, source_rates, word_count
 from tests.llm.corpus import AWKWARD_TEXTS, documents, read, with_columns
 from tests.support import assert_same_rows, frame
 
@@ -71,4 +74,29 @@ def test_the_query_brings_each_source_near_its_target(spark, typical_dir):
     )
     for own in sources.values():
         assert own[0].source_size == sum(row.size for row in own)
-        assert abs(sum(row.taken for row in own) - own[0].target) <= 2 * math.hypot(*(row.size for row in own))
+        assert sum(row.taken for row in own) == pytest.approx(own[0].target, rel=0.05)
+
+
+def test_the_querys_targets_and_draws_equal_a_plain_version(spark, typical_dir):
+    sources = defaultdict(dict)
+    for row in read(typical_dir, "documents"):
+        sources[row["source"]][row["doc_id"]] = len(row["text"].encode().split())
+    sizes = {name: sum(sources[name].values()) for name in sorted(sources)}
+    weights, targets = {name: (3, 1, 2)[number % 3] for number, name in enumerate(sizes)}, {}
+    while weights:
+        level = (Fraction(3, 2) * sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
+        full = {name: 2 * sizes[name] for name, weight in weights.items() if weight * level > 2 * sizes[name]}
+        targets |= full or {name: weight * level for name, weight in weights.items()}
+        weights = {name: weight for name, weight in weights.items() if name not in targets}
+
+    def copies(key: int, rate: Fraction, seed: int) -> int:
+        draw = xxhash.xxh64_intdigest(struct.pack("<q", key), xxhash.xxh64_intdigest(struct.pack("<i", seed), 42))
+        return math.floor(rate) + (draw / 2**64 < rate % 1)
+
+    expected = []
+    for name, docs in sources.items():
+        rate = Fraction(targets[name]) / sizes[name]
+        trials = [{key: size * copies(key, rate, seed) for key, size in docs.items()} for seed in range(SEEDS)]
+        taken = min(trials, key=lambda trial: abs(sum(trial.values()) - targets[name]))
+        expected += [(key, size, sizes[name], float(targets[name]), taken[key]) for key, size in docs.items()]
+    assert_same_rows(queries.source_mix(spark, typical_dir).drop("copies"), expected)

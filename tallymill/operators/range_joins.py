@@ -83,7 +83,8 @@ def conditional_join(
     The points of the busy ones are sorted and cut into buckets of equally many, and a range goes only
     to the buckets that it reaches. So it meets less than two buckets of points that lie outside it,
     however long it is and however the points crowd. A condition that is no band has to be tried on
-    all pairs of a key, and those are dealt out in tiles.
+    all pairs of a key, and those are dealt out in tiles. Each side is read up to three times, so store
+    one that is costly to compute.
     """
     how, keys = join_type(how), key_pairs(on)
     band = condition if isinstance(condition, Band) else Band("0", also=condition)

@@ -69,7 +69,9 @@ def describe_outputs(spark: SparkSession, output_dir: str) -> str:
 
 
 def read_output(spark: SparkSession, output_dir: str, file_format: str) -> DataFrame:
-    return read_files(spark, output_folder(output_dir, file_format), file_format, FIELD_SCHEMA)
+    # The JSON reader would turn a record with a text of over 20 million characters into nulls.
+    folder = output_folder(output_dir, file_format)
+    return read_files(spark, folder, file_format, FIELD_SCHEMA, maxStringLen=str(2**31 - 1))
 
 
 def read_outputs(spark: SparkSession, output_dir: str) -> DataFrame:

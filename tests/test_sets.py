@@ -122,7 +122,7 @@ def test_sets_that_share_only_best_sellers_meet_in_proportion_to_their_number(
         items = ", ".join([*rare, *(f"'best {number}'" for number in range(best_sellers))])
         holdings = spark.range(owners).selectExpr("string(id) AS owner", f"explode(array({items})) AS item")
         counts.clear()
-        assert find_lookalikes(holdings, 0.3, 5).where("partner IS NULL").count() == owners
+        assert find_lookalikes(holdings, 0.3, 5, first_slice_sets=owners).where("partner IS NULL").count() == owners
         return sum(counts)
 
     assert meetings(20_000) <= 10.5 * meetings(2_000) < 1_000_000

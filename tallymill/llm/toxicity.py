@@ -76,19 +76,21 @@ def learn_toxicity(
     if not totals:
         return ToxicityModel(np.array([LENGTH_TERM]), -np.inf, np.zeros((1 + training.fitting.factors, 1)))
 
-    examples = _examples(docs.select(F.col(key).alias("key"), whole_text(text).alias("text")), known, training)
-    outcomes = examples["label"].to_numpy()
+    drawn = _drawn(docs.select(F.col(key).alias("key"), whole_text(text).alias("text")), known, training)
     # Where a label was cut down to the sample's size, its examples stand for more rows.
-    undrawn = np.array([max(1, totals.get(value, 0) / training.sample_rows) for value in (0, 1)])
-    stands_for = undrawn[outcomes] * examples["drawn"].to_numpy() / np.bincount(outcomes)[outcomes]
+    stands_for, in_sample = np.ones(2), F.lit(False)
+    for value, total in totals.items():
+        own = drawn.where(F.col("label") == value).select("example", "words").orderBy("example")
+        names, words = zip(*own.take(training.sample_rows))
+        count = int(np.searchsorted(bounds_of(words)[:-1], training.sample_words))
+        stands_for[value] = max(1, total / training.sample_rows) * len(names) / count
+        in_sample |= (F.col("label") == value) & (F.col("example") <= names[count - 1])
 
-    hashes, values = (pc.list_flatten(examples[name]) for name in ("terms", "values"))
-    terms = pc.unique(hashes).sort()
-    bounds = bounds_of(pc.list_value_length(examples["terms"]).to_numpy())
-    rows = SparseRows(bounds, pc.index_in(hashes, terms).to_numpy(), values.to_numpy())
-    bias, parameters = fit(rows, outcomes, stands_for, training.fitting)
-    telling = parameters.any(axis=0) | (terms.to_numpy() == LENGTH_TERM)
-    return ToxicityModel(terms.to_numpy()[telling], bias, parameters[:, telling].astype(np.float64, order="C"))
+    terms, rows, outcomes = _collected(drawn.where(in_sample))
+    pa.default_memory_pool().release_unused()
+    bias, parameters = fit(rows, outcomes, stands_for[outcomes], training.fitting)
+    telling = parameters.any(axis=0) | (terms == LENGTH_TERM)
+    return ToxicityModel(terms[telling], bias, parameters[:, telling].astype(np.float64, order="C"))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", output: str = "toxicity") -> DataFrame:
@@ -123,12 +125,12 @@ def term_values(words: Words, wanted: np.ndarray | None = None) -> SparseRows:
     return SparseRows(bounds + np.arange(len(bounds)), columns, values.astype(np.float32))
 
 
-def _examples(texts: DataFrame, known: DataFrame, training: Training) -> pa.Table:
-    """The sample's ``label``, ``terms`` and ``values``, with the number ``drawn`` per label before words ran out."""
+def _drawn(texts: DataFrame, known: DataFrame, training: Training) -> DataFrame:
+    """``(example, label, words, terms, values)`` for the drawn keys. ``example`` is a hash, and so a random order."""
     clean, toxic = (known.where(F.col("label") == value).orderBy(F.xxhash64("key"), "key") for value in (0, 1))
     sample = clean.limit(training.sample_rows).union(toxic.limit(training.sample_rows))
     hash_terms = text_function(texts.sparkSession, _terms_of, _TERMS_TYPE)
-    drawn = materialize(
+    return materialize(
         texts.join(F.broadcast(sample), "key")
         .select(F.xxhash64("text", "label").alias("example"), "label", hash_terms("text").alias("found"))
         .groupBy("example", "label")
@@ -137,10 +139,15 @@ def _examples(texts: DataFrame, known: DataFrame, training: Training) -> pa.Tabl
         .select(F.xxhash64("example", "time").alias("example"), "label", "found.*"),
         "toxicity-examples",
     )
-    so_far = "OVER (PARTITION BY label ORDER BY example)"
-    fits = f"count(*) {so_far} <= {training.sample_rows} AND sum(words) {so_far} - words < {training.sample_words}"
-    kept = drawn.selectExpr("example", "count(*) OVER (PARTITION BY label) AS drawn", f"{fits} AS fits").where("fits")
-    return drawn.join(F.broadcast(kept), "example").toArrow().sort_by("example")
+
+
+def _collected(sample: DataFrame) -> tuple[np.ndarray, SparseRows, np.ndarray]:
+    """The sample's sorted terms, its rows with a column for each of those, and its labels."""
+    table = sample.orderBy("example").toArrow()
+    hashes, values = (pc.list_flatten(table[name]) for name in ("terms", "values"))
+    terms, bounds = pc.unique(hashes).sort(), bounds_of(pc.list_value_length(table["terms"]).to_numpy())
+    rows = SparseRows(bounds, pc.index_in(hashes, terms).to_numpy(), values.to_numpy())
+    return terms.to_numpy(), rows, table["label"].to_numpy()
 
 
 def _terms_of(texts: pa.Array) -> pa.Array:

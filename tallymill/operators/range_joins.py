@@ -1,6 +1,7 @@
 """Joins on ranges, nearest values and other conditions beyond equal keys, without pairing a busy key's rows."""
 
-from dataclasses import dataclass
+import operator
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +21,7 @@ _OTHER_NAMES = {
     "left_semi": "semi",
     "left_anti": "anti",
 }
+_MARK_ORDER = ["key", "edge", "value", "tie"]
 _union = partial(DataFrame.unionByName, allowMissingColumns=True)
 
 Expression = str | Column
@@ -50,6 +52,43 @@ class Band:
             holds = (point >= _column(self.start) if self.include_start else point > _column(self.start)) & holds
         return holds
 
+    def has_room(self) -> Column:
+        """Whether the range is neither null nor empty."""
+        ends = [_column(end) for end in (self.start, self.end) if end is not None]
+        if len(ends) < 2:
+            return ends[0].isNotNull() if ends else F.lit(True)
+        return ends[0] <= ends[1] if self.include_start and self.include_end else ends[0] < ends[1]
+
+
+@dataclass(frozen=True)
+class Overlap:
+    """The condition that a span of the left row and one of the right row share a point, and that ``also`` holds.
+
+    A span holds its start, and with ``include_end`` its end too. One that is empty, reversed or has a
+    null matches nothing, so give a span that has not ended yet a late end with ``coalesce``.
+    """
+
+    left_start: Expression
+    left_end: Expression
+    right_start: Expression
+    right_end: Expression
+    also: Expression = "true"
+    include_end: bool = True
+
+    def bands(self) -> list[Band]:
+        """Spans overlap if the later start lies in the other span. Equal starts meet only the first band."""
+        left = Band(self.right_start, self.left_start, self.left_end, self.also, include_end=self.include_end)
+        right = Band(self.left_start, self.right_start, self.right_end, self.also, include_end=self.include_end)
+        right_start = F.when(right.has_room(), _column(self.right_start))
+        left_start = F.when(left.has_room(), _column(self.left_start))
+        return [
+            replace(left, point=right_start),
+            replace(right, point=left_start, include_start=False, point_on_left=True),
+        ]
+
+
+Condition = Band | Overlap | Expression
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -69,41 +108,71 @@ def conditional_join(
     left: DataFrame,
     right: DataFrame,
     on: Keys,
-    condition: Band | Expression,
+    condition: Condition,
     how: str = "inner",
     layout: Layout = Layout(),
 ) -> DataFrame:
     """An inner, left, right, full, semi or anti join of the rows that agree in ``on`` and meet ``condition``.
 
     The rows are those of Spark's own join, repeats and null keys included. A key with one name on both
-    sides stands once, in its place on the left; all other names must differ. With a :class:`Band`,
-    ``on`` may be empty.
+    sides stands once, in its place on the left; all other names must differ. With a :class:`Band` or an
+    :class:`Overlap`, which is joined as two bands, ``on`` may be empty.
 
     Spark compares every two rows of a key, in one task. Here only the quiet keys are joined that way.
     The points of the busy ones are sorted and cut into buckets of equally many, and a range goes only
     to the buckets that it reaches. So it meets less than two buckets of points that lie outside it,
-    however long it is and however the points crowd. A condition that is no band has to be tried on
+    however long it is and however the points crowd. Any other condition has to be tried on
     all pairs of a key, and those are dealt out in tiles. Each side is read up to three times, so store
     one that is costly to compute.
     """
-    how, keys = join_type(how), key_pairs(on)
-    band = condition if isinstance(condition, Band) else Band("0", also=condition)
-    if not keys and band.start is None and band.end is None:
+    how, keys, bands = join_type(how), key_pairs(on), _bands(condition)
+    if not keys and bands[0].start is None and bands[0].end is None:
         raise ValueError("A join needs a key or a band with an end, or it would pair all rows.")
     left, right, columns = _keyed(left, right, keys, how)
 
     if not keys:
-        return _join_in_buckets(left, right, band, how, layout).select(columns)
+        return _join_in_buckets(left, right, bands, how, layout).select(columns)
     busy, busy_count = _busy_keys(left, right, layout.busy_rows, layout)
-    matches = F.expr("_left_key = _right_key") & band.holds()
+    matches = F.expr("_left_key = _right_key") & reduce(operator.or_, map(Band.holds, bands))
     if not busy_count:
         return left.join(right, matches, how).select(columns)
     quiet_left, busy_left = _set_apart(left, "_left_key", busy)
     quiet_right, busy_right = _set_apart(right, "_right_key", busy)
-    bucketed = _join_in_buckets(busy_left, busy_right, band, how, layout)
+    bucketed = _join_in_buckets(busy_left, busy_right, bands, how, layout)
     return quiet_left.join(quiet_right, matches, how).select(columns).union(bucketed.select(columns))
 
 
+def count_matches(
+    left: DataFrame, right: DataFrame, on: Keys, condition: Band | Overlap, name: str = "matches"
+) -> DataFrame:
+    """Each left row once, with the number of partners that :func:`conditional_join` would give it.
+
+    No pairs are made, so this costs one sort of both sides even if all rows match each other. Along the
+    sorted marks, a running sum counts the right side's points, or its open ranges. A left point reads
+    that sum, and a left range takes the difference between its ends. So there can be no ``also``.
+    """
+    if not isinstance(condition.also, str) or condition.also != Band.also:
+        raise ValueError("A condition on both rows cannot be counted without their pairs. Join and group instead.")
+    left, right, columns = _keyed(left, right, key_pairs(on), "semi")
+    left, right = _with_ids(left, "left"), right.withColumn("_right_id", F.expr("bigint(NULL)"))
+
+    def marks_of(band: Band) -> DataFrame:
+        sides = (left, right.where(band.has_room())) if band.point_on_left else (left.where(band.has_room()), right)
+        # Ranges close again and leave the sum at zero. Points do not, so a band that sums them goes last.
+        return _marks(*sides, band).withColumn("sums_points", F.lit(not band.point_on_left))
+
+    step = F.expr("CASE WHEN side = 'left' THEN 0 WHEN role = 'end' THEN -1 ELSE 1 END")
+    marks = reduce(_union, map(marks_of, _bands(condition))).withColumn("step", step)
+    counts = (
+        number_rows(marks, ["sums_points", *_MARK_ORDER], "number", running_sums={"level": "step"})
+        .where("side = 'left'")
+        .groupBy(F.col("id").alias("_left_id"))
+        .agg(F.expr("sum(if(role = 'start', -level, level)) AS _matches"))
+    )
+    counted = left.join(counts, "_left_id", "left").select(*columns, "_matches")
+    return counted.withColumn(name, F.expr("coalesce(_matches, 0)")).drop("_matches")
+
+
 def as_of_join(
     left: DataFrame,
     right: DataFrame,
@@ -164,6 +233,13 @@ def _column(expression: Expression) -> Column:
     return F.expr(expression) if isinstance(expression, str) else expression
 
 
+def _bands(condition: Condition) -> list[Band]:
+    """Two rows meet the condition if they meet one of these bands, and they never meet two."""
+    if isinstance(condition, Overlap):
+        return condition.bands()
+    return [condition if isinstance(condition, Band) else Band("0", also=condition)]
+
+
 def _keyed(left: DataFrame, right: DataFrame, keys: dict[str, str], how: str) -> tuple[DataFrame, DataFrame, list]:
     """Both sides with their keys as one column, null if any part is, and the columns of the result."""
     shared = {name: f"_shared_{number}" for number, name in enumerate(keys) if name == keys[name]}
@@ -196,35 +272,24 @@ def _set_apart(rows: DataFrame, key: str, busy: DataFrame) -> tuple[DataFrame, D
     return rows.join(busy, is_busy, "anti"), rows.join(busy, is_busy, "semi")
 
 
-def _join_in_buckets(left: DataFrame, right: DataFrame, band: Band, how: str, layout: Layout) -> DataFrame:
-    """A range is copied to its buckets, so rows get ids by which those without any partner are found."""
-    left = checkpoint(left.withColumn("_left_id", F.monotonically_increasing_id()))
-    right = checkpoint(right.withColumn("_right_id", F.monotonically_increasing_id()))
-    reach = materialize(_buckets_reached(left, right, band, layout), "buckets-reached")
-    left_reach, right_reach = (
-        reach.where(f"side = '{side}'").selectExpr(f"id AS _{side}_id", "_first", "_last") for side in ("left", "right")
-    )
+def _with_ids(rows: DataFrame, side: str) -> DataFrame:
+    return checkpoint(rows.withColumn(f"_{side}_id", F.monotonically_increasing_id()))
 
-    def pairs(reached: DataFrame, first: str = "_first", last: str = "_last") -> DataFrame:
-        copies = [
-            rows.withColumn("_bucket", F.expr(f"explode(sequence({buckets}))")).drop("_first", "_last")
-            for rows, buckets in (
-                (left.join(reached, "_left_id"), f"{first}, {last}"),
-                (right.join(right_reach, "_right_id"), "_first, _last"),
-            )
-        ]
-        met = skew_join(*copies, "_bucket", "inner", layout.rows_per_task, layout.sample_fraction)
-        return met.where(F.expr("_left_key = _right_key") & band.holds())
 
+def _join_in_buckets(left: DataFrame, right: DataFrame, bands: list[Band], how: str, layout: Layout) -> DataFrame:
+    """A range is copied to its buckets, so rows get ids by which those without any partner are found."""
+    left, right = _with_ids(left, "left"), _with_ids(right, "right")
     if how in ("semi", "anti"):
-        # One partner is enough, so a long range goes on only if its first two buckets hold none.
-        early = pairs(left_reach, last="least(_last, _first + 1)").select("_left_id").distinct()
-        early = materialize(early, "partnered")
-        late = pairs(left_reach.where("_last > _first + 1").join(early, "_left_id", "anti"), first="_first + 2")
-        return left.join(early.union(late.select("_left_id").distinct()), "_left_id", how)
+        partnered = _Buckets(left, right, bands[0], layout).partnered()
+        for band in bands[1:]:
+            partnered = materialize(partnered, "partnered")
+            alone = left.join(partnered, "_left_id", "anti")
+            partnered = partnered.union(_Buckets(alone, right, band, layout).partnered())
+        return left.join(partnered, "_left_id", how)
+    matched = reduce(_union, (_Buckets(left, right, band, layout).pairs() for band in bands))
     if how == "inner":
-        return pairs(left_reach)
-    matched = materialize(pairs(left_reach), "matched")
+        return matched
+    matched = materialize(matched, "matched")
     unmatched = [
         rows.join(matched.select(f"_{side}_id").distinct(), f"_{side}_id", "anti")
         for side, rows in (("left", left), ("right", right))
@@ -233,12 +298,41 @@ def _join_in_buckets(left: DataFrame, right: DataFrame, band: Band, how: str, la
     return reduce(_union, unmatched, matched)
 
 
-def _buckets_reached(left: DataFrame, right: DataFrame, band: Band, layout: Layout) -> DataFrame:
-    """``(side, id, _first, _last)`` for each point, and for each range that holds a point of its key.
+class _Buckets:
+    """The rows of both sides, and the buckets that each of them reaches under one band."""
 
-    Points and ends are sorted together. Counting the points up to each gives a point its rank, and a
-    range the ranks that it covers.
-    """
+    def __init__(self, left: DataFrame, right: DataFrame, band: Band, layout: Layout):
+        self._left, self._right, self._band, self._layout = left, right, band, layout
+        reach = materialize(_buckets_reached(left, right, band, layout), "buckets-reached")
+        self._left_reach, self._right_reach = (
+            reach.where(f"side = '{side}'").selectExpr(f"id AS _{side}_id", "_first", "_last")
+            for side in ("left", "right")
+        )
+
+    def pairs(self) -> DataFrame:
+        return self._pairs(self._left_reach)
+
+    def partnered(self) -> DataFrame:
+        """The left ids with a partner. One is enough, so a range goes on only if its first two buckets hold none."""
+        early = self._pairs(self._left_reach, last="least(_last, _first + 1)").select("_left_id").distinct()
+        early = materialize(early, "partnered")
+        longer = self._left_reach.where("_last > _first + 1").join(early, "_left_id", "anti")
+        return early.union(self._pairs(longer, first="_first + 2").select("_left_id").distinct())
+
+    def _pairs(self, reached: DataFrame, first: str = "_first", last: str = "_last") -> DataFrame:
+        copies = [
+            rows.withColumn("_bucket", F.expr(f"explode(sequence({buckets}))")).drop("_first", "_last")
+            for rows, buckets in (
+                (self._left.join(reached, "_left_id"), f"{first}, {last}"),
+                (self._right.join(self._right_reach, "_right_id"), "_first, _last"),
+            )
+        ]
+        met = skew_join(*copies, "_bucket", "inner", self._layout.rows_per_task, self._layout.sample_fraction)
+        return met.where(F.expr("_left_key = _right_key") & self._band.holds())
+
+
+def _marks(left: DataFrame, right: DataFrame, band: Band) -> DataFrame:
+    """A row for each point, start and end. In ``_MARK_ORDER``, a point stands between the ends that hold it."""
     sides = {"left": left, "right": right}
     points, ranges = ("left", "right") if band.point_on_left else ("right", "left")
 
@@ -248,7 +342,7 @@ def _buckets_reached(left: DataFrame, right: DataFrame, band: Band, layout: Layo
         labels |= {"tie": F.lit(tie), "side": F.lit(side), "role": F.lit(role), "point": F.lit(int(role == "point"))}
         return sides[side].select(*(column.alias(name) for name, column in labels.items()))
 
-    every_mark = reduce(
+    return reduce(
         _union,
         [
             marks(points, "point", band.point, 0),
@@ -256,7 +350,15 @@ def _buckets_reached(left: DataFrame, right: DataFrame, band: Band, layout: Layo
             marks(ranges, "end", band.end, 1 if band.include_end else -1, open_edge=1),
         ],
     ).where("key IS NOT NULL AND (edge != 0 OR value IS NOT NULL)")
-    ranked = number_rows(every_mark, ["key", "edge", "value", "tie"], "number", running_sums={"points": "point"})
+
+
+def _buckets_reached(left: DataFrame, right: DataFrame, band: Band, layout: Layout) -> DataFrame:
+    """``(side, id, _first, _last)`` for each point, and for each range that holds a point of its key.
+
+    Points and ends are sorted together. Counting the points up to each gives a point its rank, and a
+    range the ranks that it covers.
+    """
+    ranked = number_rows(_marks(left, right, band), _MARK_ORDER, "number", running_sums={"points": "point"})
     # Without any end, every row goes to all buckets of its key, and small ones would only add copies.
     size = layout.bucket_rows if band.start is not None or band.end is not None else layout.bucket_rows**2
     return (

@@ -94,3 +94,16 @@ PRICE_PERIODS = f"""
     SELECT departure_zipcode, arrival_zipcode, vendor, quote_date AS valid_from,
            lead(quote_date) OVER own AS valid_to, price AS cost_per_ton
     FROM changes WINDOW own AS (PARTITION BY departure_zipcode, arrival_zipcode, vendor ORDER BY quote_date)"""
+
+UNDERCUT_PERIODS = f"""
+    WITH periods AS MATERIALIZED ({PRICE_PERIODS})
+    SELECT own.*, count(DISTINCT rival.vendor) AS cheaper_rivals,
+           min(greatest(own.valid_from, rival.valid_from)) FILTER (rival.vendor IS NOT NULL) AS undercut_from,
+           first(rival.vendor ORDER BY rival.cost_per_ton, rival.vendor) AS best_rival,
+           min(rival.cost_per_ton) AS best_rival_cost
+    FROM periods own LEFT JOIN periods rival
+        ON rival.departure_zipcode = own.departure_zipcode AND rival.arrival_zipcode = own.arrival_zipcode
+        AND rival.cost_per_ton < own.cost_per_ton
+        AND rival.valid_from < coalesce(own.valid_to, 'infinity')
+        AND own.valid_from < coalesce(rival.valid_to, 'infinity')
+    GROUP BY ALL"""

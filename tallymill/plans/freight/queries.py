@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.plans.freight import cleaning, forecast, network, prices, quotes, repair, round_trips, sentences, vendors
-from tallymill.plans.freight.rate_history import RateHistory
+from tallymill.plans.freight.rate_history import RateHistory, price_periods
+from tallymill.plans.freight.undercuts import undercut_periods
 from tallymill.sources.tables import read_table
 from tallymill.storage.scratch import scratch_folder
 
@@ -99,6 +100,11 @@ def lane_rate_history(spark: SparkSession, data_dir: str, output_dir: str | None
     return history.read()
 
 
+def lane_rate_undercuts(spark: SparkSession, data_dir: str, *, least_saving_percent: float = 0.0) -> DataFrame:
+    """Each period of a vendor's price on a lane, with the rivals that were cheaper during it."""
+    return undercut_periods(price_periods(_quotes(spark, data_dir)), least_saving_percent)
+
+
 def vendor_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Misspelt and re-cased vendor names with their common spelling."""
     return vendors.common_names(_lines(spark, data_dir))

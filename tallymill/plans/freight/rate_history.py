@@ -8,6 +8,7 @@ from tallymill.storage.scratch import WorkingTable
 from tallymill.storage.versioned import VersionedTable
 
 KEYS = [*LANE, "vendor"]
+_HAS_DATE_AND_VENDOR = "quote_date IS NOT NULL AND vendor IS NOT NULL"
 _SCHEMA = (
     "departure_zipcode string, arrival_zipcode string, vendor string, valid_from date, valid_to date, "
     "cost_per_ton decimal(18, 2), quoted_on array<date>"
@@ -31,13 +32,18 @@ class RateHistory:
 
     def merge(self, quotes: DataFrame) -> None:
         """Rewrite the periods of the lanes and vendors in ``quotes``. Quotes merged before change nothing."""
-        prices = self._delivered.save(_daily_prices(quotes.where("quote_date IS NOT NULL AND vendor IS NOT NULL")))
+        prices = self._delivered.save(_daily_prices(quotes.where(_HAS_DATE_AND_VENDOR)))
         if self._table.has_versions():
             known = self._table.read_matching(prices.select(KEYS).distinct())
             prices = _daily_prices(prices.union(known.selectExpr(*KEYS, "explode(quoted_on)", "cost_per_ton")))
         self._table.write(_periods(prices), self._table.next_version())
 
 
+def price_periods(quotes: DataFrame) -> DataFrame:
+    """What a :class:`RateHistory` of only these quotes would hold, without storing one."""
+    return _periods(_daily_prices(quotes.where(_HAS_DATE_AND_VENDOR))).drop("quoted_on")
+
+
 def _daily_prices(quotes: DataFrame) -> DataFrame:
     return quotes.groupBy(*KEYS, "quote_date").agg(F.min("cost_per_ton").alias("cost_per_ton"))
 

@@ -1,9 +1,11 @@
-"""How many sessions are open at once, for planning capacity."""
+"""How many sessions are open at once, for planning capacity and for finding shared logins."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.operators.joins import join_lookup
 from tallymill.operators.ordering import number_rows
+from tallymill.operators.range_joins import Overlap, count_matches
 from tallymill.storage.scratch import materialize
 
 _ORIGIN = "TIMESTAMP_NTZ'0001-01-01 00:00:00'"
@@ -53,3 +55,25 @@ def daily_peaks(timestamps: DataFrame) -> DataFrame:
         )
         .where("open_sessions > 0")
     )
+
+
+def parallel_sessions(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
+    """``(userid, sessionid, session_start, session_end, parallel_sessions)`` for each user and session.
+
+    ``parallel_sessions`` counts the user's other sessions that were open at some instant of this one,
+    which is the mark of a shared login. Sessions without a user or a time are left out, and repeated
+    rows count once. The overlaps are counted without being listed, since those of a guest account grow
+    with the square of its sessions.
+    """
+    spans = (
+        timestamps.dropna(subset=["sessionid", "ts"])
+        .groupBy("sessionid")
+        .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"))
+    )
+    owned = join_lookup(channels.select("userid", "sessionid").dropna().distinct(), spans, "sessionid")
+    sessions = materialize(owned.select("userid", "sessionid", "session_start", "session_end"), "session-spans")
+    others = sessions.selectExpr("userid", "session_start AS other_start", "session_end AS other_end")
+    at_once = Overlap("session_start", "session_end", "other_start", "other_end")
+    # Every session overlaps itself.
+    counted = count_matches(sessions, others, "userid", at_once)
+    return counted.selectExpr(*sessions.columns, "matches - 1 AS parallel_sessions")

@@ -170,6 +170,17 @@ DAILY_PEAKS = """
            first(instant ORDER BY level DESC, instant) AS peak_ts
     FROM levels GROUP BY midnight"""
 
+PARALLEL_SESSIONS = """
+    WITH spans AS (
+        SELECT userid, sessionid, min(ts) AS session_start, max(ts) AS session_end
+        FROM (SELECT DISTINCT userid, sessionid FROM user_session_channel) JOIN session_timestamp USING (sessionid)
+        WHERE userid IS NOT NULL AND ts IS NOT NULL GROUP BY ALL)
+    SELECT own.*, count(other.sessionid) AS parallel_sessions
+    FROM spans own LEFT JOIN spans other
+        ON other.userid = own.userid AND other.sessionid != own.sessionid
+        AND other.session_start <= own.session_end AND own.session_start <= other.session_end
+    GROUP BY ALL"""
+
 AD_FOLLOW_UPS = """
     WITH starts AS (SELECT sessionid, min(ts) AS start FROM session_timestamp GROUP BY ALL),
     listed AS (FROM user_session_channel LEFT JOIN starts USING (sessionid)),

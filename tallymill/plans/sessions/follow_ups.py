@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import join_lookup
-from tallymill.operators.range_joins import Band, Expression, as_of_join, conditional_join, join_type
+from tallymill.operators.range_joins import Band, Condition, as_of_join, conditional_join, join_type
 from tallymill.storage.scratch import materialize, store
 
 AD_CHANNELS = ["search_ads"]
@@ -43,7 +43,7 @@ def credit_follow_ups(
     channels: DataFrame,
     timestamps: DataFrame,
     output_dir: str,
-    condition: Band | Expression = until_next_ad(),
+    condition: Condition = until_next_ad(),
     how: str = "outer",
 ) -> DataFrame:
     """Join each user's ad sessions, on the left, with their unpaid sessions that meet ``condition``.

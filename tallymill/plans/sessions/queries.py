@@ -98,6 +98,11 @@ def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return concurrency.daily_peaks(read_table(spark, data_dir, inputs.TIMESTAMP_TABLE))
 
 
+def parallel_user_sessions(spark: SparkSession, data_dir: str | None, database: Database | None = None) -> DataFrame:
+    """Each session with the number of its user's other sessions that were open during it."""
+    return concurrency.parallel_sessions(*inputs.load(spark, data_dir, database))
+
+
 def id_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cluster check: the numbers from 0 up, as many as there are rows in the largest input."""
     return spark.range(inputs.load(spark, data_dir).timestamps.count())

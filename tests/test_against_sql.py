@@ -60,6 +60,7 @@ IN_ANY_ORDER = {
     freight.vendor_price_index: freight_sql.PRICE_INDEX,
     freight.freight_round_trips: freight_sql.CHEAPEST_WAYS_BACK,
     freight.lane_rate_history: freight_sql.PRICE_PERIODS,
+    freight.lane_rate_undercuts: freight_sql.UNDERCUT_PERIODS,
     survey.survey_csv_load: survey_sql.DELIVERED_RESPONSES,
     survey.language_mentions: survey_sql.MENTIONS,
     survey.language_used_vs_wanted: survey_sql.USED_VS_WANTED,
@@ -79,6 +80,7 @@ IN_ANY_ORDER = {
     sessions.session_log_export: sessions_sql.NUMBERED_LOG,
     sessions.database_session_log: sessions_sql.LOG_WITH_MONTHS,
     sessions.peak_concurrent_sessions: sessions_sql.DAILY_PEAKS,
+    sessions.parallel_user_sessions: sessions_sql.PARALLEL_SESSIONS,
     sessions.id_range: sessions_sql.ID_RANGE,
     sessions.daily_active_users: sessions_sql.DAILY_USERS,
     sessions.monthly_retention_cohorts: sessions_sql.RETENTION,

@@ -10,9 +10,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--table", required=True, help="table name, such as raw_data.session_timestamp")
     parser.add_argument(
         "--split-on",
-        required=True,
         nargs="+",
-        help="number, date or time column that divides the read; a further one divides the rows of one value",
+        help="number, date, time or text column that divides the read; a further one divides the rows of one value "
+        "(default: all number, date and time columns)",
     )
     parser.add_argument("--bounds", type=int, nargs=2, metavar=("LOW", "HIGH"), help="range that holds most ids")
     add_result_arguments(parser)

@@ -4,12 +4,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from tallymill.sources.splitting import Bound, TableSurvey, conditions_between, equal_steps
 
 _DERBY = "jdbc:derby:"
-_SPLIT_TYPES = (NumericType, DateType, TimestampType, TimestampNTZType)
+_NUMBERS_AND_TIMES = (NumericType, DateType, TimestampType, TimestampNTZType)
 
 
 @dataclass(frozen=True)
@@ -27,16 +27,19 @@ def read_database_table(
     spark: SparkSession,
     database: Database,
     table: str,
-    split_on: str | Sequence[str],
+    split_on: str | Sequence[str] | None = None,
     bounds: tuple[Bound, Bound] | None = None,
 ) -> DataFrame:
     """Read every row of ``table``, with the column names and types that the database reports.
 
-    The read is divided among ``database.connections`` tasks by ``split_on``, one or more number, date
-    or time columns. The tasks take ranges of the first that hold equally many rows, so that an index
+    The read is divided among ``database.connections`` tasks by ``split_on``, one or more number, date,
+    time or text columns. The tasks take ranges of the first that hold equally many rows, so that an index
     serves each of them and stray ids and placeholder dates cannot unbalance them. Where one value, or
     null, has too many rows for that, they are divided by the next column. Only rows that agree in all
-    the columns must go to one task.
+    the columns must go to one task. The default is the number, date and time columns, in their order.
+
+    The shares of a text column are equal if the database sorts its values by code point, as it does
+    hexadecimal ids. Under another order they may be unequal, and every row is still read once.
 
     With ``bounds``, the database is not asked for counts, and the tasks take equal ranges of the
     first column. Nulls and values beyond the bounds are always read, so the division never changes
@@ -45,10 +48,7 @@ def read_database_table(
     Timestamps without a zone become ``timestamp_ntz``. Names in capitals, which is how some
     databases report unquoted ones, are put in lower case.
     """
-    columns = [split_on] if isinstance(split_on, str) else list(split_on)
-    described = _read(spark, database, table).select(columns).schema
-    if not columns or not all(isinstance(column.dataType, _SPLIT_TYPES) for column in described):
-        raise ValueError(f"A read is divided by number, date or time columns, not by {described.simpleString()}.")
+    columns = _split_columns(_read(spark, database, table), split_on)
     if bounds is not None:
         cuts = [(limit,) for limit in equal_steps(*bounds, database.connections)]
     else:
@@ -58,6 +58,19 @@ def read_database_table(
     return rows.toDF(*[name.lower() if name.isupper() else name for name in rows.columns])
 
 
+def _split_columns(table: DataFrame, split_on: str | Sequence[str] | None) -> list[str]:
+    """A text has to be named, since databases also report documents and other unsortable values as texts."""
+    if split_on is None:
+        split_on = [column.name for column in table.schema if isinstance(column.dataType, _NUMBERS_AND_TIMES)]
+    columns = [split_on] if isinstance(split_on, str) else list(split_on)
+    if not columns:
+        raise ValueError(f"Name a column of {table.schema.simpleString()} to divide the read by.")
+    described = table.select(columns).schema
+    if not all(isinstance(column.dataType, (*_NUMBERS_AND_TIMES, StringType)) for column in described):
+        raise ValueError(f"A read is divided by numbers, dates, times or texts, not by {described.simpleString()}.")
+    return columns
+
+
 def _read_exactly(spark: SparkSession, database: Database, table: str, parts: list[str] | None = None) -> DataFrame:
     """A JDBC timestamp is an instant in the JVM's zone, and arrives shifted unless that zone is UTC. Text does not."""
     schema = _read(spark, database, table).schema

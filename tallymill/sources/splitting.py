@@ -12,9 +12,10 @@ from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import accumulate
+from os.path import commonprefix
 from typing import NamedTuple
 
-Bound = int | float | Decimal | date | datetime
+Bound = int | float | Decimal | date | datetime | str
 Cut = tuple[Bound | None, ...]
 
 # One question to the database returns about this many counts.
@@ -23,6 +24,7 @@ _CELLS_PER_QUESTION = 256
 _PRECISION = 1 / 16
 # Each narrowing at least halves a range, so this many single out any 64-bit value.
 _MOST_NARROWINGS = 64
+_TEXT_ESCAPES = str.maketrans({"'": "''", "\\": "\\\\", "\0": None})
 
 
 class Cell(NamedTuple):
@@ -103,7 +105,9 @@ class TableSurvey:
 
 
 def equal_steps(low: Bound, high: Bound, parts: int) -> list[Bound]:
-    """The inner limits of ``parts`` equal ranges."""
+    """The inner limits of ``parts`` equal ranges. Texts may give fewer."""
+    if isinstance(low, str):
+        return _text_steps(low, high, parts)
     if isinstance(low, (float, Decimal)):
         return [low / parts * (parts - part) + high / parts * part for part in range(1, parts)]
     return [low + (high - low) * part // parts for part in range(1, parts)]
@@ -127,6 +131,14 @@ def conditions_between(columns: Sequence[str], cuts: Iterable[Cut]) -> list[str]
     return [" AND ".join(path) for path in paths(distinct) if path]
 
 
+def _text_steps(low: str, high: str, parts: int) -> list[str]:
+    """The beginning that both texts share, followed by characters spread between their next ones."""
+    shared = commonprefix([low, high])
+    first, last = sorted(ord(text[len(shared) :][:1] or " ") for text in (low, high))
+    characters = map(chr, sorted({*equal_steps(first + 1, last + 1, parts)} - {last + 1}))
+    return [shared + character for character in characters if character.isprintable()]
+
+
 def _before_and_from(columns: Sequence[str], cut: Cut) -> tuple[str, str]:
     column, value = columns[0], cut[0]
     if len(cut) == 1:
@@ -177,7 +189,13 @@ def _equals(column: str, value: Bound | None) -> str:
 
 
 def _literal(value: Bound) -> str:
-    """Braces are JDBC escapes, which each database rewrites into its own dialect."""
+    """Braces are JDBC escapes, which each database rewrites into its own dialect.
+
+    A text comes from the table, and must not be able to end its literal. Some databases take a
+    backslash for an escape, so it is doubled; in the others that only moves a cut.
+    """
+    if isinstance(value, str):
+        return f"'{value.translate(_TEXT_ESCAPES)}'"
     if isinstance(value, datetime):
         return f"{{ts '{value.isoformat(' ')}'}}"
     if isinstance(value, date):

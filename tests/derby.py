@@ -12,6 +12,7 @@ COLUMNS = {
     "user_session_channel": "userid BIGINT, sessionid BIGINT, channel VARCHAR(100)",
     "session_timestamp": "sessionid BIGINT, ts TIMESTAMP",
     "payments": "paid_on DATE, amount DOUBLE",
+    "visits": "token VARCHAR(64), channel VARCHAR(100), paid BOOLEAN",
 }
 
 
@@ -39,4 +40,4 @@ def session_database(spark: SparkSession, **tables: list[tuple]) -> Database:
 def _literal(value: object) -> str:
     if value is None:
         return "NULL"
-    return f"'{value}'" if isinstance(value, (str, date)) else str(value)
+    return "'" + str(value).replace("'", "''") + "'" if isinstance(value, (str, date)) else str(value)

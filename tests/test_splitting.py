@@ -1,5 +1,6 @@
 """The division of a table, tried on SQLite, which needs no server either."""
 
+import hashlib
 import math
 import sqlite3
 from collections import Counter
@@ -13,10 +14,10 @@ from tallymill.sources.splitting import TableSurvey, conditions_between
 COLUMNS = ["a", "b", "c"]
 
 
-def divide(rows: list[tuple], parts: int) -> tuple[list[list[tuple]], list[int]]:
+def divide(rows: list[tuple], parts: int, collation: str = "BINARY") -> tuple[list[list[tuple]], list[int]]:
     """The rows of each part, and the sizes of the database's answers."""
     with closing(sqlite3.connect(":memory:")) as database:
-        database.execute("CREATE TABLE t (a, b, c)")
+        database.execute(f"CREATE TABLE t (a COLLATE {collation}, b COLLATE {collation}, c)")
         database.executemany("INSERT INTO t VALUES (?, ?, ?)", rows)
         answers = []
 
@@ -51,3 +52,24 @@ def test_infinite_values_are_read_too():
     rows = [(value, 0, 0) for value in (-math.inf, math.inf, *(number / 128 for number in range(126)))]
     found, _ = divide(rows, 4)
     assert sorted(row for part in found for row in part) == sorted(rows) and max(map(len, found)) < 36
+
+
+TEXTS = st.none() | st.text("aAbB '\\%é검😀\U0010ffff\0\n", max_size=4)
+
+
+@settings(deadline=None, database=None, derandomize=True, max_examples=300)
+@given(
+    st.lists(st.tuples(TEXTS, TEXTS, WHOLE_NUMBERS), max_size=80),
+    st.integers(1, 9),
+    st.sampled_from(["BINARY", "NOCASE", "RTRIM"]),
+)
+def test_every_text_is_in_one_part_however_the_database_sorts(rows, parts, collation):
+    found, _ = divide(rows, parts, collation)
+    assert Counter(row for part in found for row in part) == Counter(rows) and len(found) <= parts
+
+
+def test_text_ids_with_a_long_shared_beginning_and_a_hot_one_are_divided_in_few_questions():
+    ids = [f"session/2024/{hashlib.sha256(str(number).encode()).hexdigest()}" for number in range(40_000)]
+    found, answers = divide([(ids[0] if number % 2 else own, own, 0) for number, own in enumerate(ids)], 16)
+    assert len(found) == 16 and max(map(len, found)) <= 1.07 * 2_500
+    assert len(answers) < 15 and max(answers) < 300

@@ -1,5 +1,7 @@
 """Run a training-data operator over a folder of Parquet corpus tables."""
 
+import inspect
+
 from tallymill.jobs.common import add_result_arguments, deliver, job_parser, start_session
 from tallymill.llm import queries
 
@@ -20,6 +22,7 @@ QUERIES = {
         queries.decontaminated_documents,
         queries.repaired_conversations,
         queries.document_manifest,
+        queries.document_changes,
     )
 }
 
@@ -30,9 +33,13 @@ def main(argv: list[str] | None = None) -> None:
     for name, query in QUERIES.items():
         command = commands.add_parser(name, help=query.__doc__, description=query.__doc__)
         command.add_argument("--tables", required=True, help="folder with one <name>.parquet per corpus table")
+        for option in inspect.getfullargspec(query).kwonlyargs:
+            command.add_argument(f"--{option.replace('_', '-')}", required=True)
         add_result_arguments(command)
     args = parser.parse_args(argv)
-    deliver(QUERIES[args.query](start_session(args.query), args.tables), args.query, args)
+    query = QUERIES[args.query]
+    options = {option: getattr(args, option) for option in inspect.getfullargspec(query).kwonlyargs}
+    deliver(query(start_session(args.query), args.tables, **options), args.query, args)
 
 
 if __name__ == "__main__":

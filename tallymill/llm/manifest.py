@@ -9,6 +9,7 @@ need, and one task reduces the superblock, joins the inner and the outer proof,
 import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -79,6 +80,54 @@ def verify_copy(rows: DataFrame, copy: DataFrame, shape: TreeShape = TreeShape()
     return _prove(presented, shape).withColumn("verified", F.expr("folded_root <=> root"))
 
 
+def compare_with_manifest(
+    copy: DataFrame, manifest: DataFrame, root: str | None, shape: TreeShape = TreeShape()
+) -> DataFrame:
+    """``(key, listed, found, status)`` for every key of a stored manifest or of ``copy``, without the original rows.
+
+    Only ``root`` has to be trusted: a manifest that is not the whole tree under it is an error. ``listed``
+    and ``found`` count the key's rows in the manifest and in the copy. ``status`` is ``missing`` if the copy
+    lacks one of them, ``added`` if it has one too many, ``changed`` if both, and otherwise ``intact``.
+
+    Null is a key like any other, repeated rows count each time, and other columns are ignored. The root of
+    an empty table is null.
+    """
+    if not is_whole_tree(manifest, root):
+        raise ValueError(f"The manifest was altered, is incomplete, or belongs to another root than {root}.")
+    listed = manifest.selectExpr(f"`{shape.key}` AS key", "leaf", "true AS is_listed")
+    found = _leaves(copy, shape).selectExpr("key", "leaf", "false AS is_listed")
+    status = """CASE WHEN any(found < listed) THEN if(any(found > listed), 'changed', 'missing')
+                     WHEN any(found > listed) THEN 'added' ELSE 'intact' END AS status"""
+    return (
+        listed.union(found)
+        .groupBy("key", "leaf")
+        .agg(F.expr("count_if(is_listed) AS listed"), F.expr("count_if(NOT is_listed) AS found"))
+        .groupBy("key")
+        .agg(F.sum("listed").alias("listed"), F.sum("found").alias("found"), F.expr(status))
+        .withColumnRenamed("key", shape.key)
+    )
+
+
+def is_whole_tree(manifest: DataFrame, root: str | None) -> bool:
+    """Whether every proof of a stored manifest leads to ``root``, and no leaf is left out or listed twice.
+
+    Each sibling on the way down halves a node's share of the tree. So different paths are all the paths
+    exactly if their shares add up to one. Only one row per length of path is collected.
+    """
+    turns = F.expr(f"""array_join(transform(siblings, (sibling, level) ->
+        CASE WHEN sibling = '' THEN '' WHEN substr(sides, level + 1, 1) = '{LEFT}' THEN '1' ELSE '0' END), '')""")
+    proven = fold_proof(F.col("leaf")) == F.lit(root).cast("string")
+    by_depth = (
+        manifest.select(F.when(proven, turns).alias("path"))
+        .groupBy(F.length("path"))
+        .agg(F.count("*"), F.count_distinct("path"))
+        .collect()
+    )
+    if any(rows != paths for _, rows, paths in by_depth):
+        return False
+    return sum(Fraction(paths, 2**depth) for depth, _, paths in by_depth) == (0 if root is None else 1)
+
+
 def fold_proof(leaf: Column, sides: str = "sides", siblings: str = "siblings") -> Column:
     """The root that a stored proof gives for ``leaf``, to check single rows without the rest of the data."""
 

@@ -201,6 +201,12 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.build_manifest(read_corpus_table(spark, data_dir, "documents"))
 
 
+def document_changes(spark: SparkSession, data_dir: str, *, manifest_dir: str, root: str) -> DataFrame:
+    """Which documents are intact, changed, missing or added since the manifest with the given root was stored."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return manifest.compare_with_manifest(docs, spark.read.parquet(manifest_dir), root)
+
+
 def copy_audit(docs: DataFrame, copy: DataFrame) -> DataFrame:
     """Each document's place in the manifest, a digest of its proof, and whether the proof holds for ``copy``."""
     proof = F.sha2(F.concat_ws("", "siblings"), 256).alias("proof_sha256")

@@ -4,7 +4,17 @@ import itertools
 import pytest
 
 from tallymill.llm import queries
-from tallymill.llm.manifest import TreeShape, build_manifest, fold_proof, leaf_digest, verify_copy
+from tallymill.llm.__main__ import main
+from tallymill.llm.manifest import (
+    TreeShape,
+    build_manifest,
+    compare_with_manifest,
+    fold_proof,
+    is_whole_tree,
+    leaf_digest,
+    verify_copy,
+)
+from tallymill.storage.scratch import store
 from tests.llm.corpus import AWKWARD_TEXTS, documents, with_columns
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -87,3 +97,46 @@ def test_rows_that_share_a_key_are_each_verified(spark):
     rows = [(1, text, "en", "web", 1) for text in "abc"]
     audit = queries.copy_audit(frame(spark, rows, SCHEMA), frame(spark, [*rows[:2], (1, "d", "en", "web", 1)], SCHEMA))
     assert_same_rows(audit.select("leaf", "verified"), [(leaf_of(row), row[1] != "c") for row in rows])
+
+
+@pytest.fixture(scope="module")
+def stored_manifest(spark, tmp_path_factory):
+    """The manifest of the odd documents, its folder, and its root."""
+    folder = str(tmp_path_factory.mktemp("stored") / "manifest")
+    stored = store(build_manifest(frame(spark, odd_documents(), SCHEMA)), folder)
+    return stored, folder, stored.first().root
+
+
+def test_the_job_tells_what_became_of_each_document_from_the_manifest_alone(spark, stored_manifest, tmp_path):
+    _, folder, root = stored_manifest
+    rows = odd_documents()
+    # The key 4 is listed twice, and loses one of its rows. The altered rows are made up for the test.
+    copy = [row for row in rows if row[0] not in (0, 1, 4)]
+    copy += [(0, "altered", *rows[5][2:]), rows[7], rows[9], (999, None, None, None, None)]
+    with_columns(frame(spark, copy, SCHEMA), "leaf", "key").write.parquet(str(tmp_path / "documents.parquet"))
+    options = ["--manifest-dir", folder, "--root", root, "--output", str(tmp_path)]
+    main(["document_changes", "--tables", str(tmp_path), *options])
+
+    expected = {row[0]: (1, 1, "intact") for row in rows}
+    expected |= {0: (1, 1, "changed"), 1: (1, 0, "missing"), 4: (2, 1, "missing")}
+    expected |= {2: (1, 2, "added"), 999: (0, 1, "added")}
+    changes = spark.read.parquet(str(tmp_path / "document_changes"))
+    assert_same_rows(changes, [(key, *verdict) for key, verdict in expected.items()])
+
+
+def test_a_manifest_that_hides_repeats_or_forges_a_leaf_is_refused(spark, stored_manifest):
+    stored, _, root = stored_manifest
+    without_one, neighbour = stored.where("NOT doc_id <=> 20"), stored.where("doc_id = 21")
+    forged = stored.replace(neighbour.first().leaf, digest("forged"), "leaf")
+    assert is_whole_tree(stored, root)
+    for altered in (without_one, without_one.union(neighbour), forged, stored.where("lang IS NOT NULL")):
+        assert not is_whole_tree(altered, root)
+    with pytest.raises(ValueError, match="another root"):
+        compare_with_manifest(frame(spark, [], SCHEMA), stored, digest("another"))
+
+
+def test_an_empty_manifest_has_a_null_root_and_no_other(spark, stored_manifest):
+    stored, _, root = stored_manifest
+    assert not is_whole_tree(stored.limit(0), root) and not is_whole_tree(stored, None)
+    assert rows_of(compare_with_manifest(frame(spark, [], SCHEMA), stored.limit(0), None)) == []
+    assert rows_of(compare_with_manifest(documents(spark, ["a"]), stored.limit(0), None)) == [(0, 0, 1, "added")]

@@ -1,14 +1,19 @@
 """Recommendations from "those who have this also take that" rates, or from users' tastes."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.ordering import number_rows, top_per_group
-from tallymill.storage.scratch import materialize
+from tallymill.operators.sizing import spread
+from tallymill.storage.scratch import materialize, materialize_and_count
 
 # Rates are added up as whole numbers, so that ties do not depend on the order of the additions.
 _RATE_UNITS = 1_000_000_000
 _RANKS_PER_ROW = 1024
+_VOTES_PER_PLACE = 6
+_DEPTH_GROWTH = 5
 
 
 def rank_by_popularity(votes: DataFrame) -> DataFrame:
@@ -20,28 +25,22 @@ def recommend(owned: DataFrame, popularity: DataFrame, model: DataFrame | None,
     """``(user, place, item)``: for each user the ``k`` best items of ``popularity`` that they do not own.
 
     ``owned`` has distinct ``(user, item)`` rows; a null item stands for a user who owns nothing.
-    ``model`` has ``(item, suggestion, rate)`` rows, and an item scores the sum of its rates from the
-    user's own items. Popularity breaks ties, fills the places that the model leaves open, and alone
-    decides if there is no model.
+    ``model`` has ``(item, suggestion, rate)`` rows without negative rates, and an item scores the sum of
+    its rates from the user's own items. Popularity breaks ties, fills the places that the model leaves
+    open, and alone decides if there is no model.
 
     Until the last step, candidates go by their rank, which is far cheaper to group than an id.
     """
-    own_ranks = owned.join(popularity, "item").selectExpr("user", "rank", "0L AS score", "true AS owns")
-    evidence = own_ranks.unionByName(_most_popular_ranks(owned, k).selectExpr("*", "0L AS score", "false AS owns"))
+    evidence, row_count = _first_ranks_and_owned(_depths(owned, k), owned.join(popularity, "item"))
     if model is not None:
-        votes = model.join(popularity.toDF("suggestion", "rank"), "suggestion").selectExpr(
-            "item", "rank", f"bigint(rate * {_RATE_UNITS}) AS score", "false AS owns"
+        votes = (
+            model.join(popularity.toDF("suggestion", "rank"), "suggestion")
+            .groupBy("item", "rank")
+            .agg(F.expr(f"sum(bigint(rate * {_RATE_UNITS})) AS score"))
         )
-        # Stored, small votes are broadcast, and a user's are added up in the task that has their items.
-        suggested = owned.hint("rebalance", "user").join(materialize(votes, "votes"), "item")
-        evidence = evidence.unionByName(suggested.drop("item"))
-    candidates = (
-        evidence.groupBy("user", "rank")
-        .agg(F.expr("sum(score) AS score"), F.expr("max(owns) AS owns"))
-        .where("NOT owns")
-    )
-    best = top_per_group(candidates, ["user"], [F.desc("score"), "rank"], k)
-    return best.join(popularity, "rank").select("user", "place", "item")
+        voted, vote_count = _deciding_votes(owned, popularity, materialize(votes, "votes"), k)
+        evidence, row_count = evidence.unionByName(voted), row_count + vote_count
+    return _best_unowned(evidence, row_count, k).join(popularity, "rank").select("user", "place", "item")
 
 
 def recommend_by_taste(owned: DataFrame, popularity: DataFrame, tastes: DataFrame, k: int) -> DataFrame:
@@ -57,17 +56,89 @@ def recommend_by_taste(owned: DataFrame, popularity: DataFrame, tastes: DataFram
         every_item.join(owners, ["taste", "item"], "left"), ["taste", F.desc("owners"), "rank"], "row"
     )
     rankings = numbered.select("taste", "item", ((F.col("row") - 1) % max(1, popularity.count()) + 1).alias("rank"))
-    candidates = _most_popular_ranks(owned, k).join(tastes, "user").join(rankings, ["taste", "rank"])
+    candidates = _most_popular_ranks(_depths(owned, k)).join(tastes, "user").join(rankings, ["taste", "rank"])
     new = candidates.join(owned, ["user", "item"], "left_anti")
     return top_per_group(new, ["user"], ["rank"], k).select("user", "place", "item")
 
 
-def _most_popular_ranks(owned: DataFrame, k: int) -> DataFrame:
-    """Enough of the first ranks to leave ``k``, even if the user's own items are all among them."""
-    stretches = (
-        owned.groupBy("user")
-        .agg(F.expr(f"count(item) + {k} AS depth"))
-        .selectExpr("user", "depth", f"explode(sequence(1L, depth, {_RANKS_PER_ROW}L)) AS start")
-        .repartition("user", "start")
+def _deciding_votes(owned: DataFrame, popularity: DataFrame, votes: DataFrame, k: int) -> tuple[DataFrame, int]:
+    """Evidence with the full scores of each user's ``k`` best, and about how many rows it has.
+
+    A common item votes for nearly everything, so all votes would be users times items. As in Fagin's
+    threshold algorithm, each item's strongest votes are read first. They give a shortlist, which is
+    scored in full, and a score that nothing outside it can exceed. Only the users whose ``k`` best do
+    not beat that score go on to the weaker votes, if need be to all of them.
+    """
+    lengths = materialize(votes.groupBy("item").count(), "vote-counts")
+    decided, decided_count, depth = [], 0, _VOTES_PER_PLACE * max(k, 1)
+    while True:
+        voters, vote_count = owned.join(lengths, "item").selectExpr("count(*)", "coalesce(sum(count), 0)").first()
+        if vote_count <= 2 * voters * depth:
+            remaining = _as_evidence(owned.join(votes, "item"))
+            return reduce(DataFrame.unionByName, decided, remaining), decided_count + vote_count
+
+        width = depth // 2
+        floors, leads = _strongest_votes(votes, popularity, depth)
+        shortlist = _best_unowned(owned.join(leads, "item"), voters * depth, width)
+        shortlist = materialize(shortlist.withColumnRenamed("score", "lead"), "shortlist")
+        in_full = shortlist.select("user", "rank").join(owned, "user").join(votes, ["item", "rank"])
+        best, best_count = materialize_and_count(_best_unowned(_as_evidence(in_full), voters * width, k), "best")
+
+        # A candidate outside the shortlist has at most the floors and the lead of the shortlist's last place.
+        undecided = (
+            owned.join(floors, "item")
+            .selectExpr("user", "floor AS excess", "true AS has_unread")
+            .union(shortlist.where(f"place = {width}").selectExpr("user", "lead", "false"))
+            .union(best.where(f"place = {k}").selectExpr("user", "-score", "false"))
+            .groupBy("user")
+            .agg(F.expr("max(has_unread) AND sum(excess) >= 0 AS is_open"))
+        )
+        undecided = materialize(undecided.where("is_open").select("user"), "undecided")
+        decided.append(_as_evidence(best.join(undecided, "user", "left_anti")))
+        owned = materialize(owned.join(undecided, "user", "left_semi"), "undecided-items")
+        decided_count, depth = decided_count + best_count, depth * _DEPTH_GROWTH
+
+
+def _strongest_votes(votes: DataFrame, popularity: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
+    """Each item's ``floor``, its best vote beyond ``depth``, and as evidence how far its stronger votes lead that."""
+    strongest = materialize(top_per_group(votes, ["item"], [F.desc("score"), "rank"], depth + 1), "strongest-votes")
+    floors = strongest.where(f"place > {depth}").selectExpr("item", "score AS floor")
+    leads = (
+        strongest.where(f"place <= {depth}")
+        .join(floors, "item", "left")
+        .selectExpr("item", "rank", "score - coalesce(floor, 0) AS score", "false AS owns")
+    )
+    return floors, materialize(leads.union(popularity.selectExpr("item", "rank", "0L", "true")), "leads")
+
+
+def _as_evidence(rows: DataFrame, score: str = "score", owns: bool = False) -> DataFrame:
+    return rows.selectExpr("user", "rank", f"{score} AS score", f"{owns} AS owns")
+
+
+def _best_unowned(evidence: DataFrame, row_count: int, k: int) -> DataFrame:
+    """``(user, rank, score, place)`` for each user's ``k`` highest sums of scores among the ranks they do not own."""
+    stretches = evidence.selectExpr("user", "rank", "score", "owns", f"rank div {_RANKS_PER_ROW} AS stretch")
+    candidates = (
+        spread(stretches, row_count, "user", "stretch")
+        .groupBy("user", "stretch", "rank")
+        .agg(F.expr("sum(score) AS score"), F.expr("max(owns) AS owns"))
+        .where("NOT owns")
     )
+    return top_per_group(candidates.select("user", "rank", "score"), ["user"], [F.desc("score"), "rank"], k)
+
+
+def _depths(owned: DataFrame, k: int) -> DataFrame:
+    """``(user, depth)``: enough of the first ranks to leave ``k``, even if the user's own items are all among them."""
+    return materialize(owned.groupBy("user").agg(F.expr(f"count(item) + {k} AS depth")), "depths")
+
+
+def _first_ranks_and_owned(depths: DataFrame, own_ranks: DataFrame) -> tuple[DataFrame, int]:
+    """Evidence that offers the first ranks and rules out the ``(user, rank)`` of ``own_ranks``, and about its rows."""
+    evidence = _as_evidence(_most_popular_ranks(depths), "0L").union(_as_evidence(own_ranks, "0L", owns=True))
+    return evidence, depths.selectExpr("2 * coalesce(sum(depth), 0)").first()[0]
+
+
+def _most_popular_ranks(depths: DataFrame) -> DataFrame:
+    starts = f"explode(sequence(1L, depth, {_RANKS_PER_ROW}L)) AS start"
+    stretches = depths.selectExpr("user", "depth", starts).repartition("user", "start")
     return stretches.selectExpr("user", f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, depth))) AS rank")

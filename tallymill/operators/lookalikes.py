@@ -5,17 +5,24 @@ The filters are those of Xiao et al., "Efficient Similarity Joins for Near Dupli
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import join_lookup, skew_join
+from tallymill.operators.joins import join_lookup
 from tallymill.operators.ordering import number_rows
+from tallymill.operators.sizing import spread
 from tallymill.storage.scratch import WorkingTable, materialize, materialize_and_count
 
 FIRST_SLICE_SETS = 500
 _SLICE_GROWTH = 6
-_TILE_SETS = 2_000
+_SMALL_SLICES = 2
+_TILE_SETS = 50_000
+# A set of up to this many items travels as one list. A longer one stays in rows.
+_LIST_ITEMS = 256
 _MASKS = [f"mask{word}" for word in range(8)]
+_CONTENTS = ["shareable", *_MASKS, "items"]
+_DESCRIBED = ["size", "owner", "rest", *_CONTENTS]
+_PLACE = ["item", "in_core"]
 
 
 def find_lookalikes(
@@ -30,7 +37,10 @@ def find_lookalikes(
     both. Sets meet only under such items, and never merely because both hold the best-sellers.
     First each meets the smallest set of each of these items, which takes linear time and settles
     crowds of near copies. The sets still alone then meet ever larger slices of the others, until
-    they have a partner or have met them all. The meetings under a crowded item are dealt out in tiles.
+    they have a partner or have met them all.
+
+    Only the first slices, whose size is bounded, are joined item by item. All later ones are searched
+    in one pass, in which sets meet only if they have two rarer items in common.
     """
     threshold = Fraction(str(min_similarity))
     if not 0 < threshold <= 1:
@@ -38,20 +48,28 @@ def find_lookalikes(
 
     sizes = holdings.groupBy("owner").agg(F.expr("count(*) AS size")).where(f"size >= {min_size}")
     sets, set_count = materialize_and_count(sizes, "sets")
-    rarer = materialize(_rarer_items(holdings.join(sets, "owner"), threshold, min_size), "rarer-items")
-    described = ["size", "owner", "rest", "shareable", *_MASKS]
-    # The smaller set of a pair has their rarest common item in its core, so one side's must be there.
-    seekers = rarer.selectExpr("item", "explode(if(in_core, array(true, false), array(true))) AS in_core", *described)
-    others = rarer.select("item", "in_core", *(F.col(name).alias(f"other_{name}") for name in described))
-    place = ["item", "in_core"]
-    smallest = others.groupBy(place).agg(F.min(F.struct(others.columns[2:])).alias("set")).select(*place, "set.*")
+    numbered, row_count = materialize_and_count(_numbered_by_rarity(holdings.join(sets, "owner")), "numbered-items")
+    lists = materialize(_item_lists(numbered, row_count), "item-lists")
+    long_sets = numbered.where(_can_match_a_long_set(threshold)).select("owner", "item")
+
+    def rarer(chosen: DataFrame) -> DataFrame:
+        return _rarer_items(chosen, threshold, min_size)
 
     partners = WorkingTable(holdings.sparkSession, "partners")
-    found = partners.save(_best_partner(_similar_pairs(join_lookup(seekers, smallest, place), holdings, threshold)))
-    for in_slice in _growing_slices(set_count, first_slice_sets):
-        alone = seekers.join(found, "owner", "left_anti")
-        meetings = skew_join(alone, others.where(in_slice), place, rows_per_task=_TILE_SETS)
-        found = partners.save(_best_partner(found.unionByName(_similar_pairs(meetings, holdings, threshold))))
+    pairs = _similar_pairs(_meet_the_smallest(rarer(lists), lists, threshold), long_sets, threshold)
+    found = partners.save(_best_partner(_both_ways(pairs)))
+    ends = _slice_ends(set_count, first_slice_sets)
+    for number in range(len(ends)):
+        if number < _SMALL_SLICES:
+            others = materialize(_as_others(rarer(lists.where(f"{_slice_of('owner', ends)} = {number}"))), "slice")
+            meetings = _as_seekers(rarer(lists.join(found, "owner", "left_anti"))).join(others, _PLACE)
+            pairs = _similar_pairs(meetings, long_sets, threshold)
+        elif number == _SMALL_SLICES:
+            marked = lists.join(found.selectExpr("owner", "false AS seeks"), "owner", "left").fillna({"seeks": True})
+            meetings = _meet_under_two_items(rarer(marked), threshold)
+            pairs = _similar_pairs(meetings, long_sets, threshold, _slice_of("partner", ends))
+        new = pairs.where(f"{_slice_of('partner', ends)} = {number}").join(found, "owner", "left_anti")
+        found = partners.save(_best_partner(found.unionByName(_both_ways(new))))
     return sets.join(found, "owner", "left")
 
 
@@ -61,65 +79,178 @@ def _needed(size: str, other_size: str, threshold: Fraction) -> str:
     return f"(({threshold.numerator} * ({size} + {other_size}) + {total - 1}) div {total})"
 
 
-def _rarer_items(holdings: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
-    """The items of each set that can be the rarest one it has in common with a partner.
+def _can_match_a_long_set(threshold: Fraction) -> str:
+    return f"size > {int(_LIST_ITEMS * threshold)}"
 
-    ``rest`` counts the set's items from this one on, rarest first, and ``in_core`` tells whether they
-    suffice for a partner of the same size. ``shareable`` counts those that any other set has too, and
-    the masks hold them hashed into bits.
-    """
+
+def _numbered_by_rarity(holdings: DataFrame) -> DataFrame:
+    """``(owner, size, item)`` for the items that several sets have, numbered from 1 with the rarest first."""
     holders = holdings.groupBy("item").agg(F.expr("count(*) AS holders")).where("holders > 1")
-    ranked = number_rows(join_lookup(holdings, holders, "item"), ["owner", "holders", "item"], "number")
-    masks = [
-        f"bit_or(if(bit div 64 = {word}, shiftleft(1L, bit % 64), 0L)) AS {name}" for word, name in enumerate(_MASKS)
+    numbers = materialize(number_rows(holders, ["holders", "item"], "number").drop("holders"), "item-numbers")
+    return holdings.join(numbers, "item").selectExpr("owner", "size", "number AS item")
+
+
+def _item_lists(numbered: DataFrame, row_count: int) -> DataFrame:
+    """Each set's ``items``, rarest first: in one row, or for a long set one by one, with the number ``skipped`` before.
+
+    ``shareable`` counts the set's items that any other set has too, and the masks hold them as bits.
+    """
+    summary = [F.expr("count(*) AS shareable")] + [
+        F.expr(f"bit_or(if(item div 64 % {len(_MASKS)} = {word}, shiftleft(1L, int(item % 64)), 0L)) AS {name}")
+        for word, name in enumerate(_MASKS)
     ]
-    sets = (
-        ranked.withColumn("bit", F.expr(f"pmod(hash(item), {64 * len(_MASKS)})"))
-        .groupBy("owner")
-        .agg(*map(F.expr, ["max(number) AS last_number", "count(*) AS shareable", *masks]))
+    short = (
+        spread(numbered.where(f"size <= {_LIST_ITEMS}"), row_count, "owner")
+        .groupBy("owner", "size")
+        .agg(*summary, F.expr("sort_array(collect_list(item)) AS items"), F.expr("0L AS skipped"))
     )
+    ranked = number_rows(numbered.where(f"size > {_LIST_ITEMS}"), ["owner", "item"], "number")
+    long = join_lookup(ranked, ranked.groupBy("owner").agg(*summary, F.expr("min(number) AS first")), "owner")
+    long = long.withColumns({"items": F.array("item"), "skipped": F.expr("number - first")})
+    return short.union(long.select(short.columns))
+
+
+def _rarer_items(lists: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
+    """The items of each set that can be the rarest one it has in common with a partner.
+
+    ``rest`` counts the set's items from this one on, rarest first, and ``in_core`` tells whether they
+    suffice for a partner of the same size. No partner has under ``fewest`` items in common with the set.
+    """
     smallest_partner = f"greatest({min_size}, size * {threshold.numerator} div {threshold.denominator})"
     return (
-        join_lookup(ranked, sets, "owner")
-        .selectExpr("item", "owner", "size", "last_number - number + 1 AS rest", "shareable", *_MASKS)
-        .where(f"rest >= {_needed('size', smallest_partner, threshold)}")
+        lists.withColumn("fewest", F.expr(_needed("size", smallest_partner, threshold)))
+        .selectExpr("*", "posexplode(items) AS (position, item)")
+        .withColumn("rest", F.expr("shareable - skipped - position"))
+        .where("rest >= fewest")
         .withColumn("in_core", F.expr(f"rest >= {_needed('size', 'size', threshold)}"))
     )
 
 
-def _growing_slices(set_count: int, first_slice_sets: int) -> list[str]:
-    """Conditions that divide all other sets into slices, each several times the one before."""
+def _as_seekers(rarer: DataFrame) -> DataFrame:
+    """The smaller set of a pair has their rarest common item in its core, so one side's must be there."""
+    return rarer.selectExpr("item", "explode(if(in_core, array(true, false), array(true))) AS in_core", *_DESCRIBED)
+
+
+def _as_others(rarer: DataFrame) -> DataFrame:
+    return rarer.selectExpr(*_PLACE, *(f"{name} AS other_{name}" for name in _DESCRIBED))
+
+
+def _meet_the_smallest(rarer: DataFrame, lists: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set beside the smallest one of each of its rarer items. Their contents are joined last, being wide."""
+    smallest = _as_others(rarer).groupBy(_PLACE).agg(F.expr("min(struct(other_size, other_owner, other_rest)) AS set"))
+    contents = lists.where("skipped = 0").select("owner", *_CONTENTS)
+    return (
+        join_lookup(_as_seekers(rarer).drop(*_CONTENTS), smallest.select(*_PLACE, "set.*"), _PLACE)
+        .where(f"least(rest, other_rest) >= {_needed('size', 'other_size', threshold)}")
+        .join(contents.toDF(*(f"other_{name}" for name in contents.columns)), "other_owner")
+        .join(contents, "owner")
+    )
+
+
+def _meet_under_two_items(rarer: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set that ``seeks`` beside all sets that have two items of it which can be their rarest in common.
+
+    A set is shuffled once for each first item. The task that gets it lists the second items, each some
+    ``step`` further on, so neither the pairs of items nor the meetings are shuffled. Step 0 stands for
+    no second item: it serves long sets, and sets so small that one common item is enough.
+    """
+    steps = {
+        "first_step": F.expr(f"if(fewest <= 1 OR {_can_match_a_long_set(threshold)}, 0L, 1L)"),
+        "last_step": F.expr(f"if(size > {_LIST_ITEMS}, 0L, rest - greatest(fewest - 1, 1))"),
+    }
+    rows = rarer.withColumns(steps).select("item", "seeks", *steps, *_DESCRIBED)
+    counts = ["count_if(seeks) AS seekers", "count(*) AS sets", "sum(last_step - first_step + 1) AS steps"]
+    loads = materialize(rows.groupBy("item").agg(*map(F.expr, counts)), "item-loads")
+    step_count = loads.selectExpr("coalesce(sum(steps), 0)").first()[0]
+    tiled = _in_tiles(rows, materialize(loads.where(f"sets > {_TILE_SETS}"), "crowded-items"))
+
+    described = f"struct({', '.join(_DESCRIBED)})"
+    return (
+        # These rows are several times as wide as most.
+        spread(tiled, 3 * step_count, "item", "tile")
+        .withColumn("step", F.expr("explode(sequence(first_step, last_step))"))
+        .withColumn("second", F.expr("if(step = 0, 0L, items[int(shareable - rest + step)])"))
+        .withColumn("rest", F.expr("rest - greatest(step - 1, 0)"))
+        # A hash sorts quickest, and a collision only adds meetings.
+        .groupBy(F.expr("xxhash64(item, tile, second)"), "item", "tile")
+        .agg(
+            F.expr(f"collect_list({described}) FILTER (WHERE seeks) AS seekers"),
+            F.expr(f"collect_list({described}) FILTER (WHERE offered) AS others"),
+        )
+        .selectExpr("others", "inline(seekers)")
+        .selectExpr(*_DESCRIBED, "explode(others) AS other")
+        .selectExpr(*_DESCRIBED, *(f"other.{name} AS other_{name}" for name in _DESCRIBED))
+    )
+
+
+def _in_tiles(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Hash a crowded item's seekers into lines and all its sets into columns, which cross in a ``tile`` each."""
+    grid = {
+        "lines": F.expr(f"coalesce(ceil(seekers / {_TILE_SETS}), 1)"),
+        "columns": F.expr(f"coalesce(ceil(sets / {_TILE_SETS}), 1)"),
+    }
+    line, column = "pmod(xxhash64(owner), lines)", "pmod(xxhash64(owner), columns)"
+    own_column = f"sequence({column}, lines * columns - 1, columns)"
+    own_line = f"sequence({line} * columns, ({line} + 1) * columns - 1)"
+    return (
+        rows.join(crowded, "item", "left")
+        .withColumns(grid)
+        .where("lines > 0")
+        .withColumn("tile", F.expr(f"explode(if(seeks, array_union({own_column}, {own_line}), {own_column}))"))
+        .withColumn("seeks", F.expr(f"seeks AND tile div columns = {line}"))
+        .selectExpr(*rows.columns, "tile", f"tile % columns = {column} AS offered")
+    )
+
+
+def _slice_ends(set_count: int, first_slice_sets: int) -> list[int]:
+    """The hash values that divide all sets into slices, each several times the one before."""
     ends = [1]
     while ends[-1] * _SLICE_GROWTH * first_slice_sets <= set_count:
         ends.append(ends[-1] * _SLICE_GROWTH)
-    place = f"pmod(xxhash64(other_owner), {ends[-1]})"
-    return [f"{place} BETWEEN {start} AND {end - 1}" for start, end in zip([0, *ends], ends)]
+    return ends
+
 
+def _slice_of(owner: str, ends: list[int]) -> str:
+    """SQL for the number of a set's slice, from 0."""
+    return " + ".join(f"int(pmod(xxhash64({owner}), {ends[-1]}) >= {end})" for end in ends)
+
+
+def _similar_pairs(
+    meetings: DataFrame, long_sets: DataFrame, threshold: Fraction, turn: str | None = None
+) -> DataFrame:
+    """``(owner, partner, similarity)`` for the meetings that hold up when items are compared.
 
-def _similar_pairs(meetings: DataFrame, holdings: DataFrame, threshold: Fraction) -> DataFrame:
-    """``(owner, partner, similarity)`` both ways, for the meetings that hold up when items are compared."""
+    An owner stops at the first ``turn`` that gives it a partner, so its later pairs may be left out.
+    """
     needed = _needed("size", "other_size", threshold)
     # Each bit in which the masks differ is an item that only one of the sets has.
     unshared = " + ".join(f"bit_count({name} ^ other_{name})" for name in _MASKS)
+    in_lists = f"if(greatest(size, other_size) <= {_LIST_ITEMS}, size(array_intersect(items, other_items)), NULL)"
     candidates = (
         meetings.where(f"least(rest, other_rest) >= {needed}")
         .where(f"shareable + other_shareable - ({unshared}) >= 2 * {needed} AND owner != other_owner")
-        .selectExpr("owner", "other_owner AS partner", "size", "other_size")
-        .distinct()
+        .selectExpr("owner", "other_owner AS partner", "size", "other_size", f"{in_lists} AS shared")
+        .where(f"coalesce(shared, size) >= {needed}")
     )
-    # Items are compared as rows, so no set has to fit into one task.
-    return (
-        materialize(candidates, "candidates")
-        .join(holdings, "owner")
-        .join(holdings.toDF("partner", "item"), ["partner", "item"], "left_semi")
-        .groupBy(candidates.columns)
-        .agg(F.expr("count(*) AS shared"))
-        .where(f"shared >= {needed}")
-        .selectExpr(
-            "stack(2, owner, partner, partner, owner) AS (owner, partner)",
-            "shared / (size + other_size - shared) AS similarity",
+    if turn:
+        turns = Window.partitionBy("owner", F.expr("if(shared IS NULL, partner, NULL)")).orderBy(F.expr(turn))
+        candidates = candidates.withColumn("turn", F.rank().over(turns)).where("turn = 1").drop("turn")
+    candidates = materialize(candidates.distinct(), "candidates")
+    compared, with_long_set = candidates.where("shared IS NOT NULL"), candidates.where("shared IS NULL").drop("shared")
+    if not with_long_set.isEmpty():
+        # Their items are compared as rows, so no set has to fit into one task.
+        in_rows = (
+            with_long_set.join(long_sets, "owner")
+            .join(long_sets.toDF("partner", "item"), ["partner", "item"], "left_semi")
+            .groupBy(with_long_set.columns)
+            .agg(F.expr("count(*) AS shared"))
         )
-    )
+        compared = compared.unionByName(materialize(in_rows.where(f"shared >= {needed}"), "long-pairs"))
+    return compared.selectExpr("owner", "partner", "shared / (size + other_size - shared) AS similarity")
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("stack(2, owner, partner, partner, owner) AS (owner, partner)", "similarity")
 
 
 def _best_partner(pairs: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.operators import sizing
 from tallymill.storage.scratch import checkpoint
 
 # Part files carry five digits, so up to this many of them sort by name in partition order.
@@ -26,10 +27,13 @@ def top_per_group(
     return rows.withColumn(place, number).where(f"{place} <= {k}")
 
 
-def sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
-    """The rows in checkpointed ranges of equal size. ``_slice`` and ``_position`` both rise with ``order``."""
+def sorted_slices(rows: DataFrame, order: Order, row_count: int | None = None) -> DataFrame:
+    """The rows in checkpointed ranges of equal size. ``_slice`` and ``_position`` both rise with ``order``.
+
+    With ``row_count``, an estimate, more rows get more ranges instead of larger ones.
+    """
     places = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-    return checkpoint(_sort_into_ranges(rows, order).withColumns(places))
+    return checkpoint(_sort_into_ranges(rows, order, row_count).withColumns(places))
 
 
 def number_rows(
@@ -38,16 +42,17 @@ def number_rows(
     name: str,
     total: str | None = None,
     running_sums: Mapping[str, str] | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Number all rows 1, 2, 3 and so on in ``order``.
 
     ``total`` names an extra column for the number of rows, and ``running_sums`` maps new column
     names to the columns that they add up. The rows are sorted into ranges and checkpointed; only
     one summary row per range is collected, to tell each range where it starts. Without running
-    sums, the partitions of the result follow the numbering.
+    sums, the partitions of the result follow the numbering. ``row_count`` is that of :func:`sorted_slices`.
     """
     sums = dict(running_sums or {})
-    slices = sorted_slices(rows, order)
+    slices = sorted_slices(rows, order, row_count)
     summary = slices.groupBy("_slice").agg(
         F.count("*").alias("_rows"),
         F.min("_position").alias("_first"),
@@ -97,10 +102,13 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Order, values: Ma
     ).drop("_range", "_opens", "_closes")
 
 
-def _sort_into_ranges(rows: DataFrame, order: Order) -> DataFrame:
+def _sort_into_ranges(rows: DataFrame, order: Order, row_count: int | None) -> DataFrame:
     # The partition that a row came from breaks ties, so copies of one row can span several ranges.
     marked = rows.withColumn("_origin", F.spark_partition_id())
-    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MAX_SLICES:
+    if row_count is not None:
+        count = min(sizing.task_count(rows.sparkSession, row_count), MAX_SLICES)
+        ranges = marked.repartitionByRange(count, *order, "_origin")
+    elif int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MAX_SLICES:
         ranges = marked.repartitionByRange(MAX_SLICES, *order, "_origin")
     else:
         ranges = marked.repartitionByRange(*order, "_origin")

@@ -52,13 +52,17 @@ def recommend_by_taste(owned: DataFrame, popularity: DataFrame, tastes: DataFram
     owners = owned.join(tastes, "user").groupBy("taste", "item").agg(F.expr("count(*) AS owners"))
     in_use = [row.taste for row in tastes.select("taste").distinct().orderBy("taste").collect()]
     every_item = popularity.withColumn("taste", F.explode(F.lit(in_use).cast("array<int>")))
-    numbered = number_rows(
-        every_item.join(owners, ["taste", "item"], "left"), ["taste", F.desc("owners"), "rank"], "row"
-    )
-    rankings = numbered.select("taste", "item", ((F.col("row") - 1) % max(1, popularity.count()) + 1).alias("rank"))
-    candidates = _most_popular_ranks(_depths(owned, k)).join(tastes, "user").join(rankings, ["taste", "rank"])
-    new = candidates.join(owned, ["user", "item"], "left_anti")
-    return top_per_group(new, ["user"], ["rank"], k).select("user", "place", "item")
+    item_count, depths = popularity.count(), _depths(owned, k)
+    row_count, key = item_count * len(in_use), ["taste", "item"]
+    counted = spread(every_item, row_count, *key).join(spread(owners, row_count, *key), key, "left")
+    numbered = number_rows(counted, ["taste", F.desc("owners"), "rank"], "row", row_count=row_count)
+    rankings = numbered.select(*key, ((F.col("row") - 1) % max(1, item_count) + 1).alias("rank"))
+    deepest = depths.selectExpr("coalesce(max(depth), 0)").first()[0]
+    rankings = materialize(rankings.where(f"rank <= {deepest}"), "rankings")
+
+    evidence, row_count = _first_ranks_and_owned(depths, owned.join(tastes, "user").join(rankings, key))
+    best = _best_unowned(evidence, row_count, k)
+    return best.join(tastes, "user").join(rankings, ["taste", "rank"]).select("user", "place", "item")
 
 
 def _deciding_votes(owned: DataFrame, popularity: DataFrame, votes: DataFrame, k: int) -> tuple[DataFrame, int]:

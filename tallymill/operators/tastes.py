@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import join_lookup
+from tallymill.operators.sizing import ROWS_PER_TASK, spread
 from tallymill.storage.scratch import WorkingTable
 
 TASTES = 24
@@ -28,6 +29,9 @@ def learn_tastes(owned: DataFrame, tastes: int = TASTES, iterations: int = ITERA
         .withColumn("taste", F.pmod(F.hash("user"), F.lit(tastes)))
     )
     says = [f"if(taste = {taste}, say, 0)" for taste in range(tastes)]
+    purchase_count = owned.count()
+    # A user with more items than a task should get is dealt over several.
+    part = F.expr(f"pmod(hash(item), ceil({FULL_SAY_ITEMS} / say / {ROWS_PER_TASK}))")
     for _ in range(iterations):
         purchases = join_lookup(owned, users, "user")
         items = liked.save(
@@ -43,8 +47,10 @@ def learn_tastes(owned: DataFrame, tastes: int = TASTES, iterations: int = ITERA
             f"round(sum(ln((in_{n} - {own} + {credit}) / {size + SMOOTHING / tastes * overall}D)), 6)"
             for n, (own, size) in enumerate(zip(says, sizes))
         )
+        # A merge join leaves the copies of an item's counts side by side, where the shuffle compresses them.
+        counted = purchases.join(items.hint("merge"), "item")
         users = members.save(
-            purchases.join(items, "item")
+            spread(counted, purchase_count, "user", part)
             .groupBy("user", "say")
             .agg(F.expr(f"array({fits}) AS fits"))
             .selectExpr("user", "say", "int(array_position(fits, array_max(fits))) - 1 AS taste")

@@ -1,17 +1,19 @@
 """Each vendor's price beside the cheaper ones that were in force with it, to show when a shipper should switch."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.range_joins import Overlap, conditional_join
+from tallymill.operators.sizing import spread
 from tallymill.plans.freight.quotes import LANE
-from tallymill.storage.scratch import materialize
+from tallymill.storage.scratch import materialize, materialize_and_count
 
 OWN = [*LANE, "vendor", "valid_from", "valid_to", "cost_per_ton"]
-RIVAL = [*LANE, "rival", "rival_from", "rival_to", "rival_cost"]
+RIVAL = [*LANE, "rival", "rival_from", "rival_to", "rival_cost", "rival_number", "rival_place"]
 
 # Later than any date that a quote can state.
 _NO_END = "DATE'+10000-01-01'"
+_BITS_PER_MASK = 64
 
 
 def undercut_periods(periods: DataFrame, least_saving_percent: float = 0.0) -> DataFrame:
@@ -24,23 +26,46 @@ def undercut_periods(periods: DataFrame, least_saving_percent: float = 0.0) -> D
 
     A period meets only those that share a day with it. A vendor has one price at a time, so the work
     grows with the periods times a lane's vendors, and not with the square of the history's length.
+    The task that makes those pairs sums them up, with a bit for each rival, so they are never shuffled.
     """
     if not 0 <= least_saving_percent < 100:
         raise ValueError("The least saving must be from 0 to below 100 percent.")
-    own = materialize(periods.select(OWN), "price-periods")
+    own = materialize(_numbered_within_lanes(periods), "numbered-periods")
     cheaper_meanwhile = Overlap(
         *("valid_from", f"coalesce(valid_to, {_NO_END})", "rival_from", f"coalesce(rival_to, {_NO_END})"),
         also=f"100 * rival_cost < (100 - CAST({least_saving_percent} AS decimal(9, 6))) * cost_per_ton",
         include_end=False,
     )
-    return (
-        conditional_join(own, own.toDF(*RIVAL), LANE, cheaper_meanwhile, "left")
-        .groupBy(OWN)
+    undercuts = (
+        conditional_join(own, own.toDF(*RIVAL), LANE, cheaper_meanwhile)
+        .groupBy(*LANE, "place", F.expr(f"rival_number div {_BITS_PER_MASK}"))
         .agg(
-            F.expr("count(DISTINCT rival) AS cheaper_rivals"),
-            F.expr("min(if(rival_from < valid_from, valid_from, rival_from)) AS undercut_from"),
-            F.expr("min(struct(rival_cost, rival)) AS best"),
+            F.expr(f"bit_or(shiftleft(1L, rival_number % {_BITS_PER_MASK})) AS mask"),
+            F.expr("min(greatest(valid_from, rival_from)) AS undercut_from"),
+            F.expr("min(rival_place) AS best_place"),
+        )
+        .groupBy(*LANE, "place")
+        .agg(
+            F.expr("sum(bit_count(mask)) AS rivals"),
+            F.expr("min(undercut_from) AS undercut_from"),
+            F.expr("min(best_place) AS best_place"),
         )
-        .withColumns({"best_rival": F.col("best.rival"), "best_rival_cost": F.col("best.rival_cost")})
-        .drop("best")
     )
+    best = own.selectExpr(*LANE, "place AS best_place", "vendor AS best_rival", "cost_per_ton AS best_rival_cost")
+    return own.join(undercuts.join(best, [*LANE, "best_place"]), [*LANE, "place"], "left").selectExpr(
+        *OWN, "coalesce(rivals, 0) AS cheaper_rivals", "undercut_from", "best_rival", "best_rival_cost"
+    )
+
+
+def _numbered_within_lanes(periods: DataFrame) -> DataFrame:
+    """The periods with a number for their vendor, and their own ``place`` in the lane, best offer first.
+
+    The windows see at most one row per vendor and date of a lane, however many quotes there were.
+    """
+    stored, count = materialize_and_count(periods.select(OWN), "price-periods")
+    lane = Window.partitionBy(LANE)
+    numbers = {
+        "vendor_number": F.when(F.isnotnull("vendor"), F.dense_rank().over(lane.orderBy("vendor"))),
+        "place": F.row_number().over(lane.orderBy("cost_per_ton", "vendor", "valid_from", "valid_to")),
+    }
+    return spread(stored, 2 * count, *LANE).distinct().withColumns(numbers)

@@ -1,13 +1,12 @@
 """Scores for sessions and accounts that behave like a machine, or like many people at once."""
 
 from dataclasses import asdict, dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import join_lookup
-from tallymill.storage.scratch import materialize
+from tallymill.operators.sizing import spread
+from tallymill.storage.scratch import materialize, materialize_and_count
 
 
 @dataclass(frozen=True)
@@ -31,44 +30,20 @@ def score_behaviour(channels: DataFrame, timestamps: DataFrame, limits: HumanLim
     their sessions together, but not for the others who use them: a shared session is flagged
     itself. Within an hour, a session is open from its first timestamp to its last. Re-sent
     timestamps count once.
+
+    Sessions and users are first reduced hour by hour, in many tasks. Only then do an entity's rows
+    meet, one for each of its hours, and all its signals are taken in that one pass.
     """
-    hours = materialize(_session_hours(timestamps), "session-hours")
-    owners = materialize(channels.select("userid", "sessionid").dropna().distinct(), "session-owners")
-    user_hours = materialize(owners.join(hours, "sessionid"), "user-hours")
-    lengths = hours.groupBy("sessionid").agg(F.count_distinct("day").alias("days_in_a_session"))
-
-    def signal(rows: DataFrame, entity: str, *columns: str) -> DataFrame:
-        return rows.selectExpr(f"'{entity}' AS entity", f"{entity}id AS entity_id", *columns)
-
-    def daily(rows: DataFrame, entity: str) -> DataFrame:
-        key = f"{entity}id"
-        days = (
-            rows.groupBy(key, "day", "hour")
-            .agg(F.expr("sum(events) AS events"))
-            .groupBy(key, "day")
-            .agg(F.expr("sum(events) AS events"), F.expr("max(events) AS busiest"), F.expr("count(*) AS hours"))
-        )
-        return signal(days, entity, "events", "day", "hours AS hours_in_a_day", "busiest AS events_in_an_hour")
-
-    sessions_per_day = user_hours.groupBy("userid", "day").agg(F.count_distinct("sessionid").alias("sessions_in_a_day"))
-    measures = [
-        daily(hours, "session"),
-        daily(user_hours, "user"),
-        signal(lengths, "session", "days_in_a_session"),
-        signal(join_lookup(owners, lengths, "sessionid"), "user", "days_in_a_session"),
-        signal(owners.groupBy("sessionid").count(), "session", "count AS users_in_a_session"),
-        signal(sessions_per_day, "user", "sessions_in_a_day"),
-        signal(_open_sessions(user_hours), "user", "sessions_at_once"),
-    ]
-    signals = asdict(limits)
+    hours, hour_count = materialize_and_count(_session_hours(timestamps), "session-hours")
+    owners, owner_count = materialize_and_count(
+        channels.select("userid", "sessionid").dropna().distinct(), "session-owners"
+    )
+    row_count, signals = hour_count + owner_count, asdict(limits)
+    counts = [f"bigint(coalesce({name}, 0)) AS {name}" for name in ("events", "active_days", *signals)]
     profiles = (
-        reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), measures)
-        .groupBy("entity", "entity_id")
-        .agg(
-            F.expr("coalesce(sum(events), 0) AS events"),
-            F.expr("count(day) AS active_days"),
-            *[F.expr(f"bigint(coalesce(max({name}), 0)) AS {name}") for name in signals],
-        )
+        _session_profiles(hours, owners, row_count)
+        .unionByName(_user_profiles(hours, owners, row_count), allowMissingColumns=True)
+        .selectExpr("entity", "entity_id", *counts)
     )
     loads = ", ".join(f"struct({name} / {limit} AS load, '{name}' AS reason)" for name, limit in signals.items())
     return profiles.withColumn("worst", F.expr(f"greatest({loads})")).selectExpr(
@@ -89,20 +64,82 @@ def without_automated(channels: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def _session_hours(timestamps: DataFrame) -> DataFrame:
+    """Each hour of a session, with its ``events`` and the seconds of the first and the last of them.
+
+    ``nth_day`` numbers the session's days, and ``counts_day`` is true for one hour of each.
+    """
+    seen = timestamps.where("sessionid IS NOT NULL AND ts IS NOT NULL").select("sessionid", "ts")
+    first, last = (f"minute({end}(ts)) * 60 + second({end}(ts))" for end in ("min", "max"))
+    row_count = timestamps.count()
+    hours = (
+        spread(seen, row_count, "sessionid", F.expr("date(ts)"), F.expr("hour(ts)"))
+        .selectExpr("*", "date(ts) AS day", "hour(ts) AS hour")
+        .groupBy("sessionid", "day", "hour")
+        .agg(*map(F.expr, ["count(DISTINCT ts) AS events", f"{first} AS first_second", f"{last} AS last_second"]))
+    )
+    by_day = Window.partitionBy("sessionid").orderBy("day")
+    return spread(hours, row_count, "sessionid").withColumns(
+        {
+            "nth_day": F.dense_rank().over(by_day),
+            "counts_day": F.row_number().over(by_day) == F.rank().over(by_day),
+            "hours_in_a_day": F.count("*").over(by_day.rangeBetween(Window.currentRow, Window.currentRow)),
+        }
+    )
+
+
+def _session_profiles(hours: DataFrame, owners: DataFrame, row_count: int) -> DataFrame:
+    rows = hours.unionByName(owners.groupBy("sessionid").count(), allowMissingColumns=True)
+    return (
+        spread(rows, row_count, "sessionid")
+        .groupBy(F.col("sessionid").alias("entity_id"))
+        .agg(
+            F.expr("sum(events) AS events"),
+            F.expr("max(nth_day) AS active_days"),
+            F.expr("max(hours_in_a_day) AS hours_in_a_day"),
+            F.expr("max(events) AS events_in_an_hour"),
+            F.expr("max(nth_day) AS days_in_a_session"),
+            F.expr("max(count) AS users_in_a_session"),
+        )
+        .withColumn("entity", F.lit("session"))
+    )
+
+
+def _user_profiles(hours: DataFrame, owners: DataFrame, row_count: int) -> DataFrame:
+    highest = [F.max(name).alias(name) for name in ("events_in_an_hour", "days_in_a_session", "sessions_at_once")]
     return (
-        timestamps.where("sessionid IS NOT NULL AND ts IS NOT NULL")
-        .groupBy("sessionid", F.expr("date(ts) AS day"), F.expr("hour(ts) AS hour"))
-        .agg(F.count_distinct("ts").alias("events"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+        spread(_user_hours(hours, owners, row_count), row_count, "userid")
+        .groupBy("userid", "day")
+        .agg(
+            F.expr("sum(events_in_an_hour) AS events"),
+            F.expr("count(day) AS hours"),
+            F.expr("sum(sessions) AS sessions"),
+            *highest,
+        )
+        .groupBy(F.col("userid").alias("entity_id"))
+        .agg(
+            F.expr("sum(events) AS events"),
+            F.expr("count(day) AS active_days"),
+            F.expr("max(hours) AS hours_in_a_day"),
+            F.expr("max(sessions) AS sessions_in_a_day"),
+            *highest,
+        )
+        .withColumn("entity", F.lit("user"))
     )
 
 
-def _open_sessions(user_hours: DataFrame) -> DataFrame:
-    """A user's sessions that are open in each second in which one opens or ends: 3,600 rows an hour at most."""
-    first, last = (f"minute({ts}) * 60 + second({ts})" for ts in ("first_ts", "last_ts"))
-    changes = (
-        user_hours.selectExpr("userid", "day", "hour", f"stack(2, {first}, 1, {last} + 1, -1) AS (second, change)")
-        .groupBy("userid", "day", "hour", "second")
-        .agg(F.expr("sum(change) AS change"))
+def _user_hours(hours: DataFrame, owners: DataFrame, row_count: int) -> DataFrame:
+    """Each hour of a user. Over a day, its ``sessions`` add up to the different sessions of that day."""
+    hour = ["userid", "day", "hour"]
+    return (
+        spread(owners.join(hours, "sessionid"), row_count, *hour)
+        .selectExpr("*", "stack(2, first_second, 1, last_second + 1, -1) AS (second, change)")
+        .withColumn("open", F.sum("change").over(Window.partitionBy(hour).orderBy("second")))
+        .where("change > 0")
+        .groupBy(hour)
+        .agg(
+            F.expr("sum(events) AS events_in_an_hour"),
+            F.expr("count_if(counts_day) AS sessions"),
+            F.expr("max(nth_day) AS days_in_a_session"),
+            F.expr("max(open) AS sessions_at_once"),
+        )
     )
-    so_far = Window.partitionBy("userid", "day", "hour").orderBy("second")
-    return changes.select("userid", F.sum("change").over(so_far).alias("sessions_at_once"))

@@ -48,24 +48,31 @@ def number_rows(
 
     ``total`` names an extra column for the number of rows, and ``running_sums`` maps new column
     names to the columns that they add up. The rows are sorted into ranges and checkpointed; only
-    one summary row per range is collected, to tell each range where it starts. Without running
-    sums, the partitions of the result follow the numbering. ``row_count`` is that of :func:`sorted_slices`.
+    one summary row per stretch of ``sizing.ROWS_PER_TASK`` rows is collected, to tell each stretch where it
+    starts, and a task adds up one stretch. The partitions of the result follow the numbering.
+    ``row_count`` is that of :func:`sorted_slices`.
     """
     sums = dict(running_sums or {})
-    slices = sorted_slices(rows, order, row_count)
-    summary = slices.groupBy("_slice").agg(
+    stretch = F.expr(f"_position div {sizing.ROWS_PER_TASK}")
+    ranges = sorted_slices(rows, order, row_count)
+    summary = ranges.groupBy("_slice", stretch.alias("_stretch")).agg(
         F.count("*").alias("_rows"),
         F.min("_position").alias("_first"),
         *[F.sum(column).alias(result) for result, column in sums.items()],
     )
-    sizes = sorted(summary.collect(), key=lambda size: size["_slice"])
+    sizes = sorted(summary.collect(), key=lambda size: size["_first"])
+
+    # From here on, every stretch is a slice of its own.
+    renumbered = {size["_slice"]: number - size["_stretch"] for number, size in enumerate(sizes)}
+    slices = ranges.withColumn("_slice", (stretch + _value_for_slice(renumbered, "bigint")).cast("int"))
+    if sums:
+        slices = slices.repartitionById(max(1, len(sizes)), "_slice")
 
     def before_each_slice(column: str) -> dict:
-        earlier = accumulate((size[column] or 0 for size in sizes), initial=0)
-        return dict(zip((size["_slice"] for size in sizes), earlier))
+        return dict(enumerate(accumulate((size[column] or 0 for size in sizes[:-1]), initial=0)))
 
     rows_before = before_each_slice("_rows")
-    shifts = {size["_slice"]: rows_before[size["_slice"]] + 1 - size["_first"] for size in sizes}
+    shifts = {number: rows_before[number] + 1 - size["_first"] for number, size in enumerate(sizes)}
     added = {name: F.col("_position") + _value_for_slice(shifts, "bigint")}
     if total:
         added[total] = F.lit(sum(size["_rows"] for size in sizes)).cast("bigint")

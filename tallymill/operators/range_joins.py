@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.structs import fields_once
 from tallymill.operators.joins import Keys, hot_keys, key_pairs, skew_join
 from tallymill.operators.ordering import number_rows, sorted_slices
+from tallymill.operators.sizing import spread
 from tallymill.storage.scratch import checkpoint, materialize
 
 JOIN_TYPES = ("inner", "left", "right", "full", "semi", "anti")
@@ -143,13 +144,21 @@ def conditional_join(
 
 
 def count_matches(
-    left: DataFrame, right: DataFrame, on: Keys, condition: Band | Overlap, name: str = "matches"
+    left: DataFrame,
+    right: DataFrame,
+    on: Keys,
+    condition: Band | Overlap,
+    name: str = "matches",
+    layout: Layout = Layout(),
 ) -> DataFrame:
     """Each left row once, with the number of partners that :func:`conditional_join` would give it.
 
     No pairs are made, so this costs one sort of both sides even if all rows match each other. Along the
     sorted marks, a running sum counts the right side's points, or its open ranges. A left point reads
     that sum, and a left range takes the difference between its ends. So there can be no ``also``.
+
+    Only a key with more than a task's rows is summed across tasks. Both sides are counted and sampled
+    first, so that more rows get more tasks instead of larger ones; store a right side that is costly to compute.
     """
     if not isinstance(condition.also, str) or condition.also != Band.also:
         raise ValueError("A condition on both rows cannot be counted without their pairs. Join and group instead.")
@@ -163,13 +172,19 @@ def count_matches(
 
     step = F.expr("CASE WHEN side = 'left' THEN 0 WHEN role = 'end' THEN -1 ELSE 1 END")
     marks = reduce(_union, map(marks_of, _bands(condition))).withColumn("step", step)
-    counts = (
-        number_rows(marks, ["sums_points", *_MARK_ORDER], "number", running_sums={"level": "step"})
-        .where("side = 'left'")
-        .groupBy(F.col("id").alias("_left_id"))
-        .agg(F.expr("sum(if(role = 'start', -level, level)) AS _matches"))
-    )
-    counted = left.join(counts, "_left_id", "left").select(*columns, "_matches")
+    # A row leaves a point, a start and an end at most.
+    left_marks, right_marks = 3 * left.count(), 3 * right.count()
+    order = ["sums_points", *_MARK_ORDER]
+    busy, busy_count = _busy_keys(left, right, layout.rows_per_task, layout)
+    quiet, crowded = _set_apart(marks, "key", busy)
+    so_far = Window.partitionBy("key").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    levels = spread(quiet, left_marks + right_marks, "key").withColumn("level", F.sum("step").over(so_far))
+    if busy_count:
+        summed = number_rows(crowded, order, "number", running_sums={"level": "step"}, row_count=crowded.count())
+        levels = _union(levels, summed)
+    readings = levels.where("side = 'left'").selectExpr("id AS _left_id", "if(role = 'start', -level, level) AS level")
+    counts = spread(readings, left_marks, "_left_id").groupBy("_left_id").agg(F.expr("sum(level) AS _matches"))
+    counted = spread(left, left_marks, "_left_id").join(counts, "_left_id", "left").select(*columns, "_matches")
     return counted.withColumn(name, F.expr("coalesce(_matches, 0)")).drop("_matches")
 
 

@@ -2,6 +2,7 @@
 
 from tallymill.operators import sizing
 from tallymill.plans.sessions.automation import score_behaviour, without_automated
+from tests.support import assert_same_rows
 from tests.workload import run_and_trace, shuffles
 
 SESSIONS = 6_000
@@ -20,3 +21,13 @@ def test_people_are_told_from_machines_in_tasks_of_bounded_size(spark, monkeypat
     kept, steps = run_and_trace(spark, lambda: without_automated(channels, score_behaviour(channels, timestamps)))
     assert kept.count() == SESSIONS
     assert max(step.rows / step.partitions for step in shuffles(steps)) <= 2_000
+
+
+def test_all_signals_share_their_shuffles(spark, as_if_large):
+    scores, steps = run_and_trace(spark, lambda: score_behaviour(*session_tables(spark)))
+    signals = scores.drop("entity_id", "score", "is_automated", "reason")
+    assert_same_rows(
+        signals.groupBy(signals.columns).count(),
+        [("session", 3, 2, 2, 1, 2, 0, 0, 1, SESSIONS), ("user", 6, 2, 2, 2, 2, 2, 2, 0, SESSIONS // 2)],
+    )
+    assert len(shuffles(steps)) <= 9

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.joins import join_lookup
 from tallymill.operators.ordering import number_rows
 from tallymill.operators.range_joins import Overlap, count_matches
-from tallymill.storage.scratch import materialize
+from tallymill.storage.scratch import materialize, materialize_and_count
 
 _ORIGIN = "TIMESTAMP_NTZ'0001-01-01 00:00:00'"
 _DAY = 86_400_000_000
@@ -20,22 +20,25 @@ def daily_peaks(timestamps: DataFrame) -> DataFrame:
     ranges; only one row per day passes through a single task.
     """
     first, last = (f"bigint(CAST({end}(ts) - {_ORIGIN} AS decimal(18, 6)) * 1000000)" for end in ("min", "max"))
-    changes = materialize(
+    spans, session_count = materialize_and_count(
         timestamps.dropna(subset=["sessionid", "ts"])
         .groupBy("sessionid")
         .agg(F.expr(f"{first} AS first"), F.expr(f"{last} AS last"))
-        .selectExpr("stack(2, first, 1, last + 1, -1) AS (instant, change)")
-        .groupBy("instant")
-        .agg(F.expr("sum(change) AS change"), F.expr("count_if(change > 0) AS opened")),
-        "session-changes",
+        .drop("sessionid"),
+        "session-spans",
     )
+    changes = spans.selectExpr("stack(2, first, 1L, 1L, last + 1, -1L, 0L) AS (instant, change, opened)")
     # A row for each midnight tells how many sessions the day begins with. It follows that instant's changes.
     midnights = changes.selectExpr(
         f"instant - pmod(instant, {_DAY}) AS instant", "0L AS change", "NULL AS opened"
     ).distinct()
+    # Within an instant the closings go first, so no level on the way exceeds both the one before and the one after.
+    order = ["instant", F.asc_nulls_last("opened")]
     levels = number_rows(
-        changes.union(midnights), ["instant", F.desc("opened")], "row", running_sums={"level": "change"}
+        changes.union(midnights), order, "row", running_sums={"level": "change"}, row_count=2 * session_count
     )
+    # The level before a midnight's changes belongs to the day before.
+    levels = levels.where(f"pmod(instant, {_DAY}) > 0 OR opened IS NULL")
     days = levels.groupBy(F.expr(f"int((instant - pmod(instant, {_DAY})) div {_DAY}) AS number")).agg(
         F.expr(f"sum(if(pmod(instant, {_DAY}) > 0, opened, if(opened IS NULL, level, 0))) AS open_sessions"),
         F.expr(f"max(struct(level, -pmod(instant, {_DAY}) AS earliness)) AS peak"),

@@ -61,8 +61,12 @@ def test_a_corpus_without_labels_is_never_emptied_in_silence(spark, tmp_path):
 
 
 @pytest.mark.parametrize("query", [*QUERIES.values(), corpus_pipeline.run], ids=[*QUERIES, "pipeline"])
-def test_empty_tables_give_empty_results(spark, empty_corpus, query):
-    assert query(spark, empty_corpus).collect() == []
+def test_empty_tables_give_empty_results(spark, empty_corpus, tmp_path, query):
+    options = {}
+    if query is queries.document_changes:
+        options = {"manifest_dir": f"{tmp_path}/manifest", "root": None}
+        queries.document_manifest(spark, empty_corpus).write.parquet(options["manifest_dir"])
+    assert query(spark, empty_corpus, **options).collect() == []
 
 
 @pytest.mark.parametrize(

@@ -1,12 +1,18 @@
 """Scores for sessions and accounts that behave like a machine, or like many people at once."""
 
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.operators.joins import hot_keys
 from tallymill.operators.sizing import spread
-from tallymill.storage.scratch import materialize, materialize_and_count
+from tallymill.storage.scratch import materialize
+
+BUSY_SESSION_ROWS = 20_000
+_SAMPLE_FRACTION = 0.01
 
 
 @dataclass(frozen=True)
@@ -31,19 +37,17 @@ def score_behaviour(channels: DataFrame, timestamps: DataFrame, limits: HumanLim
     itself. Within an hour, a session is open from its first timestamp to its last. Re-sent
     timestamps count once.
 
-    Sessions and users are first reduced hour by hour, in many tasks. Only then do an entity's rows
-    meet, one for each of its hours, and all its signals are taken in that one pass.
+    Each table is shuffled by session once, and that serves the sessions' own signals and the join
+    with their users. Busy sessions, and all users, are first reduced hour by hour, in many tasks.
+    Only then do their rows meet, one for each hour, and all signals are taken in that one pass.
     """
-    hours, hour_count = materialize_and_count(_session_hours(timestamps), "session-hours")
-    owners, owner_count = materialize_and_count(
-        channels.select("userid", "sessionid").dropna().distinct(), "session-owners"
-    )
-    row_count, signals = hour_count + owner_count, asdict(limits)
+    row_count, signals = max(channels.count(), timestamps.count()), asdict(limits)
+    parts = list(_hours_and_owners(channels, timestamps, row_count))
+    sessions = reduce(DataFrame.unionByName, [_session_profiles(hours, owners) for hours, owners in parts])
+    owned = reduce(DataFrame.unionByName, [owners.join(_with_days(hours), "sessionid") for hours, owners in parts])
     counts = [f"bigint(coalesce({name}, 0)) AS {name}" for name in ("events", "active_days", *signals)]
-    profiles = (
-        _session_profiles(hours, owners, row_count)
-        .unionByName(_user_profiles(hours, owners, row_count), allowMissingColumns=True)
-        .selectExpr("entity", "entity_id", *counts)
+    profiles = sessions.unionByName(_user_profiles(owned, row_count), allowMissingColumns=True).selectExpr(
+        "entity", "entity_id", *counts
     )
     loads = ", ".join(f"struct({name} / {limit} AS load, '{name}' AS reason)" for name, limit in signals.items())
     return profiles.withColumn("worst", F.expr(f"greatest({loads})")).selectExpr(
@@ -63,51 +67,77 @@ def without_automated(channels: DataFrame, scores: DataFrame) -> DataFrame:
     return channels
 
 
-def _session_hours(timestamps: DataFrame) -> DataFrame:
-    """Each hour of a session, with its ``events`` and the seconds of the first and the last of them.
+def _hours_and_owners(
+    channels: DataFrame, timestamps: DataFrame, row_count: int
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The hours and the distinct users of the quiet sessions, and then those of the busy ones, if there are any.
 
-    ``nth_day`` numbers the session's days, and ``counts_day`` is true for one hour of each.
+    A session is busy if a sample shows more than ``BUSY_SESSION_ROWS`` of it in either table. The
+    sample only steers the layout and has no effect on the scores.
     """
     seen = timestamps.where("sessionid IS NOT NULL AND ts IS NOT NULL").select("sessionid", "ts")
-    first, last = (f"minute({end}(ts)) * 60 + second({end}(ts))" for end in ("min", "max"))
-    row_count = timestamps.count()
-    hours = (
-        spread(seen, row_count, "sessionid", F.expr("date(ts)"), F.expr("hour(ts)"))
-        .selectExpr("*", "date(ts) AS day", "hour(ts) AS hour")
+    owners = channels.where("sessionid IS NOT NULL AND userid IS NOT NULL").select("sessionid", "userid")
+    found, busy_count = hot_keys(
+        seen.select("sessionid"), owners.select("sessionid"), BUSY_SESSION_ROWS, _SAMPLE_FRACTION
+    )
+    busy = F.broadcast(found.select(found[0].alias("sessionid")))
+
+    # Every reader of these two shuffles needs both their columns, so Spark writes each only once.
+    quiet_seen, quiet_owners = (
+        spread(rows.join(busy, "sessionid", "anti") if busy_count else rows, row_count, "sessionid")
+        for rows in (seen, owners)
+    )
+    yield _session_hours(quiet_seen), quiet_owners.distinct()
+
+    if busy_count:
+        busy_seen, busy_owners = (rows.join(busy, "sessionid", "semi") for rows in (seen, owners))
+        hours = _session_hours(spread(busy_seen, row_count, "sessionid", F.expr("date(ts)"), F.expr("hour(ts)")))
+        yield (
+            spread(materialize(hours, "busy-hours"), row_count, "sessionid"),
+            materialize(spread(busy_owners, row_count, "sessionid", "userid").distinct(), "busy-owners"),
+        )
+
+
+def _session_hours(seen: DataFrame) -> DataFrame:
+    """Each hour of a session, with its ``events``, the second of the first, and the ``seconds`` until the last."""
+    first, last = (f"(minute({end}(ts)) * 60 + second({end}(ts)))" for end in ("min", "max"))
+    return (
+        seen.selectExpr("*", "date(ts) AS day", "hour(ts) AS hour")
         .groupBy("sessionid", "day", "hour")
-        .agg(*map(F.expr, ["count(DISTINCT ts) AS events", f"{first} AS first_second", f"{last} AS last_second"]))
+        .agg(*map(F.expr, ["count(DISTINCT ts) AS events", f"{first} AS first_second", f"{last} - {first} AS seconds"]))
     )
+
+
+def _with_days(hours: DataFrame) -> DataFrame:
+    """``nth_day`` numbers a session's days, and ``counts_day`` is true for one hour of each."""
     by_day = Window.partitionBy("sessionid").orderBy("day")
-    return spread(hours, row_count, "sessionid").withColumns(
-        {
-            "nth_day": F.dense_rank().over(by_day),
-            "counts_day": F.row_number().over(by_day) == F.rank().over(by_day),
-            "hours_in_a_day": F.count("*").over(by_day.rangeBetween(Window.currentRow, Window.currentRow)),
-        }
+    return hours.withColumns(
+        {"nth_day": F.dense_rank().over(by_day), "counts_day": F.row_number().over(by_day) == F.rank().over(by_day)}
     )
 
 
-def _session_profiles(hours: DataFrame, owners: DataFrame, row_count: int) -> DataFrame:
-    rows = hours.unionByName(owners.groupBy("sessionid").count(), allowMissingColumns=True)
+def _session_profiles(hours: DataFrame, owners: DataFrame) -> DataFrame:
+    users = owners.groupBy("sessionid").agg(F.expr("count(*) AS users_in_a_session"))
     return (
-        spread(rows, row_count, "sessionid")
-        .groupBy(F.col("sessionid").alias("entity_id"))
+        hours.groupBy("sessionid", "day")
+        .agg(*map(F.expr, ["sum(events) AS events", "count(*) AS hours", "max(events) AS events_in_an_hour"]))
+        .groupBy("sessionid")
         .agg(
             F.expr("sum(events) AS events"),
-            F.expr("max(nth_day) AS active_days"),
-            F.expr("max(hours_in_a_day) AS hours_in_a_day"),
-            F.expr("max(events) AS events_in_an_hour"),
-            F.expr("max(nth_day) AS days_in_a_session"),
-            F.expr("max(count) AS users_in_a_session"),
+            F.expr("count(*) AS active_days"),
+            F.expr("max(hours) AS hours_in_a_day"),
+            F.expr("max(events_in_an_hour) AS events_in_an_hour"),
         )
-        .withColumn("entity", F.lit("session"))
+        .join(users, "sessionid", "full")
+        .withColumnRenamed("sessionid", "entity_id")
+        .withColumns({"entity": F.lit("session"), "days_in_a_session": F.col("active_days")})
     )
 
 
-def _user_profiles(hours: DataFrame, owners: DataFrame, row_count: int) -> DataFrame:
+def _user_profiles(owned: DataFrame, row_count: int) -> DataFrame:
     highest = [F.max(name).alias(name) for name in ("events_in_an_hour", "days_in_a_session", "sessions_at_once")]
     return (
-        spread(_user_hours(hours, owners, row_count), row_count, "userid")
+        spread(_user_hours(owned, row_count), row_count, "userid")
         .groupBy("userid", "day")
         .agg(
             F.expr("sum(events_in_an_hour) AS events"),
@@ -127,12 +157,12 @@ def _user_profiles(hours: DataFrame, owners: DataFrame, row_count: int) -> DataF
     )
 
 
-def _user_hours(hours: DataFrame, owners: DataFrame, row_count: int) -> DataFrame:
+def _user_hours(owned: DataFrame, row_count: int) -> DataFrame:
     """Each hour of a user. Over a day, its ``sessions`` add up to the different sessions of that day."""
     hour = ["userid", "day", "hour"]
     return (
-        spread(owners.join(hours, "sessionid"), row_count, *hour)
-        .selectExpr("*", "stack(2, first_second, 1, last_second + 1, -1) AS (second, change)")
+        spread(owned, row_count, *hour)
+        .selectExpr("*", "stack(2, first_second, 1, first_second + seconds + 1, -1) AS (second, change)")
         .withColumn("open", F.sum("change").over(Window.partitionBy(hour).orderBy("second")))
         .where("change > 0")
         .groupBy(hour)

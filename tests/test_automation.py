@@ -1,5 +1,7 @@
 """The signals of machine-like behaviour, and the work that they take."""
 
+import pytest
+
 from tallymill.operators import sizing
 from tallymill.plans.sessions.automation import score_behaviour, without_automated
 from tests.support import assert_same_rows
@@ -31,3 +33,29 @@ def test_all_signals_share_their_shuffles(spark, as_if_large):
         [("session", 3, 2, 2, 1, 2, 0, 0, 1, SESSIONS), ("user", 6, 2, 2, 2, 2, 2, 2, 0, SESSIONS // 2)],
     )
     assert len(shuffles(steps)) <= 9
+
+
+def test_each_table_is_shuffled_by_session_only_once(spark, as_if_large):
+    channels, timestamps = session_tables(spark)
+    _, steps = run_and_trace(spark, lambda: score_behaviour(channels, timestamps))
+    by_session, by_user_hour, by_user, sample = 4 * SESSIONS, 3 * SESSIONS, 3 * SESSIONS // 2, SESSIONS // 10
+    assert sum(step.rows for step in shuffles(steps)) <= by_session + by_user_hour + by_user + sample
+
+
+@pytest.mark.parametrize("seconds, users", [(72_000, 1), (1, 40_000)])
+def test_a_busy_session_is_scored_beside_the_quiet_ones(spark, as_if_large, seconds, users):
+    channels, timestamps = session_tables(spark)
+    owners = spark.range(users).selectExpr("id AS userid", "-1L AS sessionid")
+    ticks = spark.range(seconds).selectExpr(
+        "-1L AS sessionid", "TIMESTAMP_NTZ'2024-02-01' + make_dt_interval(0, 0, 0, id) AS ts"
+    )
+    scores = score_behaviour(channels.union(owners).union(owners), timestamps.union(ticks).union(ticks))
+    hours, in_an_hour = (seconds + 3_599) // 3_600, min(seconds, 3_600)
+    assert_same_rows(
+        scores.where("entity_id <= 0").drop("score", "is_automated", "reason"),
+        [
+            ("session", -1, seconds, 1, hours, in_an_hour, 1, 0, 0, users),
+            ("session", 0, 3, 2, 2, 1, 2, 0, 0, 1),
+            ("user", 0, seconds + 6, 3, max(hours, 2), max(in_an_hour, 2), 2, 2, 2, 0),
+        ],
+    )

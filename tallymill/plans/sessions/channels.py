channel_attribution: shuffle each table once, and the joined rows once

Symptom: channel_attribution shuffled 254 MB for 0.05 GB of input.
Evidence: Two distinct counts doubled the joined rows ahead of two shuffles (105 and 25 MB), and the session spans were shuffled twice (45 MB each).
Fix: Mark one row per session and user where the join already holds them together, then group by user once. Only sessions listed very often, found by sampling the id column, still take the join that can be split.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 450 -> 267 s, shuffle 2.73 -> 1.60 GB, spill 0.01 -> 0.00 GB, read 0.54 -> 0.60 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 940 -> 503 MB; at 6 GB of input CPU 1620 -> 1154 s, shuffle 19.30 -> 11.52 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 3.59 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 839 -> 470 MB; with hot keys, at 1 GB of input CPU 364 -> 276 s, shuffle 2.57 -> 1.50 GB, spill 0.02 -> 0.00 GB, read 0.53 -> 0.59 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 940 -> 503 MB.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import month_label, seconds_between
-from tallymill.operators.joins import join_lookup
+from tallymill.operators.joins import hot_keys, join_lookup
 from tallymill.operators.ordering import with_previous
 from tallymill.operators.pairs import count_shared_groups
 from tallymill.operators.quantiles import describe_groups
@@ -12,6 +12,9 @@ from tallymill.plans.sessions.activity import known_user_months
 from tallymill.plans.sessions.log import seen_sessions
 from tallymill.storage.scratch import materialize
 
+CROWDED_SESSION_ROWS = 20_000
+_SAMPLE_FRACTION = 0.01
+
 
 def session_spans(timestamps: DataFrame) -> DataFrame:
     """``(sessionid, first_ts, last_ts)`` for each session with a known time."""
@@ -72,15 +75,24 @@ def monthly_totals(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
 
 
 def attribution(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
-    """Each user's first and last channel. Equal times are ordered by session id, then channel."""
+    """Each user's first and last channel. Equal times are ordered by session id, then channel.
+
+    While a session's rows lie together for the join, one row of each of its users is marked. Counting
+    the marks gives the distinct sessions, so one shuffle by user serves all columns. Crowded sessions
+    are marked user by user, and joined apart.
+    """
+    spans, crowded_ids = session_spans(timestamps), _crowded_sessions(channels)
+    is_marked = F.row_number().over(Window.partitionBy("sessionid", "userid").orderBy("channel")) == 1
+    ordinary, crowded = (rows.withColumn("is_marked", is_marked) for rows in _split(_identified(channels), crowded_ids))
     return (
-        join_lookup(_identified(channels), session_spans(timestamps), "sessionid")
+        ordinary.join(spans, "sessionid")
+        .unionByName(join_lookup(crowded, spans.join(crowded_ids, "sessionid", "left_semi"), "sessionid"))
         .groupBy("userid")
         .agg(
             F.expr("min(struct(first_ts AS ts, sessionid, channel)) AS first"),
             F.expr("max(struct(last_ts AS ts, sessionid, channel)) AS last"),
-            F.expr("count(DISTINCT sessionid) AS sessions"),
-            F.expr("count(DISTINCT channel) AS channels"),
+            F.expr("count_if(is_marked) AS sessions"),
+            F.expr("bigint(size(collect_set(channel))) AS channels"),
         )
         .selectExpr(
             "userid",
@@ -139,3 +151,22 @@ def duration_stats(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
 
 def _identified(channels: DataFrame) -> DataFrame:
     return channels.where("userid IS NOT NULL AND channel IS NOT NULL")
+
+
+def _crowded_sessions(channels: DataFrame) -> DataFrame:
+    """A stored table of the ids that are listed too often to leave their rows to one task.
+
+    A sample finds them. It only steers the layout and has no effect on a report.
+    """
+    ids = channels.select("sessionid").where("sessionid IS NOT NULL")
+    found, _ = hot_keys(ids, ids.limit(0), CROWDED_SESSION_ROWS, _SAMPLE_FRACTION)
+    return found.select(found[0].alias("sessionid"))
+
+
+def _split(channels: DataFrame, crowded_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary sessions, partitioned by session, and the distinct rows of crowded ones, by user too."""
+    rows = channels.select("sessionid", "userid", "channel").where("sessionid IS NOT NULL")
+    # Where the ids are not broadcast, a repartition would merge with their join and keep it from being split.
+    ordinary = rows.join(crowded_ids, "sessionid", "left_anti").hint("rebalance", "sessionid")
+    crowded = rows.distinct().join(crowded_ids, "sessionid", "left_semi").repartition("sessionid", "userid")
+    return ordinary, crowded

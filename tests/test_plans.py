@@ -123,6 +123,23 @@ def test_a_session_that_is_hot_in_both_tables_is_split_and_never_multiplied(spar
     assert "skew=true" in plan and "Python" not in plan
 
 
+def shuffle_keys(plan):
+    """The key columns of each hash shuffle in a plan, sorted."""
+    found = re.findall(r"(?<!Reused)Exchange hashpartitioning\((.*?), \d+\)", plan)
+    return sorted(tuple(re.findall(r"(\w+)#", keys)) for keys in found)
+
+
+@pytest.fixture
+def only_tiny_broadcasts(settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "2k"})
+
+
+def test_attribution_shuffles_each_table_once_and_the_joined_rows_once(spark, typical_dir, only_tiny_broadcasts):
+    plan = executed_plan(sessions.channel_attribution(spark, typical_dir))
+    assert shuffle_keys(plan) == [("sessionid",), ("sessionid",), ("userid",)]
+    assert "Expand" not in plan
+
+
 def test_log_rows_are_counted_without_building_the_log(spark):
     copies = spark.range(1_000_000).selectExpr("id div 1000000 AS sessionid", "'push' AS channel")
     counted = channels.log_rows_per_channel(copies, copies.drop("channel"))

monthly_channel_users: count single-row sessions where they are joined

Symptom: monthly_channel_users shuffled 159 MB for 0.05 GB of input.
Evidence: After the join, every session id travelled beside the user ids through two more shuffles (52 and 45 MB), only to find sessions that fall into several cells.
Fix: A session that leaves the join with one row is counted on the spot, and only the count per cell is shuffled. Sessions listed very often are joined apart, so that no task has to hold one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 430 -> 333 s, shuffle 1.78 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.60 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 705 -> 503 MB; at 6 GB of input CPU 1915 -> 1332 s, shuffle 11.07 -> 6.91 GB, spill 1.06 -> 1.06 GB, read 3.23 -> 3.59 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 444 -> 321 s, shuffle 1.71 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.59 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 671 -> 503 MB.

@@ -41,12 +41,21 @@ def monthly_totals(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
     """Distinct users and sessions by month and channel, by each alone and overall.
 
     At every grain, a user or session is credited to the first of its cells in the group. Subtotals
-    are then plain sums over the cells, and no row is copied per grain ahead of a shuffle.
+    are then plain sums over the cells, and no row is copied per grain ahead of a shuffle. A session
+    that leaves the join with a single row is first everywhere. Such sessions give up their id and are
+    counted on the spot, so only their number per cell is shuffled.
     """
+    crowded_ids = _crowded_sessions(channels)
+    ordinary, crowded = _split(channels, crowded_ids)
+    crowded_times = timestamps.join(crowded_ids, "sessionid", "left_semi").hint("rebalance")
+    has_more_rows = F.count("*").over(Window.partitionBy("sessionid")) > 1
     cells = (
-        known_user_months(channels, timestamps)
+        known_user_months(ordinary, timestamps)
+        .withColumn("sessionid", F.when(has_more_rows, F.col("sessionid")))
+        .unionByName(known_user_months(crowded, crowded_times))
         .selectExpr("stack(2, true, userid, false, sessionid) AS (is_user, id)", "month", "channel")
-        .distinct()
+        .groupBy("is_user", "id", "month", "channel")
+        .agg(F.expr("count_if(id IS NULL) AS single_sessions"))
     )
     by_month = Window.partitionBy("is_user", "id").orderBy("month", "channel")
     by_channel = Window.partitionBy("is_user", "id").orderBy("channel", "month")
@@ -57,10 +66,11 @@ def monthly_totals(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
         | ~F.lag("channel").over(by_channel).eqNullSafe(F.col("channel")),
         "all": F.lag("month").over(by_month).isNull(),
     }
+    counts = (F.expr(f"count_if(in_{grain} AND id IS NOT NULL) + sum(single_sessions)") for grain in is_first)
     credits = (
         cells.withColumns({f"in_{grain}": first for grain, first in is_first.items()})
         .groupBy("is_user", "month", "channel")
-        .agg(F.array(*(F.count_if(f"in_{grain}") for grain in is_first)).alias("credits"))
+        .agg(F.array(*counts).alias("credits"))
     )
     grain = F.grouping_id().cast("int")
     users, sessions = (

@@ -10,6 +10,7 @@ from tests.support import assert_matches_sql, write_tables
 
 REPORTS = [
     (sessions.channel_attribution, duckdb_sql.ATTRIBUTION),
+    (sessions.monthly_channel_users, duckdb_sql.MONTH_AND_CHANNEL_TOTALS),
 ]
 CHANNELS = ["ads", "Ads", "", None, "email"]
 JAN, FEB, MAR = (datetime(2024, month, 5) for month in (1, 2, 3))

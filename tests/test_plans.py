@@ -140,6 +140,28 @@ def test_attribution_shuffles_each_table_once_and_the_joined_rows_once(spark, ty
     assert "Expand" not in plan
 
 
+def rows_shuffled_by(result, column):
+    """The rows that each hash shuffle with ``column`` among its keys wrote."""
+    result.collect()
+    pending, counts = [result._jdf.queryExecution().executedPlan().executedPlan()], []
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange" and re.search(rf"\b{column}#", node.outputPartitioning().toString()):
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        children = node.children()
+        pending += [node.plan()] if "QueryStage" in node.nodeName() else map(children.apply, range(children.size()))
+    return counts
+
+
+def test_sessions_of_one_row_are_counted_without_shuffling_their_ids(spark, only_tiny_broadcasts):
+    ids = spark.range(0, 10_000, numPartitions=4)
+    users = ids.selectExpr("id % 10 AS userid", "id AS sessionid", "'push' AS channel")
+    timestamps = ids.selectExpr("id AS sessionid", "TIMESTAMP_NTZ'2024-01-01' AS ts")
+    totals = channels.monthly_totals(users, timestamps)
+    assert 0 < max(rows_shuffled_by(totals, "is_user")) < 100
+    assert {row[-2:] for row in rows_of(totals)} == {(10, 10_000)}
+
+
 def test_log_rows_are_counted_without_building_the_log(spark):
     copies = spark.range(1_000_000).selectExpr("id div 1000000 AS sessionid", "'push' AS channel")
     counted = channels.log_rows_per_channel(copies, copies.drop("channel"))
